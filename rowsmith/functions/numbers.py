@@ -82,10 +82,11 @@ def rounded_number(number: Column, places: int) -> Column:
 
 def rounded_text(text: Column, places: int) -> Column:
     """Like :func:`rounded_number` for text that spells a number; other text is left as it is."""
-    # Rounding a spelling such as 1e-999999999 as a decimal would work through every zero.
-    negligible = F.abs(strip(text).try_cast("double")) < 1e-40
-    number = F.when(negligible, "0").otherwise(strip(text))
-    return F.when(text.rlike(_NUMBER), rounded_number(number, places)).otherwise(text)
+    # Casting a spelling such as 1e-999999999 to a decimal would work through every zero.
+    size = F.abs(strip(text).try_cast("double"))
+    tame = F.when(size < 1e-40, "0").when(size < 1e40, strip(text))
+    rounded = tame.try_cast(f"decimal(38,{places})").cast("string")
+    return F.when(text.rlike(_NUMBER), F.coalesce(rounded, canonical_number(text))).otherwise(text)
 
 
 def to_cents(amount: Column) -> Column:

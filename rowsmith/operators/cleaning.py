@@ -5,7 +5,9 @@
 Every step but ``drop_duplicates`` works within a row, so a recipe costs at most one shuffle.
 """
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from graphlib import CycleError, TopologicalSorter
 from itertools import takewhile
@@ -27,7 +29,7 @@ _REWRITES: dict[str, Callable[[Column], Column]] = {
     "parse_int": numbers.parse_long,
 }
 _FILLS: dict[str, Callable[[Column, Column], Column]] = {
-    "fill_blank": lambda cell, value: F.when(cell != "", cell).otherwise(value),
+    "fill_blank": lambda cell, value: F.when(cell != "", cell).otherwise(value.cast("string")),
     "fill_null": F.coalesce,
 }
 _FILTERS: dict[str, Callable[[Column, Column], Column]] = {
@@ -70,6 +72,14 @@ class Step:
         if (self.value is None) == (self.action in _NEEDS_VALUE):
             raise ValueError(f"Exactly these actions take a value: {sorted(_NEEDS_VALUE)}")
 
+    @classmethod
+    def parse(cls, spec: str) -> "Step":
+        """Read ``action[:column[:value]]``. A value is JSON if it can be, such as ``50``, else text."""
+        action, column, value = (*spec.split(":", 2), None, None)[:3]
+        with suppress(TypeError, ValueError):
+            value = json.loads(value)
+        return cls(action, column, value)
+
     @property
     def is_filter(self) -> bool:
         return self.action in _FILTERS
@@ -169,7 +179,7 @@ def _fan_out(table: DataFrame, recipes: Recipes) -> tuple[DataFrame, Recipes]:
     """
 
     def is_shared(steps: tuple[Step, ...]) -> bool:
-        return len(set(steps)) == 1 and not steps[0].is_filter
+        return len(set(steps)) == 1 and steps[0].action in _REWRITES
 
     shared = [steps[0] for steps in takewhile(is_shared, zip(*recipes.values(), strict=False))]
     copies = clean(table, shared).withColumn(RECIPE, F.explode(F.lit(list(recipes))))

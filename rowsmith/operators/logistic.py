@@ -1,71 +1,109 @@
-"""Logistic regression on named terms, such as ``agent=x``, with a standard normal prior.
+"""Logistic regression on categorical factors, with a standard normal prior on the weights.
 
-The log-odds of an outcome are the sum of the weights of the example's terms. Examples with the
-same terms and outcome are merged first, so the iterations read counts rather than the examples.
+The log-odds of an outcome are the sum of one weight per factor: that of the example's level. A
+null or unseen level weighs nothing.
+
+Spark reduces the examples to one count per combination of levels, which is all that the fit needs
+and does not grow with the examples. A few such counts are solved directly; many go to MLlib.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from rowsmith.operators.skew import lookup_join
 from rowsmith.sources.records import from_records
 from rowsmith.sources.storage import materialize
 
-_MAX_TERMS = 2**30 - 1
+# The most counts and weights for a direct solve, which then needs about 50 MB.
+_MAX_DIRECT_COUNTS = 50_000
+_MAX_DIRECT_WEIGHTS = 2_000
 
 
-@dataclass(frozen=True)
-class TermModel:
-    """A fitted model. Both parts are None if there was nothing to learn from."""
+def fit_weights(examples: DataFrame, factors: Sequence[str], outcome: str) -> DataFrame:
+    """The ``weight`` of each ``level`` (as text) of each ``factor``, for a boolean ``outcome``.
 
-    spark: SparkSession
-    encoder: CountVectorizerModel | None = None
-    regression: LogisticRegressionModel | None = None
+    The weights minimise the summed negative log-likelihood plus half the sum of their squares.
+    """
+    terms = [F.concat(F.lit(f"{factor}="), F.col(factor).cast("string")) for factor in factors]
+    counts = (
+        examples.groupBy(*factors)
+        .agg(F.count("*").alias("trials"), F.count_if(outcome).alias("successes"))
+        .select(F.array_compact(F.array(*terms)).alias("terms"), "trials", "successes")
+    )
+    first = counts.take(_MAX_DIRECT_COUNTS + 1)
+    names = sorted({term for row in first for term in row.terms})
+    if len(first) <= _MAX_DIRECT_COUNTS and len(names) <= _MAX_DIRECT_WEIGHTS:
+        weights = _solve_directly(first, names)
+    else:
+        names, weights = _solve_with_mllib(materialize(counts, "counts"))
+    records = []
+    for name, weight in zip(names, weights, strict=True):
+        factor, _, level = name.partition("=")
+        records.append({"factor": factor, "level": level, "weight": weight})
+    return from_records(examples.sparkSession, records, "factor string, level string, weight double")
 
-    def weights(self) -> DataFrame:
-        """The ``weight`` of every ``term`` that was seen in training."""
-        terms = self.encoder.vocabulary if self.encoder else []
-        weights = self.regression.coefficients.toArray() if self.regression else []
-        records = [{"term": term, "weight": w} for term, w in zip(terms, weights, strict=True)]
-        return from_records(self.spark, records, "term string, weight double")
 
-    def predict(self, examples: DataFrame) -> DataFrame:
-        """Add the ``probability`` of the outcome given ``terms``. Unseen terms weigh nothing."""
-        if self.regression is None:
-            return examples.withColumn("probability", F.lit(0.5))
-        scored = self.regression.transform(self.encoder.transform(examples))
-        return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
+def predict(examples: DataFrame, factors: Sequence[str], weights: DataFrame) -> DataFrame:
+    """Add the ``probability`` of the outcome to each example."""
+    scored = examples.withColumn("_log_odds", F.lit(0.0))
+    for factor in factors:
+        level = F.col(factor).cast("string").alias("_level")
+        known = weights.where(F.col("factor") == factor).drop("factor").toDF("_level", "_weight")
+        scored = (
+            lookup_join(scored.select("*", level), known, "_level", "left", examples.select(level))
+            .withColumn("_log_odds", F.col("_log_odds") + F.zeroifnull("_weight"))
+            .drop("_level", "_weight")
+        )
+    return scored.withColumn("probability", 1 / (1 + F.exp(-F.col("_log_odds")))).drop("_log_odds")
 
 
-def fit_terms(examples: DataFrame, outcome: str) -> TermModel:
-    """Fit the boolean column ``outcome`` to the array in column ``terms``.
+def _solve_directly(counts: Sequence[Row], names: Sequence[str]) -> np.ndarray:
+    """Newton's method, with steps short enough not to overshoot on a perfect record."""
+    if not names:
+        return np.zeros(0)
+    # Each row of `held` lists the weights of one count, padded with one more that stays zero.
+    size, index = len(names), {name: position for position, name in enumerate(names)}
+    held = np.full((len(counts), max(len(row.terms) for row in counts)), size)
+    for positions, row in zip(held, counts, strict=True):
+        positions[: len(row.terms)] = [index[term] for term in row.terms]
+    trials, successes = np.array([(row.trials, row.successes) for row in counts], dtype=float).T
 
-    The weights minimise the summed negative log-likelihood plus half the sum of their squares.
-    """
-    spark = examples.sparkSession
-    label = F.col(outcome).cast("double").alias("label")
-    counts = materialize(examples.groupBy("terms", label).count(), "examples")
-    size = counts.agg(F.sum("count")).first()[0]
-    if not size:
-        return TermModel(spark)
-
-    # MLlib ignores a term that every example has. One example of each outcome without any terms
-    # prevents that, and adds only a constant to the objective.
-    neutral = spark.range(2, numPartitions=1).select(
-        F.array().cast("array<string>"), F.col("id").cast("double"), F.lit(1)
-    )
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS).fit(counts)
+    weights = np.zeros(size + 1)
+    for _ in range(200):
+        chance = 1 / (1 + np.exp(-weights[held].sum(axis=1)))
+        slope, curvature = weights.copy(), np.eye(size + 1)
+        np.add.at(slope, held, (trials * chance - successes)[:, None])
+        variance = trials * chance * (1 - chance)
+        np.add.at(curvature, (held[:, :, None], held[:, None, :]), variance[:, None, None])
+        step = np.linalg.solve(curvature[:size, :size], slope[:size])
+        length = np.abs(step).max()
+        weights[:size] -= step / max(1.0, 2 * length)
+        if length < 1e-9:
+            break
+    return weights[:size]
+
+
+def _solve_with_mllib(counts: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The same minimum by distributed L-BFGS, for any number of counts."""
+    # MLlib ignores a term that every example has. One success and one failure without any terms
+    # prevent that, and add only a constant to the objective.
+    neutral = [{"terms": [], "trials": 2, "successes": 1}]
+    counts = counts.union(from_records(counts.sparkSession, neutral, counts.schema.toDDL()))
+    outcomes = F.array(F.col("trials") - F.col("successes"), "successes")
+    examples = counts.select("terms", F.posexplode(outcomes).alias("label", "count"))
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**30).fit(counts)
     regression = LogisticRegression(
         weightCol="count",
         fitIntercept=False,
         standardization=False,
-        # MLlib minimises the mean loss, so the penalty is divided by the same total weight.
-        regParam=1 / (size + 2),
-        tol=1e-12,
+        # MLlib minimises the mean loss, so the penalty is divided by the number of examples too.
+        regParam=1 / counts.agg(F.sum("trials")).first()[0],
+        tol=1e-9,
         maxIter=1000,
     )
-    return TermModel(spark, encoder, regression.fit(encoder.transform(counts.union(neutral))))
+    return encoder.vocabulary, regression.fit(encoder.transform(examples)).coefficients.toArray()

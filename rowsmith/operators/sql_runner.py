@@ -38,7 +38,7 @@ _STANDARD_SQL = {
 _JAVA_CALLS = ("reflect", "try_reflect", "java_method")
 _SCRIPT_NODE = '"class":"org.apache.spark.sql.catalyst.plans.logical.ScriptTransformation"'
 
-_FINAL_SEMICOLON = re.compile(r";(?=(?:\s|;|--[^\n]*+|/\*.*?\*/)*+\Z)", re.DOTALL)
+_FINAL_SEMICOLON = re.compile(r"(?<!;);(?=(?:\s|;|--[^\r\n]*+|/\*.*?\*/)*+\Z)", re.DOTALL)
 # Error classes that lie in the text itself: unsupported features, cardinality, data and syntax.
 _OWN_FAULT = re.compile(r"SQLSTATE: (?:0A|21|22|42|P0)")
 _TEXTS_PER_BATCH = 1000

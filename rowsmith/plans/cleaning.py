@@ -1,5 +1,6 @@
 """Clean messy orders and customers, and report on what the cleaning did."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,6 +38,18 @@ CUSTOMER_RECIPE = (
 )
 
 
+def clean_table(
+    spark: SparkSession, input_path: str, steps: Sequence[str], output_dir: str | None = None
+) -> DataFrame:
+    """Clean any Parquet table by steps such as ``strip:name`` or ``fill_blank:name:GUEST``.
+
+    Publishes the cleaned table in ``rows``.
+    """
+    cleaned = clean(spark.read.parquet(input_path), [Step.parse(step) for step in steps])
+    with publish(spark, output_dir) as folder:
+        return store(cleaned, f"{folder}/rows")
+
+
 def clean_order_table(
     spark: SparkSession, data_dir: str, recipe: str, output_dir: str | None = None
 ) -> DataFrame:

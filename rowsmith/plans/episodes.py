@@ -34,8 +34,20 @@ def attempt_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attempt_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attempts that count, up to each episode's end, with all that is known about each."""
-    return _replay(spark, data_dir)
+    """The attempts that count, up to each episode's end, with who made them, when and on what."""
+    return _replay(spark, data_dir).select(
+        "event_id",
+        "episode_id",
+        "exercise_id",
+        "task_id",
+        "agent",
+        "started_at",
+        "ts",
+        "max_attempts",
+        "attempts_used",
+        "score",
+        "done",
+    )
 
 
 def attempt_progress(spark: SparkSession, data_dir: str) -> DataFrame:

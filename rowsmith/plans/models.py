@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.scores import MAX_SCORE
 from rowsmith.functions.text import lower, strip
+from rowsmith.operators import logistic
 from rowsmith.operators.linkage import link_records
-from rowsmith.operators.logistic import fit_terms
 from rowsmith.operators.naive_bayes import predict_left_out
 from rowsmith.plans.episodes import attempt_cutoff
 from rowsmith.sources.storage import materialize, publish, store
@@ -24,25 +24,20 @@ def fit_skill_and_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     An agent of strength ``a`` solves an exercise of strength ``d`` with chance ``a / (a + d)``.
     A standard normal prior on the log strengths keeps them finite under a perfect record.
     """
+    sides = ["agent", "exercise"]
     episodes = materialize(
-        _outcomes(spark, data_dir)
-        .where(F.isnotnull("agent"))
-        .select(F.array(_agent(), _exercise()).alias("terms"), "solved"),
-        "outcomes",
+        _outcomes(spark, data_dir).where(F.isnotnull("agent")).select(*sides, "solved"), "outcomes"
     )
-    kind, name = F.split("term", "=", 2)[0], F.split("term", "=", 2)[1]
-    level = F.when(kind == "agent", F.col("weight")).otherwise(-F.col("weight"))
-    levels = fit_terms(episodes, "solved").weights().select("term", level.alias("level"))
-    # Outcomes say nothing about a shift of all levels, so the optimizer is slow to settle it.
-    # The prior alone decides it: at the minimum the levels average zero.
-    strength = F.exp(F.col("level") - levels.agg(F.avg("level")).scalar())
+    weights = logistic.fit_weights(episodes, sides, "solved").toDF("kind", "name", "weight")
+    log_strength = F.when(F.col("kind") == "agent", F.col("weight")).otherwise(-F.col("weight"))
+    # Outcomes say nothing about a factor common to all strengths, so an iterative solver is slow
+    # to settle it. The prior alone decides it: at the minimum the logarithms average zero.
+    strength = F.exp(log_strength - weights.agg(F.avg(log_strength)).scalar())
     return (
-        episodes.select(F.explode("terms").alias("term"), "solved")
-        .groupBy("term")
+        episodes.unpivot("solved", sides, "kind", "name")
+        .groupBy("kind", "name")
         .agg(F.count("*").alias("episode_count"), F.count_if("solved").alias("solved_count"))
-        .join(levels, "term")
-        .withColumns({"kind": kind, "name": name, "strength": strength})
-        .select("kind", "name", "episode_count", "solved_count", "strength")
+        .join(weights.select("kind", "name", strength.alias("strength")), ["kind", "name"])
     )
 
 
@@ -59,13 +54,12 @@ def predict_episode_solved(
     beside that of always predicting the earlier solve rate.
     """
     first_score = F.col("first_score")
-    # Each tenth of the scale that the first score passes is a term, so that like scores learn together.
-    passed = [F.when(first_score >= tenth / 10, f"score>={tenth / 10}") for tenth in range(10)]
     episodes = materialize(_outcomes(spark, data_dir).where(first_score < MAX_SCORE), "outcomes")
-    episodes = episodes.withColumn("terms", F.array_compact(F.array(_agent(), _exercise(), *passed)))
+    episodes = episodes.withColumns({"score_band": F.floor(first_score * 5), "overall": F.lit(1)})
+    factors = ["overall", "agent", "exercise", "score_band"]
     is_earlier = F.col("started_at") < F.lit(datetime.fromisoformat(split_at))
     earlier, later = episodes.where(is_earlier), episodes.where(~is_earlier)
-    predicted = fit_terms(earlier, "solved").predict(later)
+    predicted = logistic.predict(later, factors, logistic.fit_weights(earlier, factors, "solved"))
 
     solved = F.col("solved").cast("double")
     base_rate = F.coalesce(earlier.agg(F.avg(solved)).scalar(), F.lit(0.5))
@@ -124,7 +118,8 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attempted episode with its first score and whether it was solved."""
     return (
         attempt_cutoff(spark, data_dir)
-        .groupBy("episode_id", "agent", "exercise_id", "started_at")
+        .withColumn("exercise", F.col("exercise_id").cast("string"))
+        .groupBy("episode_id", "agent", "exercise", "started_at")
         .agg(
             F.min_by("score", "attempts_used").alias("first_score"),
             (F.max("score") == MAX_SCORE).alias("solved"),
@@ -132,14 +127,6 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _agent() -> Column:
-    return F.concat(F.lit("agent="), "agent")
-
-
-def _exercise() -> Column:
-    return F.concat(F.lit("exercise="), F.col("exercise_id").cast("string"))
-
-
 def _publish_predictions(
     predictions: DataFrame, output_dir: str | None, **measures: Column
 ) -> DataFrame:

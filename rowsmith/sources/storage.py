@@ -5,6 +5,7 @@ that becomes visible when its marker file is created. A job that stops half way
 the previous version in force, also on object stores, which have no atomic rename.
 """
 
+import logging
 import re
 import tempfile
 import uuid
@@ -15,6 +16,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>[a-z]+)-[0-9a-f]+")
 
@@ -62,6 +65,7 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[str]:
     number = max((version.number for version in versions(spark, root)), default=0) + 1
     with new_version(spark, root, number, "run") as path:
         yield path
+    logger.info("Published %s", path)
 
 
 def current_version(spark: SparkSession, output_dir: str) -> str:
