@@ -1,6 +1,6 @@
 """Aggregates that Spark does not have in quite this form."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def varying_columns(labels: Mapping[str, str]) -> Column:
-    """The labels of the columns that hold several values in the group, sorted and comma-joined.
+def varying_columns(names: Iterable[str]) -> Column:
+    """The columns that hold several values in the group, sorted and joined by commas.
 
     Null counts as a value. Comparing the extremes needs constant state, however large the group.
     """
@@ -31,5 +31,4 @@ def varying_columns(labels: Mapping[str, str]) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | (F.min(name) != F.max(name))
 
-    names = sorted(labels, key=labels.get)
-    return F.concat_ws(",", *[F.when(varies(name), labels[name]) for name in names])
+    return F.concat_ws(",", *[F.when(varies(name), name) for name in sorted(names)])

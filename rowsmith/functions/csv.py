@@ -18,23 +18,23 @@ _LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _NEXT_FIELD = rf',"?((?<="){_QUOTED}|{_BARE})"?'
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line without their enclosing quotes; null if a quote is stray or unclosed.
-
-    Inner quotes are still doubled. Read a field with :func:`field_text` or :func:`field_value`.
-    """
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_fields)
+def split_lines(document: Column) -> Column:
+    """The lines of a document, which end with LF or CRLF."""
+    # Splitting at a single character is much faster than splitting at a pattern.
+    at_either = F.split(document, r"\r?\n")
+    return F.when(document.contains("\r"), at_either).otherwise(F.split(document, "\n"))
 
 
-def field_text(field: Column) -> Column:
-    """The text of a field."""
-    return F.replace(field, F.lit('""'), F.lit('"'))
+def split_fields(line: Column) -> Column:
+    """The unquoted fields of a line; null if a quote is stray or unclosed."""
+    inside_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)
+    unescaped = F.transform(inside_quotes, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), unescaped)
 
 
 def field_value(field: Column) -> Column:
     """The text of a field, or null if it stands for a missing value."""
-    return F.when(~field.isin(*NULL_TOKENS), field_text(field))
+    return F.when(~F.array_contains(F.lit(list(NULL_TOKENS)), field), field)
 
 
 def format_line(*values: Column) -> Column:

@@ -1,4 +1,6 @@
-"""Control over how often Spark evaluates a costly expression."""
+"""Control over how Spark evaluates a costly expression."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +13,12 @@ def computed_once(value: Column) -> Column:
     until after a later ``explode``. It does neither to the output of a generator.
     """
     return F.explode(F.array(value))
+
+
+def out_of_line(function: Callable[[Column], Column], value: Column) -> Column:
+    """``function(value)``, for a large expression that few rows need.
+
+    The JVM does not compile generated methods of more than 8 KB, so a large rare branch slows
+    down every row. Spark interprets the body of a lambda instead of generating code for it.
+    """
+    return F.transform(F.array(value), lambda item: function(item))[0]

@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowsmith.functions.evaluation import out_of_line
 from rowsmith.functions.text import PADDING, strip
 
 _EXPONENT = r"(?:[eE][+-]?[0-9]++)?"
@@ -19,19 +20,23 @@ _NOT_ZERO = r"^[^eE1-9]*+[1-9]"
 
 # The usual spellings, which can be cast as they stand and cannot overflow.
 _PLAIN_INTEGER = r"^-?[0-9]{1,18}+\z"
+_PLAIN_WHOLE = r"^-?[0-9]{1,18}+(?:\.0*+)?\z"
 _PLAIN_NUMBER = r"^-?[0-9]{1,18}+(?:\.[0-9]*+)?\z"
 
 
 def is_number(text: Column) -> Column:
     """Whether the text spells a number in the range of a double; null for null."""
     in_range = F.abs(strip(text).try_cast("double")) < math.inf
-    return text.rlike(_PLAIN_NUMBER) | (text.rlike(_NUMBER) & in_range)
+    return text.rlike(_NUMBER) & (text.rlike(_PLAIN_NUMBER) | in_range)
 
 
 def is_whole(text: Column) -> Column:
     """Whether the text spells a whole number, such as ``2.0``, ``1e2`` or twenty digits."""
-    no_fraction = ~text.rlike(_NOT_ZERO) | (_last_digit_power(text) >= 0)
-    return text.rlike(_PLAIN_INTEGER) | (is_number(text) & no_fraction)
+
+    def has_no_fraction(number: Column) -> Column:
+        return ~number.rlike(_NOT_ZERO) | (_last_digit_power(number) >= 0)
+
+    return text.rlike(_PLAIN_WHOLE) | (is_number(text) & out_of_line(has_no_fraction, text))
 
 
 def is_long_literal(text: Column) -> Column:
@@ -54,44 +59,54 @@ def parse_amount(text: Column) -> Column:
 
 def parse_long(text: Column) -> Column:
     """The exact value if it is whole and fits 64 bits, or null."""
-    exact = strip(text).try_cast("decimal(19,0)").try_cast("long")
-    return (
-        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("long"))
-        .when(text.isNull() | ~text.rlike(_NUMBER), None)
-        .when(~text.rlike(_NOT_ZERO), 0)
-        .when(_last_digit_power(text).between(0, 18), exact)
-    )
 
+    def parse_exactly(number: Column) -> Column:
+        value = number.try_cast("decimal(19,0)").try_cast("long")
+        whole = number.rlike(_PLAIN_WHOLE) | _last_digit_power(number).between(0, 18)
+        return F.when(~number.rlike(_NOT_ZERO), 0).when(whole, value)
 
-def canonical_number(text: Column) -> Column:
-    """One spelling for all texts of the same exact value; other text is left as it is."""
-    sign = F.when(strip(text).startswith("-"), "-").otherwise("")
-    significant = F.btrim(_digits(text), F.lit("0"))
-    return (
-        F.when(~text.rlike(_NUMBER), text)
-        .when(~text.rlike(_NOT_ZERO), "0")
-        .otherwise(F.concat(sign, significant, F.lit("e"), _last_digit_power(text).cast("string")))
+    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("long")).when(
+        text.rlike(_NUMBER), out_of_line(parse_exactly, strip(text))
     )
 
 
-def rounded_number(number: Column, places: int) -> Column:
-    """One spelling for all numbers that are equal at ``places`` decimals, halves away from zero."""
-    rounded = number.try_cast(f"decimal(38,{places})").cast("string")
-    return F.coalesce(rounded, canonical_number(number.cast("string")))
+def canonical_number(text: Column, places: int | None = None) -> Column:
+    """One spelling for all texts of the same value; other text is left as it is.
+
+    Values are exact, or taken at ``places`` decimals with halves away from zero.
+    """
 
+    def respell(number: Column) -> Column:
+        sign = F.when(number.startswith("-"), "-").otherwise("")
+        significant = F.btrim(_digits(number), F.lit("0"))
+        power = _last_digit_power(number).cast("string")
+        scientific = F.concat(sign, significant, F.lit("e"), power)
+        exact = F.when(number.rlike(_NOT_ZERO), scientific).otherwise("0")
+        if places is None:
+            return exact
+        # Casting a spelling such as 1e-999999999 to a decimal would work through every zero.
+        size = F.abs(number.try_cast("double"))
+        tame = F.when(size < 1e-40, "0").when(size < 1e40, number)
+        return F.coalesce(_at_places(tame, places), exact)
 
-def rounded_text(text: Column, places: int) -> Column:
-    """Like :func:`rounded_number` for text that spells a number; other text is left as it is."""
-    # Casting a spelling such as 1e-999999999 to a decimal would work through every zero.
-    size = F.abs(strip(text).try_cast("double"))
-    tame = F.when(size < 1e-40, "0").when(size < 1e40, strip(text))
-    rounded = tame.try_cast(f"decimal(38,{places})").cast("string")
-    return F.when(text.rlike(_NUMBER), F.coalesce(rounded, canonical_number(text))).otherwise(text)
+    return F.when(text.rlike(_NUMBER), out_of_line(respell, strip(text))).otherwise(text)
+
+
+def rounded_number(number: Column, places: int) -> Column:
+    """The spelling that :func:`canonical_number` gives at ``places``, for a numeric column."""
+    return F.coalesce(_at_places(number, places), canonical_number(number.cast("string")))
 
 
 def to_cents(amount: Column) -> Column:
-    """An amount as an exact decimal with two places, halves away from zero."""
-    return amount.cast("decimal(28,2)")
+    """An amount in whole cents, halves away from zero, so that sums are exact in any order."""
+    nearest = F.rint(amount * 100)
+    # Only an amount between two cents needs the slow way through its decimal spelling.
+    by_spelling = (amount.cast("decimal(18,2)") * 100).cast("long")
+    return F.when(nearest / 100 == amount, nearest.cast("long")).otherwise(by_spelling)
+
+
+def _at_places(number: Column, places: int) -> Column:
+    return number.try_cast(f"decimal(38,{places})").cast("string")
 
 
 def _digits(number: Column) -> Column:

@@ -5,6 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowsmith.functions.evaluation import out_of_line
+
 # Every character with the Unicode White_Space property. Spark's ``trim`` knows only U+0020.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
@@ -21,7 +23,7 @@ def strip(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only white space."""
-    return text.isNull() | text.rlike(rf"^{PADDING}\z")
+    return text.isNull() | (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
 
 
 def upper(text: Column) -> Column:
@@ -42,6 +44,15 @@ def title(text: Column) -> Column:
     )
 
 
+def is_title(text: Column) -> Column:
+    """Whether :func:`title` leaves the text unchanged. Two patterns settle nearly every value."""
+    return (
+        F.when(text.rlike(r"^(?:\P{L}|\p{Lu}\p{Ll}*+(?!\p{L}))*+\z"), True)
+        .when(text.rlike(r"\p{L}[A-Z]|(?:^|\P{L})[a-z]"), False)
+        .otherwise(out_of_line(title, text) == text)
+    )
+
+
 def _capitalise_word(text: Column) -> Column:
     """An open ``when`` that capitalises text made only of letters."""
     capitalised = F.concat(upper(F.substring(text, 1, 1)), lower(F.substr(text, F.lit(2))))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions import numbers, text
 from rowsmith.functions.aggregates import total
+from rowsmith.functions.evaluation import computed_once
 
 RECIPE = "recipe"
 
@@ -38,7 +39,7 @@ _FILTERS: dict[str, Callable[[Column, Column], Column]] = {
     "drop_below": lambda cell, value: cell >= value,
 }
 _NEEDS_VALUE = {*_FILLS, "drop_below"}
-_CHANGES_TYPE = {"parse_number", "parse_int"}
+_PARSERS = {"parse_number", "parse_int"}
 ACTIONS = ("drop_duplicates", *_REWRITES, *_FILLS, *_FILTERS)
 
 
@@ -74,7 +75,7 @@ class Step:
 
     @classmethod
     def parse(cls, spec: str) -> "Step":
-        """Read ``action[:column[:value]]``. A value is JSON if it can be, such as ``50``, else text."""
+        """Read ``action[:column[:value]]``. A value is JSON, such as ``50``, or else text."""
         action, column, value = (*spec.split(":", 2), None, None)[:3]
         with suppress(TypeError, ValueError):
             value = json.loads(value)
@@ -102,14 +103,18 @@ class Step:
         """Run the step on the whole table, or ``only`` on the rows that meet a condition."""
         if self.column is None:
             return table.dropDuplicates()
+        if self.is_filter and only is None:
+            return table.where(self.keeps())
         if self.is_filter:
-            return table.where(self.keeps() if only is None else ~only | self.keeps())
+            # Pushed down, this filter would double in size at each conditional step that it passes.
+            judged = table.withColumn("_keep", computed_once(~only | self.keeps()))
+            return judged.where("_keep").drop("_keep")
         result = self.result() if only is None else F.when(only, self.result()).otherwise(self.cell)
         return table.withColumn(self.column, result)
 
 
 DROP_DUPLICATES = Step("drop_duplicates")
-type Recipes = Mapping[str, Sequence[Step]]
+Recipes = Mapping[str, Sequence[Step]]
 
 
 def clean(table: DataFrame, steps: Sequence[Step]) -> DataFrame:
@@ -158,7 +163,8 @@ def audit(table: DataFrame, recipes: Recipes) -> DataFrame:
         applies = F.lit(True) if only is None else only
         if step.is_filter:
             drops = applies & ~step.keeps().eqNullSafe(True)
-            rows = rows.withColumn("_dropped_by", F.coalesce(dropped_by, F.when(drops, step.column)))
+            first_to_drop = F.coalesce(dropped_by, F.when(drops, step.column))
+            rows = rows.withColumn("_dropped_by", first_to_drop)
             counts[f"dropped_{step.column}"] = F.count_if(dropped_by == step.column)
             continue
         if step.action in _FILLS:
@@ -200,7 +206,7 @@ def _interleave(recipes: Recipes) -> Iterator[tuple[Step, Column | None]]:
         users = [name for name, steps in recipes.items() if step in steps]
         if len(users) == len(recipes):
             yield step, None
-        elif step.column is None or step.action in _CHANGES_TYPE:
+        elif step.column is None or step.action in _PARSERS:
             raise ValueError(f"Recipes that run together must all have {step}, or none")
         else:
             yield step, F.col(RECIPE).isin(*users)

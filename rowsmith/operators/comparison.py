@@ -8,7 +8,6 @@ The two sides are never sorted or joined. They are stacked and counted in one ag
 which a row that is repeated a billion times is a single row before the shuffle.
 """
 
-import math
 from collections import Counter
 from functools import lru_cache
 
@@ -17,11 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsmith.functions import numbers
-from rowsmith.functions.aggregates import total, total_where, varying_columns
+from rowsmith.functions.aggregates import total, total_where
 from rowsmith.functions.hashing import row_hash
 from rowsmith.functions.text import WHITE_SPACE
 
 _FLOATING = (T.DoubleType, T.FloatType)
+# A sketch keeps 2**bits hashes of eight bytes each.
+_SKETCH_BITS = 14
+_MAX_SKETCH_BITS = 20
 
 
 def cell_key(
@@ -40,7 +42,7 @@ def cell_key(
     if places is not None:
         if isinstance(own, T.NumericType):
             return numbers.rounded_number(cell, places)
-        return numbers.rounded_text(text, places)
+        return numbers.canonical_number(text, places)
     if own == other and isinstance(own, T.NumericType):
         return cell
     if isinstance(own, T.IntegralType):
@@ -105,59 +107,31 @@ class Comparison:
             (rows_equal & F.lit(not self.extra and not self.missing)).alias("tables_equal"),
         )
 
-    def differences(self, key: str) -> DataFrame:
-        """One row per non-null ``key`` on which the sides disagree.
-
-        ``kind`` is ``missing`` or ``unexpected`` if one side lacks the key. Otherwise it says how
-        many of the key's ``actual_rows`` are ``equal_rows``: all (``repeated``), some
-        (``conflicting``) or none (``changed``), and ``changed_columns`` says where they differ.
-        """
-        actual, expected = F.col("_actual"), F.col("_expected")
-        keys = (
-            self._row_counts({key: F.col(key)})
-            .where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(
-                F.bool_or(actual != expected).alias("differs"),
-                total(actual).alias("actual_rows"),
-                total(expected).alias("expected_rows"),
-                total_where(expected > 0, actual).alias("equal_rows"),
-                varying_columns(dict(zip(self._cells, self.shared, strict=True))).alias("varying"),
-            )
-        )
-        unexpected = F.col("expected_rows") == 0
-        kind = (
-            F.when(F.col("actual_rows") == 0, "missing")
-            .when(unexpected, "unexpected")
-            .when(F.col("equal_rows") == F.col("actual_rows"), "repeated")
-            .when(F.col("equal_rows") > 0, "conflicting")
-            .otherwise("changed")
-        )
-        changed = F.when(unexpected, "").otherwise(F.col("varying"))
-        return keys.where("differs").select(
-            key, kind.alias("kind"), "actual_rows", "equal_rows", changed.alias("changed_columns")
-        )
-
     def estimate(self) -> DataFrame:
         """Exact row counts, and estimates of ``actual_distinct`` rows and of the ``overlap``.
 
-        Only one theta sketch per task is shuffled. The estimates are good to about 1%.
+        Only one theta sketch per task is shuffled, and the estimates are good to about 1%.
         """
         actual_rows, expected_rows = self._actual.count(), self._expected.count()
+        in_actual, in_expected = F.col("_actual") > 0, F.col("_expected") > 0
         # An intersection is as coarse as the coarser sketch, so a larger side needs a larger one.
-        ratio = max(1.0, actual_rows / max(1, expected_rows))
-        size = min(26, 14 + math.ceil(math.log2(ratio)))
-        hashed = self._stacked({}).withColumn("row", row_hash(*map(F.col, self._cells)))
-        sketches = hashed.agg(
-            F.theta_sketch_agg(F.when(F.col("_actual") > 0, F.col("row")), size).alias("actual"),
-            F.theta_sketch_agg(F.when(F.col("_expected") > 0, F.col("row")), 14).alias("expected"),
-        )
-        shared = F.theta_sketch_estimate(F.theta_intersection("expected", "actual"))
-        absent = F.theta_sketch_estimate(F.theta_difference("expected", "actual"))
-        return sketches.select(
+        # Where that would be too large, the rows are counted exactly.
+        bits = _SKETCH_BITS + (actual_rows // max(1, expected_rows)).bit_length()
+        if bits > _MAX_SKETCH_BITS:
+            rows = self._row_counts({})
+            distinct = F.count_if(in_actual)
+            shared, absent = F.count_if(in_expected & in_actual), F.count_if(~in_actual)
+        else:
+            rows = self._stacked({}).withColumn("row", row_hash(*map(F.col, self._cells)))
+            actual = F.theta_sketch_agg(F.when(in_actual, F.col("row")), bits)
+            expected = F.theta_sketch_agg(F.when(in_expected, F.col("row")), _SKETCH_BITS)
+            distinct = F.theta_sketch_estimate(actual)
+            shared = F.theta_sketch_estimate(F.theta_intersection(expected, actual))
+            absent = F.theta_sketch_estimate(F.theta_difference(expected, actual))
+        return rows.agg(
             F.lit(actual_rows).cast("long").alias("actual_rows"),
             F.lit(expected_rows).cast("long").alias("expected_rows"),
-            F.least(F.theta_sketch_estimate("actual"), F.lit(actual_rows)).alias("actual_distinct"),
+            F.least(distinct, F.lit(actual_rows)).alias("actual_distinct"),
             F.coalesce(F.try_divide(shared, shared + absent), F.lit(0.0)).alias("overlap"),
         )
 
@@ -171,18 +145,21 @@ class Comparison:
 
     def _stacked(self, by: dict[str, Column]) -> DataFrame:
         """The keys of the rows of both sides, each with a 1 in ``_actual`` or ``_expected``."""
-        sides = []
-        tables = (self._actual, self._expected)
-        for side, table in enumerate(tables):
-            own, other = table.schema, tables[1 - side].schema
-            keys = [
-                _key_at(at[side], own[at[side]].dataType, other[at[1 - side]].dataType, self._places)
-                for at in self._positions
-            ]
-            positional = [f"_column{index}" for index in range(len(own))]
-            renamed = table.select("*", *by.values()).toDF(*positional, *by)
-            sides.append(renamed.select(*by, *keys, F.lit(1 - side), F.lit(side)))
-        return sides[0].union(sides[1]).toDF(*by, *self._cells, "_actual", "_expected")
+        ours, theirs = self._actual.schema, self._expected.schema
+        actual_keys, expected_keys = [], []
+        for left, right in self._positions:
+            left_type, right_type = ours[left].dataType, theirs[right].dataType
+            actual_keys.append(_key_at(left, left_type, right_type, self._places))
+            expected_keys.append(_key_at(right, right_type, left_type, self._places))
+        actual = _by_position(self._actual, by).select(*by, *actual_keys, F.lit(1), F.lit(0))
+        expected = _by_position(self._expected, by).select(*by, *expected_keys, F.lit(0), F.lit(1))
+        return actual.union(expected).toDF(*by, *self._cells, "_actual", "_expected")
+
+
+def _by_position(table: DataFrame, by: dict[str, Column]) -> DataFrame:
+    """Name the columns by position, since their own names may repeat, and add those of ``by``."""
+    positional = [f"_column{index}" for index in range(len(table.columns))]
+    return table.select("*", *by.values()).toDF(*positional, *by)
 
 
 def _name_positions(table: DataFrame) -> dict[tuple[str, int], int]:

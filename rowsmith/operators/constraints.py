@@ -27,17 +27,19 @@ def count_violations(
         reports.append(_repeated_keys(rows, table.primary_key))
     if parents is not None:
         for column, parent in table.foreign_keys.items():
-            reports.append(_unknown_keys(rows, column, parents[parent.name].select(parent.primary_key)))
+            parent_keys = parents[parent.name].select(parent.primary_key)
+            reports.append(_unknown_keys(rows, column, parent_keys))
     return reduce(DataFrame.unionByName, reports)
 
 
 def require_types(rows: DataFrame, table: Table) -> None:
     """Raise unless every declared column is there with its declared type. Reads no rows."""
     found = dict(rows.dtypes)
+    declared = {column.name: column.dataType.simpleString() for column in table.schema}
     wrong = [
-        f"{column.name} is {found.get(column.name, 'missing')}, not {column.dataType.simpleString()}"
-        for column in table.schema
-        if found.get(column.name) != column.dataType.simpleString()
+        f"{name} is {found.get(name, 'missing')}, not {data_type}"
+        for name, data_type in declared.items()
+        if found.get(name) != data_type
     ]
     if wrong:
         raise ConstraintError(f"{table.name}: {'; '.join(wrong)}")
@@ -72,7 +74,9 @@ def _unknown_keys(rows: DataFrame, key: str, parent_keys: DataFrame) -> DataFram
     return _key_report(keys, "foreign_key", key, unknown, F.col("count"))
 
 
-def _key_report(keys: DataFrame, rule: str, key: str, is_bad: Column, bad_rows: Column) -> DataFrame:
+def _key_report(
+    keys: DataFrame, rule: str, key: str, is_bad: Column, bad_rows: Column
+) -> DataFrame:
     finding = _finding(rule, key, total_where(is_bad, bad_rows), F.count_if(is_bad), total("count"))
     return keys.agg(finding.alias("finding")).select("finding.*")
 

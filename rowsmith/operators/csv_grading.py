@@ -5,6 +5,7 @@ answer. Scores come from one profile per side, and value checks look rows up by
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,10 @@ def trusted_profiles(rows: DataFrame) -> DataFrame:
 
 
 def grade(submissions: DataFrame, profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The points and score of each submission, after its two ids and the columns in ``keep``."""
+    """Each submission's two ids, the columns in ``keep``, any ``problem``, its points and score.
+
+    ``problem`` says why a submission could not be compared, in which case its points are null.
+    """
     keys = [*_IDS, *keep]
     answer_rows = rows_by_name(submissions, "answer", keys, ORDER_COLUMNS)
     return _grade_rows(answer_rows, keys, profiles, submissions)
@@ -48,12 +52,9 @@ def audit_values(submissions: DataFrame, files: DataFrame) -> DataFrame:
 
     Covers the scored answers that have exactly the order columns, in any order.
     """
+    sides = rows_by_name(submissions, "answer", _IDS, ORDER_COLUMNS), trusted_rows(files)
     answers, trusted = in_parallel(
-        submissions.sparkSession,
-        [
-            lambda: materialize(rows_by_name(submissions, "answer", _IDS, ORDER_COLUMNS), "answers"),
-            lambda: materialize(trusted_rows(files), "trusted"),
-        ],
+        submissions.sparkSession, [partial(materialize, rows, "rows") for rows in sides]
     )
     scores = _grade_rows(answers, _IDS, trusted_profiles(trusted), submissions)
 
@@ -98,7 +99,12 @@ def _grade_rows(
     candidates = quality.profile_documents(answer_rows, keys, ORDER_COLUMNS)
     candidates = candidates.withColumnRenamed("profile", "candidate_profile")
     pairs = lookup_join(candidates, profiles, "file_id", "left", keys_like=submissions)
-    return quality.score_profiles(pairs.select(*keys, "candidate_profile", "trusted_profile"))
+    problem = F.when(F.isnull("candidate_profile"), "The answer is unreadable or has no rows").when(
+        F.isnull("trusted_profile"), "The file is unknown or has no rows once cleaned"
+    )
+    return quality.score_profiles(
+        pairs.select(*keys, problem.alias("problem"), "candidate_profile", "trusted_profile")
+    )
 
 
 def _row_key(own: StructType, other: StructType) -> Column:

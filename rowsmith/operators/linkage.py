@@ -13,29 +13,34 @@ def link_records(records: DataFrame, id_column: str, keys: Sequence[Column]) ->
     """Give each record its group's smallest id as ``group_id``, and the ``group_size``.
 
     Two records are linked if they agree on any one of the text ``keys``; null agrees with nothing.
-    A record is joined only to the smallest id of each of its keys, so a key that millions share
-    gives millions of links, not their square.
+    The smallest id of each key stands for all its holders, however many they are. Only records
+    that bridge two such ids give an edge, so the iterations run on a small graph.
     """
-    ids = records.select(F.col(id_column).alias("high"))
-    keyed = materialize(
-        records.select(F.col(id_column).alias("high"), F.posexplode(F.array(*keys)))
-        .toDF("high", "kind", "key")
-        .where(F.col("key").isNotNull()),
-        "keys",
-    )
+    ids = records.select(id_column)
+    each_key = F.posexplode(F.array(*keys)).alias("kind", "key")
+    keyed = materialize(records.select(id_column, each_key).dropna(), "keys")
     shared = (
         keyed.groupBy("kind", "key")
-        .agg(F.min("high").alias("low"), F.count("*").alias("holders"))
+        .agg(F.min(id_column).alias("leader"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = lookup_join(keyed, shared, ["kind", "key"]).where(F.col("high") > F.col("low"))
+    linked = materialize(
+        lookup_join(keyed, shared, ["kind", "key"])
+        .groupBy(id_column)
+        .agg(F.min("leader").alias("anchor"), F.collect_set("leader").alias("leaders")),
+        "linked",
+    )
+    bridges = linked.select(F.explode(F.array_remove("leaders", F.col("anchor"))), "anchor")
+    roots = connected_components(bridges.toDF("high", "low")).toDF("anchor", "root")
 
-    members = connected_components(links.select("high", "low"))
-    sizes = members.groupBy(F.col("low").alias("group_id")).agg(F.count("*").alias("others"))
-    grouped = ids.join(members, "high", "left").withColumn("group_id", F.coalesce("low", "high"))
-    hubs = members.select(F.col("low").alias("group_id"))
-    return lookup_join(grouped, sizes, "group_id", "left", keys_like=hubs).select(
-        F.col("high").alias(id_column), "group_id", (F.zeroifnull("others") + 1).alias("group_size")
+    members = lookup_join(linked, roots, "anchor", "left").select(
+        id_column, F.coalesce("root", "anchor").alias("group_id")
+    )
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return ids.join(lookup_join(members, sizes, "group_id"), id_column, "left").select(
+        id_column,
+        F.coalesce("group_id", id_column).alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
@@ -46,19 +51,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the grandparent, and every other edge moves to the parents of its two ends. Components stay
     connected, the edges never grow in number, and chains shrink geometrically.
     """
+    to_parent = F.col("low") == F.col("parent")
+    one_end = F.when(to_parent, F.col("high")).otherwise(F.col("parent"))
+    other_end = F.coalesce("low_parent", "low")
+    moved = ~to_parent | F.isnotnull("low_parent")
+
     edges = materialize(edges.distinct(), "edges")
     while True:
         parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-        with_parent = lookup_join(edges.select("high", "low"), parents, "high")
-        with_both = lookup_join(
-            with_parent, parents.toDF("low", "low_parent"), "low", "left", keys_like=edges
-        )
-        to_parent = F.col("low") == F.col("parent")
-        ends = F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.coalesce("low_parent", "low")
+        placed = lookup_join(edges.select("high", "low"), parents, "high")
+        placed = lookup_join(placed, parents.toDF("low", "low_parent"), "low", "left", edges)
         edges = materialize(
-            with_both.where(ends[0] != ends[1])
-            .groupBy(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-            .agg(F.bool_or(~to_parent | F.col("low_parent").isNotNull()).alias("moved")),
+            placed.where(one_end != other_end)
+            .groupBy(F.greatest(one_end, other_end), F.least(one_end, other_end))
+            .agg(F.bool_or(moved))
+            .toDF("high", "low", "moved"),
             "edges",
         )
         if edges.where("moved").isEmpty():

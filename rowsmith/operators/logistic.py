@@ -45,7 +45,8 @@ def fit_weights(examples: DataFrame, factors: Sequence[str], outcome: str) -> Da
     for name, weight in zip(names, weights, strict=True):
         factor, _, level = name.partition("=")
         records.append({"factor": factor, "level": level, "weight": weight})
-    return from_records(examples.sparkSession, records, "factor string, level string, weight double")
+    schema = "factor string, level string, weight double"
+    return from_records(examples.sparkSession, records, schema)
 
 
 def predict(examples: DataFrame, factors: Sequence[str], weights: DataFrame) -> DataFrame:

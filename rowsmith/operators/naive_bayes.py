@@ -4,7 +4,7 @@ The model is a table of how many examples of each label hold each token. Leaving
 only takes 1 from the counts of its own label, so honest predictions need no folds or retraining.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.operators.skew import first_rows, lookup_join
@@ -29,7 +29,10 @@ def predict_left_out(
     )
     distinct_tokens = F.array_distinct(tokens)
     occurrences = examples.select(
-        id_column, label, F.size(distinct_tokens).alias("length"), F.explode(distinct_tokens).alias("token")
+        id_column,
+        label,
+        F.size(distinct_tokens).alias("length"),
+        F.explode(distinct_tokens).alias("token"),
     )
     model = materialize(
         occurrences.where(own.isNotNull())
@@ -55,19 +58,23 @@ def predict_left_out(
     weighed = lookup_join(evidence, sizes, "candidate", keys_like=model)
     best = first_rows(weighed, [id_column], [log_chance.desc(), candidate], 1)
 
-    # Leaving one example out can only promote the second most common label.
-    common = sizes.orderBy(F.desc("examples"), candidate).limit(2)
-    standings = F.transform(
-        F.col("common"),
-        lambda entry: F.struct(
-            (entry["candidate"].eqNullSafe(own).cast("int") - entry["examples"]).alias("rank"),
-            entry["candidate"].alias("name"),
-        ),
-    )
-    leader = F.array_min(standings)
     return (
         examples.join(best.select(id_column, candidate), id_column, "left")
-        .withColumn("common", common.agg(F.collect_list(F.struct("candidate", "examples"))).scalar())
-        .withColumn("prediction", F.coalesce(candidate, F.when(leader["rank"] < 0, leader["name"])))
+        .withColumn("common", _two_most_common(sizes))
+        .withColumn("prediction", F.coalesce(candidate, _most_common_without(own, F.col("common"))))
         .drop("candidate", "common")
     )
+
+
+def _two_most_common(sizes: DataFrame) -> Column:
+    """Leaving one example out can promote no label but the second most common."""
+    common = sizes.orderBy(F.desc("examples"), "candidate").limit(2)
+    return common.agg(F.collect_list(F.struct("candidate", "examples"))).scalar()
+
+
+def _most_common_without(own: Column, common: Column) -> Column:
+    def standing(entry: Column) -> Column:
+        others = entry["examples"] - entry["candidate"].eqNullSafe(own).cast("int")
+        return F.when(others > 0, F.struct(-others, entry["candidate"].alias("label")))
+
+    return F.array_min(F.transform(common, standing))["label"]

@@ -20,7 +20,12 @@ from rowsmith.functions.aggregates import total, total_where
 from rowsmith.functions.numbers import is_number, is_whole
 from rowsmith.functions.scores import clip_score
 
-CONVENTIONS = {"upper": text.upper, "lower": text.lower, "title": text.title}
+# Each casing convention with the test of whether a value keeps it.
+CONVENTIONS = {
+    "upper": lambda value: text.upper(value) == value,
+    "lower": lambda value: text.lower(value) == value,
+    "title": text.is_title,
+}
 
 # Points in thousandths, so that they add up exactly.
 FULL_POINTS = 250
@@ -46,7 +51,9 @@ class Rubric:
 ORDER_RUBRIC = Rubric()
 
 
-def score_table(candidate: DataFrame, trusted: DataFrame, rubric: Rubric = ORDER_RUBRIC) -> DataFrame:
+def score_table(
+    candidate: DataFrame, trusted: DataFrame, rubric: Rubric = ORDER_RUBRIC
+) -> DataFrame:
     """Score any table against any trusted one: a single row of totals, points and ``score``."""
     profiles = [
         profile_table(table, rubric=rubric).withColumn("name", F.lit(name))
@@ -231,8 +238,8 @@ def _count_cases(cell: Column, weight: Column | None = None) -> Column:
     weight = F.lit(1) if weight is None else weight
     conforming = [
         part
-        for name, convert in CONVENTIONS.items()
-        for part in (F.lit(name), total_where(convert(cell) == cell, weight))
+        for name, keeps in CONVENTIONS.items()
+        for part in (F.lit(name), total_where(keeps(cell), weight))
     ]
     return F.struct(
         total_where(cell.isNotNull(), weight).alias("values"),

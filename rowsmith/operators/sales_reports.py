@@ -18,7 +18,8 @@ _NOISE = 1e-12
 
 def rollup(sales: DataFrame, *keys: str) -> DataFrame:
     """Sales added up by ``keys``, with the number of sales behind each row in ``sale_count``."""
-    return sales.groupBy(*keys).agg(*sums("revenue", "units_sold"), F.count("*").alias("sale_count"))
+    sale_count = F.count("*").alias("sale_count")
+    return sales.groupBy(*keys).agg(*sums("revenue", "units_sold"), sale_count)
 
 
 def revenue_by_region(sales: DataFrame, category: str, year: int) -> DataFrame:
@@ -154,19 +155,14 @@ def seller_calendar(sales: DataFrame) -> DataFrame:
     )
     same_year = Window.partitionBy("salesperson", "sale_year").orderBy("month")
     same_month = Window.partitionBy("salesperson", "month").orderBy("sale_year")
-    revenue, previous = F.col("cents"), F.col("previous")
-    growth = (revenue - previous).cast("double") / previous.cast("double")
-    return monthly.withColumns(
-        {
-            "so_far": F.sum(revenue).over(same_year),
-            "previous": F.first(revenue).over(same_month.rangeBetween(-1, -1)),
-        }
-    ).select(
+    year_before = same_month.rangeBetween(-1, -1)
+    cents, previous = F.col("cents"), F.col("previous")
+    return monthly.withColumn("previous", F.first(cents).over(year_before)).select(
         "salesperson",
         "sale_year",
         "month",
-        revenue.cast("double").alias("monthly_rev"),
-        F.col("so_far").cast("double").alias("year_to_date"),
-        previous.cast("double").alias("previous_rev"),
-        F.when(previous > 0, growth).alias("growth"),
+        (cents / 100).alias("monthly_rev"),
+        (F.sum(cents).over(same_year) / 100).alias("year_to_date"),
+        (previous / 100).alias("previous_rev"),
+        F.when(previous > 0, (cents - previous) / previous).alias("growth"),
     )

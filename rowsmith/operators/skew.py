@@ -110,11 +110,11 @@ def mark_first(
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows whose key is not among ``keys`` if that needs no shuffle; else keep them all.
+    """Reduce a large table to the given ``keys`` if they are few; else leave it as it is.
 
-    This spares a large table the shuffle of a following join with a small batch.
+    This spares the table the shuffle of a following join with a small batch.
     """
-    if fits_broadcast(keys):
+    if fits_broadcast(keys) and not fits_broadcast(table):
         return table.join(F.broadcast(keys), keys.columns, "left_semi")
     return table
 

@@ -1,4 +1,4 @@
-"""Judge SQL answers by comparing their results with those of trusted queries.
+"""Grade SQL answers by comparing their results with those of trusted queries.
 
 Agents repeat one another, so the work follows the distinct texts rather than the submissions.
 Each trusted query runs once and is stored. Results stay on the cluster; only the few figures of
@@ -16,7 +16,7 @@ from rowsmith.functions.scores import MAX_SCORE, MIN_SCORE, overlap_score
 from rowsmith.operators.comparison import Comparison
 from rowsmith.operators.skew import lookup_join
 from rowsmith.operators.sql_results import count_evaluated, with_unique_names
-from rowsmith.operators.sql_runner import Failure, SqlRunner, answer_in_batches
+from rowsmith.operators.sql_runner import QueryError, SqlRunner, answer_in_batches
 from rowsmith.sources.storage import materialize
 
 # Scores for results that are nearly right.
@@ -49,7 +49,7 @@ def compare_answers(answers: DataFrame, exercises: DataFrame, runner: SqlRunner)
     * ``rows_equal``: whether the answer has all trusted columns and, on those, the same rows.
     * ``overlap``: the share of distinct trusted rows returned, if the columns are the same.
     """
-    trusted: dict[str | None, _Trusted | Failure] = {}
+    trusted: dict[str | None, _Trusted | QueryError] = {}
 
     def examine(batch: Sequence[Row]) -> list[dict]:
         new = list({row.trusted_sql for row in batch} - trusted.keys())
@@ -71,7 +71,7 @@ def compare_answers(answers: DataFrame, exercises: DataFrame, runner: SqlRunner)
 
 
 def score_exact(compared: DataFrame) -> DataFrame:
-    """Add ``verdict``, ``score`` and ``feedback``: all or nothing, or half for the right columns."""
+    """Add ``verdict``, ``score`` and ``feedback``. The right columns alone earn half the score."""
     same_columns = (F.col("extra_columns") == 0) & (F.col("missing_columns") == 0)
     verdict = (
         F.when(_error().isNotNull(), "failed")
@@ -105,10 +105,10 @@ def _store(query: DataFrame) -> _Trusted:
     return _Trusted(query, stored, stored.count())
 
 
-def _compare(answer: DataFrame, trusted: _Trusted | Failure) -> dict:
+def _compare(answer: DataFrame, trusted: _Trusted | QueryError) -> dict:
     """Measure an answer with the least work that its columns and its plan allow."""
     found = {"returned_columns": ", ".join(answer.columns)}
-    if isinstance(trusted, Failure):
+    if isinstance(trusted, QueryError):
         return found | {"actual_rows": count_evaluated(answer)}
 
     comparison = Comparison(answer, trusted.stored, places=2)
@@ -129,17 +129,18 @@ def _compare(answer: DataFrame, trusted: _Trusted | Failure) -> dict:
     }
 
 
-def _record(request: Row, outcome: dict | Failure, trusted: _Trusted | Failure) -> dict:
+def _record(request: Row, outcome: dict | QueryError, trusted: _Trusted | QueryError) -> dict:
     record = {"exercise_id": request.exercise_id, "answer_digest": request.answer_digest}
-    if isinstance(trusted, Failure):
-        record["trusted_error"] = trusted.error
+    if isinstance(trusted, QueryError):
+        record["trusted_error"] = str(trusted)
     else:
         record["expected_rows"] = trusted.row_count
-    return record | ({"answer_error": outcome.error} if isinstance(outcome, Failure) else outcome)
+    return record | ({"answer_error": str(outcome)} if isinstance(outcome, QueryError) else outcome)
 
 
 def _error() -> Column:
-    return F.coalesce("answer_error", F.concat(F.lit("The trusted query failed: "), "trusted_error"))
+    trusted_error = F.concat(F.lit("The trusted query failed: "), "trusted_error")
+    return F.coalesce("answer_error", trusted_error)
 
 
 def _feedback() -> Column:

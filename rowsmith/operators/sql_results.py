@@ -25,6 +25,6 @@ def numbers_and_text(result: DataFrame) -> DataFrame:
 
 
 def count_evaluated(result: DataFrame) -> int:
-    """Count the rows, computing every cell. Plain ``count`` would skip the cells and their errors."""
+    """Count the rows, computing every cell. Plain ``count`` would skip cells and their errors."""
     cells = numbers_and_text(result)
     return cells.agg(F.count("*"), F.max(F.xxhash64(*cells.columns))).first()[0]

@@ -5,15 +5,16 @@ a text can still read whatever the cluster's catalog lets the application read.
 """
 
 import re
-import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, wait
 from functools import partial
-from itertools import batched
+from itertools import islice
+from threading import Thread
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -23,8 +24,12 @@ from rowsmith.sources.records import from_records
 from rowsmith.sources.storage import scratch_dir
 from rowsmith.sources.tables import Table
 
-# Seconds that one text may take.
+T = TypeVar("T")
+
+# Seconds that one text may take, and that its cancelled jobs are given to wind down.
 DEFAULT_TIME_LIMIT = 3600.0
+_GRACE_PERIOD = 5.0
+_TEXTS_PER_BATCH = 1000
 
 _STANDARD_SQL = {
     "spark.sql.ansi.enabled": "true",
@@ -38,26 +43,28 @@ _STANDARD_SQL = {
 _JAVA_CALLS = ("reflect", "try_reflect", "java_method")
 _SCRIPT_NODE = '"class":"org.apache.spark.sql.catalyst.plans.logical.ScriptTransformation"'
 
-_FINAL_SEMICOLON = re.compile(r"(?<!;);(?=(?:\s|;|--[^\r\n]*+|/\*.*?\*/)*+\Z)", re.DOTALL)
-# Error classes that lie in the text itself: unsupported features, cardinality, data and syntax.
-_OWN_FAULT = re.compile(r"SQLSTATE: (?:0A|21|22|42|P0)")
-_TEXTS_PER_BATCH = 1000
+# A text whose first semicolon outside quotes and comments is followed by nothing but comments.
+_COMMENT = r"--[^\r\n]*+|/\*.*?(?:\*/|\Z)"
+_QUOTED = r"""'(?:[^'\\]|\\.)*+'?|"[^"]*+"?|`[^`]*+`?"""
+_TERMINATED = re.compile(rf"((?:{_QUOTED}|{_COMMENT}|[^;])*+);(?:[\s;]|{_COMMENT})*+", re.DOTALL)
 
+# Classes of error that lie in the text itself: features, cardinality, data, syntax, raise_error.
+_OWN_FAULT = re.compile(r"SQLSTATE: (?:0A|21|22|42|P0)")
 
-@dataclass(frozen=True)
-class Failure:
-    """Why a text gave no result. ``certain`` if running it again could not help."""
-
-    error: str
-    certain: bool = True
 
+class QueryError(Exception):
+    """Why a text gave no result. It is ``certain`` if running the text again could not help."""
 
-class _Refused(Exception):
-    """A text is not allowed to run."""
+    def __init__(self, message: str, certain: bool = True) -> None:
+        super().__init__(message)
+        self.certain = certain
 
 
 class SqlRunner:
-    """A session of its own in which exactly the given tables of a data folder have names."""
+    """A session of its own in which exactly the given tables of a data folder have names.
+
+    ``aliases`` gives some of the tables a second name.
+    """
 
     def __init__(
         self,
@@ -65,6 +72,7 @@ class SqlRunner:
         data_dir: str,
         tables: Sequence[Table],
         time_limit: float = DEFAULT_TIME_LIMIT,
+        aliases: Mapping[str, Table] | None = None,
     ) -> None:
         self._spark = spark
         self._time_limit = time_limit
@@ -74,36 +82,64 @@ class SqlRunner:
             self._state.catalog().dropTempFunction(name, True)
         for table in tables:
             table.register(self._session, data_dir)
+        for alias, table in (aliases or {}).items():
+            self._session.table(table.name).createTempView(alias)
+
+    def run(self, text: str | None, action: Callable[[DataFrame], T]) -> T:
+        """The action's result on the rows of the text, or a :class:`QueryError`.
 
-    def run_each[T](
+        The time limit covers both planning and the action.
+        """
+        tag, outcome = f"sql-{uuid.uuid4().hex}", Future()
+        work = inheritable_thread_target(self._spark)(self._work)
+        Thread(target=work, args=(text, action, tag, outcome), daemon=True).start()
+        if wait([outcome], self._time_limit).done:
+            return outcome.result()
+        Thread(target=self._cancel, args=(tag, outcome), daemon=True).start()
+        wait([outcome], _GRACE_PERIOD)
+        raise QueryError(f"Stopped at the limit of {self._time_limit:g} seconds", certain=False)
+
+    def run_each(
         self, tasks: Sequence[tuple[str | None, Callable[[DataFrame], T]]]
-    ) -> list[T | Failure]:
-        """For each ``(text, action)``, the action's result on the text's rows, or a failure.
+    ) -> list[T | QueryError]:
+        """:meth:`run` each ``(text, action)``, several at a time, returning errors as results.
 
-        The time limit covers the action. A text that ran out of time beside others, or met a fault
-        of the cluster, is tried once more on its own, so actions must be safe to repeat.
+        A text that ran out of time beside others, or met a fault of the cluster, is tried once
+        more on its own, so actions must be safe to repeat.
         """
-        outcomes = in_parallel(self._spark, [partial(self._run, *task) for task in tasks])
-        for index, outcome in enumerate(outcomes):
-            if isinstance(outcome, Failure) and not outcome.certain and len(tasks) > 1:
-                [outcomes[index]] = self.run_each([tasks[index]])
-        return outcomes
-
-    def _run[T](self, text: str | None, action: Callable[[DataFrame], T]) -> T | Failure:
-        # This is a thread of its own. The parser takes its dialect from the thread's session.
-        self._session._jvm.org.apache.spark.sql.SparkSession.setActiveSession(
-            self._session._jsparkSession
-        )
-        with self._time_limited() as overran:
+
+        def attempt(text: str | None, action: Callable[[DataFrame], T]) -> T | QueryError:
             try:
-                outcome = action(self._session.sql(self._single_query(text)))
-            except _Refused as refusal:
-                outcome = Failure(str(refusal))
-            except (PySparkException, Py4JJavaError) as error:
-                outcome = _failure(error)
-        if overran.is_set():
-            return Failure(f"Stopped at the time limit of {self._time_limit:g} seconds", False)
-        return outcome
+                return self.run(text, action)
+            except QueryError as error:
+                return error
+
+        outcomes = in_parallel(self._spark, [partial(attempt, *task) for task in tasks])
+        return [
+            attempt(*task) if isinstance(outcome, QueryError) and not outcome.certain else outcome
+            for task, outcome in zip(tasks, outcomes, strict=True)
+        ]
+
+    def _work(self, text: str | None, action: Callable, tag: str, outcome: Future) -> None:
+        """Run a text in the current thread, whose Spark jobs all carry ``tag``."""
+        try:
+            context = self._session.sparkContext
+            context.addJobTag(tag)
+            context.setInterruptOnCancel(True)
+            # The parser takes its dialect from the session of its thread.
+            sessions = context._jvm.org.apache.spark.sql.SparkSession
+            sessions.setActiveSession(self._session._jsparkSession)
+            outcome.set_result(action(self._session.sql(self._single_query(text))))
+        except (PySparkException, Py4JJavaError) as error:
+            outcome.set_exception(_describe(error))
+        except Exception as error:
+            outcome.set_exception(error)
+
+    def _cancel(self, tag: str, outcome: Future) -> None:
+        """A query is a series of jobs, and a single cancellation may fall between two of them."""
+        while not outcome.done():
+            self._session.sparkContext.cancelJobsWithTag(tag)
+            wait([outcome], 0.2)
 
     def _single_query(self, text: str | None) -> str:
         """The text without its final semicolon, provided that it is one read-only query.
@@ -111,47 +147,18 @@ class SqlRunner:
         ``spark.sql`` carries out commands at once, even one hidden behind WITH. So the text must
         first pass the rule of Spark's grammar that admits nothing but a query.
         """
-        text = (text or "").strip(WHITE_SPACE)
-        if not text:
-            raise _Refused("The text is blank")
-        # Only the parser can tell whether a semicolon is final or part of a string or comment.
-        readings = [text[: end.start()] for end in _FINAL_SEMICOLON.finditer(text)] + [text]
-        errors = []
-        for query in readings:
-            try:
-                plan = self._state.sqlParser().parseQuery(query)
-            except ParseException as error:
-                errors.append(error)
-                continue
-            if _SCRIPT_NODE in plan.toJSON():
-                raise _Refused("Queries may not run scripts")
-            return query
-        raise _Refused(f"Not a single read-only query: {_failure(errors[0]).error}")
-
-    @contextmanager
-    def _time_limited(self) -> Iterator[threading.Event]:
-        """Cancel this thread's Spark jobs once the limit has passed, and report that it did."""
-        context, tag = self._session.sparkContext, f"sql-{uuid.uuid4().hex}"
-        finished, overran = threading.Event(), threading.Event()
-
-        def watch() -> None:
-            wait = self._time_limit
-            # A query is a series of jobs, and one cancellation may fall between two of them.
-            while not finished.wait(wait):
-                overran.set()
-                context.cancelJobsWithTag(tag)
-                wait = 0.2
-
-        context.addJobTag(tag)
-        context.setInterruptOnCancel(True)
-        watchdog = threading.Thread(target=watch, daemon=True)
-        watchdog.start()
+        query = (text or "").strip(WHITE_SPACE)
+        if terminated := _TERMINATED.fullmatch(query):
+            query = terminated[1]
+        if not query:
+            raise QueryError("The text is blank")
         try:
-            yield overran
-        finally:
-            finished.set()
-            watchdog.join()
-            context.removeJobTag(tag)
+            plan = self._state.sqlParser().parseQuery(query)
+        except ParseException as error:
+            raise QueryError(f"Not a single read-only query: {_describe(error)}") from None
+        if _SCRIPT_NODE in plan.toJSON():
+            raise QueryError("Queries may not run scripts")
+        return query
 
 
 def answer_in_batches(
@@ -162,9 +169,9 @@ def answer_in_batches(
     SQL text can only be submitted by the application, not by its executors. The requests are
     fetched, answered and stored a batch at a time, so their number is not limited by memory.
     """
-    spark = requests.sparkSession
+    spark, waiting = requests.sparkSession, requests.toLocalIterator()
     records, earlier = [], None
-    for batch in batched(requests.toLocalIterator(), _TEXTS_PER_BATCH):
+    while batch := list(islice(waiting, _TEXTS_PER_BATCH)):
         if records:
             earlier = earlier or scratch_dir(spark, "answers")
             from_records(spark, records, schema).write.mode("append").parquet(earlier)
@@ -173,7 +180,7 @@ def answer_in_batches(
     return last if earlier is None else spark.read.schema(schema).parquet(earlier).union(last)
 
 
-def _failure(error: PySparkException | Py4JJavaError) -> Failure:
+def _describe(error: PySparkException | Py4JJavaError) -> QueryError:
     """Spark's own one-line description of an error, without plans and stack traces."""
     if isinstance(error, Py4JJavaError):
         cause = error.java_exception
@@ -182,4 +189,4 @@ def _failure(error: PySparkException | Py4JJavaError) -> Failure:
         message = cause.getMessage() or cause.toString()
     else:
         message = str(error)
-    return Failure(message.strip().partition("\n")[0], bool(_OWN_FAULT.search(message)))
+    return QueryError(message.strip().partition("\n")[0], bool(_OWN_FAULT.search(message)))

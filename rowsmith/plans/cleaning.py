@@ -135,7 +135,7 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every delivered order under each recipe: what was dropped, filled or left null."""
+    """Account for every order under each recipe: what was dropped, filled or left null."""
     orders = DIRTY_ORDERS.read(spark, data_dir).select(*ORDER_COLUMNS)
     return audit(orders, ORDER_RECIPES).select(
         RECIPE,
@@ -160,7 +160,7 @@ def residual_duplicate_orders(
     An order is ``respelt`` if its rows are equal once cleaned, and ``conflicting`` otherwise.
     """
     orders = clean_orders(DIRTY_ORDERS.read(spark, data_dir), recipe)
-    details = {name: name for name in ORDER_COLUMNS if name != "order_id"}
+    details = [name for name in ORDER_COLUMNS if name != "order_id"]
     return (
         orders.where(F.col("order_id").isNotNull())
         .groupBy(*ORDER_COLUMNS)

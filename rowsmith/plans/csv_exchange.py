@@ -26,7 +26,7 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the delivered orders as CSV in ``orders`` and read them back, every value unchanged."""
+    """Export the delivered orders as CSV in ``orders`` and read them back unchanged."""
     orders = DIRTY_ORDERS.read(spark, data_dir).select(*ORDER_COLUMNS)
     with publish(spark, output_dir) as folder:
         return write_csv(orders, f"{folder}/orders")

@@ -106,7 +106,8 @@ SELECT feed,
        ) AS line_no,
        array_to_string(list_transform(
            [order_id::VARCHAR, customer_name, country, product, price, quantity, order_date],
-           lambda v: CASE WHEN regexp_matches(v, '[,"\r\n]') THEN '"' || replace(v, '"', '""') || '"'
+           lambda v: CASE WHEN regexp_matches(v, '[,"\r\n]')
+                          THEN '"' || replace(v, '"', '""') || '"'
                           ELSE coalesce(v, '') END
        ), ',') AS line
 FROM dirty_orders

@@ -119,7 +119,8 @@ def solve_rate_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     gains carry ended episodes forward without repeating them for the attempts they never made.
     """
     attempt = F.col("attempts_used")
-    best_before = F.lag("best_so_far", 1, 0.0).over(Window.partitionBy("episode_id").orderBy(attempt))
+    in_episode = Window.partitionBy("episode_id").orderBy(attempt)
+    best_before = F.lag("best_so_far", 1, 0.0).over(in_episode)
     made = (
         _replay(spark, data_dir)
         .withColumn("gain", F.col("best_so_far") - best_before)

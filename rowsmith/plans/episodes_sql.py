@@ -83,7 +83,9 @@ SOLVE_RATE_BY_ATTEMPT = f"""
 WITH so_far AS (
     SELECT exercise_id, attempt, episode_id, max(score) AS best,
            max(attempts_used) = attempt AS is_here
-    FROM (SELECT *, unnest(range(attempts_used, max_attempts + 1)) AS attempt FROM ({ATTEMPT_CUTOFF}))
+    FROM (
+        SELECT *, unnest(range(attempts_used, max_attempts + 1)) AS attempt FROM ({ATTEMPT_CUTOFF})
+    )
     GROUP BY exercise_id, attempt, episode_id
 )
 SELECT exercise_id, attempt, count(*) AS episode_count, count(*) FILTER (is_here) AS reached,

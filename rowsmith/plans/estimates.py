@@ -35,7 +35,10 @@ def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         DIRTY_ORDERS.read(spark, data_dir)
         .groupBy("feed")
-        .agg(F.count("*").alias("row_count"), _estimate(sketch, F.count("*")).alias("distinct_rows"))
+        .agg(
+            F.count("*").alias("row_count"),
+            _estimate(sketch, F.count("*")).alias("distinct_rows"),
+        )
         .withColumn("duplicate_share", 1 - F.col("distinct_rows") / F.col("row_count"))
     )
 

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.replies import payload
 from rowsmith.operators import attempts, csv_grading, sql_grading
-from rowsmith.operators.skew import first_rows, lookup_join
+from rowsmith.operators.skew import first_rows
 from rowsmith.operators.sql_runner import DEFAULT_TIME_LIMIT, SqlRunner
 from rowsmith.session import in_parallel
+from rowsmith.sources.records import from_records
 from rowsmith.sources.storage import materialize, publish, store
 from rowsmith.sources.tables import (
+    BUSINESS_TABLES,
     CSV_SUBMISSIONS,
     EXERCISES,
     ORDER_FILES,
@@ -51,15 +53,25 @@ SQL_FIX = SqlTask("sql_fix", SHOP_TABLES, sql_grading.score_exact)
 QUERY_REVERSE = SqlTask("query_reverse", [SALE_RECORDS], sql_grading.score_partial)
 
 
-def grade_csv_submissions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+def grade_csv_answers(
+    spark: SparkSession, files_path: str, submissions_path: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score each submitted CSV against its file's trusted cleaning and publish the ``scores``.
+    """Score each CSV answer against the trusted cleaning of its file and publish the ``scores``.
 
-    An unreadable or empty answer, or one for a file without trusted rows, has null points.
+    The score rests on row count, nulls, number types and casing. An unreadable or empty answer,
+    or one for a file without trusted rows, has null points and a ``problem`` that says so.
     """
-    scores = _grade_csv(CSV_SUBMISSIONS.read(spark, data_dir), data_dir)
-    return _publish_scores(scores, output_dir)
+    files = spark.read.schema(ORDER_FILES.schema).parquet(files_path)
+    submissions = spark.read.schema(CSV_SUBMISSIONS.schema).parquet(submissions_path)
+    return _publish_scores(_grade_csv(submissions, files), output_dir)
+
+
+def grade_csv_submissions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the CSV answers of a data folder as :func:`grade_csv_answers` does."""
+    paths = ORDER_FILES.path(data_dir), CSV_SUBMISSIONS.path(data_dir)
+    return grade_csv_answers(spark, *paths, output_dir).drop("problem")
 
 
 def submission_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +86,7 @@ def grade_sql_exact(
     output_dir: str | None = None,
     time_limit: float = DEFAULT_TIME_LIMIT,
 ) -> DataFrame:
-    """Score each submitted SQL fix on whether it gives the trusted result; publish the ``scores``."""
+    """Score each submitted SQL fix on whether it gives the trusted result; publish ``scores``."""
     scores = SQL_FIX.grade(SQL_SUBMISSIONS.read(spark, data_dir), data_dir, time_limit).select(
         "submission_id",
         "exercise_id",
@@ -120,7 +132,32 @@ def query_regression_suite(
     candidates = pairs.select("exercise_id", "variant", F.col("faulty_sql").alias("answer"))
     runner = SqlRunner(spark, data_dir, SHOP_TABLES, time_limit)
     scored = sql_grading.score_exact(sql_grading.compare_answers(candidates, pairs, runner))
-    return scored.select("exercise_id", "variant", "verdict", "score", "actual_rows", "expected_rows")
+    return scored.select(
+        "exercise_id", "variant", "verdict", "score", "actual_rows", "expected_rows"
+    )
+
+
+def compare_queries(
+    spark: SparkSession,
+    data_dir: str,
+    candidate: str,
+    trusted: str,
+    time_limit: float = DEFAULT_TIME_LIMIT,
+) -> DataFrame:
+    """Score one SQL text against a trusted one, by the exact and by the partial rules."""
+    record = {"exercise_id": 0, "answer": candidate, "trusted_sql": trusted}
+    pair = from_records(spark, [record], "exercise_id long, answer string, trusted_sql string")
+    runner = SqlRunner(spark, data_dir, BUSINESS_TABLES, time_limit)
+    exact = sql_grading.score_exact(sql_grading.compare_answers(pair, pair, runner))
+    return sql_grading.score_partial(exact.withColumnRenamed("score", "exact_score")).select(
+        "verdict",
+        "exact_score",
+        F.col("score").alias("partial_score"),
+        "extra_columns",
+        "missing_columns",
+        "overlap",
+        "feedback",
+    )
 
 
 def evaluate_agent_runs(
@@ -135,10 +172,11 @@ def evaluate_agent_runs(
     Publishes one record per counted attempt in ``attempts`` and one per run in ``runs``.
     """
     unwrapped = F.coalesce(payload(F.col("answer")), F.lit(""))
+    files = ORDER_FILES.read(spark, data_dir)
     csv_answers = CSV_SUBMISSIONS.read(spark, data_dir).withColumn("answer", unwrapped)
     sql_answers = SQL_SUBMISSIONS.read(spark, data_dir).withColumn("answer", unwrapped)
     graders = {
-        "csv_cleaning": partial(_grade_csv, csv_answers, data_dir, "run_id", "submitted_at"),
+        "csv_cleaning": partial(_grade_csv, csv_answers, files, "run_id", "submitted_at"),
         "sql_fix": partial(SQL_FIX.grade, sql_answers, data_dir, time_limit),
         "query_reverse": partial(QUERY_REVERSE.grade, sql_answers, data_dir, time_limit),
     }
@@ -160,15 +198,22 @@ def evaluate_agent_runs(
             .join(scored.groupBy(*run).count(), run)
             .withColumn("ignored", F.col("count") - F.col("attempts_used"))
             .select(
-                *run, "attempts_used", "ignored", "scores", "best_score", "done", "solved", "success"
+                *run,
+                "attempts_used",
+                "ignored",
+                "scores",
+                "best_score",
+                "done",
+                "solved",
+                "success",
             )
         )
         return store(runs, f"{folder}/runs")
 
 
-def _grade_csv(submissions: DataFrame, data_dir: str, *keep: str) -> DataFrame:
-    trusted = csv_grading.trusted_rows(ORDER_FILES.read(submissions.sparkSession, data_dir))
-    return csv_grading.grade(submissions, csv_grading.trusted_profiles(trusted), keep)
+def _grade_csv(submissions: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
+    profiles = csv_grading.trusted_profiles(csv_grading.trusted_rows(files))
+    return csv_grading.grade(submissions, profiles, keep)
 
 
 def _publish_scores(scores: DataFrame, output_dir: str | None) -> DataFrame:

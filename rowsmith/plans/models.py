@@ -83,7 +83,7 @@ def impute_product_category(
     words = F.regexp_extract_all(lower(F.col("product_name")), F.lit(r"[\p{L}\p{N}]+"), 0)
     band = F.concat(F.lit("price band "), F.rint(F.log2("base_price")).cast("string"))
     tokens = F.array_compact(F.array_append(words, band))
-    products = SHOP_PRODUCTS.read(spark, data_dir).select("product_id", "category", tokens.alias("tokens"))
+    products = SHOP_PRODUCTS.read(spark, data_dir).withColumn("tokens", tokens)
     predicted = predict_left_out(products, "product_id", "category", "tokens").select(
         "product_id",
         "category",

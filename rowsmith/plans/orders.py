@@ -131,19 +131,19 @@ def top_customers_per_market(spark: SparkSession, data_dir: str, count: int = 3)
     spend = materialize(
         lookup_join(orders, categories.fillna({"category": "unknown"}), "product_id")
         .groupBy("customer_id", "category")
-        .agg(F.sum(F.col("quantity") * to_cents(F.col("unit_price"))).alias("spend"))
+        .agg(F.sum(F.col("quantity") * to_cents(F.col("unit_price"))).alias("cents"))
         .join(customers.fillna({"country": "unknown"}), "customer_id"),
         "spend",
     )
-    leaders = first_rows(spend, market, [F.desc("spend"), "customer_id"], count)
-    sizes = spend.groupBy(*market).agg(F.sum("spend").cast("double").alias("market_size"))
+    leaders = first_rows(spend, market, [F.desc("cents"), "customer_id"], count)
+    sizes = spend.groupBy(*market).agg(F.sum("cents").alias("market_cents"))
     return leaders.join(sizes, market).select(
         *market,
         "place",
         "customer_id",
         "customer_name",
-        F.col("spend").cast("double").alias("spend"),
-        F.try_divide(F.col("spend").cast("double"), "market_size").alias("share"),
+        (F.col("cents") / 100).alias("spend"),
+        F.try_divide("cents", "market_cents").alias("share"),
     )
 
 

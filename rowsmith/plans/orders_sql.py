@@ -14,7 +14,7 @@ LINE_TOTALS_OVER = """
 FROM (SELECT quantity * unit_price AS total_price FROM shop_orders) WHERE total_price > 100
 """
 
-UNIQUE_BUYERS = "SELECT count(*) AS unique_buyers FROM (SELECT DISTINCT customer_id FROM shop_orders)"
+UNIQUE_BUYERS = "SELECT count(DISTINCT customer_id) AS unique_buyers FROM shop_orders"
 
 TOP_CUSTOMERS_BY_SPEND = """
 SELECT customer_id, fsum(quantity * unit_price) AS total

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators import quality
-from rowsmith.operators.cleaning import RECIPE, clean_by_every_recipe
-from rowsmith.operators.order_recipes import ORDER_RECIPES
+from rowsmith.operators.cleaning import DROP_DUPLICATES, RECIPE, clean, clean_by_every_recipe
+from rowsmith.operators.order_recipes import ORDER_RECIPES, recipe_steps
 from rowsmith.sources.tables import DIRTY_ORDERS, ORDER_COLUMNS
 
 RAW = "raw"
@@ -41,6 +41,15 @@ def quality_score_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_pairs(profiles, pairs)
 
 
+def quality_score(spark: SparkSession, data_dir: str, recipe: str = "standard") -> DataFrame:
+    """Score each feed against its own cleaned version, to see how ready it is as it comes."""
+    delivered = DIRTY_ORDERS.read(spark, data_dir).select("feed", *ORDER_COLUMNS)
+    cleaned = clean(delivered, [DROP_DUPLICATES, *recipe_steps(recipe)])
+    candidates = quality.profile_table(delivered, ["feed"]).toDF("feed", "candidate_profile")
+    trusted = quality.profile_table(cleaned, ["feed"]).toDF("feed", "trusted_profile")
+    return quality.score_profiles(candidates.join(trusted, "feed", "left"))
+
+
 def score_stored_table(
     spark: SparkSession,
     candidate_path: str,

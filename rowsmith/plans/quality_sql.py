@@ -1,6 +1,6 @@
 """The results of the quality jobs, stated in DuckDB SQL."""
 
-from rowsmith.plans.cleaning_sql import RECIPE_OUTPUTS
+from rowsmith.plans.cleaning_sql import RECIPE_OUTPUTS, cleaned
 from rowsmith.plans.common_sql import ORDER_COLUMNS, clip, number, strip, title, union_all
 
 # Aggregates: the share of the countries that keep each convention.
@@ -54,7 +54,9 @@ QUALITY_COLUMN_PROFILE = union_all(
 )
 
 QUALITY_CASE_CONFORMANCE = f"""
-WITH feeds AS (SELECT feed, count(country) AS value_count, {CASE_SHARES} FROM dirty_orders GROUP BY feed),
+WITH feeds AS (
+    SELECT feed, count(country) AS value_count, {CASE_SHARES} FROM dirty_orders GROUP BY feed
+),
 shares AS (
     SELECT *, unnest(['upper', 'lower', 'title']) AS convention,
            unnest([upper_share, lower_share, title_share]) AS share
@@ -68,32 +70,43 @@ FROM shares
 """
 
 
-def _table_profile(name: str, rows: str, price_points: str, quantity_points: str) -> str:
+def _profile(name: str, source: str, typed: bool) -> str:
     cells = " + ".join(f"count({column})" for column in ORDER_COLUMNS.split(", "))
+    price = f"CASE WHEN count(price) = count({number('price')}) THEN 0.125 ELSE 0 END"
+    quantity = f"CASE WHEN count(quantity) = count({number('quantity')}) THEN 0.075 ELSE 0 END"
     return f"""
-    SELECT '{name}' AS name, count(*) AS row_count, 7 * count(*) - ({cells}) AS null_count,
-           {price_points} AS price_points, {quantity_points} AS quantity_points, {CASE_SHARES}
-    FROM ({rows})
+    SELECT {name} AS name, count(*) AS row_count, 7 * count(*) - ({cells}) AS null_count,
+           {0.125 if typed else price} AS price_points,
+           {0.125 if typed else quantity} AS quantity_points, {CASE_SHARES}
+    FROM {source}
     """
 
 
+# The points of a candidate's profile `c` against a trusted profile `t`.
+_POINTS = f"""
+{count_points("c.row_count - t.row_count", "c.null_count - t.null_count")},
+c.price_points, c.quantity_points, {case_points(SHARE_IN_TRUSTED_CASE)} AS case_points
+"""
+
+_CLEANED_FEEDS = cleaned("standard", f"SELECT DISTINCT feed, {ORDER_COLUMNS} FROM dirty_orders")
+
+QUALITY_SCORE = f"""
+WITH c AS ({_profile("feed", "dirty_orders GROUP BY feed", typed=False)}),
+t AS ({_profile("feed", f"({_CLEANED_FEEDS}) GROUP BY feed", typed=True)}),
+points AS (SELECT name, {_POINTS} FROM c JOIN t USING (name))
+SELECT name AS feed, {POINTS_AND_SCORE} FROM (SELECT name FROM c) LEFT JOIN points USING (name)
+"""
+
 _PROFILES = [
-    _table_profile(
-        "raw",
-        "FROM dirty_orders",
-        f"CASE WHEN count(price) = count({number('price')}) THEN 0.125 ELSE 0 END",
-        f"CASE WHEN count(quantity) = count({number('quantity')}) THEN 0.075 ELSE 0 END",
-    ),
-    *[_table_profile(name, rows, "0.125", "0.125") for name, rows in RECIPE_OUTPUTS.items()],
+    _profile("'raw'", "dirty_orders", typed=False),
+    *[_profile(f"'{name}'", f"({rows})", typed=True) for name, rows in RECIPE_OUTPUTS.items()],
 ]
 
 QUALITY_SCORE_TABLES = f"""
 WITH profiles AS MATERIALIZED ({union_all(_PROFILES)}),
 pairs AS (SELECT name AS candidate, unnest({list(RECIPE_OUTPUTS)}) AS trusted FROM profiles),
 points AS (
-    SELECT candidate, trusted,
-           {count_points("c.row_count - t.row_count", "c.null_count - t.null_count")},
-           c.price_points, c.quantity_points, {case_points(SHARE_IN_TRUSTED_CASE)} AS case_points
+    SELECT candidate, trusted, {_POINTS}
     FROM pairs JOIN profiles c ON c.name = candidate JOIN profiles t ON t.name = trusted
     WHERE c.row_count > 0 AND t.row_count > 0
 )

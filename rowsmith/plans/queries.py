@@ -17,44 +17,84 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rowsmith.functions.text import WHITE_SPACE
+from rowsmith.operators.sql_results import count_evaluated, numbers_and_text, with_unique_names
 from rowsmith.operators.sql_runner import (
     DEFAULT_TIME_LIMIT,
-    Failure,
+    QueryError,
     SqlRunner,
     answer_in_batches,
 )
-from rowsmith.operators.sql_results import count_evaluated, numbers_and_text, with_unique_names
 from rowsmith.sources.csv_files import write_csv
 from rowsmith.sources.records import from_records
 from rowsmith.sources.storage import publish, store
-from rowsmith.sources.tables import BUSINESS_TABLES, EXERCISES, SQL_SUBMISSIONS
+from rowsmith.sources.tables import (
+    BUSINESS_TABLES,
+    EXERCISES,
+    SALE_RECORDS,
+    SHOP_CUSTOMERS,
+    SHOP_ORDERS,
+    SHOP_PRODUCTS,
+    SQL_SUBMISSIONS,
+)
 
 # Rows shown of a scratch query, and of an exercise's expected result.
 SANDBOX_ROWS = 50
 PREVIEW_ROWS = 8
 
-# What the shop and the sales force each took in, per market and category.
-TAKINGS_BY_CHANNEL = """
-    SELECT 'shop' AS channel, c.country AS market, p.category,
-           SUM(o.quantity * CAST(o.unit_price AS DECIMAL(18, 2))) AS takings
-    FROM shop_orders o
-    JOIN shop_customers c ON o.customer_id = c.customer_id
-    JOIN shop_products p ON o.product_id = p.product_id
-    WHERE o.status = 'completed'
-    GROUP BY c.country, p.category
+# Names that ad hoc texts may use besides the tables' own.
+SHORT_NAMES = {
+    "customers": SHOP_CUSTOMERS,
+    "products": SHOP_PRODUCTS,
+    "orders": SHOP_ORDERS,
+    "sales": SALE_RECORDS,
+}
+
+# The default ad hoc text: the units that the shop and the sales force sold in each segment.
+UNITS_BY_SEGMENT = """
+WITH sold AS (
+    SELECT 'shop country' AS kind, country AS segment, units
+    FROM (SELECT customer_id, SUM(quantity) AS units FROM shop_orders GROUP BY customer_id) o
+    JOIN shop_customers USING (customer_id)
     UNION ALL
-    SELECT 'sales force', region, product_category, SUM(CAST(revenue AS DECIMAL(18, 2)))
-    FROM sale_records
-    GROUP BY region, product_category
+    SELECT 'shop category', category, units
+    FROM (SELECT product_id, SUM(quantity) AS units FROM shop_orders GROUP BY product_id) o
+    JOIN shop_products USING (product_id)
+    UNION ALL
+    SELECT 'sales region', region, units_sold FROM sale_records
+)
+SELECT kind, segment, CAST(SUM(units) AS BIGINT) AS units
+FROM sold
+GROUP BY kind, segment
+ORDER BY kind, segment NULLS LAST
 """
 
 _QUERY_START = re.compile("select|with", re.IGNORECASE | re.ASCII)
+_PREVIEW = """
+    status string, column_names string, row_count long, preview_rows long, preview string,
+    error string
+"""
+
+
+def sql_query(spark: SparkSession, data_dir: str, text: str = UNITS_BY_SEGMENT) -> DataFrame:
+    """The rows of one read-only SQL text, not yet computed. Any other text raises QueryError."""
+    return _adhoc_runner(spark, data_dir, DEFAULT_TIME_LIMIT).run(text, lambda rows: rows)
+
+
+def sql_preview(
+    spark: SparkSession,
+    data_dir: str,
+    text: str = UNITS_BY_SEGMENT,
+    time_limit: float = DEFAULT_TIME_LIMIT,
+) -> DataFrame:
+    """One row with the columns, row count and first rows of one SQL text, or with its error."""
+    [outcome] = _adhoc_runner(spark, data_dir, time_limit).run_each([(text, _preview)])
+    return from_records(spark, [_or_failed(outcome)], _PREVIEW)
 
 
 def run_adhoc_sql(
     spark: SparkSession,
     data_dir: str,
-    text: str = TAKINGS_BY_CHANNEL,
+    text: str = UNITS_BY_SEGMENT,
     output_dir: str | None = None,
     time_limit: float = DEFAULT_TIME_LIMIT,
 ) -> DataFrame:
@@ -63,12 +103,16 @@ def run_adhoc_sql(
     Returns one row: ``ok`` with the result's columns and row count, or ``failed`` with the error.
     """
 
-    def write(result: DataFrame) -> dict:
-        with publish(spark, output_dir) as folder:
-            row_count = store(with_unique_names(result), f"{folder}/result").count()
+    def write(folder: str, result: DataFrame) -> dict:
+        row_count = store(with_unique_names(result), f"{folder}/result").count()
         return {"status": "ok", "column_names": ",".join(result.columns), "row_count": row_count}
 
-    [outcome] = SqlRunner(spark, data_dir, BUSINESS_TABLES, time_limit).run_each([(text, write)])
+    runner = _adhoc_runner(spark, data_dir, time_limit)
+    try:
+        with publish(spark, output_dir) as folder:
+            outcome = runner.run(text, partial(write, folder))
+    except QueryError as error:
+        outcome = error
     schema = "status string, column_names string, row_count long, error string"
     return from_records(spark, [_or_failed(outcome)], schema)
 
@@ -95,11 +139,7 @@ def sql_sandbox_preview(
         .groupBy("answer")
         .agg(F.count("*").alias("requests"))
     )
-    schema = """
-        answer string, requests long, status string, column_names string,
-        row_count long, preview_rows long, preview string, error string
-    """
-    return answer_in_batches(requests, preview_all, schema)
+    return answer_in_batches(requests, preview_all, f"answer string, requests long, {_PREVIEW}")
 
 
 def build_expected_results(
@@ -127,8 +167,8 @@ def build_expected_results(
         )
         records = []
         for row, outcome in zip(batch, outcomes, strict=True):
-            if isinstance(outcome, Failure):
-                outcome = [{"position": 0, "error": outcome.error}]
+            if isinstance(outcome, QueryError):
+                outcome = [{"position": 0, "error": str(outcome)}]
             records += [{"exercise_id": row.exercise_id} | column for column in outcome]
         return records
 
@@ -137,8 +177,14 @@ def build_expected_results(
         return store(manifest, f"{root}/manifest").drop("folder", "error")
 
 
-def _or_failed(outcome: dict | Failure) -> dict:
-    return {"status": "failed", "error": outcome.error} if isinstance(outcome, Failure) else outcome
+def _adhoc_runner(spark: SparkSession, data_dir: str, time_limit: float) -> SqlRunner:
+    return SqlRunner(spark, data_dir, BUSINESS_TABLES, time_limit, SHORT_NAMES)
+
+
+def _or_failed(outcome: dict | QueryError) -> dict:
+    if isinstance(outcome, QueryError):
+        return {"status": "failed", "error": str(outcome)}
+    return outcome
 
 
 def _preview(result: DataFrame) -> dict:

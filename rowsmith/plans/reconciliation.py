@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.dates import month_of
 from rowsmith.functions.scores import MAX_SCORE, overlap_score
 from rowsmith.operators.comparison import Comparison
+from rowsmith.operators.keyed_comparison import differences
 from rowsmith.sources.tables import ORDER_REPLICA, SHOP_ORDERS
 
 
@@ -27,19 +28,20 @@ def reconcile_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     month = F.coalesce(month_of(F.col("order_date")), F.lit("unknown"))
     intact = F.col("surplus_rows") + F.col("missing_rows") == 0
     score = F.when(intact, MAX_SCORE).otherwise(overlap_score(F.col("overlap")))
-    return _replica_and_source(spark, data_dir).summary(month=month).withColumn("score", score)
+    months = Comparison(*_replica_and_source(spark, data_dir)).summary(month=month)
+    return months.withColumn("score", score)
 
 
 def reconcile_order_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every order on which replica and source disagree, with how and in which columns."""
-    differences = _replica_and_source(spark, data_dir).differences("order_id")
-    return differences.withColumnRenamed("actual_rows", "replica_rows")
+    replica, source = _replica_and_source(spark, data_dir)
+    return differences(replica, source, "order_id").withColumnRenamed("copy_rows", "replica_rows")
 
 
 def approx_row_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much of the source the replica holds, before paying for a full comparison."""
-    return _replica_and_source(spark, data_dir).estimate()
+    return Comparison(*_replica_and_source(spark, data_dir)).estimate()
 
 
-def _replica_and_source(spark: SparkSession, data_dir: str) -> Comparison:
-    return Comparison(ORDER_REPLICA.read(spark, data_dir), SHOP_ORDERS.read(spark, data_dir))
+def _replica_and_source(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return ORDER_REPLICA.read(spark, data_dir), SHOP_ORDERS.read(spark, data_dir)

@@ -2,18 +2,24 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Submitted queries run side by side; fair scheduling keeps a slow one from starving the rest.
     "spark.scheduler.mode": "FAIR",
     # Submitted SQL cannot be salted by hand, so let Spark split any skewed join that it finds.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every expression triples the time spent building plans.
+    # Recording a Python call site for every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -34,11 +40,13 @@ def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     inherited = child.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(key) != value:
-            child.conf.set(key, value)
+            # Settings of the whole application can be listed by a session but not set on one.
+            with suppress(AnalysisException):
+                child.conf.set(key, value)
     return child
 
 
-def in_parallel[T](
+def in_parallel(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:
     """Run independent Spark actions concurrently and return their results in order.

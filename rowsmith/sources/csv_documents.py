@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
-from rowsmith.functions.csv import field_text, field_value, split_fields
+from rowsmith.functions.csv import field_value, split_fields, split_lines
 from rowsmith.functions.evaluation import computed_once
 from rowsmith.functions.numbers import is_long_literal, is_number
 from rowsmith.functions.text import PADDING, is_blank, strip
 from rowsmith.sources.sizes import spread_if_small
 
-_LINE_BREAK = r"\r?\n"
 _LINES_PER_BLOCK = 1024
 
 
@@ -29,7 +28,7 @@ def document_lines(documents: DataFrame, text: str, keys: Sequence[str]) -> Data
     header_index = computed_once(F.regexp_count(leading_space, F.lit("\n")))
     lines = (
         documents.withColumn("header_index", header_index)
-        .select(*keys, "header_index", F.posexplode(F.split(text, _LINE_BREAK)))
+        .select(*keys, "header_index", F.posexplode(split_lines(F.col(text))))
         .where((F.col("pos") > F.col("header_index")) & ~is_blank(F.col("col")))
         .select(*keys, (F.col("pos").cast("long") + 1).alias("line_no"), F.col("col").alias("line"))
     )
@@ -88,7 +87,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     sound = F.col("bad_line").isNull()
     return (
         lines.withColumn("fields", computed_once(split_fields(F.col("line"))))
-        .withColumn("bad_line", F.when(reduce(or_, faults), F.col("line")))
+        .withColumn("bad_line", computed_once(F.when(reduce(or_, faults), F.col("line"))))
         .select(
             *lines.drop("line").columns,
             *[F.when(sound, value).alias(name) for name, value in values.items()],
@@ -110,11 +109,13 @@ def rows_by_name(
       one broken row, so that every document is accounted for.
     """
     lines, header, fields = F.col("lines"), F.col("header"), F.col("fields")
-    positions = [F.nullifzero(F.array_position(header, name)).cast("int").alias(name) for name in names]
+    positions = [
+        F.nullifzero(F.array_position(header, name)).cast("int").alias(name) for name in names
+    ]
     layout = F.struct(F.size(header).alias("width"), F.struct(*positions).alias("position"))
     data_lines = (
-        documents.select(*keys, computed_once(F.split(strip(F.col(text)), _LINE_BREAK)).alias("lines"))
-        .withColumn("header", F.transform(split_fields(lines[0]), field_text))
+        documents.select(*keys, computed_once(split_lines(strip(F.col(text)))).alias("lines"))
+        .withColumn("header", split_fields(lines[0]))
         .withColumn("layout", computed_once(layout))
         .select(*keys, "layout", F.posexplode_outer(F.slice(lines, 2, F.size(lines))))
         .where(F.col("col").isNull() | ~is_blank(F.col("col")))
@@ -142,20 +143,21 @@ def infer_columns(documents: DataFrame, text: str, key: str) -> DataFrame:
     has are numbers, and ``string`` otherwise. A document that is blank, has a stray quote or has a
     line longer than its header gives one row with position 0 and nulls.
     """
-    lines = documents.select(key, F.posexplode(F.split(strip(F.col(text)), _LINE_BREAK)))
+    lines = documents.select(key, F.posexplode(split_lines(strip(F.col(text)))))
     line, field, is_header = F.col("col"), F.col("field"), F.col("pos") == 0
     value = field_value(field)
     types = ["bigint", "double", "string"]
-    type_index = F.when(is_long_literal(value), 0).when(is_number(value), 1).otherwise(2)
+    type_index = F.when(~is_number(field), 2).when(is_long_literal(field), 0).otherwise(1)
     # A malformed line yields one cell without an index. Like the surplus cells of a long line, it
     # forms a column that has no name, and that is what marks the document as unreadable.
     cells = (
         spread_if_small(lines, documents, key, F.floor(F.col("pos") / _LINES_PER_BLOCK))
         .where(is_header | ~is_blank(line))
-        .select(key, "pos", F.posexplode_outer(F.when(line != "", split_fields(line))).alias("index", "field"))
+        .withColumn("fields", F.when(line != "", split_fields(line)))
+        .select(key, "pos", F.posexplode_outer("fields").alias("index", "field"))
     )
     columns = (
-        cells.groupBy(key, "index", F.when(is_header, field_text(field)).alias("name"))
+        cells.groupBy(key, "index", F.when(is_header, field).alias("name"))
         .agg(
             F.count_if(~is_header).alias("cells"),
             F.count_if(~is_header & value.isNotNull()).alias("values"),

@@ -101,7 +101,8 @@ def customers(spark: SparkSession, size: int, seed: int) -> DataFrame:
 def products(spark: SparkSession) -> DataFrame:
     """The fixed product catalog."""
     ids = _ids(spark, "product_id", FIRST_PRODUCT_ID, len(PRODUCTS)).coalesce(1)
-    return ids.withColumn("product", _product(F.col("product_id"))).select("product_id", "product.*")
+    listed = ids.withColumn("product", _product(F.col("product_id")))
+    return listed.select("product_id", "product.*")
 
 
 def orders(spark: SparkSession, size: int, customer_count: int, seed: int) -> DataFrame:

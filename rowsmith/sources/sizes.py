@@ -14,13 +14,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread_if_small(rows: DataFrame, source: DataFrame, *keys: Column | str) -> DataFrame:
-    """Share out costly work on ``rows`` if their ``source`` is so small that one task reads it.
+    """Share out costly work on ``rows`` unless their ``source`` has a full task for every core.
 
-    A larger source already occupies many tasks and is not shuffled.
+    In a smaller source, one large file or document would leave the rest of the cluster idle.
     """
-    if estimated_bytes(source) > _settings(source).filesMaxPartitionBytes():
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(source) >= cores * _settings(source).filesMaxPartitionBytes():
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(cores, *keys)
 
 
 def _settings(rows: DataFrame):

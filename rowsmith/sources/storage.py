@@ -18,12 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
+# The kinds of version: a full one replaces all before it, a delta adds to them.
+FULL = "full"
+DELTA = "delta"
+
 _MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>[a-z]+)-[0-9a-f]+")
+_LISTED_VERSION = re.compile(rf"/((\d+)-({FULL}|{DELTA})-[0-9a-f]+)[,}}]")
 
 
 class Version(NamedTuple):
-    """A completely written folder."""
+    """A numbered folder of an output."""
 
     number: int
     kind: str
@@ -62,18 +66,18 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[str]:
     Without an ``output_dir`` the version is published in scratch space.
     """
     root = output_dir or scratch_dir(spark, "output")
-    number = max((version.number for version in versions(spark, root)), default=0) + 1
-    with new_version(spark, root, number, "run") as path:
+    latest = next(versions(spark, root), None)
+    with new_version(spark, root, latest.number + 1 if latest else 1, FULL) as path:
         yield path
     logger.info("Published %s", path)
 
 
 def current_version(spark: SparkSession, output_dir: str) -> str:
     """The folder that the latest successful run published in ``output_dir``."""
-    published = versions(spark, output_dir)
-    if not published:
+    latest = next(versions(spark, output_dir), None)
+    if latest is None:
         raise FileNotFoundError(f"Nothing has been published in {output_dir}")
-    return published[-1].path
+    return latest.path
 
 
 @contextmanager
@@ -84,18 +88,44 @@ def new_version(spark: SparkSession, root: str, number: int, kind: str) -> Itera
     file_system.create(location.suffix(f"/{_MARKER}"), False).close()
 
 
-def versions(spark: SparkSession, root: str) -> list[Version]:
-    """The committed folders under ``root``, oldest first."""
+def versions(spark: SparkSession, root: str) -> Iterator[Version]:
+    """The committed folders under ``root``, newest first. Older ones cost nothing until reached."""
+    file_system, _ = _resolve(spark, root)
+    for version in _folders(spark, root):
+        if file_system.exists(spark._jvm.org.apache.hadoop.fs.Path(version.path, _MARKER)):
+            yield version
+
+
+def live_versions(spark: SparkSession, root: str) -> list[Version]:
+    """The last full version and the deltas after it, oldest first."""
+    live = []
+    for version in versions(spark, root):
+        live.append(version)
+        if version.kind == FULL:
+            break
+    return live[::-1]
+
+
+def obsolete_folders(spark: SparkSession, root: str) -> list[str]:
+    """The superseded and the abandoned folders under ``root``, for a retention job to remove."""
+    live = live_versions(spark, root)
+    # A folder numbered above the latest version may belong to a run that is still going.
+    latest = live[-1].number if live else -1
+    earlier = {folder for folder in _folders(spark, root) if folder.number <= latest}
+    return sorted(folder.path for folder in earlier.difference(live))
+
+
+def _folders(spark: SparkSession, root: str) -> list[Version]:
+    """All numbered folders under ``root``, committed or not, newest first."""
     file_system, location = _resolve(spark, root)
     if not file_system.exists(location):
         return []
-    found = []
-    for status in file_system.listStatus(location):
-        folder = status.getPath()
-        name = _VERSION_NAME.fullmatch(folder.getName())
-        if name and file_system.exists(folder.suffix(f"/{_MARKER}")):
-            found.append(Version(int(name["number"]), name["kind"], folder.toString()))
-    return sorted(found)
+    # Fetched as one string, the listing takes one call into the JVM instead of several per folder.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    names = _LISTED_VERSION.findall(spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths))
+    parent = location.toString()
+    folders = [Version(int(number), kind, f"{parent}/{name}") for name, number, kind in names]
+    return sorted(folders, reverse=True)
 
 
 def _resolve(spark: SparkSession, path: str):

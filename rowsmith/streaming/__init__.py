@@ -1,5 +1,7 @@
 """Jobs that read a table as a stream and keep stored tables current.
 
-Each call works through the files that have arrived and returns the stored result. Calling it
-again with the same ``output_dir`` carries on from the checkpoint kept there.
+A call works through the files that have arrived, ``files_per_batch`` at a time, and returns the
+stored result. Given an ``interval`` such as ``"1 minute"``, it keeps looking for new files until
+it is interrupted. Either way, a later call with the same ``output_dir`` carries on from the
+checkpoint kept there.
 """

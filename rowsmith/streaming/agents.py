@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.aggregates import sums
 from rowsmith.functions.scores import MAX_SCORE
 from rowsmith.operators import attempts, csv_grading
+from rowsmith.operators.skew import narrow_to
 from rowsmith.sources.storage import materialize
 from rowsmith.sources.tables import ATTEMPTS, CSV_SUBMISSIONS, EPISODES, EXERCISES, ORDER_FILES
 from rowsmith.streaming.runner import StreamRun
@@ -19,8 +20,9 @@ _EPISODE_STATE = """
     >>
 """
 _SCORES = """
-    submission_id long, file_id long, submitted_at timestamp, row_points double, null_points double,
-    price_points double, quantity_points double, case_points double, score double
+    submission_id long, file_id long, submitted_at timestamp, problem string, row_points double,
+    null_points double, price_points double, quantity_points double, case_points double,
+    score double
 """
 _SCOREBOARD = """
     file_id long, submissions long, solved_count long, total_thousandths long,
@@ -33,6 +35,7 @@ def stream_episode_state(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each attempted episode's state current in ``episodes``, however late its events come.
 
@@ -40,7 +43,7 @@ def stream_episode_state(
     back, so those that did not count never will, and replaying the stored events together with
     the new ones gives the same state as replaying the whole log.
     """
-    run = StreamRun(spark, data_dir, output_dir, files_per_batch)
+    run = StreamRun(spark, data_dir, output_dir, files_per_batch, interval)
     exercises = EXERCISES.read(spark, data_dir)
     rules = attempts.episode_rules(EPISODES.read(spark, data_dir), exercises)
     longest = attempts.longest_episode(exercises)
@@ -48,16 +51,17 @@ def stream_episode_state(
 
     def replay_batch(events: DataFrame, batch_id: int) -> None:
         earlier = episodes.rows_for(events).select(F.inline("events"))
+        wanted = narrow_to(rules, events.select("episode_id"))
         counted = F.collect_list(F.struct(*attempts.EVENT_COLUMNS)).alias("events")
         states = (
-            attempts.replay(events.unionByName(earlier), rules, longest)
+            attempts.replay(events.unionByName(earlier), wanted, longest)
             .groupBy("episode_id", "task_id")
             .agg(*attempts.final_state(), counted)
         )
         episodes.upsert(states, batch_id)
 
     run.for_each_batch("episodes", run.read(ATTEMPTS).select(*attempts.EVENT_COLUMNS), replay_batch)
-    run.drain()
+    run.process()
     return episodes.read().drop("events")
 
 
@@ -66,24 +70,27 @@ def stream_grade_submissions(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Grade CSV answers into ``scores`` as they arrive, and keep a ``scoreboard`` per source file.
 
     The best submission has the highest score; ties go to the earliest, then to the smallest id.
     """
-    run = StreamRun(spark, data_dir, output_dir, files_per_batch)
+    run = StreamRun(spark, data_dir, output_dir, files_per_batch, interval)
     trusted = csv_grading.trusted_rows(ORDER_FILES.read(spark, data_dir))
     profiles = materialize(csv_grading.trusted_profiles(trusted), "profiles")
     scores = AppendTable(spark, run.path("scores"), _SCORES)
     scoreboard = KeyedTable(spark, run.path("scoreboard"), _SCOREBOARD, ["file_id"])
 
     def grade_batch(submissions: DataFrame, batch_id: int) -> None:
-        graded = scores.append(csv_grading.grade(submissions, profiles, ["submitted_at"]), batch_id)
+        wanted = narrow_to(profiles, submissions.select("file_id"))
+        scores.append(csv_grading.grade(submissions, wanted, ["submitted_at"]), batch_id)
+        graded = scores.last_batch()
         entries = _as_entries(graded).unionByName(scoreboard.rows_for(graded))
         scoreboard.upsert(_merge_entries(entries), batch_id)
 
     run.for_each_batch("scores", run.read(CSV_SUBMISSIONS), grade_batch)
-    run.drain()
+    run.process()
     mean = F.col("total_thousandths") / (1000 * F.col("submissions"))
     return scoreboard.read().select(
         "file_id",

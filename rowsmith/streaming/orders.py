@@ -11,9 +11,9 @@ from rowsmith.functions.dates import month_of, utc_day
 from rowsmith.functions.numbers import parse_amount, parse_long
 from rowsmith.functions.text import is_blank
 from rowsmith.operators.cleaning import clean
-from rowsmith.operators.comparison import cell_key
-from rowsmith.operators.order_recipes import clean_orders, recipe_steps
-from rowsmith.operators.skew import lookup_join, narrow_to
+from rowsmith.operators.keyed_comparison import faulty_rows
+from rowsmith.operators.order_recipes import recipe_steps
+from rowsmith.operators.skew import narrow_to
 from rowsmith.sources.tables import (
     DIRTY_ORDERS,
     ORDER_COLUMNS,
@@ -30,14 +30,26 @@ def stream_clean_orders(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     recipe: str = "standard",
 ) -> DataFrame:
     """Clean orders as they arrive and append them to ``orders``, dropping repeats of any age."""
-    run = StreamRun(spark, data_dir, output_dir, files_per_batch)
-    cleaned = clean_orders(run.read(DIRTY_ORDERS), recipe)
-    run.append_to("orders", cleaned)
-    run.drain()
-    return spark.read.schema(cleaned.schema).parquet(run.path("orders"))
+    run = StreamRun(spark, data_dir, output_dir, files_per_batch, interval)
+    # Streaming dropDuplicates would send every copy of a row to one task, whereas an aggregation
+    # merges them before the shuffle. In a stream current_timestamp is the time of the batch, kept
+    # in the checkpoint, so a row is new if the first and the last batch to hold it are the same.
+    unseen = (
+        run.read(DIRTY_ORDERS)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*ORDER_COLUMNS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+    )
+    cleaned = clean(unseen.drop("is_new"), recipe_steps(recipe))
+    orders = AppendTable(spark, run.path("orders"), cleaned.schema)
+    run.for_each_batch("orders", cleaned, orders.append)
+    run.process()
+    return orders.read()
 
 
 def stream_upsert_orders(
@@ -45,13 +57,14 @@ def stream_upsert_orders(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the latest cleaned version of every order in ``orders`` while corrections stream in.
 
     The row received last wins whole; at the same instant, the one with the greatest values. Rows
     without an order id go to ``quarantine``.
     """
-    run = StreamRun(spark, data_dir, output_dir, files_per_batch)
+    run = StreamRun(spark, data_dir, output_dir, files_per_batch, interval)
     arriving = run.read(DIRTY_ORDERS)
     details = [name for name in ORDER_COLUMNS if name != "order_id"]
     latest = (
@@ -67,7 +80,7 @@ def stream_upsert_orders(
     orders = KeyedTable(spark, run.path("orders"), latest.schema, ["order_id"])
     run.for_each_batch("orders", latest, orders.upsert)
     run.append_to("quarantine", arriving.where(F.isnull("order_id")))
-    run.drain()
+    run.process()
     return orders.read()
 
 
@@ -76,9 +89,10 @@ def stream_feed_quality(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep daily counts of each feed's null cells and unusable names, prices and quantities."""
-    run = StreamRun(spark, data_dir, output_dir, files_per_batch)
+    run = StreamRun(spark, data_dir, output_dir, files_per_batch, interval)
     faults = {
         "blank_names": is_blank(F.col("customer_name")),
         "bad_prices": parse_amount(F.col("price")).isNull(),
@@ -97,7 +111,7 @@ def stream_feed_quality(
     )
     days = KeyedTable(spark, run.path("days"), daily.schema, ["feed", "day"])
     run.for_each_batch("days", daily, days.upsert)
-    run.drain()
+    run.process()
     return days.read()
 
 
@@ -106,16 +120,18 @@ def stream_completed_revenue(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the completed revenue per product category and month current in ``revenue``."""
-    run = StreamRun(spark, data_dir, output_dir, files_per_batch)
+    run = StreamRun(spark, data_dir, output_dir, files_per_batch, interval)
     categories = SHOP_PRODUCTS.read(spark, data_dir).fillna({"category": "unknown"})
     schema = "category string, month string, order_count long, units long, revenue double"
     revenue = TotalsTable(spark, run.path("revenue"), schema, ["category", "month"])
 
     def add_batch(orders: DataFrame, batch_id: int) -> None:
         # Unlike a stream, a batch can be added up before its join, which disarms a hot product.
-        per_product = orders.groupBy("product_id", month_of(F.col("order_date")).alias("month")).agg(
+        month = month_of(F.col("order_date")).alias("month")
+        per_product = orders.groupBy("product_id", month).agg(
             F.count("*").alias("order_count"),
             F.sum("quantity").alias("units"),
             F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"),
@@ -125,7 +141,7 @@ def stream_completed_revenue(
     completed = run.read(SHOP_ORDERS).where(F.col("status") == "completed")
     needed = completed.select("product_id", "order_date", "quantity", "unit_price")
     run.for_each_batch("revenue", needed, add_batch)
-    run.drain()
+    run.process()
     return revenue.read()
 
 
@@ -134,28 +150,24 @@ def stream_replica_check(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Check replica rows against the order table as they arrive, and count them per day.
 
     Rows that are ``changed``, or ``unknown`` to the order table, are kept in ``repairs``.
     """
-    run = StreamRun(spark, data_dir, output_dir, files_per_batch)
-    source = SHOP_ORDERS.read(spark, data_dir).select("order_id", F.struct("*").alias("source"))
-    repairs = AppendTable(spark, run.path("repairs"), f"{ORDER_REPLICA.schema.toDDL()}, fault string")
-    schema = "day date, row_count long, changed_rows long, unknown_rows long"
-    days = TotalsTable(spark, run.path("days"), schema, ["day"])
-
-    differs = F.lit(False)
-    for name in SHOP_ORDERS.columns:
-        ours, theirs = ORDER_REPLICA.schema[name].dataType, SHOP_ORDERS.schema[name].dataType
-        wanted = cell_key(F.col("source")[name], theirs, ours)
-        differs |= ~cell_key(F.col(name), ours, theirs).eqNullSafe(wanted)
-    fault = F.when(F.isnull("source"), "unknown").when(differs, "changed")
+    run = StreamRun(spark, data_dir, output_dir, files_per_batch, interval)
+    source = SHOP_ORDERS.read(spark, data_dir)
+    repair_schema = f"{ORDER_REPLICA.schema.toDDL()}, fault string"
+    repairs = AppendTable(spark, run.path("repairs"), repair_schema)
+    day_schema = "day date, row_count long, changed_rows long, unknown_rows long"
+    days = TotalsTable(spark, run.path("days"), day_schema, ["day"])
     day = utc_day(F.col("synced_at")).alias("day")
 
     def check_batch(rows: DataFrame, batch_id: int) -> None:
-        matched = lookup_join(rows, narrow_to(source, rows.select("order_id")), "order_id", "left")
-        faulty = repairs.append(matched.withColumn("fault", fault).dropna(subset="fault"), batch_id)
+        wanted = narrow_to(source, rows.select("order_id"))
+        repairs.append(faulty_rows(rows, wanted, "order_id"), batch_id)
+        faulty = repairs.last_batch()
         arrived = rows.groupBy(day).agg(F.count("*").alias("row_count"))
         faults = faulty.groupBy(day).agg(
             F.count_if(F.col("fault") == "changed").alias("changed_rows"),
@@ -164,7 +176,7 @@ def stream_replica_check(
         days.add(arrived.unionByName(faults, allowMissingColumns=True).fillna(0), batch_id)
 
     run.for_each_batch("days", run.read(ORDER_REPLICA), check_batch)
-    run.drain()
+    run.process()
     equal_rows = F.col("row_count") - F.col("changed_rows") - F.col("unknown_rows")
     return days.read().select(
         "day", "row_count", equal_rows.alias("equal_rows"), "changed_rows", "unknown_rows"

@@ -22,7 +22,7 @@ _STATE_SETTINGS = {
 class StreamRun:
     """One run of a streaming job, whose tables and checkpoints lie together under ``output_dir``.
 
-    Declare the sinks with :meth:`append_to` and :meth:`for_each_batch`, then call :meth:`drain`.
+    Declare the sinks with :meth:`append_to` and :meth:`for_each_batch`, then call :meth:`process`.
     """
 
     def __init__(
@@ -31,6 +31,7 @@ class StreamRun:
         data_dir: str,
         output_dir: str | None,
         files_per_batch: int | None,
+        interval: str | None,
     ) -> None:
         chosen = spark.conf.getAll
         settings = {key: chosen.get(key, value) for key, value in _STATE_SETTINGS.items()}
@@ -38,6 +39,7 @@ class StreamRun:
         self._data_dir = data_dir
         self._root = output_dir or scratch_dir(spark, "stream")
         self._files_per_batch = files_per_batch
+        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._writers: dict[str, DataStreamWriter] = {}
 
     def path(self, name: str) -> str:
@@ -58,15 +60,16 @@ class StreamRun:
         """Pass the new or changed rows of each batch to ``handle``, perhaps again after a stop."""
         self._writers[name] = rows.writeStream.outputMode("update").foreachBatch(handle)
 
-    def drain(self) -> None:
-        """Process all input that has arrived since the last run, then stop."""
+    def process(self) -> None:
+        """Process the input that has arrived; given an ``interval``, go on until interrupted."""
         queries = []
         try:
             for name, writer in self._writers.items():
                 writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
-                queries.append(writer.trigger(availableNow=True).start())
-            for query in queries:
-                query.awaitTermination()
+                queries.append(writer.trigger(**self._trigger).start())
+            # Waiting for each in turn, briefly, brings up the failure of any of them.
+            while [query for query in queries if not query.awaitTermination(1)]:
+                continue
         finally:
             for query in queries:
                 query.stop()

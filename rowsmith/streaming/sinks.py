@@ -13,109 +13,93 @@ from pyspark.sql.types import StructType
 
 from rowsmith.functions.aggregates import sums
 from rowsmith.operators.skew import first_rows, narrow_to
-from rowsmith.sources.storage import Version, new_version, versions
-
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+from rowsmith.sources.records import from_records
+from rowsmith.sources.storage import DELTA, FULL, Version, live_versions, new_version, versions
 
 
 class _BatchTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        self._spark, self._path = spark, path
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()
+    ) -> None:
+        self._spark, self._path, self._keys = spark, path, list(keys)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _committed(self) -> list[Version]:
-        return versions(self._spark, self._path)
+    def read(self) -> DataFrame:
+        """The table as of its last complete batch."""
+        return self._scan(*live_versions(self._spark, self._path))
+
+    def _is_replay(self, rows: DataFrame, batch_id: int) -> bool:
+        latest = next(versions(self._spark, self._path), None)
+        if latest is None or latest.number < batch_id:
+            return False
+        if latest.number > batch_id:
+            raise RuntimeError(f"{self._path} is ahead of its checkpoint; use a new output folder")
+        # A stateful query commits its state only if its batch is computed.
+        rows.write.format("noop").mode("append").save()
+        return True
+
+    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        with new_version(self._spark, self._path, batch_id, kind) as folder:
+            rows.select(*self._schema.names).write.parquet(folder)
 
     def _scan(self, *parts: Version) -> DataFrame:
         if not parts:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema]
-            return self._spark.range(1).select(*nulls).limit(0)
+            return from_records(self._spark, [], self._schema.toNullable().toDDL())
         return self._spark.read.schema(self._schema).parquet(*[part.path for part in parts])
 
-    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> Version:
-        with new_version(self._spark, self._path, batch_id, kind) as folder:
-            rows.select(*self._schema.names).write.parquet(folder)
-        return Version(batch_id, kind, folder)
-
 
 class AppendTable(_BatchTable):
     """A table to which each batch adds rows."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's rows unless they are there already, and return them as stored."""
-        stored = [part for part in self._committed() if part.number == batch_id]
-        return self._scan(stored[0] if stored else self._commit(rows, batch_id, "rows"))
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows unless they are there already."""
+        if not self._is_replay(rows, batch_id):
+            self._commit(rows, batch_id, DELTA)
 
-    def read(self) -> DataFrame:
-        return self._scan(*self._committed())
+    def last_batch(self) -> DataFrame:
+        """The rows that were added last, as stored."""
+        return self._scan(next(versions(self._spark, self._path)))
 
 
 class TotalsTable(_BatchTable):
     """A small table of sums per key, written anew by each batch."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self._keys = list(keys)
-
     def add(self, amounts: DataFrame, batch_id: int) -> None:
         """Add a batch's amounts to the totals unless they are counted already."""
-        if all(part.number < batch_id for part in self._committed()):
+        if not self._is_replay(amounts, batch_id):
             measures = sums(*[name for name in self._schema.names if name not in self._keys])
             rows = amounts.select(*self._schema.names).union(self.read())
-            self._commit(rows.groupBy(*self._keys).agg(*measures), batch_id, _SNAPSHOT)
-
-    def read(self) -> DataFrame:
-        return self._scan(*self._committed()[-1:])
+            self._commit(rows.groupBy(*self._keys).agg(*measures), batch_id, FULL)
 
 
 class KeyedTable(_BatchTable):
-    """A table with one row per key, in which each batch replaces or adds rows.
+    """A table with one row per non-null key, in which each batch replaces or adds rows.
 
-    A batch writes only the rows it changes, and readers lay those over the last snapshot. After
-    ``max_changes`` such batches a new snapshot is written, which keeps reading cheap. Keys must not
-    be null.
+    A batch writes only the rows it changes, and readers lay those over the last full version.
+    After ``MAX_DELTAS`` such batches a new full version is written, which keeps reading cheap.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        max_changes: int = 16,
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self._keys, self._max_changes = list(keys), max_changes
+    MAX_DELTAS = 16
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._overlay([self._scan(part) for part in self._live_parts()])
+        return self._overlay([self._scan(part) for part in live_versions(self._spark, self._path)])
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``batch``."""
         keys = batch.select(*self._keys).distinct()
-        layers = [narrow_to(self._scan(part), keys) for part in self._live_parts()]
-        return self._overlay(layers).join(keys, self._keys, "left_semi")
+        parts = live_versions(self._spark, self._path)
+        current = self._overlay([narrow_to(self._scan(part), keys) for part in parts])
+        return current.join(keys, self._keys, "left_semi")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the new rows of some keys, at most one each, unless this batch is stored already."""
-        parts = self._live_parts()
-        if parts and parts[-1].number >= batch_id:
-            # A stateful query commits its state only if its batch is computed.
-            rows.write.format("noop").mode("append").save()
+        """Store new rows, at most one per key, unless this batch is stored already."""
+        if self._is_replay(rows, batch_id):
             return
-        self._commit(rows, batch_id, _CHANGES if parts else _SNAPSHOT)
-        if len(parts) >= self._max_changes:
-            self._commit(self.read(), batch_id, _SNAPSHOT)
-
-    def _live_parts(self) -> list[Version]:
-        """The last snapshot and the changes after it."""
-        parts = self._committed()
-        snapshots = [index for index, part in enumerate(parts) if part.kind == _SNAPSHOT]
-        return parts[max(snapshots, default=0) :]
+        earlier = live_versions(self._spark, self._path)
+        self._commit(rows, batch_id, DELTA if earlier else FULL)
+        if len(earlier) >= self.MAX_DELTAS:
+            self._commit(self.read(), batch_id, FULL)
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         """Each key's row from the last layer that has one. The large first layer is not ranked."""
@@ -125,4 +109,4 @@ class KeyedTable(_BatchTable):
         changes = reduce(DataFrame.unionByName, aged)
         newest = first_rows(changes, self._keys, [F.desc("_layer")], 1, "_place")
         unchanged = layers[0].join(changes, self._keys, "left_anti")
-        return newest.drop("_layer", "_place").unionByName(unchanged)
+        return newest.drop("_layer", "_place").unionByName(unchanged).select(*self._schema.names)

@@ -9,7 +9,7 @@ import duckdb
 
 _EXACT = Context(prec=1000, rounding=ROUND_HALF_UP)
 # Python also counts four separator controls as white space; Unicode does not.
-_WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
+_WHITE_SPACE = "".join(set(filter(str.isspace, map(chr, range(0x3001)))) - set("\x1c\x1d\x1e\x1f"))
 
 
 def strip(text):

@@ -22,7 +22,8 @@ QUANTITIES += ["99999999999999999999", "\N{FULLWIDTH DIGIT THREE}", "200e-2", "1
 DATES = [None, "", "2024-01-31", "2024-02-29", "2024-02-30", "2023-12-01", "1.2.2024", "2024-1-5"]
 STATUSES = ["completed"] * 4 + ["pending", "cancelled", "Completed", "completed ", "1.0"]
 SCORES = [None, math.nan, math.inf, -1.0, 0.0, 0.01, 0.2, 0.5, 0.5, 0.725, 0.989, 0.99, 1.25]
-REPLIES = [None, "", f" {WIDE}", "x", " x ", "```x```", "so\n```SQL\n x \n```", "```jsonl\nx", "```"]
+REPLIES = [None, "", f" {WIDE}", "x", " x ", "```x```", "so\n```SQL\n x \n```"]
+REPLIES += ["```jsonl\nx", "```"]
 REPLIES += ["``````", "```sql```\n```csv\na,b```", "````x````", "```sqlsql x```", "```py\nX\n```"]
 
 _START = datetime(2024, 9, 29, 23, 0, tzinfo=UTC)
@@ -154,7 +155,8 @@ def _order_files(rng):
 
 def _csv_submissions(rng, files):
     answers = ["", f" {WIDE}\n", "No, sorry.", HEADER, '"open\n1', "a,b\n1,2,3", "a;b\n1;2", ",\n,"]
-    answers += ["price\n \n1\n\n2", "price,price\nx,1", "country\n1\n2", "quantity,NA\nNA", " price\n1"]
+    answers += ["price\n \n1\n\n2", "price,price\nx,1", "country\n1\n2"]
+    answers += ["quantity,NA\nNA", " price\n1"]
     answers += ['"price","a""b"\n"1",', f"quantity\n{2**63}", "x,quantity\n1, 2.0 \n1", 'a\n""']
     names = HEADER.split(",")
     tidy = [
@@ -200,7 +202,7 @@ SQL_ANSWERS = {
         f"{_UNITS}; {_UNITS}",
         f"{_UNITS} HAVING 1 = 0",
         f"{_UNITS} UNION ALL {_UNITS}",
-        _UNITS.replace("status, SUM(quantity) AS units", 'SUM(quantity) + 0.004 AS " Units", status'),
+        'SELECT SUM(quantity) + 0.004 AS " Units", status FROM shop_orders GROUP BY status',
         _UNITS.replace("SUM(quantity)", "CAST(SUM(quantity) AS VARCHAR(20))"),
         _UNITS.replace("AS units", "AS units, COUNT(*) AS n"),
         "SELECT status, SUM(quantity) AS units FROM shop_orders",

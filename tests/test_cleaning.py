@@ -11,7 +11,7 @@ from rowsmith.operators.cleaning import (
 )
 from rowsmith.operators.order_recipes import ORDER_RECIPES, clean_orders
 from rowsmith.plans.cleaning import clean_table
-from rowsmith.sources.tables import DIRTY_ORDERS, ORDER_COLUMNS
+from rowsmith.sources.tables import DIRTY_ORDERS, ORDER_COLUMNS, RAW_ORDER
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
 
 
@@ -19,7 +19,7 @@ def test_repeats_are_judged_before_cleaning(spark):
     order = (1, " Ola", "guinea-bissau", "Lamp", "1,200.50", "2.0", None)
     respelt = (1, "Ola", "GUINEA-BISSAU", "Lamp", "1200.5", "2", None)
     nameless = (2, "\t", "uk", "Lamp", "5", "1", None)
-    schema = ", ".join(f"{name} {'long' if name == 'order_id' else 'string'}" for name in ORDER_COLUMNS)
+    schema = RAW_ORDER.toDDL()
     cleaned = clean_orders(frame(spark, [order, order, respelt, nameless], schema), "standard")
     assert rows_of(cleaned) == [(1, "Ola", "Guinea-Bissau", "Lamp", 1200.5, 2, None)] * 2
 
@@ -65,7 +65,7 @@ def test_an_unknown_recipe_is_refused(spark, odd_dir):
 def test_recipes_that_cannot_share_a_pass_are_refused(spark, recipes):
     table = frame(spark, [], "recipe string, x string")
     with pytest.raises(ValueError, match="run together"):
-        clean_by_recipe(table, {name: list(map(Step.parse, specs)) for name, specs in recipes.items()})
+        clean_by_recipe(table, {name: [*map(Step.parse, recipes[name])] for name in recipes})
 
 
 def test_recipes_run_together_give_what_they_give_alone(spark, odd_dir):

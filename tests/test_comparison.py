@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from rowsmith.operators.comparison import Comparison
+from rowsmith.operators.keyed_comparison import differences
 from tests.helpers import assert_same_rows, frame, physical_plan, records_of
 
 
@@ -75,7 +76,8 @@ def test_repeated_names_pair_in_sequence(spark):
     comparison = Comparison(table.toDF("a", "A", "a"), expected)
     assert (comparison.shared, comparison.extra) == (["a", "a"], ["a"])
     assert comparison.report().first().rows_equal
-    assert not Comparison(table.select("y", "x").toDF("a", "a"), expected).report().first().rows_equal
+    swapped = table.select("y", "x").toDF("a", "a")
+    assert not Comparison(swapped, expected).report().first().rows_equal
 
 
 def test_tables_without_shared_columns_are_not_equal(spark):
@@ -89,7 +91,7 @@ def test_every_kind_of_difference(spark):
     copies += [(5, "2", "a"), (5, "1", "b"), (6, "1", "a"), (6, "2", "b"), (None, "1", "a")]
     replica = frame(spark, copies, "id long, n string, s string")
     assert_same_rows(
-        Comparison(replica, source).differences("id"),
+        differences(replica, source, "id"),
         [
             (2, "missing", 0, 0, ""),
             (3, "repeated", 2, 2, ""),

@@ -31,7 +31,8 @@ def test_unique_buyers(spark, data_dir):
 
 
 def test_duplicate_rate(spark, data_dir):
-    sql = f"SELECT feed, count(*), count(DISTINCT row({ORDER_COLUMNS})) FROM dirty_orders GROUP BY 1"
+    distinct_rows = f"count(DISTINCT row({ORDER_COLUMNS}))"
+    sql = f"SELECT feed, count(*), {distinct_rows} FROM dirty_orders GROUP BY feed"
     for ours, exact in paired(estimates.approx_duplicate_rate(spark, data_dir), data_dir, sql):
         assert ours[:2] == exact[:2] and 1 <= ours[2] <= ours[1]
         assert ours[2] == pytest.approx(exact[2], rel=0.02, abs=2)
@@ -63,7 +64,12 @@ def test_row_overlap(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("actual", "expected", "overlap"),
-    [((40, 2_000_000), (0, 100), 0.6), ((0, 100), (0, 500_000), 0.0), ((0, 0), (0, 9), 0.0)],
+    [
+        ((16_000, 2_000_000), (0, 40_000), 0.6),
+        ((40, 2_000_000), (0, 100), 0.6),
+        ((0, 100), (0, 500_000), 0.0),
+        ((0, 0), (0, 9), 0.0),
+    ],
 )
 def test_overlap_holds_when_one_side_dwarfs_the_other(spark, actual, expected, overlap):
     estimate = Comparison(spark.range(*actual), spark.range(*expected)).estimate().first()

@@ -57,7 +57,12 @@ def test_blank_means_nothing_is_left_after_stripping(spark):
 
 @pytest.mark.parametrize(
     ("function", "expected"),
-    [(text.upper, str.upper), (text.lower, str.lower), (text.title, brute_force.title)],
+    [
+        (text.upper, str.upper),
+        (text.lower, str.lower),
+        (text.title, brute_force.title),
+        (text.is_title, lambda value: brute_force.title(value) == value),
+    ],
 )
 def test_case_follows_unicode_rules(spark, function, expected):
     letters = [*"aAiIıİéÉßǆǅжЖ中𐐀𐐨Ⅳⅳ", "\N{COMBINING ACUTE ACCENT}"]
@@ -118,7 +123,7 @@ def test_rounded_spellings(spark):
         ["abc"],
         [" abc"],
     ]
-    found = evaluate(spark, lambda c: numbers.rounded_text(c, 2), list(itertools.chain(*groups)))
+    found = evaluate(spark, lambda c: numbers.canonical_number(c, 2), itertools.chain(*groups))
     assert [len({found[value] for value in group}) for group in groups] == [1] * len(groups)
     assert len(set(found.values())) == len(groups)
 
@@ -126,9 +131,7 @@ def test_rounded_spellings(spark):
 def test_csv_fields_of_every_short_line(spark):
     lines = ["".join(line) for n in range(8) for line in itertools.product('",a', repeat=n)]
     lines += jumbles([*'"",, \\\ré', "\N{LINE SEPARATOR}"])
-    assert_agrees(
-        spark, lambda c: F.transform(csv.split_fields(c), csv.field_text), brute_force.fields, lines
-    )
+    assert_agrees(spark, csv.split_fields, brute_force.fields, lines)
 
 
 def test_very_long_lines_do_not_overflow_the_stack(spark):

@@ -82,7 +82,8 @@ def test_sales(spark, sample_dir):
     assert_shares(units, uniform(range(1, 101)))
     assert_shares(months, uniform([str(month) for month in range(1, 13)]))
     assert_shares(years, uniform([2023, 2024]))
-    assert all(50 * n <= r <= 500 * n and round(r, 2) == r for r, n in zip(revenues, units, strict=True))
+    for revenue, count in zip(revenues, units, strict=True):
+        assert 50 * count <= revenue == round(revenue, 2) <= 500 * count
     choices = {regions: 4, sellers: 8, categories: 4, months: 12, years: 2}
     for first, second in itertools.combinations(choices, 2):
         assert_shares(zip(first, second, strict=True), choices[first] * choices[second])

@@ -23,12 +23,14 @@ def test_every_feed_row_is_either_loaded_or_rejected_with_a_reason(spark, odd_di
     assert loaded.count() + len(rejected) == len(feed)
     assert Counter(row[:-1] for row in rejected) <= Counter(feed)
     reasons = {row[-1] for row in rejected}
-    assert {"null order_id", "invalid quantity", "invalid unit_price", "repeated order_id"} < reasons
+    assert {"null order_id", "invalid quantity", "invalid unit_price"} < reasons
+    assert "repeated order_id" in reasons
 
     assert spark.table("shop_orders").schema == SHOP_ORDERS.schema.toNullable()
     assert spark.sql("SELECT * FROM shop_orders").count() == loaded.count()
     assert spark.table("shop_customers").count() == len(odd_tables()["shop_customers"])
-    assert orders.order_product_names(spark, folder).count() == loaded.where("known_product").count()
+    named = orders.order_product_names(spark, folder)
+    assert named.count() == loaded.where("known_product").count()
 
 
 @pytest.mark.parametrize(
@@ -38,9 +40,10 @@ def test_every_feed_row_is_either_loaded_or_rejected_with_a_reason(spark, odd_di
 def test_a_failed_load_leaves_the_previous_table_in_force(spark, tmp_path, rows, complaint):
     output = str(tmp_path / "out")
     good = write_tables(tmp_path / "good", {"sale_records": [SALE]})
+    bad = write_tables(tmp_path / "bad", {"sale_records": rows})
     loading.load_sales_database(spark, good, output)
     with pytest.raises(ConstraintError, match=complaint):
-        loading.load_sales_database(spark, write_tables(tmp_path / "bad", {"sale_records": rows}), output)
+        loading.load_sales_database(spark, bad, output)
     assert rows_of(SALE_RECORDS.read(spark, current_version(spark, output))) == [SALE]
     assert rows_of(spark.table("sale_records")) == [SALE]
 

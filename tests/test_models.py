@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
+from rowsmith.operators import logistic
 from rowsmith.operators.linkage import connected_components
 from rowsmith.operators.naive_bayes import predict_left_out
 from rowsmith.plans import models
@@ -54,8 +55,16 @@ def test_strengths_minimise_the_objective(spark, data_dir):
     assert_strengths_minimise_the_objective(spark, data_dir)
 
 
-@pytest.mark.parametrize("score", [0.0, 1.0])
-def test_strengths_stay_finite_for_a_lone_agent_with_a_perfect_record(spark, tmp_path, score):
+def test_the_distributed_solver_finds_the_same_minimum(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_DIRECT_COUNTS", 10)
+    assert_strengths_minimise_the_objective(spark, sample_dir)
+
+
+@pytest.mark.parametrize(("score", "direct_limit"), [(0.0, 10), (1.0, 10), (1.0, 0)])
+def test_strengths_stay_finite_for_a_lone_agent_with_a_perfect_record(
+    spark, tmp_path, monkeypatch, score, direct_limit
+):
+    monkeypatch.setattr(logistic, "_MAX_DIRECT_COUNTS", direct_limit)
     tables = {
         "exercises": odd_tables()["exercises"],
         "episodes": [(n, 1, "ant", SPLIT) for n in range(2000)],
@@ -160,9 +169,11 @@ def test_customers_are_linked_through_chains(spark, data_dir):
 
 def test_long_chains_stars_and_tangles_are_resolved(spark):
     rng = random.Random(5)
-    edges = [*itertools.pairwise(range(2000)), *itertools.pairwise(rng.sample(range(2000, 4000), 2000))]
+    edges = [*itertools.pairwise(range(2000))]
+    edges += itertools.pairwise(rng.sample(range(2000, 4000), 2000))
     edges += [(5999, leaf) for leaf in range(4000, 5999)]
     edges += [tuple(rng.sample(range(6000, 8000), 2)) for _ in range(1500)]
     table = frame(spark, [sorted(edge, reverse=True) for edge in edges], "high long, low long")
     roots = brute_force.components(range(8000), edges)
-    assert_same_rows(connected_components(table), [pair for pair in roots.items() if pair[0] != pair[1]])
+    expected = [(node, root) for node, root in roots.items() if node != root]
+    assert_same_rows(connected_components(table), expected)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rowsmith.functions.csv import format_line
 from rowsmith.operators import csv_grading
 from rowsmith.operators.quality import Rubric, score_table
+from rowsmith.plans.grading import grade_csv_submissions
 from rowsmith.plans.quality import score_stored_table
+from rowsmith.sources.storage import current_version
 from rowsmith.sources.tables import ORDER_COLUMNS
 from tests.helpers import frame, records_of, rows_of
 from tests.odd_rows import HEADER
@@ -83,15 +85,18 @@ def test_other_columns_can_be_judged(spark, tmp_path):
     table = frame(spark, [("NORTH", 1.5, 2)], "region string, revenue double, units long")
     expected = score_table(table, table, Rubric("revenue", "units", "region"))
     [record] = records_of(expected)
-    assert (record["revenue_points"], record["units_points"], record["score"]) == (0.125, 0.125, 0.99)
+    assert record["revenue_points"] == record["units_points"] == 0.125
+    assert record["score"] == 0.99
 
     path = str(tmp_path / "sales")
     table.write.parquet(path)
-    assert records_of(score_stored_table(spark, path, path, "revenue", "units", "region")) == [record]
+    stored = score_stored_table(spark, path, path, "revenue", "units", "region")
+    assert records_of(stored) == [record]
 
 
 def test_the_trusted_cleaning_sent_back_as_csv_solves_every_recipe(spark):
-    lines = ['1, Ola,d\'or,"27"" Lamp","1,200.50",2,2024-01-01', "2,,UK,,60,x,", "3,Bo,uk,a,7,1e2,b"]
+    lines = ['1, Ola,d\'or,"27"" Lamp","1,200.50",2,2024-01-01']
+    lines += ["2,,UK,,60,x,", "3,Bo,uk,a,7,1e2,b"]
     content = "\n".join([HEADER, *lines, *lines])
     recipes = ["standard", "uppercase_countries", "lowercase_filter_price", "upper_drop_quantity"]
     files = frame(
@@ -107,3 +112,13 @@ def test_the_trusted_cleaning_sent_back_as_csv_solves_every_recipe(spark):
     )
     audited = csv_grading.audit_values(submissions, files).drop("submission_id")
     assert rows_of(audited) == [(0.99, 0, 0, 1.0, False)] * 5
+
+
+def test_stored_scores_say_why_an_answer_has_no_points(spark, odd_dir, tmp_path):
+    grade_csv_submissions(spark, odd_dir, str(tmp_path))
+    scores = spark.read.parquet(f"{current_version(spark, str(tmp_path))}/scores")
+    assert set(rows_of(scores.select("problem", F.isnull("row_points")))) == {
+        (None, False),
+        ("The answer is unreadable or has no rows", True),
+        ("The file is unknown or has no rows once cleaned", True),
+    }

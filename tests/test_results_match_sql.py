@@ -1,11 +1,13 @@
 """Every job that has a statement in SQL gives that result on sample, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from rowsmith.cli import find_jobs
+from rowsmith.session import child_session
 from tests.helpers import assert_matches_sql, assert_same_rows, query, rows_of
 
 
@@ -18,23 +20,34 @@ def _jobs_with_sql():
 
 
 CASES = dict(_jobs_with_sql())
-every_job = pytest.mark.parametrize(("job", "sql"), CASES.values(), ids=CASES)
 
 
-@every_job
-def test_on_sample_tables(spark, sample_dir, job, sql):
-    assert query(sample_dir, sql).num_rows > 0
-    assert_matches_sql(job(spark, sample_dir), sample_dir, sql)
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, odd_dir, empty_dir):
+    """Start all selected checks ahead of their tests. Small jobs leave most cores idle."""
+    # On the odd rows, every join is planned as if both of its sides were huge.
+    without_broadcasts = child_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    setups = {
+        "sample": (spark, sample_dir),
+        "odd": (without_broadcasts, odd_dir),
+        "empty": (spark, empty_dir),
+    }
 
+    def check(name, tables):
+        (job, sql), (session, data_dir) = CASES[name], setups[tables]
+        assert tables != "sample" or query(data_dir, sql).num_rows > 0
+        assert_matches_sql(job(session, data_dir), data_dir, sql)
 
-@every_job
-def test_on_odd_and_skewed_rows_without_broadcasts(spark, odd_dir, no_broadcast, job, sql):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+    selected = [i.callspec.params for i in request.session.items if "checks" in i.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["tables"]): pool.submit(check, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, sql)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", CASES)
+def test_a_job_gives_the_result_of_its_sql(checks, name, tables):
+    checks[name, tables].result()
 
 
 @pytest.mark.parametrize(
@@ -56,7 +69,8 @@ def test_on_empty_tables(spark, empty_dir, job, sql):
 )
 def test_sorted_reports_come_in_order(spark, sample_dir, name):
     job, sql = CASES[name]
-    for ours, theirs in zip(rows_of(job(spark, sample_dir)), rows_of(query(sample_dir, sql)), strict=True):
+    expected = rows_of(query(sample_dir, sql))
+    for ours, theirs in zip(rows_of(job(spark, sample_dir)), expected, strict=True):
         assert_same_rows([ours], [theirs])
 
 

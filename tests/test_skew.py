@@ -74,7 +74,7 @@ def test_exactly_one_of_many_equal_rows_is_marked_first(skewed):
 
 
 def test_a_table_is_narrowed_only_by_keys_that_fit_a_broadcast(spark, configure):
-    table, keys = spark.range(100), materialize(spark.range(10), "keys")
+    table, keys = spark.range(10**7), materialize(spark.range(10), "keys")
     assert narrow_to(table, keys).count() == 10
     configure("spark.sql.autoBroadcastJoinThreshold", "16")
-    assert narrow_to(table, keys).count() == 100
+    assert narrow_to(table, keys).count() == 10**7

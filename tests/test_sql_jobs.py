@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from rowsmith.operators.sql_runner import QueryError
 from rowsmith.plans import grading, queries
 from rowsmith.plans.grading_sql import GRADE_CSV_SUBMISSIONS
 from rowsmith.sources.storage import current_version, versions
@@ -35,14 +36,14 @@ def result_of(data_dir, tables, text):
 
 
 @cache
-def judge(data_dir, task_id, answer, trusted):
+def assess(data_dir, task_id, answer, trusted):
     results = [result_of(data_dir, TASK_TABLES[task_id], text) for text in (answer, trusted)]
     return brute_force.compare_results(*results)
 
 
 def expected_grades(data_dir, task_id, *figures):
     for row in records_of(query(data_dir, f"{SUBMITTED} AND task_id = '{task_id}'")):
-        found = judge(data_dir, task_id, row["answer"], row["trusted_sql"])
+        found = assess(data_dir, task_id, row["answer"], row["trusted_sql"])
         yield (row["submission_id"], row["exercise_id"], *[found[name] for name in figures])
 
 
@@ -57,7 +58,8 @@ def test_exact_grades(spark, data_dir):
 
 def test_partial_grades(spark, data_dir):
     grades = grading.grade_sql_partial(spark, data_dir).drop("feedback")
-    figures = ("extra_columns", "missing_columns", "overlap", "partial", "actual_rows", "expected_rows")
+    figures = ("extra_columns", "missing_columns", "overlap", "partial")
+    figures += ("actual_rows", "expected_rows")
     assert_same_rows(grades, expected_grades(data_dir, "query_reverse", *figures))
 
 
@@ -70,10 +72,11 @@ def test_the_odd_answers_reach_every_tier(odd_dir):
 
 def test_regression_suite(spark, data_dir):
     expected = []
-    for row in records_of(query(data_dir, "FROM exercises WHERE faulty_sql || trusted_sql NOTNULL")):
+    pairs = "FROM exercises WHERE faulty_sql IS NOT NULL AND trusted_sql IS NOT NULL"
+    for row in records_of(query(data_dir, pairs)):
         # DuckDB allows a select alias in WHERE, which standard SQL does not.
         faulty = "" if row["variant"] == "alias_in_where" else row["faulty_sql"]
-        found = judge(data_dir, "sql_fix", faulty, row["trusted_sql"])
+        found = assess(data_dir, "sql_fix", faulty, row["trusted_sql"])
         figures = [found[name] for name in ("verdict", "exact", "actual_rows", "expected_rows")]
         expected.append((row["exercise_id"], row["variant"], *figures))
     assert_same_rows(grading.query_regression_suite(spark, data_dir), expected)
@@ -92,7 +95,7 @@ def scored_attempts(data_dir, tmp_path):
     for row in records_of(query(data_dir, SUBMITTED)):
         if row["task_id"] in TASK_TABLES:
             answer = brute_force.payload(row["answer"])
-            found = judge(data_dir, row["task_id"], answer, row["trusted_sql"])
+            found = assess(data_dir, row["task_id"], answer, row["trusted_sql"])
             yield row | {"score": found["exact" if row["task_id"] == "sql_fix" else "partial"]}
 
 
@@ -118,7 +121,7 @@ def test_whole_runs(spark, data_dir, tmp_path):
 def test_sandbox(spark, data_dir):
     sent = query(data_dir, "SELECT answer FROM sql_submissions WHERE channel = 'sandbox'")
     previews = records_of(queries.sql_sandbox_preview(spark, data_dir))
-    assert Counter({(row["answer"],): row["requests"] for row in previews}) == Counter(rows_of(sent))
+    assert {(row["answer"],): row["requests"] for row in previews} == Counter(rows_of(sent))
     for row in previews:
         allowed = row["answer"].strip().lower().startswith(("select", "with"))
         result = allowed and result_of(data_dir, ALL_TABLES, row["answer"])
@@ -149,7 +152,8 @@ def test_expected_results(spark, data_dir, tmp_path):
             cells = [row[index] for row in rows if row[index] is not None]
             numeric = cells and isinstance(cells[0], int | float | Decimal)
             total = float(sum(cells)) if numeric else None
-            expected.append((exercise_id, index + 1, name, len(rows), len(rows) - len(cells), total))
+            nulls = len(rows) - len(cells)
+            expected.append((exercise_id, index + 1, name, len(rows), nulls, total))
     assert_same_rows(queries.build_expected_results(spark, data_dir, str(tmp_path)), expected)
 
     root = Path(current_version(spark, str(tmp_path)).removeprefix("file:"))
@@ -166,7 +170,7 @@ def test_expected_results(spark, data_dir, tmp_path):
 
 def test_an_adhoc_query_is_stored_whole(spark, sample_dir, tmp_path):
     [report] = rows_of(queries.run_adhoc_sql(spark, sample_dir, output_dir=str(tmp_path)))
-    names, rows = result_of(sample_dir, ALL_TABLES, queries.TAKINGS_BY_CHANNEL)
+    names, rows = result_of(sample_dir, ALL_TABLES, queries.UNITS_BY_SEGMENT)
     assert report == ("ok", ",".join(names), len(rows), None)
     assert_same_rows(spark.read.parquet(f"{current_version(spark, str(tmp_path))}/result"), rows)
 
@@ -182,4 +186,27 @@ def test_a_failing_adhoc_query_is_reported_and_publishes_nothing(spark, odd_dir,
     report = queries.run_adhoc_sql(spark, odd_dir, text, str(tmp_path)).first()
     assert (report.status, report.row_count) == ("failed", None)
     assert "DIVIDE_BY_ZERO" in report.error
-    assert versions(spark, str(tmp_path)) == []
+    assert list(versions(spark, str(tmp_path))) == []
+
+
+def test_adhoc_texts_may_use_short_table_names(spark, odd_dir):
+    text = "SELECT MAX(order_id) AS last_id FROM orders JOIN customers USING (customer_id)"
+    long_text = text.replace("orders", "shop_orders").replace("customers", "shop_customers")
+    assert rows_of(queries.sql_query(spark, odd_dir, text)) == rows_of(query(odd_dir, long_text))
+    with pytest.raises(QueryError, match="read-only"):
+        queries.sql_query(spark, odd_dir, "DROP VIEW sales")
+
+
+def test_a_preview_shows_cells_of_any_type(spark, odd_dir):
+    cells = "NULL, 1.50, 9007199254740993, double('NaN'), DATE '2024-01-02', array(1), true, 'é'"
+    shown = queries.sql_preview(spark, odd_dir, f"SELECT {cells} FROM sales").first()
+    assert (shown.status, shown.row_count, shown.preview_rows) == ("ok", 603, 50)
+    expected = ["NULL", 1.5, 2**53 + 1, "nan", "2024-01-02", "[1]", True, "é"]
+    assert json.loads(shown.preview) == [expected] * 50
+
+
+def test_one_pair_of_queries(spark, odd_dir):
+    trusted = "SELECT DISTINCT region FROM sale_records"
+    [found] = rows_of(grading.compare_queries(spark, odd_dir, f"{trusted} LIMIT 3", trusted))
+    feedback = "Returned 3 rows of (region); expected 5 rows"
+    assert found == ("same_columns", 0.5, 0.4, 0, 0, 0.6, feedback)

@@ -7,7 +7,7 @@ import pytest
 
 from rowsmith.operators import sql_runner
 from rowsmith.operators.sql_results import count_evaluated, with_unique_names
-from rowsmith.operators.sql_runner import Failure, SqlRunner, answer_in_batches
+from rowsmith.operators.sql_runner import QueryError, SqlRunner, answer_in_batches
 from rowsmith.sources.tables import SALE_RECORDS
 from tests.helpers import assert_same_rows, rows_of, write_tables
 
@@ -58,9 +58,10 @@ def test_nothing_that_could_change_or_leak_anything_is_run(spark, data_dir):
     ]
     runner = SqlRunner(spark, data_dir, [SALE_RECORDS])
     outcomes = runner.run_each([(text, rows_of) for text in texts])
-    ran = [t for t, outcome in zip(texts, outcomes, strict=True) if not isinstance(outcome, Failure)]
+    results = dict(zip(texts, outcomes, strict=True))
+    ran = [text for text in texts if not isinstance(results[text], QueryError)]
     assert ran == []
-    assert all(outcome.error for outcome in outcomes)
+    assert all(str(outcome) for outcome in outcomes)
     assert runner.run_each([("SELECT * FROM sale_records", rows_of)]) == [SALES]
     assert sorted(Path(data_dir).rglob("*")) == files_before
     assert spark.sql("SELECT reflect('java.lang.Math', 'abs', -1)").first()[0] == "1"
@@ -88,13 +89,13 @@ def test_errors_are_found_in_any_cell_and_stop_no_other_text(spark, data_dir):
         "SELECT revenue * 2 AS r FROM sale_records WHERE r > 1": "UNRESOLVED_COLUMN",
         "SELECT region, MAX(revenue) FROM sale_records": "MISSING_GROUP_BY",
         "SELECT region revenue units_sold FROM sale_records": "PARSE_SYNTAX_ERROR",
-        "SELECT " + "(" * 20_000 + "1" + ")" * 20_000: "",
+        "SELECT " + "NOT " * 50_000 + "true": "",
     }
     odd_types = "SELECT map(1, 2), NULL, INTERVAL '1' YEAR, parse_json('1'), 1, 1 FROM sale_records"
     *failures, count = run(spark, data_dir, [*texts, odd_types], count_evaluated)
     assert count == 3
     for failure, expected in zip(failures, texts.values(), strict=True):
-        assert expected in failure.error and "\n" not in failure.error
+        assert expected in str(failure) and "\n" not in str(failure)
 
 
 def test_a_runaway_text_is_stopped_and_the_others_finish(spark, data_dir):
@@ -103,7 +104,7 @@ def test_a_runaway_text_is_stopped_and_the_others_finish(spark, data_dir):
     run(spark, data_dir, [quick])
     start = time.monotonic()
     stopped, finished = run(spark, data_dir, [endless, quick], time_limit=3)
-    assert "time limit of 3 seconds" in stopped.error
+    assert "limit of 3 seconds" in str(stopped)
     assert finished == [("North", 3)]
     assert time.monotonic() - start < 30
 

@@ -2,7 +2,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from rowsmith.sources.storage import current_version, publish, scratch_dir, store, versions
+from rowsmith.sources.storage import (
+    current_version,
+    obsolete_folders,
+    publish,
+    scratch_dir,
+    store,
+    versions,
+)
 from tests.helpers import rows_of
 
 
@@ -18,7 +25,8 @@ def test_the_latest_complete_run_is_current(spark, tmp_path):
         raise RuntimeError("stopped half way")
 
     assert spark.read.parquet(f"{current_version(spark, output)}/rows").count() == 2
-    assert [version.number for version in versions(spark, output)] == [1, 2]
+    assert [version.number for version in versions(spark, output)] == [2, 1]
+    assert obsolete_folders(spark, output) == [list(versions(spark, output))[1].path]
 
 
 def test_publishing_leaves_other_files_and_earlier_results_alone(spark, tmp_path):

@@ -76,6 +76,24 @@ def test_a_stop_between_two_tables_neither_loses_nor_doubles_rows(
     assert stored.count() == result.selectExpr(count).first()[0]
 
 
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path, monkeypatch):
+    rows = odd_tables()["dirty_orders"]
+    data_dir = write_tables(tmp_path / "data", {"dirty_orders": rows[::2]})
+    output, upsert = str(tmp_path / "out"), KeyedTable.upsert
+
+    def deliver_then_interrupt(table, changes, batch_id):
+        upsert(table, changes, batch_id)
+        if batch_id == 1:
+            raise InterruptedError("interrupted")
+        add_file(data_dir, "dirty_orders", rows[1::2])
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="interrupt"):
+        patch.setattr(KeyedTable, "upsert", deliver_then_interrupt)
+        orders.stream_feed_quality(spark, data_dir, output, interval="1 second")
+    result = orders.stream_feed_quality(spark, data_dir, output)
+    assert_matches_sql(result, data_dir, orders_sql.STREAM_FEED_QUALITY)
+
+
 def test_rows_without_an_order_id_are_quarantined(spark, odd_dir, tmp_path):
     orders.stream_upsert_orders(spark, odd_dir, str(tmp_path))
     expected = [row for row in odd_tables()["dirty_orders"] if row[0] is None]
@@ -98,9 +116,10 @@ def test_a_late_event_can_take_a_success_away(spark, tmp_path):
     assert state_after((1, 0.99)) == ("0.990", True)
 
 
-def test_a_keyed_table_keeps_the_last_row_across_snapshots(spark, tmp_path):
+def test_a_keyed_table_keeps_the_last_row_across_rewrites(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_DELTAS", 2)
     schema = "key long, value string"
-    table, expected = KeyedTable(spark, str(tmp_path), schema, ["key"], max_changes=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), schema, ["key"]), {}
     assert table.read().count() == 0
     for batch_id in range(6):
         rows = {batch_id % 3: str(batch_id), 10 + batch_id: None, 9: [None, "x"][batch_id % 2]}
