@@ -159,12 +159,12 @@ def profile_documents(
     A document has no declared types, so a column counts as numeric if all its values are.
     """
     has = {name: F.bool_or(F.col("layout.position")[name].isNotNull()) for name in names}
-    cased = F.col(rubric.cased)
+    integer, cased = F.col(rubric.integer), F.col(rubric.cased)
     profile = _profile(
         nulls={name: F.when(has[name], F.count_if(F.isnull(name))) for name in names},
         number_is_numeric=has[rubric.number] & _all_numbers(F.col(rubric.number)),
-        integer_is_numeric=has[rubric.integer] & _all_numbers(F.col(rubric.integer)),
-        integer_is_whole=F.bool_and(is_whole(F.col(rubric.integer))),
+        integer_is_numeric=has[rubric.integer] & _all_numbers(integer),
+        integer_is_whole=(F.count(integer) > 0) & (F.count_if(~is_whole(integer)) == 0),
         casing=F.when(~_all_numbers(cased), _count_cases(cased)),
     )
     return rows.groupBy(*keys).agg(F.when(~F.bool_or("broken"), profile).alias("profile"))
@@ -214,14 +214,17 @@ def profile_text_columns(
 
 
 def _profile(nulls: Mapping[str, Column], **measures: Column) -> Column:
-    counts = F.create_map(*[part for name in nulls for part in (F.lit(name), nulls[name])])
     return F.struct(
         F.count("*").alias("rows"),
-        counts.alias("nulls"),
+        _as_map(nulls).alias("nulls"),
         *[measure.alias(name) for name, measure in measures.items()],
     )
 
 
+def _as_map(values: Mapping[str, Column]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
+
+
 def _all_numbers(cell: Column) -> Column:
     return F.count_if(~is_number(cell)) == 0
 
@@ -235,16 +238,12 @@ def _add_up(counts: Column) -> Column:
 
 def _count_cases(cell: Column, weight: Column | None = None) -> Column:
     """An aggregate: how many values there are, and how many each convention leaves unchanged."""
-    weight = F.lit(1) if weight is None else weight
-    conforming = [
-        part
-        for name, keeps in CONVENTIONS.items()
-        for part in (F.lit(name), total_where(keeps(cell), weight))
-    ]
-    return F.struct(
-        total_where(cell.isNotNull(), weight).alias("values"),
-        F.create_map(*conforming).alias("conforming"),
-    )
+
+    def count(condition: Column) -> Column:
+        return F.count_if(condition) if weight is None else total_where(condition, weight)
+
+    conforming = _as_map({name: count(keeps(cell)) for name, keeps in CONVENTIONS.items()})
+    return F.struct(count(cell.isNotNull()).alias("values"), conforming.alias("conforming"))
 
 
 def _convention(casing: Column) -> Column:

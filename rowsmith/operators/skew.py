@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from rowsmith.sources.sizes import fits_broadcast
 from rowsmith.sources.storage import materialize
@@ -30,9 +31,14 @@ class _HotKeys(NamedTuple):
     def contain(self, key_hash: Column) -> Column:
         return key_hash.isin(self.hashes)
 
-    def salt(self, key_hash: Column) -> Column:
-        """Salting by input partition parts even identical rows, and repeats exactly on a retry."""
-        return F.when(self.contain(key_hash), F.spark_partition_id() % self.salts).otherwise(0)
+    def salted(self, rows: DataFrame, key_hash: Column) -> DataFrame:
+        """Add the salt: 0 for ordinary keys, else a hash of the row and of its input partition.
+
+        The partition parts even identical rows. Unlike a random salt, a retried task repeats it.
+        """
+        cells = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *cells), F.lit(self.salts))
+        return rows.withColumn(_SALT, F.when(self.contain(key_hash), salt).otherwise(0))
 
 
 def lookup_join(
@@ -61,7 +67,7 @@ def lookup_join(
         return rows.join(lookup, keys, how)
     last_salt = F.when(hot.contain(key_hash), hot.salts - 1).otherwise(0)
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn(_SALT, hot.salt(key_hash)).join(copies, [*keys, _SALT], how).drop(_SALT)
+    return hot.salted(rows, key_hash).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def first_rows(
@@ -100,13 +106,17 @@ def mark_first(
 
     key_hash = F.xxhash64(*keys)
     hot = _find_hot_keys(rows, key_hash)
-    salted = rows.withColumn(_SALT, hot.salt(key_hash))
-    marked = materialize(salted.withColumn(flag, is_first(*keys, _SALT)).drop(_SALT), "marked")
-    if not hot.hashes:
-        return marked
-    contested = F.col(flag) & hot.contain(key_hash)
-    decided = marked.where(contested).withColumn(flag, is_first(*keys))
-    return marked.where(~contested).unionByName(decided)
+    # Stored as a column, the few contested rows are found again from Parquet statistics.
+    marked = materialize(
+        hot.salted(rows, key_hash)
+        .withColumn(flag, is_first(*keys, _SALT))
+        .withColumn("_contested", F.col(flag) & hot.contain(key_hash)),
+        "marked",
+    )
+    if hot.hashes:
+        decided = marked.where("_contested").withColumn(flag, is_first(*keys))
+        marked = marked.where(~F.col("_contested")).unionByName(decided)
+    return marked.drop(_SALT, "_contested")
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, wait
 from functools import partial
 from itertools import islice
+from queue import SimpleQueue
 from threading import Thread
 from typing import TypeVar
 
@@ -29,15 +30,19 @@ T = TypeVar("T")
 # Seconds that one text may take, and that its cancelled jobs are given to wind down.
 DEFAULT_TIME_LIMIT = 3600.0
 _GRACE_PERIOD = 5.0
+_TEXTS_AT_ONCE = 8
 _TEXTS_PER_BATCH = 1000
 
-_STANDARD_SQL = {
+_SETTINGS = {
+    # Standard SQL, whatever the caller's session prefers.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
     "spark.sql.caseSensitive": "false",
     # Texts may not read files by path, nor settings and environment variables through ${...}.
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
+    # Submitted SQL cannot be salted by hand, so let Spark split any skewed join that it finds.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 # The ways in which a mere query can run code: calls into Java, and TRANSFORM ... USING.
 _JAVA_CALLS = ("reflect", "try_reflect", "java_method")
@@ -76,7 +81,11 @@ class SqlRunner:
     ) -> None:
         self._spark = spark
         self._time_limit = time_limit
-        self._session = child_session(spark, _STANDARD_SQL)
+        # The fair scheduler shares the cluster between pools, so each running text borrows one.
+        self._pools = SimpleQueue()
+        for number in range(_TEXTS_AT_ONCE):
+            self._pools.put(f"sql-{number}")
+        self._session = child_session(spark, _SETTINGS)
         self._state = self._session._jsparkSession.sessionState()
         for name in _JAVA_CALLS:
             self._state.catalog().dropTempFunction(name, True)
@@ -90,14 +99,27 @@ class SqlRunner:
 
         The time limit covers both planning and the action.
         """
-        tag, outcome = f"sql-{uuid.uuid4().hex}", Future()
-        work = inheritable_thread_target(self._spark)(self._work)
-        Thread(target=work, args=(text, action, tag, outcome), daemon=True).start()
-        if wait([outcome], self._time_limit).done:
-            return outcome.result()
-        Thread(target=self._cancel, args=(tag, outcome), daemon=True).start()
-        wait([outcome], _GRACE_PERIOD)
-        raise QueryError(f"Stopped at the limit of {self._time_limit:g} seconds", certain=False)
+        pool, tag, outcome = self._pools.get(), f"sql-{uuid.uuid4().hex}", Future()
+
+        @inheritable_thread_target(self._spark)
+        def work() -> None:
+            try:
+                self._set_up_thread(pool, tag)
+                outcome.set_result(action(self._session.sql(self._single_query(text))))
+            except (PySparkException, Py4JJavaError) as error:
+                outcome.set_exception(_describe(error))
+            except Exception as error:
+                outcome.set_exception(error)
+
+        try:
+            Thread(target=work, daemon=True).start()
+            if wait([outcome], self._time_limit).done:
+                return outcome.result()
+            Thread(target=self._cancel, args=(tag, outcome), daemon=True).start()
+            wait([outcome], _GRACE_PERIOD)
+            raise QueryError(f"Stopped at the limit of {self._time_limit:g} seconds", certain=False)
+        finally:
+            self._pools.put(pool)
 
     def run_each(
         self, tasks: Sequence[tuple[str | None, Callable[[DataFrame], T]]]
@@ -114,26 +136,22 @@ class SqlRunner:
             except QueryError as error:
                 return error
 
-        outcomes = in_parallel(self._spark, [partial(attempt, *task) for task in tasks])
+        first_tries = [partial(attempt, *task) for task in tasks]
+        outcomes = in_parallel(self._spark, first_tries, _TEXTS_AT_ONCE)
         return [
             attempt(*task) if isinstance(outcome, QueryError) and not outcome.certain else outcome
             for task, outcome in zip(tasks, outcomes, strict=True)
         ]
 
-    def _work(self, text: str | None, action: Callable, tag: str, outcome: Future) -> None:
-        """Run a text in the current thread, whose Spark jobs all carry ``tag``."""
-        try:
-            context = self._session.sparkContext
-            context.addJobTag(tag)
-            context.setInterruptOnCancel(True)
-            # The parser takes its dialect from the session of its thread.
-            sessions = context._jvm.org.apache.spark.sql.SparkSession
-            sessions.setActiveSession(self._session._jsparkSession)
-            outcome.set_result(action(self._session.sql(self._single_query(text))))
-        except (PySparkException, Py4JJavaError) as error:
-            outcome.set_exception(_describe(error))
-        except Exception as error:
-            outcome.set_exception(error)
+    def _set_up_thread(self, pool: str, tag: str) -> None:
+        """Make the current thread's Spark jobs run in ``pool`` and be cancellable by ``tag``."""
+        context = self._session.sparkContext
+        context.setLocalProperty("spark.scheduler.pool", pool)
+        context.addJobTag(tag)
+        context.setInterruptOnCancel(True)
+        # The parser takes its dialect from the session of its thread.
+        sessions = context._jvm.org.apache.spark.sql.SparkSession
+        sessions.setActiveSession(self._session._jsparkSession)
 
     def _cancel(self, tag: str, outcome: Future) -> None:
         """A query is a series of jobs, and a single cancellation may fall between two of them."""

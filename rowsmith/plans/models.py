@@ -1,7 +1,7 @@
 """Jobs that infer something: skills, chances, missing categories and duplicate accounts."""
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,20 +44,21 @@ def fit_skill_and_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_episode_solved(
     spark: SparkSession,
     data_dir: str,
-    split_at: str = "2024-10-01T00:00:00Z",
+    split_day: str = "2024-10-01",
     output_dir: str | None = None,
 ) -> DataFrame:
     """Predict after a failed first attempt whether an episode will be solved.
 
-    Learns from the agent, exercise and first score of the episodes started before ``split_at``.
-    Publishes ``predictions`` for the later ones, and in ``accuracy`` their mean squared error
-    beside that of always predicting the earlier solve rate.
+    Learns from the agent, exercise and first score of the episodes started before ``split_day``
+    (UTC). Publishes ``predictions`` for the later ones, and in ``accuracy`` their mean squared
+    error beside that of always predicting the earlier solve rate.
     """
     first_score = F.col("first_score")
     episodes = materialize(_outcomes(spark, data_dir).where(first_score < MAX_SCORE), "outcomes")
+    # The first score counts by fifths of the scale, and a constant factor is the intercept.
     episodes = episodes.withColumns({"score_band": F.floor(first_score * 5), "overall": F.lit(1)})
     factors = ["overall", "agent", "exercise", "score_band"]
-    is_earlier = F.col("started_at") < F.lit(datetime.fromisoformat(split_at))
+    is_earlier = F.col("started_at") < F.lit(datetime.fromisoformat(split_day).replace(tzinfo=UTC))
     earlier, later = episodes.where(is_earlier), episodes.where(~is_earlier)
     predicted = logistic.predict(later, factors, logistic.fit_weights(earlier, factors, "solved"))
 

@@ -17,8 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Submitted queries run side by side; fair scheduling keeps a slow one from starving the rest.
     "spark.scheduler.mode": "FAIR",
-    # Submitted SQL cannot be salted by hand, so let Spark split any skewed join that it finds.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # They and the streams run in child sessions, which can share compiled code only if they also
+    # share a class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ DELTA = "delta"
 
 _MARKER = "_COMMITTED"
 _LISTED_VERSION = re.compile(rf"/((\d+)-({FULL}|{DELTA})-[0-9a-f]+)[,}}]")
+_TEMPORARY_FOLDER_LOCK = Lock()
 
 
 class Version(NamedTuple):
@@ -44,7 +46,8 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        root = f"file://{_temporary_folder().name}"
+        with _TEMPORARY_FOLDER_LOCK:
+            root = f"file://{_temporary_folder().name}"
     return f"{root.rstrip('/')}/rowsmith-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 

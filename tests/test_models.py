@@ -91,7 +91,7 @@ def test_later_episodes_are_predicted_better_than_by_the_base_rate(spark, data_d
 
 
 def test_without_earlier_episodes_the_chance_is_even(spark, odd_dir):
-    predicted = models.predict_episode_solved(spark, odd_dir, split_at="2000-01-01T00:00:00Z")
+    predicted = models.predict_episode_solved(spark, odd_dir, split_day="2000-01-01")
     assert {row[3] for row in rows_of(predicted)} == {0.5}
 
 
