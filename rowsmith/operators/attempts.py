@@ -45,16 +45,12 @@ def validate(log: DataFrame, rules: DataFrame) -> DataFrame:
     events = log.select("event_id", "episode_id", "action_type", "raw_score")
     required = rules.select("episode_id", "required_action")
     action, status = F.col("action_type"), F.col("status")
-    checked = (
-        lookup_join(events, required, "episode_id", "left")
-        .distinct()
-        .withColumn(
-            "status",
-            F.when(action.isNull() | ~action.isin(*ACTION_TYPES), "bad_request")
-            .when(F.col("required_action").isNull(), "unknown_episode")
-            .when(action != F.col("required_action"), "wrong_action")
-            .otherwise("ok"),
-        )
+    checked = lookup_join(events.distinct(), required, "episode_id", "left", events).withColumn(
+        "status",
+        F.when(action.isNull() | ~action.isin(*ACTION_TYPES), "bad_request")
+        .when(F.col("required_action").isNull(), "unknown_episode")
+        .when(action != F.col("required_action"), "wrong_action")
+        .otherwise("ok"),
     )
     error = (
         F.when(status == "bad_request", f"The action must be {' or '.join(ACTION_TYPES)}")

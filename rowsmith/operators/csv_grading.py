@@ -15,7 +15,7 @@ from rowsmith.functions.scores import MAX_SCORE
 from rowsmith.operators import quality
 from rowsmith.operators.comparison import cell_key
 from rowsmith.operators.order_recipes import clean_order_lines, parse_order_files
-from rowsmith.operators.skew import lookup_join
+from rowsmith.operators.skew import lookup_join, narrow_to
 from rowsmith.session import in_parallel
 from rowsmith.sources.csv_documents import rows_by_name
 from rowsmith.sources.storage import materialize
@@ -29,12 +29,13 @@ _IDS = ("submission_id", "file_id")
 
 def trusted_rows(files: DataFrame) -> DataFrame:
     """The rows of every uploaded file once it is cleaned by its own recipe."""
-    return clean_order_lines(parse_order_files(files)).select("file_id", *ORDER_COLUMNS)
+    return clean_order_lines(parse_order_files(files)).drop("recipe")
 
 
 def trusted_profiles(rows: DataFrame) -> DataFrame:
     """The ``trusted_profile`` of every file that has :func:`trusted_rows`."""
-    return quality.profile_table(rows, ["file_id"]).withColumnRenamed("profile", "trusted_profile")
+    profiles = quality.profile_table(rows.drop("line_no"), ["file_id"])
+    return profiles.withColumnRenamed("profile", "trusted_profile")
 
 
 def grade(submissions: DataFrame, profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +53,8 @@ def audit_values(submissions: DataFrame, files: DataFrame) -> DataFrame:
 
     Covers the scored answers that have exactly the order columns, in any order.
     """
-    sides = rows_by_name(submissions, "answer", _IDS, ORDER_COLUMNS), trusted_rows(files)
+    answered = narrow_to(files, submissions.select("file_id"))
+    sides = rows_by_name(submissions, "answer", _IDS, ORDER_COLUMNS), trusted_rows(answered)
     answers, trusted = in_parallel(
         submissions.sparkSession, [partial(materialize, rows, "rows") for rows in sides]
     )
@@ -63,27 +65,14 @@ def audit_values(submissions: DataFrame, files: DataFrame) -> DataFrame:
         complete &= F.col("layout.position")[name].isNotNull()
     sent = answers.where(complete).select(*_IDS, _row_key(answers.schema, trusted.schema))
     wanted = trusted.groupBy("file_id", _row_key(trusted.schema, answers.schema)).agg(
-        F.count("*").alias("wanted")
+        F.min("line_no").alias("line_no"), F.count("*").alias("copies")
     )
     file_sizes = wanted.groupBy("file_id").agg(
-        F.sum("wanted").alias("trusted_rows"), F.count("*").alias("trusted_distinct")
+        F.sum("copies").alias("trusted_rows"), F.count("line_no").alias("trusted_distinct")
     )
-    # Rows that match nothing need not be told apart, so they are counted together.
-    matched_row = F.when(F.col("wanted").isNotNull(), F.col("row"))
-    matches = (
-        lookup_join(sent, wanted, ["file_id", "row"], "left")
-        .groupBy(*_IDS, matched_row, "wanted")
-        .count()
-        .groupBy(*_IDS)
-        .agg(
-            F.sum("count").alias("sent_rows"),
-            F.sum(F.least("count", F.zeroifnull("wanted"))).alias("paired"),
-            F.count("wanted").alias("shared_distinct"),
-        )
-    )
-    scored = scores.where(F.col("row_points").isNotNull()).join(matches, list(_IDS))
+    audited = scores.where(F.isnull("problem")).join(_pair_off(sent, wanted), list(_IDS))
     overlap = F.col("shared_distinct") / F.col("trusted_distinct")
-    return lookup_join(scored, file_sizes, "file_id", keys_like=submissions).select(
+    return lookup_join(audited, file_sizes, "file_id", keys_like=submissions).select(
         "submission_id",
         "score",
         (F.col("sent_rows") - F.col("paired")).alias("surplus_rows"),
@@ -93,6 +82,24 @@ def audit_values(submissions: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _pair_off(sent: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per answer: its rows, how many pair with a trusted row, and how many distinct ones it has.
+
+    After the lookup a row is known by its line in the file, so its values are shuffled only once.
+    """
+    return (
+        lookup_join(sent, wanted, ["file_id", "row"], "left")
+        .groupBy(*_IDS, "line_no", "copies")
+        .count()
+        .groupBy(*_IDS)
+        .agg(
+            F.sum("count").alias("sent_rows"),
+            F.sum(F.least("count", F.zeroifnull("copies"))).alias("paired"),
+            F.count("line_no").alias("shared_distinct"),
+        )
+    )
+
+
 def _grade_rows(
     answer_rows: DataFrame, keys: Sequence[str], profiles: DataFrame, submissions: DataFrame
 ) -> DataFrame:

@@ -6,7 +6,6 @@ where every row of a hot key has to come out again.
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,23 +21,44 @@ _MAX_HOT_KEYS = 1000
 _SALT = "_salt"
 
 
-class _HotKeys(NamedTuple):
-    """Hashes of the keys that would overload a task, and the number of tasks to share each."""
+class _HotKeys:
+    """The keys of ``rows`` that would each fill more than half of an average shuffle partition.
 
-    hashes: list[int]
-    salts: int
+    Each gets salts in proportion to its rows, so there are only a few salts per partition in all.
+    """
+
+    def __init__(self, rows: DataFrame, key_hash: Column) -> None:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sample = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+        sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+        bearable = max(1, sizes.pop(None, 0) / (2 * partitions))
+        self._key_hash = key_hash
+        self._salts = {key: math.ceil(4 * n / bearable) for key, n in sizes.items() if n > bearable}
 
-    def contain(self, key_hash: Column) -> Column:
-        return key_hash.isin(self.hashes)
+    def __bool__(self) -> bool:
+        return bool(self._salts)
 
-    def salted(self, rows: DataFrame, key_hash: Column) -> DataFrame:
-        """Add the salt: 0 for ordinary keys, else a hash of the row and of its input partition.
+    def is_hot(self) -> Column:
+        return self._key_hash.isin(list(self._salts))
 
-        The partition parts even identical rows. Unlike a random salt, a retried task repeats it.
+    def with_one_salt(self, rows: DataFrame) -> DataFrame:
+        """Add 0 for ordinary keys, else a salt drawn from the row and its input partition.
+
+        Adding the partition deals out even identical rows in turn. Unlike a random salt, this one
+        comes out the same when a task is retried.
         """
         cells = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *cells), F.lit(self.salts))
-        return rows.withColumn(_SALT, F.when(self.contain(key_hash), salt).otherwise(0))
+        salt = F.pmod(F.hash(*cells).cast("long") + F.spark_partition_id(), self._salt_count())
+        return rows.withColumn(_SALT, F.when(self.is_hot(), salt).otherwise(0))
+
+    def with_every_salt(self, rows: DataFrame) -> DataFrame:
+        """Copy each row once for every salt of its key."""
+        return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+
+    def _salt_count(self) -> Column:
+        keys, counts = F.lit(list(self._salts)), F.lit(list(self._salts.values()))
+        by_key = F.map_from_arrays(keys.cast("array<long>"), counts.cast("array<int>"))
+        return F.when(self.is_hot(), by_key[self._key_hash]).otherwise(1)
 
 
 def lookup_join(
@@ -62,12 +82,11 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot = _find_hot_keys(rows if keys_like is None else keys_like, key_hash)
-    if not hot.hashes:
+    hot = _HotKeys(rows if keys_like is None else keys_like, key_hash)
+    if not hot:
         return rows.join(lookup, keys, how)
-    last_salt = F.when(hot.contain(key_hash), hot.salts - 1).otherwise(0)
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return hot.salted(rows, key_hash).join(copies, [*keys, _SALT], how).drop(_SALT)
+    salted = hot.with_one_salt(rows).join(hot.with_every_salt(lookup), [*keys, _SALT], how)
+    return salted.drop(_SALT)
 
 
 def first_rows(
@@ -104,38 +123,25 @@ def mark_first(
     def is_first(*partition: str) -> Column:
         return F.row_number().over(Window.partitionBy(*partition).orderBy(*order)) == 1
 
-    key_hash = F.xxhash64(*keys)
-    hot = _find_hot_keys(rows, key_hash)
+    hot = _HotKeys(rows, F.xxhash64(*keys))
     # Stored as a column, the few contested rows are found again from Parquet statistics.
     marked = materialize(
-        hot.salted(rows, key_hash)
+        hot.with_one_salt(rows)
         .withColumn(flag, is_first(*keys, _SALT))
-        .withColumn("_contested", F.col(flag) & hot.contain(key_hash)),
+        .withColumn("_contested", F.col(flag) & hot.is_hot()),
         "marked",
     )
-    if hot.hashes:
+    if hot:
         decided = marked.where("_contested").withColumn(flag, is_first(*keys))
         marked = marked.where(~F.col("_contested")).unionByName(decided)
     return marked.drop(_SALT, "_contested")
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Reduce a large table to the given ``keys`` if they are few; else leave it as it is.
+    """Reduce a table to the given ``keys`` if that needs no shuffle; else leave it as it is.
 
-    This spares the table the shuffle of a following join with a small batch.
+    Ahead of a join with a small batch, this spares the rest of a large table all further work.
     """
-    if fits_broadcast(keys) and not fits_broadcast(table):
+    if fits_broadcast(keys):
         return table.join(F.broadcast(keys), keys.columns, "left_semi")
     return table
-
-
-def _find_hot_keys(rows: DataFrame, key_hash: Column) -> _HotKeys:
-    """Find the keys that would each fill more than half of an average shuffle partition."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    largest = sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1)
-    sizes = dict(largest)
-    fair_size = sizes.pop(None, 0) / (2 * partitions)
-    hashes = [key for key, size in sizes.items() if size > max(fair_size, 1)]
-    salts = math.ceil(4 * sizes[hashes[0]] / fair_size) if hashes else 1
-    return _HotKeys(hashes, salts)

@@ -1,12 +1,12 @@
 """Grade SQL answers by comparing their results with those of trusted queries.
 
-Agents repeat one another, so the work follows the distinct texts rather than the submissions.
-Each trusted query runs once and is stored. Results stay on the cluster; only the few figures of
-each comparison come back.
+Agents repeat one another, so the work follows the distinct query plans rather than the
+submissions. Each trusted query runs once and is stored. Results stay on the cluster; only the few
+figures of each comparison come back.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -32,11 +32,35 @@ _FINDINGS = """
 
 
 class _Trusted(NamedTuple):
+    """A trusted query with its stored result."""
+
     query: DataFrame
     stored: DataFrame
     row_count: int
 
 
+class _Examiner:
+    """Measures answers against one trusted result, once per distinct plan.
+
+    Texts that differ only in layout, comments or table aliases have the same plan, and an answer
+    with the plan of the trusted query need not run at all.
+    """
+
+    def __init__(self, trusted: _Trusted | QueryError) -> None:
+        self._trusted = trusted
+        self._measured: dict[tuple, tuple[Lock, list[tuple[DataFrame, dict]]]] = {}
+
+    def measure(self, answer: DataFrame) -> dict:
+        key = (answer.semanticHash(), *answer.columns)
+        lock, alike = self._measured.setdefault(key, (Lock(), []))
+        with lock:
+            for earlier, findings in alike:
+                if answer.sameSemantics(earlier):
+                    return findings
+            alike.append((answer, _compare(answer, self._trusted)))
+            return alike[-1][1]
+
+
 def compare_answers(answers: DataFrame, exercises: DataFrame, runner: SqlRunner) -> DataFrame:
     """Add findings to each row of ``answers`` whose ``exercise_id`` is among ``exercises``.
 
@@ -52,10 +76,12 @@ def compare_answers(answers: DataFrame, exercises: DataFrame, runner: SqlRunner)
     trusted: dict[str | None, _Trusted | QueryError] = {}
 
     def examine(batch: Sequence[Row]) -> list[dict]:
-        new = list({row.trusted_sql for row in batch} - trusted.keys())
+        needed = {row.trusted_sql for row in batch}
+        new = list(needed - trusted.keys())
         trusted.update(zip(new, runner.run_each([(text, _store) for text in new]), strict=True))
+        examiners = {text: _Examiner(trusted[text]) for text in needed}
         outcomes = runner.run_each(
-            [(row.answer, partial(_compare, trusted=trusted[row.trusted_sql])) for row in batch]
+            [(row.answer, examiners[row.trusted_sql].measure) for row in batch]
         )
         return [
             _record(row, outcome, trusted[row.trusted_sql])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.replies import payload
 from rowsmith.operators import attempts, csv_grading, sql_grading
-from rowsmith.operators.skew import first_rows
+from rowsmith.operators.skew import first_rows, narrow_to
 from rowsmith.operators.sql_runner import DEFAULT_TIME_LIMIT, SqlRunner
 from rowsmith.session import in_parallel
 from rowsmith.sources.records import from_records
@@ -212,7 +212,8 @@ def evaluate_agent_runs(
 
 
 def _grade_csv(submissions: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
-    profiles = csv_grading.trusted_profiles(csv_grading.trusted_rows(files))
+    answered = narrow_to(files, submissions.select("file_id"))
+    profiles = csv_grading.trusted_profiles(csv_grading.trusted_rows(answered))
     return csv_grading.grade(submissions, profiles, keep)
 
 

@@ -101,8 +101,7 @@ def _load_strictly(spark: SparkSession, table: Table, data_dir: str, folder: str
 
 def _load_order_feed(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Split the feed into the order table and the rejected rows, which keep their raw values."""
-    feed = ORDER_REPLICA.read_as_stored(spark, data_dir)
-    require_types(feed, ORDER_REPLICA)
+    feed = ORDER_REPLICA.read(spark, data_dir)
     parsers = {"quantity": parse_long, "unit_price": parse_double}
     typed = [f"typed_{name}" if name in parsers else name for name in SHOP_ORDERS.columns]
     faults = [F.when(F.isnull(name), f"null {name}") for name in SHOP_ORDERS.columns]

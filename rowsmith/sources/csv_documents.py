@@ -20,6 +20,8 @@ from rowsmith.functions.text import PADDING, is_blank, strip
 from rowsmith.sources.sizes import spread_if_small
 
 _LINES_PER_BLOCK = 1024
+# From narrowest to widest.
+_INFERRED_TYPES = ["bigint", "double", "string"]
 
 
 def document_lines(documents: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
@@ -32,7 +34,7 @@ def document_lines(documents: DataFrame, text: str, keys: Sequence[str]) -> Data
         .where((F.col("pos") > F.col("header_index")) & ~is_blank(F.col("col")))
         .select(*keys, (F.col("pos").cast("long") + 1).alias("line_no"), F.col("col").alias("line"))
     )
-    return spread_if_small(lines, documents, *keys, F.floor(F.col("line_no") / _LINES_PER_BLOCK))
+    return _spread(lines, documents, keys, "line_no")
 
 
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -122,7 +124,7 @@ def rows_by_name(
     )
     fits = fields.isNotNull() & (F.size(fields) <= F.col("layout.width"))
     return (
-        spread_if_small(data_lines, documents, *keys, F.floor(F.col("pos") / _LINES_PER_BLOCK))
+        _spread(data_lines, documents, keys, "pos")
         .withColumn("fields", computed_once(split_fields(F.col("col"))))
         .select(
             *keys,
@@ -143,53 +145,60 @@ def infer_columns(documents: DataFrame, text: str, key: str) -> DataFrame:
     has are numbers, and ``string`` otherwise. A document that is blank, has a stray quote or has a
     line longer than its header gives one row with position 0 and nulls.
     """
+    document = Window.partitionBy(key)
+    # A malformed line and the surplus fields of a long line both form columns without a name.
+    columns = _count_columns(documents, text, key).withColumns(
+        {
+            "place": F.row_number().over(document.orderBy("index")),
+            "readable": F.bool_and(F.isnotnull("name")).over(document),
+            "rows": F.max("cells").over(document),
+        }
+    )
+    readable = F.col("readable")
+    description = {
+        "column_name": F.col("name"),
+        "column_type": F.coalesce(F.get(F.lit(_INFERRED_TYPES), F.col("type")), F.lit("double")),
+        "row_count": F.col("rows"),
+        "null_count": F.col("rows") - F.col("values"),
+    }
+    return columns.where(readable | (F.col("place") == 1)).select(
+        key,
+        F.when(readable, F.col("place")).otherwise(0).cast("long").alias("position"),
+        *[F.when(readable, column).alias(name) for name, column in description.items()],
+    )
+
+
+def _count_columns(documents: DataFrame, text: str, key: str) -> DataFrame:
+    """Per document and field ``index``: its ``name``, data ``cells``, ``values`` and ``type``.
+
+    ``type`` is the position in ``_INFERRED_TYPES`` of the widest value. Malformed lines, and the
+    one line of a blank document, count under a null index.
+    """
     lines = documents.select(key, F.posexplode(split_lines(strip(F.col(text)))))
     line, field, is_header = F.col("col"), F.col("field"), F.col("pos") == 0
-    value = field_value(field)
-    types = ["bigint", "double", "string"]
-    type_index = F.when(~is_number(field), 2).when(is_long_literal(field), 0).otherwise(1)
-    # A malformed line yields one cell without an index. Like the surplus cells of a long line, it
-    # forms a column that has no name, and that is what marks the document as unreadable.
-    cells = (
-        spread_if_small(lines, documents, key, F.floor(F.col("pos") / _LINES_PER_BLOCK))
+    has_value = ~is_header & field_value(field).isNotNull()
+    narrowest_type = F.when(~is_number(field), 2).when(is_long_literal(field), 0).otherwise(1)
+    return (
+        _spread(lines, documents, [key], "pos")
         .where(is_header | ~is_blank(line))
         .withColumn("fields", F.when(line != "", split_fields(line)))
         .select(key, "pos", F.posexplode_outer("fields").alias("index", "field"))
-    )
-    columns = (
-        cells.groupBy(key, "index", F.when(is_header, field).alias("name"))
+        # As a key, the name costs nothing. As an aggregate, text would force a sort of all cells.
+        .groupBy(key, "index", F.when(is_header, field).alias("name"))
         .agg(
             F.count_if(~is_header).alias("cells"),
-            F.count_if(~is_header & value.isNotNull()).alias("values"),
-            F.max(F.when(~is_header & value.isNotNull(), type_index)).alias("type"),
+            F.count_if(has_value).alias("values"),
+            F.max(F.when(has_value, narrowest_type)).alias("type"),
         )
         .repartition(key)
         .groupBy(key, "index")
         .agg(*[F.max(name).alias(name) for name in ("name", "cells", "values", "type")])
     )
-    document = Window.partitionBy(key)
-    readable = F.col("readable")
-    description = {
-        "column_name": F.col("name"),
-        "column_type": F.coalesce(F.get(F.lit(types), F.col("type")), F.lit("double")),
-        "row_count": F.col("rows"),
-        "null_count": F.col("rows") - F.col("values"),
-    }
-    return (
-        columns.withColumns(
-            {
-                "place": F.row_number().over(document.orderBy("index")),
-                "readable": F.bool_and(F.col("name").isNotNull()).over(document),
-                "rows": F.max("cells").over(document),
-            }
-        )
-        .where(readable | (F.col("place") == 1))
-        .select(
-            key,
-            F.when(readable, F.col("place")).otherwise(0).cast("long").alias("position"),
-            *[F.when(readable, column).alias(name) for name, column in description.items()],
-        )
-    )
+
+
+def _spread(lines: DataFrame, documents: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Share out lines in blocks, which still aggregate well per document before a shuffle."""
+    return spread_if_small(lines, documents, *keys, F.floor(F.col(number) / _LINES_PER_BLOCK))
 
 
 def _cast_strictly(text: Column, data_type: DataType) -> Column:

@@ -118,6 +118,12 @@ def obsolete_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(folder.path for folder in earlier.difference(live))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file rather than a folder, or nothing."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def _folders(spark: SparkSession, root: str) -> list[Version]:
     """All numbered folders under ``root``, committed or not, newest first."""
     file_system, location = _resolve(spark, root)

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rowsmith.sources.storage import is_file
+
 
 @dataclass(frozen=True)
 class Table:
@@ -43,6 +45,8 @@ class Table:
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if not is_file(spark, self.path(data_dir)):
+            return reader.parquet(self.path(data_dir))
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(data_dir))
         return reader.parquet(f"{folder}/{{{self.name}.parquet}}")

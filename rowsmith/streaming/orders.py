@@ -160,24 +160,26 @@ def stream_replica_check(
     source = SHOP_ORDERS.read(spark, data_dir)
     repair_schema = f"{ORDER_REPLICA.schema.toDDL()}, fault string"
     repairs = AppendTable(spark, run.path("repairs"), repair_schema)
-    day_schema = "day date, row_count long, changed_rows long, unknown_rows long"
+    day_schema = "day date, row_count long, equal_rows long, changed_rows long, unknown_rows long"
     days = TotalsTable(spark, run.path("days"), day_schema, ["day"])
-    day = utc_day(F.col("synced_at")).alias("day")
 
     def check_batch(rows: DataFrame, batch_id: int) -> None:
         wanted = narrow_to(source, rows.select("order_id"))
         repairs.append(faulty_rows(rows, wanted, "order_id"), batch_id)
-        faulty = repairs.last_batch()
-        arrived = rows.groupBy(day).agg(F.count("*").alias("row_count"))
-        faults = faulty.groupBy(day).agg(
-            F.count_if(F.col("fault") == "changed").alias("changed_rows"),
-            F.count_if(F.col("fault") == "unknown").alias("unknown_rows"),
-        )
-        days.add(arrived.unionByName(faults, allowMissingColumns=True).fillna(0), batch_id)
+        days.add(_count_per_day(rows, repairs.last_batch()), batch_id)
 
     run.for_each_batch("days", run.read(ORDER_REPLICA), check_batch)
     run.process()
-    equal_rows = F.col("row_count") - F.col("changed_rows") - F.col("unknown_rows")
-    return days.read().select(
-        "day", "row_count", equal_rows.alias("equal_rows"), "changed_rows", "unknown_rows"
+    return days.read()
+
+
+def _count_per_day(rows: DataFrame, faulty: DataFrame) -> DataFrame:
+    """Count from the stored faults, so that the batch need not be checked a second time."""
+    day = utc_day(F.col("synced_at")).alias("day")
+    faults = faulty.groupBy(day).agg(
+        F.count_if(F.col("fault") == "changed").alias("changed_rows"),
+        F.count_if(F.col("fault") == "unknown").alias("unknown_rows"),
     )
+    equal_rows = F.col("row_count") - F.col("changed_rows") - F.col("unknown_rows")
+    arrived = rows.groupBy(day).agg(F.count("*").alias("row_count"))
+    return arrived.join(faults, "day", "left").fillna(0).withColumn("equal_rows", equal_rows)

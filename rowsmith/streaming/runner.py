@@ -68,8 +68,9 @@ class StreamRun:
                 writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
                 queries.append(writer.trigger(**self._trigger).start())
             # Waiting for each in turn, briefly, brings up the failure of any of them.
-            while [query for query in queries if not query.awaitTermination(1)]:
-                continue
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()

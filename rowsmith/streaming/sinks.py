@@ -14,14 +14,29 @@ from pyspark.sql.types import StructType
 from rowsmith.functions.aggregates import sums
 from rowsmith.operators.skew import first_rows, narrow_to
 from rowsmith.sources.records import from_records
-from rowsmith.sources.storage import DELTA, FULL, Version, live_versions, new_version, versions
+from rowsmith.sources.storage import (
+    DELTA,
+    FULL,
+    Version,
+    current_version,
+    live_versions,
+    new_version,
+    versions,
+)
 
 
 class _BatchTable:
+    """A table at ``path``. Readers may leave out the ``schema`` once a batch has been stored."""
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        keys: Sequence[str] = (),
     ) -> None:
         self._spark, self._path, self._keys = spark, path, list(keys)
+        schema = schema or spark.read.parquet(current_version(spark, path)).schema
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def read(self) -> DataFrame:

@@ -9,12 +9,14 @@ from pathlib import Path
 
 import pytest
 
-from rowsmith.operators.sql_runner import QueryError
+from rowsmith.operators import sql_grading
+from rowsmith.operators.sql_runner import QueryError, SqlRunner
 from rowsmith.plans import grading, queries
 from rowsmith.plans.grading_sql import GRADE_CSV_SUBMISSIONS
 from rowsmith.sources.storage import current_version, versions
+from rowsmith.sources.tables import SALE_RECORDS
 from tests import brute_force
-from tests.helpers import assert_same_rows, connect, query, records_of, rows_of, write_tables
+from tests.helpers import assert_same_rows, connect, frame, query, records_of, rows_of, write_tables
 
 SHOP = ("shop_customers", "shop_products", "shop_orders")
 TASK_TABLES = {"sql_fix": SHOP, "query_reverse": ("sale_records",)}
@@ -210,3 +212,28 @@ def test_one_pair_of_queries(spark, odd_dir):
     [found] = rows_of(grading.compare_queries(spark, odd_dir, f"{trusted} LIMIT 3", trusted))
     feedback = "Returned 3 rows of (region); expected 5 rows"
     assert found == ("same_columns", 0.5, 0.4, 0, 0, 0.6, feedback)
+
+
+def test_spellings_of_one_plan_are_measured_once(spark, odd_dir, monkeypatch):
+    compare, measured = sql_grading._compare, []
+
+    def counting(answer, trusted):
+        measured.append(answer)
+        return compare(answer, trusted)
+
+    monkeypatch.setattr(sql_grading, "_compare", counting)
+    trusted = "SELECT sale_id FROM sale_records WHERE sale_id < 0"
+    verdicts = {
+        "SELECT sale_id FROM sale_records WHERE sale_id < 1": "same_columns",
+        "select s.sale_id\nfrom sale_records s where s.sale_id < 1; -- again": "same_columns",
+        "SELECT sale_id AS id FROM sale_records WHERE sale_id < 1": "other_columns",
+        "SELECT sale_id FROM sale_records WHERE region = 'Fees'": "equal",
+        "SELECT sale_id FROM sale_records WHERE region = 'FEES'": "empty",
+    }
+    compared = sql_grading.compare_answers(
+        frame(spark, [(1, text) for text in verdicts], "exercise_id long, answer string"),
+        frame(spark, [(1, trusted)], "exercise_id long, trusted_sql string"),
+        SqlRunner(spark, odd_dir, [SALE_RECORDS]),
+    )
+    assert dict(rows_of(sql_grading.score_exact(compared).select("answer", "verdict"))) == verdicts
+    assert len(measured) == len(verdicts) - 1

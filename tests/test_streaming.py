@@ -4,7 +4,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from rowsmith.streaming import agents, agents_sql, orders, orders_sql, sinks
 from rowsmith.streaming.sinks import AppendTable, KeyedTable, TotalsTable
@@ -72,7 +72,7 @@ def test_a_stop_between_two_tables_neither_loses_nor_doubles_rows(
 
     result = job(spark, odd_dir, str(tmp_path))
     assert_matches_sql(result, odd_dir, STREAMS[job][1])
-    stored = AppendTable(spark, str(tmp_path / first_table), "unused long").read()
+    stored = AppendTable(spark, str(tmp_path / first_table)).read()
     assert stored.count() == result.selectExpr(count).first()[0]
 
 
@@ -94,6 +94,11 @@ def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path, monke
     assert_matches_sql(result, data_dir, orders_sql.STREAM_FEED_QUALITY)
 
 
+def test_a_missing_input_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        orders.stream_clean_orders(spark, str(tmp_path))
+
+
 def test_rows_without_an_order_id_are_quarantined(spark, odd_dir, tmp_path):
     orders.stream_upsert_orders(spark, odd_dir, str(tmp_path))
     expected = [row for row in odd_tables()["dirty_orders"] if row[0] is None]
