@@ -76,16 +76,25 @@ def score_pairs(
     paired = named.agg(by_name.alias("profiles")).select(
         F.inline(listed).alias("candidate", "trusted"), "profiles"
     )
-    sides = ("candidate", "trusted")
-    found = {side: F.try_element_at("profiles", F.col(side)) for side in sides}
-    measured = paired.withColumns(
-        {f"{side}_rows": F.zeroifnull(found[side]["rows"]) for side in sides}
-        | {f"{side}_nulls": F.zeroifnull(_add_up(found[side]["nulls"])) for side in sides}
-        | {f"{side}_profile": found[side] for side in sides}
-    )
+    found = {f"{side}_profile": F.col("profiles")[F.col(side)] for side in ("candidate", "trusted")}
+    measured = paired.withColumns(found).select("*", *measurements())
     return score_profiles(measured.drop("profiles"), rubric)
 
 
+def measurements() -> list[Column]:
+    """What the points rest on, as columns over ``candidate_profile`` and ``trusted_profile``."""
+    candidate, trusted = F.col("candidate_profile"), F.col("trusted_profile")
+    convention = _convention(trusted["casing"])
+    return [
+        F.zeroifnull(candidate["rows"]).alias("candidate_rows"),
+        F.zeroifnull(trusted["rows"]).alias("trusted_rows"),
+        F.zeroifnull(_add_up(candidate["nulls"])).alias("candidate_nulls"),
+        F.zeroifnull(_add_up(trusted["nulls"])).alias("trusted_nulls"),
+        convention.alias("convention"),
+        _share(candidate["casing"], convention).alias("case_share"),
+    ]
+
+
 def score_profiles(pairs: DataFrame, rubric: Rubric = ORDER_RUBRIC) -> DataFrame:
     """Replace ``candidate_profile`` and ``trusted_profile`` by five kinds of points and a score.
 

@@ -140,8 +140,14 @@ def mark_first(
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Reduce a table to the given ``keys`` if that needs no shuffle; else leave it as it is.
 
-    Ahead of a join with a small batch, this spares the rest of a large table all further work.
+    Ahead of a join with a small batch, this spares the rest of the table all further work. The
+    scan of a large table is also told the range of the keys, so that one stored in key order
+    skips most of its row groups.
     """
-    if fits_broadcast(keys):
-        return table.join(F.broadcast(keys), keys.columns, "left_semi")
-    return table
+    if not fits_broadcast(keys):
+        return table
+    if not fits_broadcast(table):
+        leading = keys.columns[0]
+        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+        table = table.where(F.col(leading).between(lowest, highest))
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")

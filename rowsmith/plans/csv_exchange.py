@@ -9,7 +9,13 @@ from rowsmith.operators.skew import first_rows
 from rowsmith.sources.csv_documents import infer_columns
 from rowsmith.sources.csv_files import write_csv
 from rowsmith.sources.storage import publish
-from rowsmith.sources.tables import CSV_SUBMISSIONS, DIRTY_ORDERS, ORDER_COLUMNS, ORDER_FILES
+from rowsmith.sources.tables import (
+    CSV_SUBMISSIONS,
+    DIRTY_ORDERS,
+    ORDER_COLUMNS,
+    ORDER_FILES,
+    table_named,
+)
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +31,15 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_columns(CSV_SUBMISSIONS.read(spark, data_dir), "answer", "submission_id")
 
 
+def csv_sink(
+    spark: SparkSession, data_dir: str, table: str = "shop_orders", output_dir: str | None = None
+) -> DataFrame:
+    """Export any declared table as headed CSV, in a folder of its name, and read it back."""
+    rows = table_named(table).read(spark, data_dir)
+    with publish(spark, output_dir) as folder:
+        return write_csv(rows, f"{folder}/{table}")
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the delivered orders as CSV in ``orders`` and read them back unchanged."""
     orders = DIRTY_ORDERS.read(spark, data_dir).select(*ORDER_COLUMNS)

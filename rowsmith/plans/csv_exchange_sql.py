@@ -96,6 +96,8 @@ SELECT submission_id, coalesce(position, 0) AS position, column_name, column_typ
 FROM csv_submissions LEFT JOIN answer_columns USING (submission_id)
 """
 
+CSV_SINK = "SELECT * FROM shop_orders"
+
 CSV_ROUND_TRIP = f"SELECT {ORDER_COLUMNS} FROM dirty_orders"
 
 TABLE_HEAD = rf"""

@@ -29,9 +29,25 @@ from rowsmith.sources.tables import (
     SHOP_PRODUCTS,
     SHOP_TABLES,
     Table,
+    table_named,
 )
 
 
+def table_load(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "shop_orders",
+    output_dir: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Load and name any declared table, unless it has a wrong type, a null or a repeated key."""
+    declared = table_named(table)
+    with publish(spark, output_dir) as folder:
+        stored = _load_strictly(spark, declared, data_dir, folder)
+    declared.register(spark, folder, database)
+    return stored
+
+
 def load_shop_database(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,8 @@ from rowsmith.plans.common_sql import number, union_all, whole
 
 _COLUMNS = "order_id, customer_id, product_id, quantity, unit_price, order_date, status"
 
+TABLE_LOAD = f"SELECT {_COLUMNS} FROM shop_orders"
+
 LOAD_SHOP_DATABASE = f"""
 WITH typed AS (
     SELECT * REPLACE ({whole("quantity")} AS quantity, {number("unit_price")} AS unit_price)

@@ -38,7 +38,7 @@ def quality_score_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(quality.profile_table(orders).withColumn("name", F.lit(RAW)))
     )
     pairs = [(name, trusted) for name in (RAW, *ORDER_RECIPES) for trusted in ORDER_RECIPES]
-    return quality.score_pairs(profiles, pairs)
+    return quality.score_pairs(profiles, pairs).drop("convention", "case_share")
 
 
 def quality_score(spark: SparkSession, data_dir: str, recipe: str = "standard") -> DataFrame:
@@ -47,7 +47,8 @@ def quality_score(spark: SparkSession, data_dir: str, recipe: str = "standard")
     cleaned = clean(delivered, [DROP_DUPLICATES, *recipe_steps(recipe)])
     candidates = quality.profile_table(delivered, ["feed"]).toDF("feed", "candidate_profile")
     trusted = quality.profile_table(cleaned, ["feed"]).toDF("feed", "trusted_profile")
-    return quality.score_profiles(candidates.join(trusted, "feed", "left"))
+    pairs = candidates.join(trusted, "feed", "left")
+    return quality.score_profiles(pairs.select("*", *quality.measurements()))
 
 
 def score_stored_table(

@@ -93,8 +93,17 @@ _CLEANED_FEEDS = cleaned("standard", f"SELECT DISTINCT feed, {ORDER_COLUMNS} FRO
 QUALITY_SCORE = f"""
 WITH c AS ({_profile("feed", "dirty_orders GROUP BY feed", typed=False)}),
 t AS ({_profile("feed", f"({_CLEANED_FEEDS}) GROUP BY feed", typed=True)}),
-points AS (SELECT name, {_POINTS} FROM c JOIN t USING (name))
-SELECT name AS feed, {POINTS_AND_SCORE} FROM (SELECT name FROM c) LEFT JOIN points USING (name)
+points AS (SELECT name, {_POINTS} FROM c JOIN t USING (name)),
+measured AS (
+    SELECT name AS feed, c.row_count AS candidate_rows, coalesce(t.row_count, 0) AS trusted_rows,
+           c.null_count AS candidate_nulls, coalesce(t.null_count, 0) AS trusted_nulls,
+           CASE WHEN t.upper_share = 1 THEN 'upper'
+                WHEN t.lower_share = 1 THEN 'lower'
+                WHEN t.title_share IS NOT NULL THEN 'title' END AS convention,
+           {SHARE_IN_TRUSTED_CASE} AS case_share
+    FROM c LEFT JOIN t USING (name)
+)
+SELECT measured.*, {POINTS_AND_SCORE} FROM measured LEFT JOIN points ON name = feed
 """
 
 _PROFILES = [

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting without trimming. The fixed line separator keeps Spark from rewriting the
-# line breaks inside quoted values.
+# line breaks inside quoted values, and the timestamp format keeps the microseconds.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -248,3 +248,13 @@ ATTEMPTS = Table(
 
 SHOP_TABLES = (SHOP_CUSTOMERS, SHOP_PRODUCTS, SHOP_ORDERS)
 BUSINESS_TABLES = (*SHOP_TABLES, SALE_RECORDS)
+FEED_TABLES = (ORDER_REPLICA, DIRTY_ORDERS, ORDER_FILES)
+AGENT_TABLES = (EXERCISES, CSV_SUBMISSIONS, SQL_SUBMISSIONS, EPISODES, ATTEMPTS)
+TABLES = {table.name: table for table in (*BUSINESS_TABLES, *FEED_TABLES, *AGENT_TABLES)}
+
+
+def table_named(name: str) -> Table:
+    """The declared table of that name."""
+    if name not in TABLES:
+        raise ValueError(f"Unknown table {name!r}; choose from {list(TABLES)}")
+    return TABLES[name]

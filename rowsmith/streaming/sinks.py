@@ -97,15 +97,22 @@ class KeyedTable(_BatchTable):
     MAX_DELTAS = 16
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._overlay([self._scan(part) for part in live_versions(self._spark, self._path)])
+        """The current row of every key. The large full version is filtered, but never ranked."""
+        parts = live_versions(self._spark, self._path)
+        if len(parts) < 2:
+            return self._scan(*parts)
+        changes = self._layers(parts[1:])
+        unchanged = self._scan(parts[0]).join(changes, self._keys, "left_anti")
+        return self._newest(changes).unionByName(unchanged)
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``batch``."""
-        keys = batch.select(*self._keys).distinct()
         parts = live_versions(self._spark, self._path)
-        current = self._overlay([narrow_to(self._scan(part), keys) for part in parts])
-        return current.join(keys, self._keys, "left_semi")
+        if not parts:
+            return self._scan()
+        keys = batch.select(*self._keys).distinct()
+        stored = narrow_to(self._layers(parts), keys)
+        return self._newest(stored.join(keys, self._keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store new rows, at most one per key, unless this batch is stored already."""
@@ -116,12 +123,11 @@ class KeyedTable(_BatchTable):
         if len(earlier) >= self.MAX_DELTAS:
             self._commit(self.read(), batch_id, FULL)
 
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Each key's row from the last layer that has one. The large first layer is not ranked."""
-        if len(layers) < 2:
-            return layers[0] if layers else self._scan()
-        aged = [layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers[1:])]
-        changes = reduce(DataFrame.unionByName, aged)
-        newest = first_rows(changes, self._keys, [F.desc("_layer")], 1, "_place")
-        unchanged = layers[0].join(changes, self._keys, "left_anti")
-        return newest.drop("_layer", "_place").unionByName(unchanged).select(*self._schema.names)
+    def _layers(self, parts: Sequence[Version]) -> DataFrame:
+        """The rows of all the parts, each with the number of its batch."""
+        numbered = [self._scan(part).withColumn("_batch", F.lit(part.number)) for part in parts]
+        return reduce(DataFrame.union, numbered)
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        newest = first_rows(layers, self._keys, [F.desc("_batch")], 1, "_place")
+        return newest.select(*self._schema.names)

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from rowsmith.session import build_session
-from tests.helpers import TABLES, write_tables
+from rowsmith.sources.tables import TABLES
+from tests.helpers import write_tables
 from tests.odd_rows import odd_tables
 
 
@@ -16,7 +17,14 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "2m",
+            # Without its native library, Hadoop starts a process for every checksum file and link.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

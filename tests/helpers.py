@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowsmith.sources import tables
-
-TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
+from rowsmith.sources.tables import TABLES
 
 
 def to_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:

@@ -2,11 +2,12 @@
 
 import csv
 import random
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql.types import StructType
 
-from rowsmith.plans import cleaning
+from rowsmith.plans import cleaning, csv_exchange
 from rowsmith.sources.csv_documents import document_lines, file_lines, infer_columns, parse_lines
 from rowsmith.sources.csv_files import read_csv, write_csv
 from rowsmith.sources.storage import current_version
@@ -41,6 +42,16 @@ def test_doubles_keep_every_digit(spark, tmp_path):
     assert sorted(rows_of(written)) == rows
 
 
+def test_timestamps_keep_their_microseconds(spark, tmp_path):
+    rows = [(1, datetime(2024, 4, 6, 14, 30, 0, 123456, UTC)), (2, None)]
+    assert_same_rows(write_csv(frame(spark, rows, "id long, t timestamp"), f"{tmp_path}/out"), rows)
+
+
+def test_a_table_of_whole_documents_can_be_exported(spark, odd_dir):
+    exported = csv_exchange.csv_sink(spark, odd_dir, "order_files")
+    assert_same_rows(exported, odd_tables()["order_files"])
+
+
 def test_a_single_column_keeps_its_null_rows(spark, tmp_path):
     rows = [(1,), (None,), (None,)]
     assert_same_rows(write_csv(frame(spark, rows, "n long"), str(tmp_path / "out")), rows)

@@ -1,5 +1,7 @@
 """A key with a third of the rows must neither change a result nor end up in one task."""
 
+from itertools import islice
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,18 @@ def test_a_salted_lookup_shares_out_even_identical_rows(skewed, lookup, no_broad
     assert largest_task(lookup_join(keys, lookup, "key", "left")) < ROWS / 5
 
 
+def test_a_salted_lookup_survives_the_loss_of_its_shuffle_files(
+    spark, skewed, lookup, no_broadcast, configure
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    partition_by_partition = lookup_join(skewed, lookup, "key", "left").toLocalIterator()
+    rows = list(islice(partition_by_partition, ROWS // 2))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    rows += partition_by_partition
+    assert_same_rows(rows, rows_of(skewed.join(lookup, "key", "left")))
+
+
 def test_a_small_lookup_is_broadcast(skewed, lookup):
     plan = physical_plan(lookup_join(skewed, lookup, "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
@@ -76,5 +90,14 @@ def test_exactly_one_of_many_equal_rows_is_marked_first(skewed):
 def test_a_table_is_narrowed_only_by_keys_that_fit_a_broadcast(spark, configure):
     table, keys = spark.range(10**7), materialize(spark.range(10), "keys")
     assert narrow_to(table, keys).count() == 10
+    assert narrow_to(table, keys.where("id < 0")).count() == 0
     configure("spark.sql.autoBroadcastJoinThreshold", "16")
     assert narrow_to(table, keys).count() == 10**7
+
+
+def test_the_range_of_the_keys_reaches_the_scan_of_a_large_table(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1000")
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    narrowed = narrow_to(materialize(spark.range(10_000), "table"), spark.range(40, 60, 2))
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,58)" in physical_plan(narrowed)
+    assert narrowed.count() == 10
