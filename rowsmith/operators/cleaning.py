@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions import numbers, text
 from rowsmith.functions.aggregates import total
+from rowsmith.functions.columns import column_named
 from rowsmith.functions.evaluation import computed_once
 
 RECIPE = "recipe"
@@ -87,7 +88,7 @@ class Step:
 
     @property
     def cell(self) -> Column:
-        return F.col(f"`{self.column.replace('`', '``')}`")
+        return column_named(self.column)
 
     def keeps(self) -> Column:
         """For a filter: true for the rows that stay, false or null for the others."""

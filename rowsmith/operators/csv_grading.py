@@ -15,6 +15,7 @@ from rowsmith.functions.scores import MAX_SCORE
 from rowsmith.operators import quality
 from rowsmith.operators.comparison import cell_key
 from rowsmith.operators.order_recipes import clean_order_lines, parse_order_files
+from rowsmith.operators.profiles import profile_documents, profile_table
 from rowsmith.operators.skew import lookup_join, narrow_to
 from rowsmith.session import in_parallel
 from rowsmith.sources.csv_documents import rows_by_name
@@ -34,7 +35,7 @@ def trusted_rows(files: DataFrame) -> DataFrame:
 
 def trusted_profiles(rows: DataFrame) -> DataFrame:
     """The ``trusted_profile`` of every file that has :func:`trusted_rows`."""
-    profiles = quality.profile_table(rows.drop("line_no"), ["file_id"])
+    profiles = profile_table(rows.drop("line_no"), ["file_id"])
     return profiles.withColumnRenamed("profile", "trusted_profile")
 
 
@@ -103,7 +104,7 @@ def _pair_off(sent: DataFrame, wanted: DataFrame) -> DataFrame:
 def _grade_rows(
     answer_rows: DataFrame, keys: Sequence[str], profiles: DataFrame, submissions: DataFrame
 ) -> DataFrame:
-    candidates = quality.profile_documents(answer_rows, keys, ORDER_COLUMNS)
+    candidates = profile_documents(answer_rows, keys, ORDER_COLUMNS)
     candidates = candidates.withColumnRenamed("profile", "candidate_profile")
     pairs = lookup_join(candidates, profiles, "file_id", "left", keys_like=submissions)
     problem = F.when(F.isnull("candidate_profile"), "The answer is unreadable or has no rows").when(

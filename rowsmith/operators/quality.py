@@ -1,4 +1,4 @@
-"""Data-quality profiles, and scores of a candidate table against a trusted one.
+"""Score the quality of a candidate table against a trusted one.
 
 Scoring never compares cells. Each table is reduced to a small profile in one aggregation, and a
 score is an expression over two profiles, so the same rules serve two huge tables and millions of
@@ -8,47 +8,22 @@ A score has four equal parts: the row count, the number of nulls, the types of t
 and the casing of one text column.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rowsmith.functions import text
-from rowsmith.functions.aggregates import total, total_where
-from rowsmith.functions.numbers import is_number, is_whole
 from rowsmith.functions.scores import clip_score
-
-# Each casing convention with the test of whether a value keeps it.
-CONVENTIONS = {
-    "upper": lambda value: text.upper(value) == value,
-    "lower": lambda value: text.lower(value) == value,
-    "title": text.is_title,
-}
+from rowsmith.operators import casing
+from rowsmith.operators.profiles import ORDER_RUBRIC, Rubric, profile_table
 
 # Points in thousandths, so that they add up exactly.
 FULL_POINTS = 250
 NEAR_POINTS = 100
 RIGHT_TYPE_POINTS = 125
 MERELY_NUMERIC_POINTS = 75
-MOSTLY_CASED_POINTS = 120
-# How far a count may be off, and which shares of values must keep the casing convention.
+# How far a count of rows or nulls may be off.
 COUNT_TOLERANCE = 2
-WELL_CASED_SHARE = 0.95
-MOSTLY_CASED_SHARE = 0.70
-
-
-@dataclass(frozen=True)
-class Rubric:
-    """The columns that should hold numbers, whole numbers and consistently cased text."""
-
-    number: str = "price"
-    integer: str = "quantity"
-    cased: str = "country"
-
-
-ORDER_RUBRIC = Rubric()
 
 
 def score_table(
@@ -84,14 +59,14 @@ def score_pairs(
 def measurements() -> list[Column]:
     """What the points rest on, as columns over ``candidate_profile`` and ``trusted_profile``."""
     candidate, trusted = F.col("candidate_profile"), F.col("trusted_profile")
-    convention = _convention(trusted["casing"])
+    convention = casing.inferred_convention(trusted["casing"])
     return [
         F.zeroifnull(candidate["rows"]).alias("candidate_rows"),
         F.zeroifnull(trusted["rows"]).alias("trusted_rows"),
         F.zeroifnull(_add_up(candidate["nulls"])).alias("candidate_nulls"),
         F.zeroifnull(_add_up(trusted["nulls"])).alias("trusted_nulls"),
         convention.alias("convention"),
-        _share(candidate["casing"], convention).alias("case_share"),
+        casing.share(candidate["casing"], convention).alias("case_share"),
     ]
 
 
@@ -106,6 +81,7 @@ def score_profiles(pairs: DataFrame, rubric: Rubric = ORDER_RUBRIC) -> DataFrame
     extra_nulls = _add_up(
         F.map_zip_with(candidate["nulls"], trusted["nulls"], lambda _, ours, theirs: ours - theirs)
     )
+    convention = casing.inferred_convention(trusted["casing"])
     thousandths = {
         "row_points": F.when(F.abs(extra_rows) <= COUNT_TOLERANCE, FULL_POINTS).when(
             extra_rows < 0, NEAR_POINTS
@@ -117,7 +93,7 @@ def score_profiles(pairs: DataFrame, rubric: Rubric = ORDER_RUBRIC) -> DataFrame
         f"{rubric.integer}_points": F.when(candidate["integer_is_whole"], RIGHT_TYPE_POINTS).when(
             candidate["integer_is_numeric"], MERELY_NUMERIC_POINTS
         ),
-        "case_points": _case_points(_share(candidate["casing"], _convention(trusted["casing"]))),
+        "case_points": casing.thousandths(candidate["casing"], convention),
     }
     comparable = (candidate["rows"] > 0) & (trusted["rows"] > 0)
     awarded = pairs.withColumns(
@@ -130,149 +106,8 @@ def score_profiles(pairs: DataFrame, rubric: Rubric = ORDER_RUBRIC) -> DataFrame
     )
 
 
-def profile_table(
-    table: DataFrame, keys: Sequence[str] = (), rubric: Rubric = ORDER_RUBRIC
-) -> DataFrame:
-    """The ``profile`` of a typed table, or of each of its parts by ``keys``. NaN counts as null."""
-    types = {column.name: column.dataType for column in table.schema if column.name not in keys}
-    cells = {name: F.col(f"`{name.replace('`', '``')}`") for name in types}
-    for name, data_type in types.items():
-        if isinstance(data_type, (T.DoubleType, T.FloatType)):
-            cells[name] = F.nanvl(cells[name], F.lit(None))
-
-    def is_numeric(name: str) -> Column:
-        if isinstance(types.get(name), T.StringType):
-            return _all_numbers(cells[name])
-        return F.lit(isinstance(types.get(name), T.NumericType))
-
-    if isinstance(types.get(rubric.integer), T.FractionalType):
-        whole = F.bool_and(cells[rubric.integer] % 1 == 0)
-    else:
-        whole = F.lit(isinstance(types.get(rubric.integer), T.IntegralType))
-    has_text = isinstance(types.get(rubric.cased), T.StringType)
-    profile = _profile(
-        nulls={name: F.count_if(cell.isNull()) for name, cell in cells.items()},
-        number_is_numeric=is_numeric(rubric.number),
-        integer_is_numeric=is_numeric(rubric.integer),
-        integer_is_whole=whole,
-        casing=_count_cases(cells[rubric.cased] if has_text else F.lit(None).cast("string")),
-    )
-    return table.groupBy(*keys).agg(profile.alias("profile"))
-
-
-def profile_documents(
-    rows: DataFrame, keys: Sequence[str], names: Sequence[str], rubric: Rubric = ORDER_RUBRIC
-) -> DataFrame:
-    """The ``profile`` of each document read by ``rows_by_name``; null if any row is broken.
-
-    A document has no declared types, so a column counts as numeric if all its values are.
-    """
-    has = {name: F.bool_or(F.col("layout.position")[name].isNotNull()) for name in names}
-    integer, cased = F.col(rubric.integer), F.col(rubric.cased)
-    profile = _profile(
-        nulls={name: F.when(has[name], F.count_if(F.isnull(name))) for name in names},
-        number_is_numeric=has[rubric.number] & _all_numbers(F.col(rubric.number)),
-        integer_is_numeric=has[rubric.integer] & _all_numbers(integer),
-        integer_is_whole=(F.count(integer) > 0) & (F.count_if(~is_whole(integer)) == 0),
-        casing=F.when(~_all_numbers(cased), _count_cases(cased)),
-    )
-    return rows.groupBy(*keys).agg(F.when(~F.bool_or("broken"), profile).alias("profile"))
-
-
-def case_conformance(table: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
-    """How well a column keeps each casing convention, and which one it is inferred to follow."""
-    # Casing is judged once per distinct value rather than once per row.
-    values = table.groupBy(*keys, column).count()
-    casing, convention = F.col("casing"), F.col("convention")
-    share = _share(casing, convention)
-    return (
-        values.groupBy(*keys)
-        .agg(_count_cases(F.col(column), F.col("count")).alias("casing"))
-        .withColumn("convention", F.explode(F.lit(list(CONVENTIONS))))
-        .select(
-            *keys,
-            convention,
-            casing["values"].alias("value_count"),
-            share.alias("share"),
-            (_case_points(share) / 1000).alias("points"),
-            convention.eqNullSafe(_convention(casing)).alias("inferred"),
-        )
-    )
-
-
-def profile_text_columns(
-    table: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()
-) -> DataFrame:
-    """Count the nulls, distinct values, blanks, numbers and whole numbers of each text column."""
-    values = (
-        table.unpivot(list(keys), list(columns), "column_name", "value")
-        .groupBy(*keys, "column_name", "value")
-        .count()
-    )
-    value = F.col("value")
-    counts = values.groupBy(*keys, "column_name").agg(
-        total("count").alias("row_count"),
-        total_where(value.isNull(), "count").alias("null_count"),
-        F.count(value).alias("distinct_count"),
-        total_where(value.isNotNull() & text.is_blank(value), "count").alias("blank_count"),
-        total_where(is_number(value), "count").alias("numeric_count"),
-        total_where(is_whole(value), "count").alias("whole_count"),
-    )
-    all_numeric = F.col("numeric_count") + F.col("null_count") == F.col("row_count")
-    return counts.withColumn("all_numeric", all_numeric)
-
-
-def _profile(nulls: Mapping[str, Column], **measures: Column) -> Column:
-    return F.struct(
-        F.count("*").alias("rows"),
-        _as_map(nulls).alias("nulls"),
-        *[measure.alias(name) for name, measure in measures.items()],
-    )
-
-
-def _as_map(values: Mapping[str, Column]) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
-
-
-def _all_numbers(cell: Column) -> Column:
-    return F.count_if(~is_number(cell)) == 0
-
-
 def _add_up(counts: Column) -> Column:
     """The sum of the non-null values of a map."""
     return F.aggregate(
         F.map_values(counts), F.lit(0).cast("long"), lambda so_far, n: so_far + F.zeroifnull(n)
     )
-
-
-def _count_cases(cell: Column, weight: Column | None = None) -> Column:
-    """An aggregate: how many values there are, and how many each convention leaves unchanged."""
-
-    def count(condition: Column) -> Column:
-        return F.count_if(condition) if weight is None else total_where(condition, weight)
-
-    conforming = _as_map({name: count(keeps(cell)) for name, keeps in CONVENTIONS.items()})
-    return F.struct(count(cell.isNotNull()).alias("values"), conforming.alias("conforming"))
-
-
-def _convention(casing: Column) -> Column:
-    """Upper or lower if every value is, else title; null without values."""
-    values, conforming = casing["values"], casing["conforming"]
-    return (
-        F.when(values == 0, None)
-        .when(conforming["upper"] == values, "upper")
-        .when(conforming["lower"] == values, "lower")
-        .when(values > 0, "title")
-    )
-
-
-def _share(casing: Column, convention: Column) -> Column:
-    return F.try_divide(casing["conforming"][convention], casing["values"])
-
-
-def _case_points(share: Column) -> Column:
-    return (
-        F.when(share >= WELL_CASED_SHARE, FULL_POINTS)
-        .when(share >= MOSTLY_CASED_SHARE, MOSTLY_CASED_POINTS)
-        .otherwise(0)
-    )

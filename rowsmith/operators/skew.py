@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from rowsmith.functions.columns import column_named
 from rowsmith.sources.sizes import fits_broadcast
 from rowsmith.sources.storage import materialize
 
@@ -47,8 +48,9 @@ class _HotKeys:
         Adding the partition deals out even identical rows in turn. Unlike a random salt, this one
         comes out the same when a task is retried.
         """
-        cells = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        salt = F.pmod(F.hash(*cells).cast("long") + F.spark_partition_id(), self._salt_count())
+        names = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        start = F.hash(*map(column_named, names)).cast("long")
+        salt = F.pmod(start + F.spark_partition_id(), self._salt_count())
         return rows.withColumn(_SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def with_every_salt(self, rows: DataFrame) -> DataFrame:

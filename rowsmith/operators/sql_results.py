@@ -1,6 +1,11 @@
 """Handle the result of an arbitrary query, whose columns may have any names and any types."""
 
-from pyspark.sql import DataFrame
+import json
+import math
+from collections.abc import Iterable
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -28,3 +33,39 @@ def count_evaluated(result: DataFrame) -> int:
     """Count the rows, computing every cell. Plain ``count`` would skip cells and their errors."""
     cells = numbers_and_text(result)
     return cells.agg(F.count("*"), F.max(F.xxhash64(*cells.columns))).first()[0]
+
+
+def measure_columns(result: DataFrame) -> list[dict]:
+    """Each column's ``row_count``, ``null_count`` and, if it is numeric, ``total``."""
+    cells, measures = numbers_and_text(result), []
+    for column in cells.schema:
+        number = F.col(column.name) if isinstance(column.dataType, NumericType) else F.lit(None)
+        figures = F.struct(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column.name)).alias("null_count"),
+            F.sum(number.cast("double")).alias("total"),
+        )
+        measures.append(figures)
+    return [figures.asDict() for figures in cells.agg(*measures).first()]
+
+
+def first_stored_rows(stored: DataFrame, count: int) -> DataFrame:
+    """The rows that were written first, as numbers and text. A plain scan keeps no file order."""
+    origin = stored.metadataColumn("_metadata")
+    first = stored.orderBy(origin["file_name"], origin["row_index"]).limit(count)
+    return numbers_and_text(first).toDF(*stored.columns)
+
+
+def as_json(rows: Iterable[Row]) -> str:
+    """Rows of :func:`numbers_and_text` as a JSON list of lists, with null shown as ``NULL``."""
+    return json.dumps([list(map(_json_cell, row)) for row in rows], ensure_ascii=False)
+
+
+def _json_cell(cell: object) -> object:
+    if cell is None:
+        return "NULL"
+    if isinstance(cell, Decimal):
+        return int(cell) if cell.as_tuple().exponent >= 0 else float(cell)
+    if isinstance(cell, float) and not math.isfinite(cell):
+        return str(cell)
+    return cell

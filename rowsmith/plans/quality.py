@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.operators import quality
+from rowsmith.operators import casing, quality
 from rowsmith.operators.cleaning import DROP_DUPLICATES, RECIPE, clean, clean_by_every_recipe
 from rowsmith.operators.order_recipes import ORDER_RECIPES, recipe_steps
+from rowsmith.operators.profiles import Rubric, profile_table, profile_text_columns
 from rowsmith.sources.tables import DIRTY_ORDERS, ORDER_COLUMNS
 
 RAW = "raw"
@@ -14,14 +15,14 @@ RAW = "raw"
 def quality_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls, blanks, numbers and whole numbers in each text column of each feed."""
     text_columns = [name for name in ORDER_COLUMNS if name != "order_id"]
-    return quality.profile_text_columns(DIRTY_ORDERS.read(spark, data_dir), text_columns, ["feed"])
+    return profile_text_columns(DIRTY_ORDERS.read(spark, data_dir), text_columns, ["feed"])
 
 
 def quality_case_conformance(
     spark: SparkSession, data_dir: str, column: str = "country"
 ) -> DataFrame:
     """Infer each feed's casing convention and score how well the feed keeps each convention."""
-    return quality.case_conformance(DIRTY_ORDERS.read(spark, data_dir), column, ["feed"])
+    return casing.conformance(DIRTY_ORDERS.read(spark, data_dir), column, ["feed"])
 
 
 def quality_score_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +34,9 @@ def quality_score_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = DIRTY_ORDERS.read(spark, data_dir).select(*ORDER_COLUMNS)
     cleaned = clean_by_every_recipe(orders.distinct(), ORDER_RECIPES)
     profiles = (
-        quality.profile_table(cleaned, [RECIPE])
+        profile_table(cleaned, [RECIPE])
         .withColumnRenamed(RECIPE, "name")
-        .unionByName(quality.profile_table(orders).withColumn("name", F.lit(RAW)))
+        .unionByName(profile_table(orders).withColumn("name", F.lit(RAW)))
     )
     pairs = [(name, trusted) for name in (RAW, *ORDER_RECIPES) for trusted in ORDER_RECIPES]
     return quality.score_pairs(profiles, pairs).drop("convention", "case_share")
@@ -45,8 +46,8 @@ def quality_score(spark: SparkSession, data_dir: str, recipe: str = "standard")
     """Score each feed against its own cleaned version, to see how ready it is as it comes."""
     delivered = DIRTY_ORDERS.read(spark, data_dir).select("feed", *ORDER_COLUMNS)
     cleaned = clean(delivered, [DROP_DUPLICATES, *recipe_steps(recipe)])
-    candidates = quality.profile_table(delivered, ["feed"]).toDF("feed", "candidate_profile")
-    trusted = quality.profile_table(cleaned, ["feed"]).toDF("feed", "trusted_profile")
+    candidates = profile_table(delivered, ["feed"]).toDF("feed", "candidate_profile")
+    trusted = profile_table(cleaned, ["feed"]).toDF("feed", "trusted_profile")
     pairs = candidates.join(trusted, "feed", "left")
     return quality.score_profiles(pairs.select("*", *quality.measurements()))
 
@@ -61,4 +62,4 @@ def score_stored_table(
 ) -> DataFrame:
     """Score any Parquet table against a trusted one on row count, nulls, types and casing."""
     candidate, trusted = spark.read.parquet(candidate_path), spark.read.parquet(trusted_path)
-    return quality.score_table(candidate, trusted, quality.Rubric(number, integer, cased))
+    return quality.score_table(candidate, trusted, Rubric(number, integer, cased))

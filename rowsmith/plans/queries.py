@@ -4,20 +4,23 @@ No text can change a table. One that fails, or takes more than ``time_limit`` se
 and stops no other.
 """
 
-import json
-import math
 import re
 import uuid
 from collections.abc import Sequence
-from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from rowsmith.functions.text import WHITE_SPACE
-from rowsmith.operators.sql_results import count_evaluated, numbers_and_text, with_unique_names
+from rowsmith.operators.sql_results import (
+    as_json,
+    count_evaluated,
+    first_stored_rows,
+    measure_columns,
+    numbers_and_text,
+    with_unique_names,
+)
 from rowsmith.operators.sql_runner import (
     DEFAULT_TIME_LIMIT,
     QueryError,
@@ -194,45 +197,18 @@ def _preview(result: DataFrame) -> dict:
         "column_names": ",".join(result.columns),
         "row_count": len(rows) if len(rows) < SANDBOX_ROWS else count_evaluated(result),
         "preview_rows": len(rows),
-        "preview": json.dumps([list(map(_json_cell, row)) for row in rows], ensure_ascii=False),
+        "preview": as_json(rows),
     }
 
 
-def _json_cell(cell: object) -> object:
-    if cell is None:
-        return "NULL"
-    if isinstance(cell, Decimal):
-        return int(cell) if cell.as_tuple().exponent >= 0 else float(cell)
-    if isinstance(cell, float) and not math.isfinite(cell):
-        return str(cell)
-    return cell
-
-
 def _store_result(root: str, exercise_id: int, result: DataFrame) -> list[dict]:
     """Store a result and its preview, and describe each of its columns as read back."""
     # Every try has a folder of its own, so a try that was cancelled leaves nothing in the way.
     folder = f"exercise-{exercise_id}-{uuid.uuid4().hex[:8]}"
     stored = store(with_unique_names(result), f"{root}/{folder}/result")
-
-    origin = stored.metadataColumn("_metadata")
-    first = stored.orderBy(origin["file_name"], origin["row_index"]).limit(PREVIEW_ROWS)
-    write_csv(numbers_and_text(first).toDF(*stored.columns), f"{root}/{folder}/preview")
-
-    cells = numbers_and_text(stored)
-    measures = [
-        F.struct(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(column.name)).alias("null_count"),
-            F.sum(
-                F.col(column.name).cast("double")
-                if isinstance(column.dataType, NumericType)
-                else F.lit(None)
-            ).alias("total"),
-        )
-        for column in cells.schema
-    ]
-    measured = zip(result.columns, cells.agg(*measures).first(), strict=True)
+    write_csv(first_stored_rows(stored, PREVIEW_ROWS), f"{root}/{folder}/preview")
+    measured = zip(result.columns, measure_columns(stored), strict=True)
     return [
-        {"position": position, "column_name": name, "folder": folder} | figures.asDict()
+        {"position": position, "column_name": name, "folder": folder} | figures
         for position, (name, figures) in enumerate(measured, start=1)
     ]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.csv import format_line
 from rowsmith.operators import csv_grading
-from rowsmith.operators.quality import Rubric, score_table
+from rowsmith.operators.profiles import Rubric
+from rowsmith.operators.quality import score_table
 from rowsmith.plans.grading import grade_csv_submissions
 from rowsmith.plans.quality import score_stored_table
 from rowsmith.sources.storage import current_version
