@@ -40,9 +40,9 @@ def field_value(field: Column) -> Column:
 def format_line(*values: Column) -> Column:
     """Join values into a line, quoting only where needed. Null gives an empty field."""
 
-    def as_field(value: Column) -> Column:
-        text = F.coalesce(value.cast("string"), F.lit(""))
+    def as_field(text: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
 
-    return F.concat_ws(",", *map(as_field, values))
+    texts = F.array(*[value.cast("string") for value in values])
+    return F.array_join(F.transform(texts, as_field), ",", null_replacement="")

@@ -21,7 +21,7 @@ class Draws:
     """
 
     seed: int
-    row_id: str
+    row_id: Column | str
 
     def fraction(self, name: str) -> Column:
         """Uniform in [0, 1)."""
@@ -45,4 +45,4 @@ class Draws:
         return result
 
     def _bits(self, name: str) -> Column:
-        return F.xxhash64(F.col(self.row_id), F.lit(f"{self.seed}/{name}"))
+        return F.xxhash64(self.row_id, F.lit(f"{self.seed}/{name}"))

@@ -4,6 +4,7 @@ This keeps mistakes and attempted writes from doing harm. It does not replace ac
 a text can still read whatever the cluster's catalog lets the application read.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -17,6 +18,7 @@ from typing import TypeVar
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import ParseException, PySparkException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from rowsmith.functions.text import WHITE_SPACE
@@ -32,6 +34,7 @@ DEFAULT_TIME_LIMIT = 3600.0
 _GRACE_PERIOD = 5.0
 _TEXTS_AT_ONCE = 8
 _TEXTS_PER_BATCH = 1000
+_THREAD_NAME = "rowsmith-sql"
 
 _SETTINGS = {
     # Standard SQL, whatever the caller's session prefers.
@@ -79,6 +82,7 @@ class SqlRunner:
         time_limit: float = DEFAULT_TIME_LIMIT,
         aliases: Mapping[str, Table] | None = None,
     ) -> None:
+        PySparkLogger.getLogger("SQLQueryContextLogger").addFilter(_is_unexpected)
         self._spark = spark
         self._time_limit = time_limit
         # The fair scheduler shares the cluster between pools, so each running text borrows one.
@@ -112,7 +116,7 @@ class SqlRunner:
                 outcome.set_exception(error)
 
         try:
-            Thread(target=work, daemon=True).start()
+            Thread(target=work, name=_THREAD_NAME, daemon=True).start()
             if wait([outcome], self._time_limit).done:
                 return outcome.result()
             Thread(target=self._cancel, args=(tag, outcome), daemon=True).start()
@@ -198,6 +202,11 @@ def answer_in_batches(
     return last if earlier is None else spark.read.schema(schema).parquet(earlier).union(last)
 
 
+def _is_unexpected(record: logging.LogRecord) -> bool:
+    """PySpark logs a stack trace for each failed query, but a failed answer is only a result."""
+    return record.threadName != _THREAD_NAME
+
+
 def _describe(error: PySparkException | Py4JJavaError) -> QueryError:
     """Spark's own one-line description of an error, without plans and stack traces."""
     if isinstance(error, Py4JJavaError):

@@ -55,3 +55,29 @@ def table_head(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame
     line = F.struct("line_no", format_line(*map(F.col, ORDER_COLUMNS)).alias("line"))
     lines = F.when(F.col("line_no") == 1, F.array(header, line)).otherwise(F.array(line))
     return first.select("feed", F.inline(lines))
+
+
+def order_file_previews(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """What an agent is shown of each uploaded file: its recipe, its size and its first orders.
+
+    ``preview`` is a CSV document of the first well-formed orders, uncleaned. ``order_lines`` and
+    ``bad_lines`` count the well-formed and the malformed lines of the whole file.
+    """
+    files = ORDER_FILES.read(spark, data_dir)
+    lines, sound = parse_order_files(files), F.isnull("bad_line")
+    sizes = lines.groupBy("file_id").agg(
+        F.count_if(sound).alias("order_lines"), F.count("bad_line").alias("bad_lines")
+    )
+    numbered = F.struct("place", format_line(*map(F.col, ORDER_COLUMNS)).alias("line"))
+    shown = (
+        first_rows(lines.where(sound), ["file_id"], ["line_no"], count)
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_list(numbered))["line"].alias("lines"))
+    )
+    preview = F.concat_ws("\n", F.lit(",".join(ORDER_COLUMNS)), "lines")
+    return (
+        files.join(sizes, "file_id", "left")
+        .join(shown, "file_id", "left")
+        .select("file_id", "recipe", "order_lines", "bad_lines", preview.alias("preview"))
+        .fillna(0)
+    )

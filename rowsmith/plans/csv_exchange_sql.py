@@ -100,20 +100,35 @@ CSV_SINK = "SELECT * FROM shop_orders"
 
 CSV_ROUND_TRIP = f"SELECT {ORDER_COLUMNS} FROM dirty_orders"
 
-TABLE_HEAD = rf"""
+_ORDER_LINE = r"""
+array_to_string(list_transform(
+    [order_id::VARCHAR, customer_name, country, product, price, quantity, order_date],
+    lambda v: CASE WHEN regexp_matches(v, '[,"\r\n]') THEN '"' || replace(v, '"', '""') || '"'
+                   ELSE coalesce(v, '') END
+), ',')
+"""
+_HEADER_LINE = ORDER_COLUMNS.replace(" ", "")
+
+TABLE_HEAD = f"""
 SELECT feed,
        row_number() OVER (
            PARTITION BY feed
            ORDER BY received_at, {ORDER_COLUMNS.replace(",", " NULLS FIRST,")} NULLS FIRST
        ) AS line_no,
-       array_to_string(list_transform(
-           [order_id::VARCHAR, customer_name, country, product, price, quantity, order_date],
-           lambda v: CASE WHEN regexp_matches(v, '[,"\r\n]')
-                          THEN '"' || replace(v, '"', '""') || '"'
-                          ELSE coalesce(v, '') END
-       ), ',') AS line
+       {_ORDER_LINE} AS line
 FROM dirty_orders
 QUALIFY line_no <= 10
 UNION ALL
-SELECT DISTINCT feed, 0, '{ORDER_COLUMNS.replace(" ", "")}' FROM dirty_orders
+SELECT DISTINCT feed, 0, '{_HEADER_LINE}' FROM dirty_orders
+"""
+
+ORDER_FILE_PREVIEWS = f"""
+SELECT file_id, recipe, count(line_no) - count(bad_line) AS order_lines,
+       count(bad_line) AS bad_lines,
+       array_to_string(list_concat(
+           ['{_HEADER_LINE}'],
+           (list({_ORDER_LINE} ORDER BY line_no) FILTER (line_no > 0 AND bad_line IS NULL))[:10]
+       ), chr(10)) AS preview
+FROM order_files LEFT JOIN ({CSV_SCAN_TYPED}) USING (file_id)
+GROUP BY file_id, recipe
 """

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowsmith.operators.order_recipes import ORDER_RECIPES
 from rowsmith.operators.skew import lookup_join
 from rowsmith.session import in_parallel
 from rowsmith.sources import generators
@@ -15,6 +16,7 @@ from rowsmith.sources.csv_files import write_csv
 from rowsmith.sources.storage import publish
 from rowsmith.sources.tables import (
     DIRTY_ORDERS,
+    ORDER_FILES,
     SALE_RECORDS,
     SHOP_CUSTOMERS,
     SHOP_ORDERS,
@@ -32,6 +34,15 @@ def generate_dirty_orders(
         return write_csv(generators.dirty_orders(spark, size, seed), f"{folder}/orders")
 
 
+def generate_order_files(
+    spark: SparkSession, size: int, seed: int = DEFAULT_SEED, output_dir: str | None = None
+) -> DataFrame:
+    """Publish a data folder of cleaning exercises: messy CSV documents, each with a recipe."""
+    files = generators.order_files(spark, size, seed, list(ORDER_RECIPES))
+    with publish(spark, output_dir) as folder:
+        return ORDER_FILES.write(files, folder)
+
+
 def generate_sales(
     spark: SparkSession, size: int, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,6 +85,13 @@ def gen_dirty_orders(
     return generate_dirty_orders(spark, size, seed, output_dir)
 
 
+def gen_order_files(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
+) -> DataFrame:
+    """Publish as many made-up cleaning exercises as there are uploaded files."""
+    return generate_order_files(spark, ORDER_FILES.read(spark, data_dir).count(), seed, output_dir)
+
+
 def gen_sales(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,10 +4,14 @@ Every value is a function of the seed and the row's id, so generation needs no s
 the same rows on any cluster. All people, places and products here are invented.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.functions.csv import format_line
 from rowsmith.functions.hashing import Draws
+from rowsmith.sources.tables import ORDER_COLUMNS
 
 FIRST_NAMES = (
     "Anwick", "Berrin", "Calyse", "Dovra", "Emmick", "Fenlo", "Gessa", "Hollim", "Isbeth", "Jorrel",
@@ -41,6 +45,9 @@ FIRST_PRODUCT_ID = 501
 FIRST_ORDER_ID = 1001
 FIRST_SALE_ID = 10001
 
+# The distinct orders in one generated document.
+ORDERS_PER_FILE = 34
+
 _ROWS_PER_TASK = 2_000_000
 _PEOPLE = tuple(f"{first} {last}" for first, last in zip(FIRST_NAMES, LAST_NAMES, strict=True))
 
@@ -48,37 +55,27 @@ _PEOPLE = tuple(f"{first} {last}" for first, last in zip(FIRST_NAMES, LAST_NAMES
 def dirty_orders(spark: SparkSession, size: int, seed: int) -> DataFrame:
     """``size`` exported orders with the usual faults; a tenth of them appear twice."""
     draws = Draws(seed, "order_id")
-    cents = draws.integer("price", 10_00, 1500_00)
-    copies = draws.weighted("copies", (0.9, F.lit(1)), (0.1, F.lit(2)))
-    orders = _ids(spark, "order_id", FIRST_ORDER_ID, size).withColumns(
+    orders = _ids(spark, "order_id", FIRST_ORDER_ID, size).withColumns(_dirty_values(draws))
+    return orders.withColumn("copy", F.explode(F.sequence(F.lit(1), _copies(draws)))).drop("copy")
+
+
+def order_files(spark: SparkSession, size: int, seed: int, recipes: Sequence[str]) -> DataFrame:
+    """``size`` cleaning exercises: each a CSV document of :func:`dirty_orders` and a recipe."""
+
+    def lines_of(order_id: Column) -> Column:
+        order = Draws(seed, order_id)
+        return F.array_repeat(format_line(order_id, *_dirty_values(order).values()), _copies(order))
+
+    draws = Draws(seed, "file_id")
+    first_id = FIRST_ORDER_ID + (F.col("file_id") - 1) * ORDERS_PER_FILE
+    lines = F.flatten(F.transform(F.sequence(first_id, first_id + ORDERS_PER_FILE - 1), lines_of))
+    return _ids(spark, "file_id", 1, size, rows_each=ORDERS_PER_FILE).withColumns(
         {
-            "customer_name": draws.weighted(
-                "nameless",
-                (0.85, draws.choice("name", [f" {name}" for name in _PEOPLE])),
-                (0.15, None),
-            ),
-            "country": draws.weighted(
-                "casing",
-                (0.5, draws.choice("country", COUNTRIES)),
-                (0.25, draws.choice("country", [name.lower() for name in COUNTRIES])),
-                (0.25, draws.choice("country", [name.upper() for name in COUNTRIES])),
-            ),
-            "product": draws.choice("product", [name for name, _, _ in PRODUCTS]),
-            "price": draws.weighted(
-                "price format",
-                (0.6, F.format_number(cents / 100, 2)),
-                (0.4, (cents / 100).cast("string")),
-            ),
-            "quantity": draws.weighted(
-                "quantity fault",
-                (0.8, draws.integer("quantity", 1, 5).cast("string")),
-                (0.1, "invalid"),
-                (0.1, None),
-            ),
-            "order_date": _order_date(draws),
+            "recipe": draws.choice("recipe", recipes),
+            "received_at": F.concat(_order_date(draws), F.lit("T12:00:00Z")).cast("timestamp"),
+            "content": F.concat_ws("\n", F.lit(",".join(ORDER_COLUMNS)), lines),
         }
     )
-    return orders.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop("copy")
 
 
 def customers(spark: SparkSession, size: int, seed: int) -> DataFrame:
@@ -144,14 +141,45 @@ def sales(spark: SparkSession, size: int, seed: int) -> DataFrame:
     )
 
 
-def _ids(spark: SparkSession, name: str, first: int, size: int) -> DataFrame:
-    """Consecutive ids, in tasks small enough to be cheap to repeat."""
+def _ids(spark: SparkSession, name: str, first: int, size: int, rows_each: int = 1) -> DataFrame:
+    """Consecutive ids for ``rows_each`` rows apiece, in tasks that are cheap to repeat."""
     if size < 0:
         raise ValueError(f"The size must not be negative, got {size}")
-    tasks = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, size * rows_each // _ROWS_PER_TASK)
     return spark.range(first, first + size, numPartitions=tasks).toDF(name)
 
 
+def _dirty_values(draws: Draws) -> dict[str, Column]:
+    """The values of an exported order, all but its id."""
+    amount = draws.integer("price", 10_00, 1500_00) / 100
+    return {
+        "customer_name": draws.weighted(
+            "nameless", (0.85, draws.choice("name", [f" {name}" for name in _PEOPLE])), (0.15, None)
+        ),
+        "country": draws.weighted(
+            "casing",
+            (0.5, draws.choice("country", COUNTRIES)),
+            (0.25, draws.choice("country", [name.lower() for name in COUNTRIES])),
+            (0.25, draws.choice("country", [name.upper() for name in COUNTRIES])),
+        ),
+        "product": draws.choice("product", [name for name, _, _ in PRODUCTS]),
+        "price": draws.weighted(
+            "price format", (0.6, F.format_number(amount, 2)), (0.4, amount.cast("string"))
+        ),
+        "quantity": draws.weighted(
+            "quantity fault",
+            (0.8, draws.integer("quantity", 1, 5).cast("string")),
+            (0.1, "invalid"),
+            (0.1, None),
+        ),
+        "order_date": _order_date(draws),
+    }
+
+
+def _copies(draws: Draws) -> Column:
+    return draws.weighted("copies", (0.9, F.lit(1)), (0.1, F.lit(2)))
+
+
 def _product(product_id: Column) -> Column:
     catalog = F.array(*[F.struct(*map(F.lit, product)) for product in PRODUCTS])
     entry = F.get(catalog, (product_id - FIRST_PRODUCT_ID).cast("int"))

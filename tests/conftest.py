@@ -1,4 +1,3 @@
-import logging
 import os
 from pathlib import Path
 
@@ -33,7 +32,6 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    logging.getLogger("SQLQueryContextLogger").disabled = True
     yield session
     session.stop()
 

@@ -2,22 +2,25 @@ import itertools
 import math
 import re
 from collections import Counter
+from datetime import UTC
 
 import pytest
 
 from rowsmith.operators.constraints import count_violations
-from rowsmith.plans import cleaning, generation
+from rowsmith.operators.order_recipes import ORDER_RECIPES
+from rowsmith.plans import cleaning, csv_exchange, generation
 from rowsmith.sources import generators
 from rowsmith.sources.storage import current_version
 from rowsmith.sources.tables import (
     DIRTY_ORDERS,
+    ORDER_FILES,
     RAW_ORDER,
     SALE_RECORDS,
     SHOP_CUSTOMERS,
     SHOP_ORDERS,
     SHOP_TABLES,
 )
-from tests.helpers import records_of, rows_of
+from tests.helpers import assert_same_rows, records_of, rows_of
 
 
 def assert_shares(values, targets):
@@ -71,6 +74,17 @@ def test_generated_csv_can_be_cleaned(spark, tmp_path):
     assert cleaned.dropna(subset=["customer_name", "price"]).count() == 500
 
 
+def test_order_files_are_the_dirty_orders_in_documents(spark, sample_dir, tmp_path):
+    files = records_of(generation.gen_order_files(spark, sample_dir, output_dir=str(tmp_path)))
+    assert len(files) == ORDER_FILES.read(spark, sample_dir).count()
+    assert_shares([file["recipe"] for file in files], uniform(ORDER_RECIPES))
+    assert {file["received_at"].astimezone(UTC).hour for file in files} == {12}
+
+    parsed = csv_exchange.csv_scan_typed(spark, current_version(spark, str(tmp_path)))
+    expected = generators.dirty_orders(spark, len(files) * 34, generation.DEFAULT_SEED)
+    assert_same_rows(parsed.select(*RAW_ORDER.names), rows_of(expected))
+
+
 def test_sales(spark, sample_dir):
     generated = generation.gen_sales(spark, sample_dir)
     assert generated.schema == SALE_RECORDS.schema.toNullable()
@@ -132,7 +146,13 @@ def test_rows_depend_on_the_seed_but_not_on_the_number_of_tasks(spark, monkeypat
 
 
 @pytest.mark.parametrize(
-    "job", [generation.gen_dirty_orders, generation.gen_sales, generation.gen_shop_tables]
+    "job",
+    [
+        generation.gen_dirty_orders,
+        generation.gen_order_files,
+        generation.gen_sales,
+        generation.gen_shop_tables,
+    ],
 )
 def test_empty_tables_give_empty_stand_ins(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0
