@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if save:
         result.write.parquet(save)
     else:
-        result.show(show, truncate=80)
+        result.show(show, truncate=200)
 
 
 def _option(parameter: inspect.Parameter) -> dict:

@@ -37,7 +37,7 @@ _FILLS: dict[str, Callable[[Column, Column], Column]] = {
 _FILTERS: dict[str, Callable[[Column, Column], Column]] = {
     "drop_blank": lambda cell, _: cell != "",
     "drop_null": lambda cell, _: cell.isNotNull(),
-    "drop_below": lambda cell, value: cell >= value,
+    "drop_below": lambda cell, value: F.nanvl(cell, F.lit(None)) >= value,
 }
 _NEEDS_VALUE = {*_FILLS, "drop_below"}
 _PARSERS = {"parse_number", "parse_int"}
@@ -58,7 +58,7 @@ class Step:
     ``fill_null``        Replace null by ``value``.
     ``drop_blank``       Drop rows with null or empty text.
     ``drop_null``        Drop rows with null.
-    ``drop_below``       Drop rows with null or less than ``value``.
+    ``drop_below``       Drop rows with null, NaN or less than ``value``.
     ===================  ======================================================================
     """
 

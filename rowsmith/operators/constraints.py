@@ -1,11 +1,15 @@
 """Check rows against the types, keys and NOT NULL rules that a table declares."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.aggregates import total, total_where
+from rowsmith.operators.skew import lookup_join
+from rowsmith.sources.sizes import fits_broadcast
+from rowsmith.sources.storage import materialize
 from rowsmith.sources.tables import Table
 
 
@@ -14,7 +18,7 @@ class ConstraintError(ValueError):
 
 
 def count_violations(
-    rows: DataFrame, table: Table, parents: dict[str, DataFrame] | None = None
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """One row per rule of ``table``, also for the rules that hold.
 
@@ -32,6 +36,24 @@ def count_violations(
     return reduce(DataFrame.unionByName, reports)
 
 
+def flag_known_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """For each flag in ``parents``, add whether a row's key is in that one-column table.
+
+    Keys must not be null. Unknown keys are usually few, so when a parent is too large to broadcast
+    they are looked up in its place, and the rows need not be shuffled.
+    """
+    flagged = rows
+    for flag, parent in parents.items():
+        [key] = parent.columns
+        lists_known = fits_broadcast(parent)
+        if not lists_known:
+            unknown = rows.select(key).distinct().join(parent, key, "left_anti")
+            parent = materialize(unknown, "unknown")
+        listed = parent.withColumn(flag, F.lit(lists_known))
+        flagged = lookup_join(flagged, listed, key, "left", rows).fillna({flag: not lists_known})
+    return flagged.select(*rows.columns, *parents)
+
+
 def require_types(rows: DataFrame, table: Table) -> None:
     """Raise unless every declared column is there with its declared type. Reads no rows."""
     found = dict(rows.dtypes)

@@ -207,13 +207,19 @@ def _is_unexpected(record: logging.LogRecord) -> bool:
     return record.threadName != _THREAD_NAME
 
 
-def _describe(error: PySparkException | Py4JJavaError) -> QueryError:
-    """Spark's own one-line description of an error, without plans and stack traces."""
+def _describe(error: PySparkException | Py4JJavaError) -> Exception:
+    """A QueryError with Spark's one-line description, unless a table could not be read.
+
+    An unreadable table would fail right and wrong texts alike, so that error stays as it is.
+    """
     if isinstance(error, Py4JJavaError):
-        cause = error.java_exception
-        while cause.getCause() is not None and not _OWN_FAULT.search(cause.toString()):
+        messages, cause = [], error.java_exception
+        while cause is not None:
+            messages.append(cause.getMessage() or cause.toString())
             cause = cause.getCause()
-        message = cause.getMessage() or cause.toString()
     else:
-        message = str(error)
-    return QueryError(message.strip().partition("\n")[0], bool(_OWN_FAULT.search(message)))
+        messages = [str(error)]
+    if any(message.startswith("[FAILED_READ_FILE") for message in messages):
+        return error
+    own = [message for message in messages if _OWN_FAULT.search(message)]
+    return QueryError((own or messages)[-1].strip().partition("\n")[0], certain=bool(own))

@@ -15,10 +15,11 @@ from rowsmith.functions.numbers import parse_double, parse_long
 from rowsmith.operators.constraints import (
     ConstraintError,
     count_violations,
+    flag_known_keys,
     require_constraints,
     require_types,
 )
-from rowsmith.operators.skew import lookup_join, mark_first
+from rowsmith.operators.skew import mark_first
 from rowsmith.session import in_parallel
 from rowsmith.sources.storage import publish, store
 from rowsmith.sources.tables import (
@@ -69,12 +70,11 @@ def load_shop_database(
     for table in SHOP_TABLES:
         table.register(spark, folder, database)
 
-    loaded = orders = SHOP_ORDERS.read(spark, folder)
-    flags = {"known_customer": SHOP_CUSTOMERS, "known_product": SHOP_PRODUCTS}
-    for flag, parent in flags.items():
-        ids = parent.read(spark, folder).select(parent.primary_key, F.lit(True).alias(flag))
-        loaded = lookup_join(loaded, ids, parent.primary_key, "left", keys_like=orders)
-    return loaded.select(*SHOP_ORDERS.columns, *[F.isnotnull(flag).alias(flag) for flag in flags])
+    parents = {
+        "known_customer": SHOP_CUSTOMERS.read(spark, folder).select("customer_id"),
+        "known_product": SHOP_PRODUCTS.read(spark, folder).select("product_id"),
+    }
+    return flag_known_keys(SHOP_ORDERS.read(spark, folder), parents)
 
 
 def load_sales_database(

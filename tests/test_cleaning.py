@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ def test_steps_run_in_order_on_any_table(spark):
     assert_same_rows(clean(table, steps), [("a", 1), ("0", None)])
 
 
+def test_nan_does_not_reach_a_minimum(spark):
+    table = frame(spark, [(math.nan,), (None,), (49.99,), (50.0,)], "price double")
+    assert rows_of(clean(table, [Step("drop_below", "price", 50)])) == [(50.0,)]
+
+
 def test_a_stored_table_is_cleaned_by_steps_given_as_text(spark, tmp_path):
     path = str(tmp_path / "in")
     frame(spark, [(None, "1,050"), ("b", "9")], "name string, price string").write.parquet(path)

@@ -98,6 +98,12 @@ def test_errors_are_found_in_any_cell_and_stop_no_other_text(spark, data_dir):
         assert expected in str(failure) and "\n" not in str(failure)
 
 
+def test_an_unreadable_table_is_not_blamed_on_the_text(spark, data_dir):
+    (Path(SALE_RECORDS.path(data_dir)) / "damaged.parquet").write_text("made up, and not Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run(spark, data_dir, ["SELECT region, COUNT(*) FROM sale_records GROUP BY region"])
+
+
 def test_a_runaway_text_is_stopped_and_the_others_finish(spark, data_dir):
     endless = "SELECT max(xxhash64(id)) FROM range(0, 1000000000000000, 1, 64)"
     quick = "SELECT region, COUNT(*) FROM sale_records GROUP BY region"

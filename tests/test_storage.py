@@ -2,6 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from rowsmith.plans.csv_exchange import csv_round_trip
+from rowsmith.plans.outputs import list_versions
+from rowsmith.sources.csv_files import read_csv
 from rowsmith.sources.storage import (
     current_version,
     obsolete_folders,
@@ -10,6 +13,7 @@ from rowsmith.sources.storage import (
     store,
     versions,
 )
+from rowsmith.sources.tables import RAW_ORDER
 from tests.helpers import rows_of
 
 
@@ -39,6 +43,16 @@ def test_publishing_leaves_other_files_and_earlier_results_alone(spark, tmp_path
     assert rows_of(earlier) == [(0,)]
 
 
+def test_a_rerun_replaces_the_earlier_export(spark, odd_dir, empty_dir, tmp_path):
+    output, folders = str(tmp_path), []
+    for data_dir in (odd_dir, empty_dir):
+        csv_round_trip(spark, data_dir, output)
+        folders.append(current_version(spark, output))
+    assert read_csv(spark, f"{folders[1]}/orders", RAW_ORDER).count() == 0
+    listed = dict(rows_of(list_versions(spark, output)))
+    assert listed == {"obsolete": folders[0], "current": folders[1]}
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     first, second = scratch_dir(spark, "x"), scratch_dir(spark, "x")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
