@@ -34,7 +34,8 @@ def split_fields(line: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """The text of a field, or null if it stands for a missing value."""
-    return F.when(~F.array_contains(F.lit(list(NULL_TOKENS)), field), field)
+    too_long = F.octet_length(field) > max(map(len, NULL_TOKENS))
+    return F.when(too_long | (F.find_in_set(field, F.lit(",".join(NULL_TOKENS))) == 0), field)
 
 
 def format_line(*values: Column) -> Column:

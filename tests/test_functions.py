@@ -134,6 +134,13 @@ def test_csv_fields_of_every_short_line(spark):
     assert_agrees(spark, csv.split_fields, brute_force.fields, lines)
 
 
+def test_only_the_exact_null_tokens_are_missing_values(spark):
+    tokens = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"]
+    others = [" ", ",", ",NA", "NA,", "N", "A", "na", "Null", "none", " NA", "None ", "é"]
+    found = evaluate(spark, csv.field_value, tokens + others)
+    assert found == dict.fromkeys(tokens) | {value: value for value in others}
+
+
 def test_very_long_lines_do_not_overflow_the_stack(spark):
     lines = ['"' + 'a""' * 200_000 + '"', '"a",' * 200_000, '"' + 'a""' * 200_000]
     found = evaluate(spark, lambda c: F.array_size(csv.split_fields(c)), lines)
