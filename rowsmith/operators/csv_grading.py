@@ -33,20 +33,14 @@ def trusted_rows(files: DataFrame) -> DataFrame:
     return clean_order_lines(parse_order_files(files)).drop("recipe")
 
 
-def trusted_profiles(rows: DataFrame) -> DataFrame:
-    """The ``trusted_profile`` of every file that has :func:`trusted_rows`."""
-    profiles = profile_table(rows.drop("line_no"), ["file_id"])
-    return profiles.withColumnRenamed("profile", "trusted_profile")
-
-
-def grade(submissions: DataFrame, profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def grade(submissions: DataFrame, files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each submission's two ids, the columns in ``keep``, any ``problem``, its points and score.
 
     ``problem`` says why a submission could not be compared, in which case its points are null.
     """
     keys = [*_IDS, *keep]
-    answer_rows = rows_by_name(submissions, "answer", keys, ORDER_COLUMNS)
-    return _grade_rows(answer_rows, keys, profiles, submissions)
+    answers, trusted = _both_sides(submissions, files, keys)
+    return _score(answers, trusted, keys, submissions)
 
 
 def audit_values(submissions: DataFrame, files: DataFrame) -> DataFrame:
@@ -54,12 +48,11 @@ def audit_values(submissions: DataFrame, files: DataFrame) -> DataFrame:
 
     Covers the scored answers that have exactly the order columns, in any order.
     """
-    answered = narrow_to(files, submissions.select("file_id"))
-    sides = rows_by_name(submissions, "answer", _IDS, ORDER_COLUMNS), trusted_rows(answered)
+    sides = _both_sides(submissions, files, _IDS)
     answers, trusted = in_parallel(
         submissions.sparkSession, [partial(materialize, rows, "rows") for rows in sides]
     )
-    scores = _grade_rows(answers, _IDS, trusted_profiles(trusted), submissions)
+    scores = _score(answers, trusted, _IDS, submissions)
 
     complete = F.col("layout.width") == len(ORDER_COLUMNS)
     for name in ORDER_COLUMNS:
@@ -101,11 +94,20 @@ def _pair_off(sent: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _grade_rows(
-    answer_rows: DataFrame, keys: Sequence[str], profiles: DataFrame, submissions: DataFrame
+def _both_sides(
+    submissions: DataFrame, files: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the answers, and the trusted rows of at least the files that they are for."""
+    answered = narrow_to(files, submissions.select("file_id"))
+    return rows_by_name(submissions, "answer", keys, ORDER_COLUMNS), trusted_rows(answered)
+
+
+def _score(
+    answers: DataFrame, trusted: DataFrame, keys: Sequence[str], submissions: DataFrame
 ) -> DataFrame:
-    candidates = profile_documents(answer_rows, keys, ORDER_COLUMNS)
-    candidates = candidates.withColumnRenamed("profile", "candidate_profile")
+    candidates = profile_documents(answers, keys, ORDER_COLUMNS).toDF(*keys, "candidate_profile")
+    profiles = profile_table(trusted.drop("line_no"), ["file_id"])
+    profiles = profiles.withColumnRenamed("profile", "trusted_profile")
     pairs = lookup_join(candidates, profiles, "file_id", "left", keys_like=submissions)
     problem = F.when(F.isnull("candidate_profile"), "The answer is unreadable or has no rows").when(
         F.isnull("trusted_profile"), "The file is unknown or has no rows once cleaned"

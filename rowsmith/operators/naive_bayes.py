@@ -2,6 +2,7 @@
 
 The model is a table of how many examples of each label hold each token. Leaving an example out
 only takes 1 from the counts of its own label, so honest predictions need no folds or retraining.
+The work grows with the tokens times the labels, so it suits a catalog's worth of labels.
 """
 
 from pyspark.sql import Column, DataFrame

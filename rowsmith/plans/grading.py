@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.replies import payload
 from rowsmith.operators import attempts, csv_grading, sql_grading
-from rowsmith.operators.skew import first_rows, narrow_to
+from rowsmith.operators.skew import first_rows
 from rowsmith.operators.sql_runner import DEFAULT_TIME_LIMIT, SqlRunner
 from rowsmith.session import in_parallel
 from rowsmith.sources.records import from_records
@@ -63,7 +63,7 @@ def grade_csv_answers(
     """
     files = spark.read.schema(ORDER_FILES.schema).parquet(files_path)
     submissions = spark.read.schema(CSV_SUBMISSIONS.schema).parquet(submissions_path)
-    return _publish_scores(_grade_csv(submissions, files), output_dir)
+    return _publish_scores(csv_grading.grade(submissions, files), output_dir)
 
 
 def grade_csv_submissions(
@@ -176,7 +176,7 @@ def evaluate_agent_runs(
     csv_answers = CSV_SUBMISSIONS.read(spark, data_dir).withColumn("answer", unwrapped)
     sql_answers = SQL_SUBMISSIONS.read(spark, data_dir).withColumn("answer", unwrapped)
     graders = {
-        "csv_cleaning": partial(_grade_csv, csv_answers, files, "run_id", "submitted_at"),
+        "csv_cleaning": partial(csv_grading.grade, csv_answers, files, ["run_id", "submitted_at"]),
         "sql_fix": partial(SQL_FIX.grade, sql_answers, data_dir, time_limit),
         "query_reverse": partial(QUERY_REVERSE.grade, sql_answers, data_dir, time_limit),
     }
@@ -211,12 +211,6 @@ def evaluate_agent_runs(
         return store(runs, f"{folder}/runs")
 
 
-def _grade_csv(submissions: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
-    answered = narrow_to(files, submissions.select("file_id"))
-    profiles = csv_grading.trusted_profiles(csv_grading.trusted_rows(answered))
-    return csv_grading.grade(submissions, profiles, keep)
-
-
 def _publish_scores(scores: DataFrame, output_dir: str | None) -> DataFrame:
     with publish(scores.sparkSession, output_dir) as folder:
         return store(scores, f"{folder}/scores")

@@ -1,7 +1,8 @@
 """Repeatable made-up data sets of any size, for testing cleaning jobs and queries.
 
 Every value is a function of the seed and the row's id, so generation needs no shuffle and gives
-the same rows on any cluster. All people, places and products here are invented.
+the same rows on any cluster. Names are invented, apart from the few that the standing reports
+ask about.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,7 @@ LAST_NAMES = (
     "Farrowgate", "Glimmock", "Hathersedge", "Inkmarsh", "Jessamond",
 )
 COUNTRIES = (
-    "Arvenia", "Belmarch", "Corvania", "Drusk Isles", "East Ellery",
+    "Australia", "Belmarch", "Canada", "Drusk Isles", "East Ellery",
     "Fornhaven", "Galt-Merrow", "Hestland", "Ivrenne", "Jandor",
 )
 REGIONS = ("Coastlands", "Highlands", "Lowlands", "Riverlands")
@@ -35,7 +36,7 @@ PRODUCTS = (
     ("Shelf Speaker", "Sound", 94.50),
     ("Mesh Beacon", "Connectivity", 142.00),
     ("Arc Floorlight", "Lighting", 215.95),
-    ("Studio Panel", "Screens", 349.99),
+    ("Studio Monitor", "Screens", 349.99),
 )
 SALE_CATEGORIES = ("Electronics", "Software", "Hardware", "Services")
 

@@ -7,7 +7,6 @@ from rowsmith.functions.aggregates import sums
 from rowsmith.functions.scores import MAX_SCORE
 from rowsmith.operators import attempts, csv_grading
 from rowsmith.operators.skew import narrow_to
-from rowsmith.sources.storage import materialize
 from rowsmith.sources.tables import ATTEMPTS, CSV_SUBMISSIONS, EPISODES, EXERCISES, ORDER_FILES
 from rowsmith.streaming.runner import StreamRun
 from rowsmith.streaming.sinks import AppendTable, KeyedTable
@@ -77,14 +76,12 @@ def stream_grade_submissions(
     The best submission has the highest score; ties go to the earliest, then to the smallest id.
     """
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, interval)
-    trusted = csv_grading.trusted_rows(ORDER_FILES.read(spark, data_dir))
-    profiles = materialize(csv_grading.trusted_profiles(trusted), "profiles")
+    files = ORDER_FILES.read(spark, data_dir)
     scores = AppendTable(spark, run.path("scores"), _SCORES)
     scoreboard = KeyedTable(spark, run.path("scoreboard"), _SCOREBOARD, ["file_id"])
 
     def grade_batch(submissions: DataFrame, batch_id: int) -> None:
-        wanted = narrow_to(profiles, submissions.select("file_id"))
-        scores.append(csv_grading.grade(submissions, wanted, ["submitted_at"]), batch_id)
+        scores.append(csv_grading.grade(submissions, files, ["submitted_at"]), batch_id)
         graded = scores.last_batch()
         entries = _as_entries(graded).unionByName(scoreboard.rows_for(graded))
         scoreboard.upsert(_merge_entries(entries), batch_id)

@@ -9,6 +9,7 @@ import pytest
 from rowsmith.operators.constraints import count_violations
 from rowsmith.operators.order_recipes import ORDER_RECIPES
 from rowsmith.plans import cleaning, csv_exchange, generation
+from rowsmith.plans.orders import active_orders_in_country, customers_in_country, products_name_like
 from rowsmith.sources import generators
 from rowsmith.sources.storage import current_version
 from rowsmith.sources.tables import (
@@ -129,6 +130,13 @@ def test_shop_tables(spark, sample_dir, tmp_path):
     assert_shares([(order["customer_id"] - 101) * 10 // len(ids) for order in orders], 10)
 
 
+def test_the_standing_questions_have_answers_in_a_generated_shop(spark, tmp_path):
+    generation.generate_shop_tables(spark, 100, 500, output_dir=str(tmp_path))
+    folder = current_version(spark, str(tmp_path))
+    for question in (active_orders_in_country, customers_in_country, products_name_like):
+        assert not question(spark, folder).isEmpty()
+
+
 @pytest.mark.parametrize(
     "generate",
     [
