@@ -21,6 +21,14 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def task_group() -> Column:
+    """An extra grouping key for merging sketches in two steps.
+
+    Every input task yields a sketch. With a million tasks they are too many for one task to merge.
+    """
+    return (F.spark_partition_id() % 1024).alias("task_group")
+
+
 def varying_columns(names: Iterable[str]) -> Column:
     """The columns that hold several values in the group, sorted and joined by commas.
 

@@ -150,7 +150,8 @@ def audit(table: DataFrame, recipes: Recipes) -> DataFrame:
     * ``filled_<column>``: the output rows in which that column was filled;
     * ``null_<column>``: the output rows in which that column is null.
     """
-    distinct = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
+    cells = {name: column_named(name) for name in table.columns}
+    distinct = table.groupBy(*cells.values()).agg(F.count("*").alias("_copies"))
     rows, remaining = _fan_out(distinct, recipes)
     rows = rows.withColumn("_dropped_by", F.lit(None).cast("string"))
     dropped_by = F.col("_dropped_by")
@@ -173,7 +174,7 @@ def audit(table: DataFrame, recipes: Recipes) -> DataFrame:
             rows = rows.withColumn(filled, applies & ~step.result().eqNullSafe(step.cell))
             counts[filled] = F.count_if(kept & F.col(filled))
         rows = step.apply(rows, only)
-    counts |= {f"null_{name}": F.count_if(kept & F.isnull(name)) for name in table.columns}
+    counts |= {f"null_{name}": F.count_if(kept & cell.isNull()) for name, cell in cells.items()}
     counted = rows.groupBy(RECIPE).agg(*[count.alias(name) for name, count in counts.items()])
     names = table.sparkSession.tvf.explode(F.lit(list(recipes))).toDF(RECIPE)
     return names.join(counted, RECIPE, "left").fillna(0)

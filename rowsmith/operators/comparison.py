@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsmith.functions import numbers
-from rowsmith.functions.aggregates import total, total_where
+from rowsmith.functions.aggregates import task_group, total, total_where
 from rowsmith.functions.hashing import row_hash
 from rowsmith.functions.text import WHITE_SPACE
 
@@ -110,7 +110,7 @@ class Comparison:
     def estimate(self) -> DataFrame:
         """Exact row counts, and estimates of ``actual_distinct`` rows and of the ``overlap``.
 
-        Only one theta sketch per task is shuffled, and the estimates are good to about 1%.
+        Only theta sketches are shuffled, and the estimates are good to about 1%.
         """
         actual_rows, expected_rows = self._actual.count(), self._expected.count()
         in_actual, in_expected = F.col("_actual") > 0, F.col("_expected") > 0
@@ -122,9 +122,13 @@ class Comparison:
             distinct = F.count_if(in_actual)
             shared, absent = F.count_if(in_expected & in_actual), F.count_if(~in_actual)
         else:
-            rows = self._stacked({}).withColumn("row", row_hash(*map(F.col, self._cells)))
-            actual = F.theta_sketch_agg(F.when(in_actual, F.col("row")), bits)
-            expected = F.theta_sketch_agg(F.when(in_expected, F.col("row")), _SKETCH_BITS)
+            rows, row = self._stacked({}), row_hash(*map(F.col, self._cells))
+            rows = rows.groupBy(task_group()).agg(
+                F.theta_sketch_agg(F.when(in_actual, row), bits).alias("actual"),
+                F.theta_sketch_agg(F.when(in_expected, row), _SKETCH_BITS).alias("expected"),
+            )
+            actual = F.theta_union_agg("actual", bits)
+            expected = F.theta_union_agg("expected", _SKETCH_BITS)
             distinct = F.theta_sketch_estimate(actual)
             shared = F.theta_sketch_estimate(F.theta_intersection(expected, actual))
             absent = F.theta_sketch_estimate(F.theta_difference(expected, actual))

@@ -48,10 +48,15 @@ ORDER_RECIPES = {
 }
 
 
-def recipe_steps(recipe: str) -> tuple[Step, ...]:
-    """The steps that a recipe takes after exact repeats are gone."""
+def require_recipe(recipe: str) -> None:
+    """Raise unless there is a recipe of that name."""
     if recipe not in ORDER_RECIPES:
         raise ValueError(f"Unknown recipe {recipe!r}; choose from {list(ORDER_RECIPES)}")
+
+
+def recipe_steps(recipe: str) -> tuple[Step, ...]:
+    """The steps that a recipe takes after exact repeats are gone."""
+    require_recipe(recipe)
     return ORDER_RECIPES[recipe]
 
 

@@ -31,10 +31,12 @@ class _HotKeys:
     def __init__(self, rows: DataFrame, key_hash: Column) -> None:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sample = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-        sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-        bearable = max(1, sizes.pop(None, 0) / (2 * partitions))
+        sizes = sample.groupBy("key").count()
+        bearable = sizes.agg(F.greatest(F.sum("count") / (2 * partitions), F.lit(1))).scalar()
+        loads = sizes.select("key", (F.col("count") / bearable).alias("load"))
+        hottest = loads.where(F.col("load") > 1).orderBy(F.desc("load")).take(_MAX_HOT_KEYS)
         self._key_hash = key_hash
-        self._salts = {key: math.ceil(4 * n / bearable) for key, n in sizes.items() if n > bearable}
+        self._salts = {key: math.ceil(4 * load) for key, load in hottest}
 
     def __bool__(self) -> bool:
         return bool(self._salts)

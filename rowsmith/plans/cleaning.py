@@ -14,7 +14,7 @@ from rowsmith.operators.order_recipes import (
     clean_order_lines,
     clean_orders,
     parse_order_files,
-    recipe_steps,
+    require_recipe,
 )
 from rowsmith.session import in_parallel
 from rowsmith.sources.csv_documents import file_lines, parse_lines
@@ -120,14 +120,18 @@ def clean_order_folder(
 
     Publishes ``orders`` and ``bad_lines`` like :func:`clean_order_files`; a file's id is its path.
     """
-    recipe_steps(recipe)
+    require_recipe(recipe)
     lines = parse_lines(file_lines(spark, input_dir).withColumn(RECIPE, F.lit(recipe)), RAW_ORDER)
     with publish(spark, output_dir) as folder:
         return _write_lines(lines, folder)
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tidy customers' names, emails and countries so that exact filters find them."""
+    """Tidy customers' names, emails and countries so that exact filters find them.
+
+    Emails become lower case and countries title case. Nameless customers are dropped, no accounts
+    are merged, and ``changed`` marks the rows that differ from the input.
+    """
     details = F.struct("customer_name", "email", "country")
     customers = SHOP_CUSTOMERS.read(spark, data_dir).withColumn("before", details)
     cleaned = clean(customers, CUSTOMER_RECIPE)

@@ -27,7 +27,11 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the columns and types of every submitted CSV; position 0 marks an unreadable one."""
+    """Infer the columns and types of every submitted CSV; position 0 marks an unreadable one.
+
+    Each column is ``bigint``, ``double`` or ``string``, and comes with its rows and nulls. An
+    answer is unreadable if it is blank, has a stray quote, or has a line longer than its header.
+    """
     return infer_columns(CSV_SUBMISSIONS.read(spark, data_dir), "answer", "submission_id")
 
 
@@ -41,7 +45,11 @@ def csv_sink(
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the delivered orders as CSV in ``orders`` and read them back unchanged."""
+    """Export the delivered orders as CSV in ``orders`` and read them back unchanged.
+
+    Padding, quotes, line breaks and the difference between null and empty text all survive, so the
+    export can stand in for the raw feed.
+    """
     orders = DIRTY_ORDERS.read(spark, data_dir).select(*ORDER_COLUMNS)
     with publish(spark, output_dir) as folder:
         return write_csv(orders, f"{folder}/orders")

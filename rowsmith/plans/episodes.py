@@ -14,7 +14,11 @@ from rowsmith.sources.tables import ATTEMPTS, EPISODES, EXERCISES
 
 
 def extract_fenced_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull the SQL or CSV out of each reply; ``origin`` is ``fence``, ``text`` or ``none``."""
+    """Pull the SQL or CSV out of each reply; ``origin`` is ``fence``, ``text`` or ``none``.
+
+    The payload is the first fenced block that is not empty without its language tag, else the whole
+    reply. An event that was delivered twice gives one row.
+    """
     reply, block = F.col("reply"), F.col("block")
     origin = (
         F.when(block.isNotNull(), "fence").when(F.isnotnull("payload"), "text").otherwise("none")
@@ -29,7 +33,13 @@ def extract_fenced_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attempt_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each logged attempt against its episode's exercise and score or reject it."""
+    """Check each logged attempt against its episode's exercise and score or reject it.
+
+    ``status`` is ``bad_request`` for an action that does not exist and ``unknown_episode`` if the
+    episode or its exercise does not; neither has a score. An action that does not fit the exercise
+    is a ``wrong_action`` with the lowest score. The rest are ``ok``, with their score clipped to
+    the scale.
+    """
     return attempts.validate(ATTEMPTS.read(spark, data_dir), _rules(spark, data_dir))
 
 
@@ -51,7 +61,11 @@ def attempt_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attempt_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each attempt that counts: its score, the best so far and the attempts left."""
+    """For each attempt that counts: its score, the best so far and the attempts left.
+
+    Attempts are taken in the order in which they were sent. An episode is ``done`` at its first top
+    score or its last allowed attempt, and later attempts give no row.
+    """
     return _replay(spark, data_dir).select(
         "event_id",
         "episode_id",
@@ -91,7 +105,11 @@ def episode_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def agent_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the agents on each task by the share of their attempted episodes that they solved."""
+    """Rank the agents on each task by the share of their attempted episodes that they solved.
+
+    Unfinished episodes count as unsolved, and agents with equal rates share a ``place``. The rate
+    ignores which exercises an agent drew; ``fit_skill_and_difficulty`` allows for that.
+    """
     episodes = (
         _replay(spark, data_dir)
         .where(F.isnotnull("agent"))

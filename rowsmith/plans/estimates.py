@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.functions.aggregates import total
+from rowsmith.functions.aggregates import task_group, total
 from rowsmith.functions.dates import month_of
 from rowsmith.functions.hashing import row_hash
 from rowsmith.sources.tables import DIRTY_ORDERS, ORDER_COLUMNS, SALE_RECORDS, SHOP_ORDERS
@@ -11,34 +11,27 @@ from rowsmith.sources.tables import DIRTY_ORDERS, ORDER_COLUMNS, SALE_RECORDS, S
 # A HyperLogLog sketch of 2**16 buckets has a standard error of 0.4%.
 _SKETCH_BITS = 16
 # A percentile lies within one part in this many of its true position.
-_PERCENTILE_ACCURACY = 10_000
+_PERCENTILE_ACCURACY = 5_000
+# Percentile summaries cannot be merged in steps, so the scan is kept to this many tasks.
+_MAX_SUMMARIES = 16_384
 
 
 def approx_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct buyers of each month, and of ``all months`` by merging the sketches."""
-    months = (
-        SHOP_ORDERS.read(spark, data_dir)
-        .groupBy(month_of(F.col("order_date")).alias("month"))
-        .agg(
-            F.count("*").alias("order_count"),
-            F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("sketch"),
-        )
+    orders = SHOP_ORDERS.read(spark, data_dir).withColumn("month", month_of(F.col("order_date")))
+    months = _sketch_by(orders, "month", F.col("customer_id"))
+    overall = months.agg(F.lit("all months"), total("row_count"), F.hll_union_agg("sketch"))
+    return months.union(overall).select(
+        "month", F.col("row_count").alias("order_count"), _distinct_count().alias("buyers")
     )
-    overall = months.agg(F.lit("all months"), total("order_count"), F.hll_union_agg("sketch"))
-    buyers = _estimate(F.col("sketch"), F.col("order_count"))
-    return months.union(overall).select("month", "order_count", buyers.alias("buyers"))
 
 
 def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the share of exact repeats in each feed without removing them."""
-    sketch = F.hll_sketch_agg(row_hash(*map(F.col, ORDER_COLUMNS)), _SKETCH_BITS)
+    whole_row = row_hash(*map(F.col, ORDER_COLUMNS))
     return (
-        DIRTY_ORDERS.read(spark, data_dir)
-        .groupBy("feed")
-        .agg(
-            F.count("*").alias("row_count"),
-            _estimate(sketch, F.count("*")).alias("distinct_rows"),
-        )
+        _sketch_by(DIRTY_ORDERS.read(spark, data_dir), "feed", whole_row)
+        .select("feed", "row_count", _distinct_count().alias("distinct_rows"))
         .withColumn("duplicate_share", 1 - F.col("distinct_rows") / F.col("row_count"))
     )
 
@@ -49,6 +42,7 @@ def approx_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     found = F.percentile_approx("revenue", list(quantiles.values()), _PERCENTILE_ACCURACY)
     return (
         SALE_RECORDS.read(spark, data_dir)
+        .coalesce(_MAX_SUMMARIES)
         .groupBy("region", "product_category")
         .agg(
             F.count("*").alias("sale_count"),
@@ -57,6 +51,16 @@ def approx_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _estimate(sketch: Column, row_count: Column) -> Column:
-    """A distinct count, which cannot be more than the number of rows."""
-    return F.least(F.hll_sketch_estimate(sketch), row_count)
+def _sketch_by(rows: DataFrame, key: str, value: Column) -> DataFrame:
+    """Each key's exact ``row_count`` and a ``sketch`` of its distinct values."""
+    return (
+        rows.groupBy(key, task_group())
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(value, _SKETCH_BITS).alias("part"))
+        .groupBy(key)
+        .agg(F.sum("rows").alias("row_count"), F.hll_union_agg("part").alias("sketch"))
+    )
+
+
+def _distinct_count() -> Column:
+    """The estimate of a sketch, which cannot be more than the number of rows."""
+    return F.least(F.hll_sketch_estimate("sketch"), "row_count")

@@ -75,7 +75,11 @@ def grade_csv_submissions(
 
 
 def submission_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the submitted CSVs that earn the top score with wrong values."""
+    """Find the submitted CSVs that earn the top score with wrong values.
+
+    The score never looks at values, so this compares each answer's rows with the trusted ones. An
+    answer is ``suspect`` if it has the top score but less than half of them.
+    """
     files = ORDER_FILES.read(spark, data_dir)
     return csv_grading.audit_values(CSV_SUBMISSIONS.read(spark, data_dir), files)
 
@@ -86,7 +90,11 @@ def grade_sql_exact(
     output_dir: str | None = None,
     time_limit: float = DEFAULT_TIME_LIMIT,
 ) -> DataFrame:
-    """Score each submitted SQL fix on whether it gives the trusted result; publish ``scores``."""
+    """Score each submitted SQL fix on whether it gives the trusted result; publish ``scores``.
+
+    The ``verdict`` is ``equal`` (0.99) or ``same_columns`` (0.5), or else ``failed``, ``empty`` or
+    ``other_columns`` (0.01). ``feedback`` gives the error or both row counts.
+    """
     scores = SQL_FIX.grade(SQL_SUBMISSIONS.read(spark, data_dir), data_dir, time_limit).select(
         "submission_id",
         "exercise_id",
@@ -105,7 +113,11 @@ def grade_sql_partial(
     output_dir: str | None = None,
     time_limit: float = DEFAULT_TIME_LIMIT,
 ) -> DataFrame:
-    """Score each submitted sales query, with credit for near misses; publish the ``scores``."""
+    """Score each submitted sales query, with credit for near misses; publish the ``scores``.
+
+    The trusted rows score 0.99, or 0.87 with one extra column and 0.74 with more. The trusted
+    columns with other rows score 0.4 for an ``overlap`` of at least half, and 0.2 for any.
+    """
     submissions = SQL_SUBMISSIONS.read(spark, data_dir)
     scores = QUERY_REVERSE.grade(submissions, data_dir, time_limit).select(
         "submission_id",

@@ -93,7 +93,11 @@ def load_sales_database(
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of the orders and of their replica that break the order table's rules."""
+    """Count the rows of the orders and of their replica that break the order table's rules.
+
+    Each primary key, NOT NULL and foreign key rule has a row per table, also if it holds.
+    ``bad_values`` counts the distinct keys behind the ``violations``.
+    """
     parents = {
         table.name: table.read(spark, data_dir) for table in SHOP_ORDERS.foreign_keys.values()
     }

@@ -13,7 +13,11 @@ RAW = "raw"
 
 
 def quality_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls, blanks, numbers and whole numbers in each text column of each feed."""
+    """Count the nulls, blanks, numbers and whole numbers in each text column of each feed.
+
+    This shows which cleaning steps a feed needs. Commas, currency signs and NaN do not count as
+    numbers, and ``all_numeric`` says whether every non-null value is one.
+    """
     text_columns = [name for name in ORDER_COLUMNS if name != "order_id"]
     return profile_text_columns(DIRTY_ORDERS.read(spark, data_dir), text_columns, ["feed"])
 
@@ -21,7 +25,11 @@ def quality_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_case_conformance(
     spark: SparkSession, data_dir: str, column: str = "country"
 ) -> DataFrame:
-    """Infer each feed's casing convention and score how well the feed keeps each convention."""
+    """Infer each feed's casing convention and score how well the feed keeps each convention.
+
+    A feed follows upper or lower case if every value does, and title case otherwise. A convention
+    earns 0.25 points if 95 in 100 values keep it, and 0.12 if 70 do.
+    """
     return casing.conformance(DIRTY_ORDERS.read(spark, data_dir), column, ["feed"])
 
 

@@ -191,7 +191,8 @@ def _or_failed(outcome: dict | QueryError) -> dict:
 
 
 def _preview(result: DataFrame) -> dict:
-    rows = numbers_and_text(result).take(SANDBOX_ROWS)
+    # With take, a sorted query would send back the first rows of every one of its tasks.
+    rows = numbers_and_text(result).limit(SANDBOX_ROWS).coalesce(1).collect()
     return {
         "status": "ok",
         "column_names": ",".join(result.columns),

@@ -13,7 +13,12 @@ from rowsmith.sources.tables import ORDER_REPLICA, SHOP_ORDERS
 def reconcile_tables(
     spark: SparkSession, actual_path: str, expected_path: str, places: int | None = None
 ) -> DataFrame:
-    """Compare any two Parquet tables: column differences, leftover rows, overlap and equality."""
+    """Compare any two Parquet tables: column differences, leftover rows, overlap and equality.
+
+    ``surplus_rows`` and ``missing_rows`` are left on the actual and the expected side once equal
+    rows are paired off. ``overlap`` is the share of the distinct expected rows that were found.
+    With ``places``, numbers need only agree to that many decimals.
+    """
     actual, expected = spark.read.parquet(actual_path), spark.read.parquet(expected_path)
     return Comparison(actual, expected, places).report()
 
@@ -24,7 +29,11 @@ def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the order replica month by month, to find the months that must be copied again."""
+    """Score the order replica month by month, to find the months that must be copied again.
+
+    A month scores 0.99 if no row is left over on either side, 0.4 if the replica has at least half
+    of its rows, 0.2 if it has any, and 0.01 otherwise. Rows without a date fall under ``unknown``.
+    """
     month = F.coalesce(month_of(F.col("order_date")), F.lit("unknown"))
     intact = F.col("surplus_rows") + F.col("missing_rows") == 0
     score = F.when(intact, MAX_SCORE).otherwise(overlap_score(F.col("overlap")))
@@ -33,7 +42,11 @@ def reconcile_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_order_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every order on which replica and source disagree, with how and in which columns."""
+    """List every order on which replica and source disagree, with how and in which columns.
+
+    An order is ``missing`` from the replica or ``unexpected`` there, or else its replica rows are
+    all right but ``repeated``, partly right (``conflicting``) or all ``changed``.
+    """
     replica, source = _replica_and_source(spark, data_dir)
     return differences(replica, source, "order_id").withColumnRenamed("copy_rows", "replica_rows")
 

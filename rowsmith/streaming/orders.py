@@ -91,7 +91,11 @@ def stream_feed_quality(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep daily counts of each feed's null cells and unusable names, prices and quantities."""
+    """Keep daily counts of each feed's null cells and unusable names, prices and quantities.
+
+    The table ``days`` has a row per feed and UTC day of arrival. ``sound_share`` is the share of
+    rows with none of the three faults, so a drop in it shows when a feed broke.
+    """
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, interval)
     faults = {
         "blank_names": is_blank(F.col("customer_name")),
@@ -122,7 +126,11 @@ def stream_completed_revenue(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the completed revenue per product category and month current in ``revenue``."""
+    """Keep the completed revenue per product category and month current in ``revenue``.
+
+    A back-dated order adds to its own month. Orders of unknown products are left out, and products
+    without a category fall under ``unknown``.
+    """
     run = StreamRun(spark, data_dir, output_dir, files_per_batch, interval)
     categories = SHOP_PRODUCTS.read(spark, data_dir).fillna({"category": "unknown"})
     schema = "category string, month string, order_count long, units long, revenue double"
