@@ -4,7 +4,7 @@ Most jobs avoid the problem by aggregating before they join. These operators are
 where every row of a hot key has to come out again.
 """
 
-import math
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,52 +17,57 @@ from rowsmith.sources.storage import materialize
 
 # Hot keys are looked for in a sample. They decide where rows are processed, never the result.
 _SAMPLE_FRACTION = 0.01
-# A key outside the hottest thousand holds under 0.1% of the rows and is shuffled as usual.
-_MAX_HOT_KEYS = 1000
-_SALT = "_salt"
+_SALT, _SALT_COUNT, _HOT_KEY = "_salt", "_salt_count", "_hot_key"
 
 
 class _HotKeys:
     """The keys of ``rows`` that would each fill more than half of an average shuffle partition.
 
-    Each gets salts in proportion to its rows, so there are only a few salts per partition in all.
+    By that definition there are fewer than two per partition, which bounds the broadcast table of
+    their salt counts. Each gets salts in proportion to its rows.
     """
 
     def __init__(self, rows: DataFrame, key_hash: Column) -> None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sample = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-        sizes = sample.groupBy("key").count()
+        spark = rows.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        sample = rows.select(key_hash.alias(_HOT_KEY)).sample(_SAMPLE_FRACTION, seed=0)
+        sizes = sample.groupBy(_HOT_KEY).count()
         bearable = sizes.agg(F.greatest(F.sum("count") / (2 * partitions), F.lit(1))).scalar()
-        loads = sizes.select("key", (F.col("count") / bearable).alias("load"))
-        hottest = loads.where(F.col("load") > 1).orderBy(F.desc("load")).take(_MAX_HOT_KEYS)
+        loads = sizes.select(_HOT_KEY, (F.col("count") / bearable).alias("load")).where("load > 1")
+        hot = loads.select(_HOT_KEY, F.ceil(8 * F.col("load")).alias(_SALT_COUNT)).collect()
+        listed = F.from_json(
+            F.lit(json.dumps([row.asDict() for row in hot])),
+            f"array<struct<{_HOT_KEY}: long, {_SALT_COUNT}: int>>",
+        )
         self._key_hash = key_hash
-        self._salts = {key: math.ceil(4 * load) for key, load in hottest}
+        self._count = len(hot)
+        self._salt_counts = spark.range(1, numPartitions=1).select(F.inline(listed))
 
-    def __bool__(self) -> bool:
-        return bool(self._salts)
-
-    def is_hot(self) -> Column:
-        return self._key_hash.isin(list(self._salts))
+    def __len__(self) -> int:
+        return self._count
 
     def with_one_salt(self, rows: DataFrame) -> DataFrame:
-        """Add 0 for ordinary keys, else a salt drawn from the row and its input partition.
+        """Add 0 for ordinary keys, else a positive salt from the row and its input partition.
 
         Adding the partition deals out even identical rows in turn. Unlike a random salt, this one
         comes out the same when a task is retried.
         """
         names = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        start = F.hash(*map(column_named, names)).cast("long")
-        salt = F.pmod(start + F.spark_partition_id(), self._salt_count())
-        return rows.withColumn(_SALT, F.when(self.is_hot(), salt).otherwise(0))
+        start = F.hash(self._key_hash, *map(column_named, names)).cast("long")
+        drawn = self._with_salt_count(rows.withColumn(_SALT, start + F.spark_partition_id()))
+        salt = F.coalesce(F.pmod(_SALT, _SALT_COUNT) + 1, F.lit(0)).cast("int")
+        return drawn.withColumn(_SALT, salt).drop(_SALT_COUNT)
 
     def with_every_salt(self, rows: DataFrame) -> DataFrame:
         """Copy each row once for every salt of its key."""
-        return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+        salts = F.coalesce(F.sequence(F.lit(1), _SALT_COUNT), F.lit([0]))
+        return self._with_salt_count(rows).withColumn(_SALT, F.explode(salts)).drop(_SALT_COUNT)
 
-    def _salt_count(self) -> Column:
-        keys, counts = F.lit(list(self._salts)), F.lit(list(self._salts.values()))
-        by_key = F.map_from_arrays(keys.cast("array<long>"), counts.cast("array<int>"))
-        return F.when(self.is_hot(), by_key[self._key_hash]).otherwise(1)
+    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
+        if not self:
+            return rows.withColumn(_SALT_COUNT, F.lit(None).cast("int"))
+        keyed = rows.withColumn(_HOT_KEY, self._key_hash)
+        return keyed.join(F.broadcast(self._salt_counts), _HOT_KEY, "left").drop(_HOT_KEY)
 
 
 def lookup_join(
@@ -132,7 +137,7 @@ def mark_first(
     marked = materialize(
         hot.with_one_salt(rows)
         .withColumn(flag, is_first(*keys, _SALT))
-        .withColumn("_contested", F.col(flag) & hot.is_hot()),
+        .withColumn("_contested", F.col(flag) & (F.col(_SALT) > 0)),
         "marked",
     )
     if hot:

@@ -1,11 +1,12 @@
 """A key with a third of the rows must neither change a result nor end up in one task."""
 
+import re
 from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
 
-from rowsmith.operators.skew import first_rows, lookup_join, mark_first, narrow_to
+from rowsmith.operators.skew import _HotKeys, first_rows, lookup_join, mark_first, narrow_to
 from rowsmith.sources.storage import materialize
 from tests.helpers import assert_same_rows, physical_plan, rows_of
 
@@ -26,7 +27,8 @@ def lookup(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_equals_a_plain_join(skewed, lookup, no_broadcast, how):
     joined = lookup_join(skewed, lookup, "key", how)
-    assert "_salt" in physical_plan(joined) and "Broadcast" not in physical_plan(joined)
+    joins = re.findall(r"(\w+Join) \[(.*?)\]", re.sub(r"#\d+L?", "", physical_plan(joined)))
+    assert set(joins) == {("SortMergeJoin", "key, _salt"), ("BroadcastHashJoin", "_hot_key")}
     assert_same_rows(joined, rows_of(skewed.join(lookup, "key", how)))
 
 
@@ -101,3 +103,12 @@ def test_the_range_of_the_keys_reaches_the_scan_of_a_large_table(spark, configur
     narrowed = narrow_to(materialize(spark.range(10_000), "table"), spark.range(40, 60, 2))
     assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,58)" in physical_plan(narrowed)
     assert narrowed.count() == 10
+
+
+def test_every_one_of_more_than_a_thousand_hot_keys_is_salted(spark, configure):
+    configure("spark.sql.shuffle.partitions", "2000")
+    rows = spark.range(4_400_000, numPartitions=4).withColumn("key", F.col("id") % 1100)
+    hot = _HotKeys(rows, F.xxhash64("key"))
+    configure("spark.sql.shuffle.partitions", "8")
+    salts = hot.with_one_salt(rows).groupBy("key").agg(F.count_distinct("_salt"))
+    assert len(hot) == 1100 and min(count for _, count in rows_of(salts)) > 4
