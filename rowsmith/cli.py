@@ -5,31 +5,42 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from rowsmith import plans, streaming
 from rowsmith.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``plans`` and ``streaming`` that takes a session first."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """The module's own public functions that take a session first."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:1] == ["spark"]
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+def find_jobs() -> Jobs:
+    """Every job in ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(info.name), inspect.isfunction):
-                takes_session = list(inspect.signature(function).parameters)[:1] == ["spark"]
-                if takes_session and function.__module__ == info.name and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_in(import_module(info.name))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowsmith", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted((jobs or find_jobs()).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -41,8 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rowsmith").setLevel(logging.INFO)

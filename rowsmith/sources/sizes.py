@@ -13,6 +13,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def split_bytes(rows: DataFrame) -> int:
+    """How much of a file one task reads at most: ``spark.sql.files.maxPartitionBytes``."""
+    return _settings(rows).filesMaxPartitionBytes()
+
+
 def spread_if_small(rows: DataFrame, source: DataFrame, *keys: Column | str) -> DataFrame:
     """Share out costly work on ``rows`` unless their ``source`` has a full task for every core.
 

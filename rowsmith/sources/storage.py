@@ -10,7 +10,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
 from threading import Lock
 from typing import NamedTuple
@@ -124,6 +124,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small new file and return its fully qualified path."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return location.toString()
+
+
 def _folders(spark: SparkSession, root: str) -> list[Version]:
     """All numbered folders under ``root``, committed or not, newest first."""
     file_system, location = _resolve(spark, root)
