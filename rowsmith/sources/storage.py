@@ -1,6 +1,6 @@
 """Scratch space and all-or-nothing output folders on any Hadoop file system.
 
-Nothing here overwrites, renames or deletes stored data. Every write goes to a new numbered folder
+Nothing here overwrites, renames or deletes an output. Every write goes to a new numbered folder
 that becomes visible when its marker file is created. A job that stops half way therefore leaves
 the previous version in force, also on object stores, which have no atomic rename.
 """
@@ -51,6 +51,18 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/rowsmith-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new scratch folder, and remove that folder again when the block ends."""
+    path = scratch_dir(spark, label)
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as stored."""
     rows.write.parquet(path)
