@@ -6,6 +6,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 T = TypeVar("T")
 
@@ -18,6 +19,11 @@ def rows_in(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
             yield from zip(*[few[name].to_pylist() for name in names], strict=True)
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as a batch of its own."""
+    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+
+
 def in_portions(items: Iterable[T], weight: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """Consecutive items in lists, each closed as soon as its weight reaches the limit."""
     portion, total = [], 0
@@ -67,9 +73,9 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray | None = None) -
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-def flat(lists: pa.ChunkedArray) -> np.ndarray:
+def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of a column of lists, end to end."""
-    return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 
 def as_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
@@ -78,7 +84,7 @@ def as_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def pack_integers(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+def pack_integers(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.BinaryArray:
     """Lists of non-negative integers as binary values, at seven bits a byte, high bits first."""
     values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
     widths = np.ones(len(values), np.uint8)
@@ -91,7 +97,7 @@ def pack_integers(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
         data[places] = values.astype(np.uint8) & 127 | more_follows
         longer = np.flatnonzero(values > 127)
         values, places, more_follows = values[longer] >> 7, places[longer] - 1, 128
-    return as_binaries(data, bounds[offsets])
+    return as_binaries(data, bounds[[0, -1] if offsets is None else offsets])
 
 
 def unpack_integers(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,3 +113,16 @@ def unpack_integers(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.
         values[longer] |= (data[places] & 127).astype(np.int64) << 7 * back
         longer, back = longer[data[places - 1] > 127], back + 1
     return values, np.searchsorted(ends, offsets_of(np.fromiter(map(len, parts), np.int64)))
+
+
+def pack_rows(targets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of integers, in order of their targets, as one ``payload`` for each ``target``."""
+    starts = np.flatnonzero(opens_run(targets))
+    offsets = np.append(starts, len(targets)) * len(columns)
+    payloads = pack_integers(np.column_stack(columns).ravel(), offsets)
+    return pa.record_batch({"target": targets[starts], "payload": payloads})
+
+
+def unpack_rows(payloads: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The rows of all the payloads, one after the other."""
+    return unpack_integers(payloads)[0].reshape(-1, width)

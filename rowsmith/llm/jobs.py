@@ -20,7 +20,7 @@ from rowsmith.llm.exact_dedup import find_exact_duplicates
 from rowsmith.llm.jaccard_join import NearDuplicates
 from rowsmith.llm.language_model import LanguageModel
 from rowsmith.llm.substring_dedup import remove_repeated_passages
-from rowsmith.llm.token_blocks import tokenize
+from rowsmith.llm.token_blocks import encode_corpus
 from rowsmith.llm.token_counts import token_count, with_prefix_counts
 from rowsmith.llm.toxicity import ToxicityModel, train_toxicity_model
 from rowsmith.llm.warc import write_archives
@@ -116,14 +116,14 @@ def language_model_scores(
 
     The model is published in ``output_dir``.
     """
-    blocks = tokenize(_documents(spark, data_dir), learn_from=~_held_out(7))
-    model = LanguageModel.train(blocks, output_dir)
-    return model.score(blocks).select(
+    corpus = encode_corpus(_documents(spark, data_dir), learn_from=~_held_out(7))
+    model = LanguageModel.train(corpus, output_dir)
+    return model.score(corpus).select(
         "doc_id",
         _held_out(7).alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.lit(model.counts.n_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

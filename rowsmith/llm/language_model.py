@@ -1,14 +1,13 @@
 """A trigram language model over a whole corpus, in sharded Elias-Fano tries.
 
-Every n-gram is kept. The model is therefore never broadcast: each shard is a file that holds the
-trigrams of some bigrams, and texts are scored by sending their trigrams to the shards. Unigrams
-are a table. Probabilities are interpolated with absolute discounting, down to Kneser-Ney unigrams
-and a uniform share for the vocabulary and one unknown word.
+Every n-gram is kept. The model is therefore never broadcast: each shard has a trie with the
+trigrams of some bigrams and a page with the figures of some words, and a block of texts is scored
+by sending its distinct trigrams and words to them. Probabilities are interpolated with absolute
+discounting, down to Kneser-Ney unigrams and a uniform share for the vocabulary and one unknown word.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -17,158 +16,224 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.llm import files
 from rowsmith.llm.arrays import (
     as_binaries,
     flat,
     number_pairs,
     offsets_of,
     opens_run,
+    pack_integers,
+    pack_rows,
+    single_rows,
     slices_of,
     unpack_integers,
+    unpack_rows,
 )
 from rowsmith.llm.elias_fano import PROBABILITIES, TrigramTrie
-from rowsmith.llm.runtime import save_step, share_count, ship_library
-from rowsmith.llm.token_blocks import END, RoutedTrigrams, by_slot, token_slots, words_of
+from rowsmith.llm.runtime import save_step, share_count
+from rowsmith.llm.token_blocks import Corpus, Vocabulary
 from rowsmith.sources.storage import current_version, publish
 
 _TOKENS_PER_SHARD = 800_000
-# Packed trigrams are taken on in portions of this size, however many a shard receives.
+# Packed rows are taken on in portions of this size, however many a shard receives.
 _PORTION_BYTES = 6 * 2**20
+_PACKED = "target long, payload binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
-_ROW_NUMBER_BITS = 33
+_SETTINGS = ("vocabulary_name", "shards", "discount", "n_bigrams")
+
+Batches = Iterator[pa.RecordBatch]
+
+
+class WordCounts:
+    """The count of every word id. Counts fall with the id, and n tokens have under sqrt(2n) of them."""
+
+    def __init__(self, words: DataFrame) -> None:
+        classes = words.groupBy("count").agg(F.count("*").alias("size")).collect()
+        counts, sizes = np.array(sorted(classes, reverse=True), np.int64).reshape(-1, 2).T
+        self.n_tokens, self.n_words = int(counts @ sizes), int(sizes.sum())
+        self._counts, self._ends = np.append(counts, 0), np.cumsum(sizes)
+
+    def __getitem__(self, ids: np.ndarray) -> np.ndarray:
+        return self._counts[np.searchsorted(self._ends, ids, "right")]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored model, with the numbers of its training tokens and of the distinct ones."""
+    """A model that is stored in ``folder``."""
 
     folder: str
+    counts: WordCounts
+    vocabulary_name: str
     shards: int
-    n_tokens: int
-    n_words: int
-    unknown_probability: float
+    discount: float
+    n_bigrams: int = 0
 
     @classmethod
     def train(
-        cls, blocks: DataFrame, output_dir: str | None = None, discount: float = 0.9
+        cls, corpus: Corpus, output_dir: str | None = None, discount: float = 0.9
     ) -> "LanguageModel":
-        """Learn from the result of ``token_blocks.tokenize`` and publish the model.
+        """Learn from the documents that the corpus took its vocabulary from, and publish the model.
 
         A model that learned from nothing knows only the unknown word, and scores every text 0.
+        Each file depends only on the corpus, so a task that is run again changes nothing.
         """
         if not 0 < discount < 1:
             raise ValueError("The discount lies between 0 and 1")
-        spark = blocks.sparkSession
-        words = _numbered_words(blocks)
-        # Ids fall with the count, and n tokens have fewer than sqrt(2n) different counts.
-        classes = words.groupBy("count").agg(F.count("*").alias("size")).collect()
-        counts, sizes = np.array(sorted(classes, reverse=True), np.int64).reshape(-1, 2).T
-        n_tokens, n_words = int(counts @ sizes), int(sizes.sum())
-        if n_words >= 2**32:
+        if corpus.vocabulary.size >= 2**32:
             raise ValueError("Word ids have 32 bits; train one model per language or source")
-        shards = share_count(spark, n_tokens, _TOKENS_PER_SHARD)
-
+        spark = corpus.blocks.sparkSession
         with publish(spark, output_dir) as folder:
-            builder = _TrieBuilder(folder, shards, discount, np.cumsum(sizes), counts)
-            neighbours = save_step(builder.build(blocks, words), "neighbours")
-            n_bigrams = neighbours.agg(F.sum("followers")).first()[0] or 1
-            uniform = discount * n_words / n_bigrams / (n_words + 1) if n_words else 1.0
-            unigrams = words.join(neighbours, "id").select(
-                *words.columns,
-                ((F.col("predecessors") - discount) / n_bigrams + uniform).alias("probability"),
-                (discount * F.col("followers") / F.col("count")).alias("backoff"),
-            )
-            save_step(unigrams, "unigrams", folder)
-            model = cls(folder, shards, n_tokens, n_words, uniform)
-            summary = [F.lit(value).alias(name) for name, value in asdict(model).items()]
-            save_step(spark.range(1, numPartitions=1).select(*summary), "summary", folder)
+            counts = WordCounts(save_step(corpus.vocabulary.words, "vocabulary", folder))
+            shards = share_count(spark, counts.n_tokens, _TOKENS_PER_SHARD)
+            model = cls(folder, counts, corpus.vocabulary.name, shards, discount)
+            model = replace(model, n_bigrams=model._write_shards(corpus.blocks))
+            settings = [F.lit(getattr(model, name)).alias(name) for name in _SETTINGS]
+            save_step(spark.range(1, numPartitions=1).select(*settings), "settings", folder)
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, output_dir: str) -> "LanguageModel":
         """The model that was last published in ``output_dir``."""
         folder = current_version(spark, output_dir)
-        return cls(**spark.read.parquet(f"{folder}/summary").first().asDict() | {"folder": folder})
+        settings = spark.read.parquet(f"{folder}/settings").first().asDict()
+        return cls(folder, WordCounts(spark.read.parquet(f"{folder}/vocabulary")), **settings)
+
+    def vocabulary(self, spark: SparkSession) -> Vocabulary:
+        """What ``encode_corpus`` needs to prepare other documents for this model."""
+        words = spark.read.parquet(f"{self.folder}/vocabulary")
+        return Vocabulary(words, self.counts.n_words, self.vocabulary_name)
 
-    def score(self, blocks: DataFrame, id_column: str = "doc_id", waves: int = 4) -> DataFrame:
-        """One row per tokenized document: its id, ``n_tokens``, ``n_known`` and two scores.
+    def score(self, corpus: Corpus, id_column: str = "doc_id", waves: int = 3) -> DataFrame:
+        """One row per document: its id, ``n_tokens``, ``n_known`` and two scores.
 
         ``score`` is the log10 probability of the text, and ``base_score`` the same under add-one
         unigrams. The blocks are scored in up to ``waves`` parts, of which only one at a time has
         its trigrams on the executors' disks.
         """
-        spark = blocks.sparkSession
-        ship_library(spark)
-        unigrams = spark.read.parquet(f"{self.folder}/unigrams")
-        full_waves = math.ceil(blocks.count() / (4 * spark.sparkContext.defaultParallelism))
-        waves = max(1, min(waves, full_waves))
-        wave = F.pmod(F.col("block") + F.shiftright("block", _ROW_NUMBER_BITS), F.lit(waves))
-        parts = [self._score_wave(blocks.where(wave == n), unigrams) for n in range(waves)]
+        if corpus.vocabulary.name != self.vocabulary_name:
+            raise ValueError("The corpus was not encoded with the vocabulary of this model")
+        blocks = corpus.blocks.drop("learn")
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        waves = max(1, min(waves, blocks.count() // (2 * cores)))
+        wave = F.pmod(F.hash("block"), F.lit(waves))
+        parts = [self._score_blocks(blocks.where(wave == number)) for number in range(waves)]
         return reduce(DataFrame.union, parts).withColumnRenamed("id", id_column)
 
-    def _score_wave(self, blocks: DataFrame, unigrams: DataFrame) -> DataFrame:
-        def ask(block: pa.Table, lexicon: pa.Table) -> pa.Table:
-            questions = self._route(token_slots(block), lexicon).packed()
-            return questions.append_column("block", pa.repeat(block["block"][0], len(questions)))
+    def _write_shards(self, blocks: DataFrame) -> int:
+        """Write all tries and pages, and return the number of distinct bigrams."""
 
-        def add_up(rows: pa.Table, lexicon: pa.Table) -> pa.Table:
-            is_answer = pc.is_valid(rows["shard"])
-            answers = rows.filter(is_answer).sort_by("shard")
-            return self._add_up(rows.filter(pc.invert(is_answer)), lexicon, answers)
+        def write_trie(key: tuple, batches: Batches) -> Batches:
+            yield self._write_trie(key[0].as_py(), batches)
 
-        known = words_of(blocks).drop("count").join(unigrams, "word").drop("word")
-        questions = (
-            blocks.select("block", "tokens")
-            .groupBy("block")
-            .cogroup(_by_block(known))
-            .applyInArrow(ask, "shard long, payload binary, block long")
-        )
+        def write_page(key: tuple, batches: Batches) -> Batches:
+            yield pa.record_batch({"bigrams": [self._write_page(key[0].as_py(), batches)]})
+
+        every_shard = blocks.sparkSession.range(self.shards).select("id", F.lit(b""))
+        trigrams = blocks.mapInArrow(self._count, _PACKED).union(every_shard)
+        words = trigrams.groupBy("target").applyInArrow(write_trie, _PACKED).union(every_shard)
+        pages = save_step(words.groupBy("target").applyInArrow(write_page, "bigrams long"), "pages")
+        return pages.agg(F.sum("bigrams")).first()[0]
+
+    def _count(self, batches: Batches) -> Batches:
+        for block in single_rows(batches):
+            learned = np.append(True, flat(block["learn"]).repeat(flat(block["lengths"])))
+            grams = _Grams(unpack_integers(block["tokens"])[0][learned], self.shards)
+            yield pack_rows(*grams.trigrams(), np.bincount(grams.trigram_at))
+
+    def _write_trie(self, shard: int, batches: Batches) -> pa.RecordBatch:
+        """Returns, for the pages, how many of the trie's bigrams each word starts and ends."""
+        *trigrams, counts = _total_counts(batches)
+        starts = np.flatnonzero(opens_run(*trigrams[:2]))
+        first, second = trigrams[0][starts], trigrams[1][starts]
+        continuations = np.diff(starts, append=len(counts))
+        bigram_counts = np.add.reduceat(counts, starts)
+        TrigramTrie.of(
+            trigrams,
+            bigram=(bigram_counts - self.discount) / self.counts[first],
+            backoff=self.discount * continuations / bigram_counts,
+            trigram=(counts - self.discount) / bigram_counts.repeat(continuations),
+        ).write(self._path(shard, "trie"))
+
+        both = np.concatenate([first, second])
+        pages, lines, places = number_pairs(both % self.shards, both // self.shards)
+        sides = [np.bincount(side, minlength=len(pages)) for side in np.split(places, 2)]
+        return pack_rows(pages, lines, *sides)
+
+    def _write_page(self, shard: int, batches: Batches) -> int:
+        """A page has the distinct followers and predecessors of every word id of one remainder."""
+        neighbours = np.zeros((self.counts.n_words // self.shards + 1, 2), np.uint32)
+        for portion in _portions(batches):
+            lines, *sides = unpack_rows(portion["payload"], 3).T
+            for column, side in zip(neighbours.T, sides, strict=True):
+                column += np.bincount(lines, side, len(column)).astype(np.uint32)
+        with files.create(self._path(shard, "page")) as stream:
+            stream.write(neighbours.tobytes())
+        return int(neighbours[:, 0].sum())
+
+    def _score_blocks(self, blocks: DataFrame) -> DataFrame:
+        def add_up(rows: pa.Table) -> pa.Table:
+            answers = rows.filter(pc.is_valid(rows["target"])).sort_by("target")
+            return self._add_up(rows.filter(pc.is_null(rows["target"])), answers)
+
+        schema = f"{_PACKED}, for_page boolean, block long"
         # Any task can map any shard, so one that gets very many questions is split.
         answers = (
-            questions.hint("rebalance", "shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(self._answer, questions.schema)
+            blocks.select("block", "tokens")
+            .mapInArrow(self._ask, schema)
+            .hint("rebalance", "target")
+            .sortWithinPartitions("target", "for_page")
+            .mapInArrow(self._answer, schema)
         )
         id_type = blocks.schema["ids"].dataType.elementType.simpleString()
-        scores = (
-            blocks.select("block", "ids", "lengths", "tokens")
-            .unionByName(answers, allowMissingColumns=True)
-            .groupBy("block")
-            .cogroup(_by_block(known))
-            .applyInArrow(add_up, f"id {id_type}, {_SCORES}")
-        )
-        return save_step(scores, "scores")
-
-    def _route(self, slots: np.ndarray, lexicon: pa.Table) -> RoutedTrigrams:
-        return RoutedTrigrams(slots, by_slot(lexicon, "id", slots, self.n_words), self.shards)
-
-    def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for questions in _portions(batches):
-            trie = TrigramTrie.open(_shard_path(self.folder, questions["shard"][0].as_py()))
-            ids, offsets = unpack_integers(questions["payload"])
-            codes = as_binaries(trie.look_up(ids.reshape(-1, 3)).ravel(), offsets)
-            yield questions.set_column(1, "payload", codes)
-
-    def _add_up(self, block: pa.Table, lexicon: pa.Table, answers: pa.Table) -> pa.Table:
-        slots = token_slots(block)
-        before, tokens = slots[:-1], slots[1:]
-        codes = np.frombuffer(b"".join(answers["payload"].to_pylist()), np.uint8).reshape(-1, 3)
-        bigram, backoff, trigram = codes.take(self._route(slots, lexicon).places, axis=0).T
-
-        probability = by_slot(lexicon, "probability", slots, self.unknown_probability)[tokens]
-        probability *= by_slot(lexicon, "backoff", slots, 1.0)[before]
+        together = blocks.unionByName(answers, allowMissingColumns=True).groupBy("block")
+        return save_step(together.applyInArrow(add_up, f"id {id_type}, {_SCORES}"), "scores")
+
+    def _ask(self, batches: Batches) -> Batches:
+        for block in single_rows(batches):
+            grams = _Grams(unpack_integers(block["tokens"])[0], self.shards)
+            for for_page, columns in ((False, grams.trigrams()), (True, grams.words()[:2])):
+                rows = pack_rows(*columns)
+                rows = rows.append_column("for_page", pa.repeat(for_page, len(rows)))
+                yield rows.append_column("block", pa.repeat(block["block"][0], len(rows)))
+
+    def _answer(self, batches: Batches) -> Batches:
+        for questions in _portions(batches, "for_page"):
+            shard = questions["target"][0].as_py()
+            numbers, offsets = unpack_integers(questions["payload"])
+            if questions["for_page"][0].as_py():
+                page = np.frombuffer(files.mapped(self._path(shard, "page")), np.uint32)
+                answers = pack_integers(page.reshape(-1, 2)[numbers].ravel(), 2 * offsets)
+            else:
+                trie = TrigramTrie.open(self._path(shard, "trie"))
+                answers = as_binaries(trie.look_up(numbers.reshape(-1, 3)).ravel(), offsets)
+            yield questions.set_column(1, "payload", answers)
+
+    def _add_up(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, _ = unpack_integers(block["tokens"])
+        grams = _Grams(ids, self.shards)
+        pages, lines, before = grams.words()
+        # The last token is an end, like the context of the first.
+        tokens = np.roll(before, -1)
+        counts = self.counts[lines * self.shards + pages]
+        followers, predecessors = unpack_rows(answers["payload"].filter(answers["for_page"]), 2).T
+        from_tries = answers["payload"].filter(pc.invert(answers["for_page"]))
+        codes = np.frombuffer(b"".join(from_tries.to_pylist()), np.uint8).reshape(-1, 3)
+        bigram, backoff, trigram = codes.take(grams.trigram_at, axis=0).T
+
+        probability = self._unigram_probabilities(predecessors)[tokens]
+        probability *= np.where(counts > 0, self.discount * followers / counts.clip(1), 1)[before]
         probability += PROBABILITIES[bigram]
         # The trigram that ends in a token is the one around the token before it.
         with_trigram = PROBABILITIES[trigram[:-1]] + PROBABILITIES[backoff[:-1]] * probability[1:]
-        np.copyto(probability[1:], with_trigram, where=before[1:] != END)
+        np.copyto(probability[1:], with_trigram, where=ids[1:-1] != ids[0])
 
-        counts = by_slot(lexicon, "count", slots, 0)
-        base = np.log10((counts + 1) / (self.n_tokens + self.n_words + 1))
+        base = np.log10((counts + 1) / (self.counts.n_tokens + self.counts.n_words + 1))
         lengths = flat(block["lengths"])
         starts = offsets_of(lengths)[:-1]
         return pa.table(
             {
-                "id": block["ids"].combine_chunks().flatten(),
+                "id": pc.list_flatten(block["ids"]),
                 "n_tokens": lengths,
                 "n_known": np.add.reduceat((counts > 0)[tokens], starts, dtype=np.int64),
                 "base_score": np.add.reduceat(base[tokens], starts),
@@ -176,104 +241,63 @@ class LanguageModel:
             }
         )
 
-
-@dataclass(frozen=True)
-class _TrieBuilder:
-    """Counts trigrams into shard files. Ids below ``class_ends[n]`` occur ``class_counts[n]`` times."""
-
-    folder: str
-    shards: int
-    discount: float
-    class_ends: np.ndarray
-    class_counts: np.ndarray
-
-    def build(self, blocks: DataFrame, words: DataFrame) -> DataFrame:
-        """The distinct ``followers`` and ``predecessors`` of each word; computing it writes the tries.
-
-        A shard's content depends only on the corpus, so a task that is run again changes nothing.
-        """
-
-        def count(block: pa.Table, lexicon: pa.Table) -> pa.Table:
-            slots = token_slots(block, learned_only=True)
-            trigrams = RoutedTrigrams(slots, by_slot(lexicon, "id", slots, 0), self.shards)
-            return trigrams.packed(np.bincount(trigrams.places))
-
-        def write(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield self._write_shard(key[0].as_py(), batches)
-
-        known = words_of(blocks).drop("count").join(words, "word").select("block", "slot", "id")
-        counted = (
-            blocks.select("block", "learn", "lengths", "tokens")
-            .groupBy("block")
-            .cogroup(_by_block(known))
-            .applyInArrow(count, "shard long, payload binary")
-        )
-        every_shard = blocks.sparkSession.range(self.shards).select("id", F.lit(b""))
-        return (
-            counted.union(every_shard)
-            .groupBy("shard")
-            .applyInArrow(write, "id long, followers long, predecessors long")
-            .groupBy("id")
-            .agg(F.sum("followers").alias("followers"), F.sum("predecessors").alias("predecessors"))
-        )
-
-    def _write_shard(self, shard: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
-        *trigrams, counts = _total_counts(batches)
-        starts = np.flatnonzero(opens_run(*trigrams[:2]))
-        first, second = trigrams[0][starts], trigrams[1][starts]
-        continuations = np.diff(starts, append=len(counts))
-        bigram_counts = np.add.reduceat(counts, starts)
-        word_counts = self.class_counts[np.searchsorted(self.class_ends, first, "right")]
-        TrigramTrie.of(
-            trigrams,
-            bigram=(bigram_counts - self.discount) / word_counts,
-            backoff=self.discount * continuations / bigram_counts,
-            trigram=(counts - self.discount) / bigram_counts.repeat(continuations),
-        ).write(_shard_path(self.folder, shard))
-
-        ids, places = np.unique(np.concatenate([first, second]), return_inverse=True)
-        sides = [np.bincount(side, minlength=len(ids)) for side in np.split(places, 2)]
-        return pa.record_batch([ids, *sides], ["id", "followers", "predecessors"])
-
-
-def _numbered_words(blocks: DataFrame) -> DataFrame:
-    """The ``word``, ``count`` and ``id`` of all training tokens; the commonest has the id 0."""
-    learned = words_of(blocks).where("count > 0")
-    totals = save_step(learned.groupBy("word").agg(F.sum("count").alias("count")), "totals")
-    ranked = totals.orderBy(F.desc("count"), "word")
-    stored = save_step(ranked.withColumn("number", F.monotonically_increasing_id()), "words")
-    # Those numbers leave a gap after each partition, which its count of rows closes.
-    partition = F.shiftright("number", _ROW_NUMBER_BITS).cast("int")
-    sizes = dict(stored.groupBy(partition).count().collect())
-    firsts = offsets_of(np.array([sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)]))
-    word_id = F.lit(firsts.tolist())[partition] + F.col("number") % 2**_ROW_NUMBER_BITS
-    return stored.select("word", "count", word_id.alias("id"))
-
-
-def _by_block(lexicons: DataFrame):
-    """Group under a column of its own, which a cogroup can tell from that of the blocks."""
-    return lexicons.withColumnRenamed("block", "of_block").groupBy("of_block")
-
-
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packed rows in slices of bounded size, each for one shard."""
+    def _unigram_probabilities(self, predecessors: np.ndarray) -> np.ndarray:
+        if not self.n_bigrams:
+            return np.ones(len(predecessors))
+        uniform = self.discount * self.counts.n_words / (self.counts.n_words + 1)
+        return ((predecessors - self.discount).clip(0) + uniform) / self.n_bigrams
+
+    def _path(self, shard: int, kind: str) -> str:
+        return f"{self.folder}/shards/{shard // 1000:05d}/{shard % 1000:03d}.{kind}"
+
+
+class _Grams:
+    """The distinct trigrams and words of a block, in the order of their shards.
+
+    Every token is the middle of one trigram; ``trigram_at`` tells of which. A trigram goes to the
+    shard of its first two words.
+    """
+
+    def __init__(self, ids: np.ndarray, shards: int) -> None:
+        end = ids[0]
+        following = np.where(ids[1:] == end, end, np.roll(ids[1:], -1))
+        self._shards = shards
+        self._first, self._second, self._bigram_at = number_pairs(ids[:-1], ids[1:])
+        mixed = (self._first * 0x2545F4914F6CDD1D + self._second) * 0x5851F42D4C957F2D
+        self._targets = ((mixed.view(np.uint64) >> 32) * shards >> 32).view(np.int64)
+        self._order = np.argsort(self._targets.astype(np.min_scalar_type(shards)), kind="stable")
+        ranks = np.empty_like(self._order)
+        ranks[self._order] = np.arange(len(ranks))
+        self._ranked, self._third, self.trigram_at = number_pairs(ranks[self._bigram_at], following)
+
+    def trigrams(self) -> list[np.ndarray]:
+        """The shard and the three words of each trigram."""
+        bigrams = self._order[self._ranked]
+        return [self._targets[bigrams], self._first[bigrams], self._second[bigrams], self._third]
+
+    def words(self) -> list[np.ndarray]:
+        """The page and line of each word, and for each token which word comes before it."""
+        new_word = opens_run(self._first)
+        ids = self._first[new_word]
+        pages, lines, places = number_pairs(ids % self._shards, ids // self._shards)
+        return [pages, lines, places[np.cumsum(new_word) - 1][self._bigram_at]]
+
+
+def _portions(batches: Batches, *keys: str) -> Batches:
+    """Packed rows in slices of bounded size, each with one target and one value of the keys."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["payload"]).to_numpy())[:-1]
-        yield from slices_of(batch, batch["shard"].to_numpy(), starts // _PORTION_BYTES)
+        columns = [batch[key].to_numpy(zero_copy_only=False) for key in ("target", *keys)]
+        yield from slices_of(batch, *columns, starts // _PORTION_BYTES)
 
 
-def _total_counts(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+def _total_counts(batches: Batches) -> list[np.ndarray]:
     """Three columns of sorted distinct trigrams, and their counts summed over all blocks."""
     totals = [np.empty(0, np.int64)] * 4
     for portion in _portions(batches):
-        received = unpack_integers(portion["payload"])[0].reshape(-1, 4).T
-        first, second, third, counts = map(np.append, totals, received)
+        first, second, third, counts = map(np.append, totals, unpack_rows(portion["payload"], 4).T)
         first, second, bigrams = number_pairs(first, second)
         bigrams, third, places = number_pairs(bigrams, third)
         counts = np.bincount(places, counts).astype(np.int64)
         totals = [first[bigrams], second[bigrams], third, counts]
     return totals
-
-
-def _shard_path(folder: str, shard: int) -> str:
-    return f"{folder}/tries/{shard // 1000:05d}/{shard % 1000:03d}.trie"

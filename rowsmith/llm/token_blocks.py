@@ -1,115 +1,136 @@
-"""A corpus as blocks of word numbers, and the exchange of their trigrams with a sharded model.
+"""A corpus as blocks of word ids.
 
-A block holds a few megabytes of whole documents and its own list of distinct words, so only those
-are joined with a vocabulary. Its distinct trigrams travel as one packed row per shard. A word or
-trigram, however frequent, is thus shuffled once per block.
+A block holds a few megabytes of whole documents. Only its distinct words meet the vocabulary, as
+one packed row per hash bucket, so a word is shuffled once per block however frequent it is.
+
+The tokens of a text are its words between ASCII white space, with A to Z lower-cased, and then one
+end, which is the empty word. Null and empty texts have only the end. Repeated rows count each
+time, and columns other than the id and the text are ignored.
 """
 
-from collections.abc import Iterator
+import uuid
+import zlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rowsmith.functions.columns import column_named
 from rowsmith.llm.arrays import (
     as_lists,
-    flat,
-    number_pairs,
     offsets_of,
-    opens_run,
     pack_integers,
+    pack_rows,
+    single_rows,
     slices_of,
     unpack_integers,
+    unpack_rows,
 )
 from rowsmith.llm.documents import or_empty
-from rowsmith.llm.runtime import on_all_cores, save_step, ship_library
+from rowsmith.llm.runtime import on_all_cores, save_step, share_count, ship_library
+from rowsmith.sources.storage import temporary_dir
 
 _BLOCK_BYTES = 2**23
-# The end of a text is the empty word, which is the first word of every block.
-END = 0
+_WORDS_PER_BUCKET = 500_000
+# Spark numbers the rows of a partition in this many bits, and puts the partition above them.
+_ROW_NUMBER_BITS = 33
 
 
-def tokenize(
-    documents: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    learn_from: Column | bool = True,
-) -> DataFrame:
-    """Store the documents as blocks for a model to learn from or to score.
+@dataclass(frozen=True)
+class Vocabulary:
+    """A table of ``word``, ``count`` and ``id``. Ids run from 0, commonest word first.
 
-    The tokens of a text are its words between ASCII white space, with A to Z lower-cased, and then
-    one end. Null and empty texts have only the end. A model learns from the rows for which
-    ``learn_from`` is true, repeated ones each time. Other columns are ignored.
+    Every other word has the id ``size``. The ``name`` tells one numbering from another.
     """
-    ship_library(documents.sparkSession)
-    rows = on_all_cores(documents).select(
-        column_named(id_column).alias("id"),
-        or_empty(column_named(text_column)).alias("text"),
-        F.coalesce(F.lit(learn_from), F.lit(False)).alias("learn"),
-    )
-    schema = (
-        f"ids array<{rows.schema['id'].dataType.simpleString()}>, learn array<boolean>,"
-        " lengths array<long>, tokens binary, words array<string>, counts array<long>"
-    )
-    blocks = rows.mapInArrow(_tokenize, schema).withColumn("block", F.monotonically_increasing_id())
-    return save_step(blocks, "blocks")
-
 
-def words_of(blocks: DataFrame) -> DataFrame:
-    """Each ``word`` of each ``block``, with its ``slot`` there and its ``count`` for learning."""
-    entries = F.posexplode(F.arrays_zip("words", "counts")).alias("slot", "entry")
-    rows = blocks.select("block", entries).select("block", "slot", "entry.*")
-    return rows.toDF("block", "slot", "word", "count")
+    words: DataFrame
+    size: int
+    name: str
 
 
-def token_slots(block: pa.Table, learned_only: bool = False) -> np.ndarray:
-    """The slots of a block's tokens, after one more end that is the context of the first word."""
-    slots, _ = unpack_integers(block["tokens"])
-    if learned_only:
-        slots = slots[flat(block["learn"]).repeat(flat(block["lengths"]))]
-    return np.append(END, slots)
+@dataclass(frozen=True)
+class Corpus:
+    """Blocks of documents: their ``ids``, ``learn`` flags, ``lengths`` and packed ``tokens``.
 
+    The tokens of a block start with one more end, which is the context of the first word.
+    """
 
-def by_slot(lexicon: pa.Table, name: str, slots: np.ndarray, unknown: float) -> np.ndarray:
-    """A column of the block's known words as an array that covers all the given slots."""
-    known = lexicon["slot"].to_numpy()
-    values = np.full(max(slots.max(), known.max(initial=0)) + 1, unknown)
-    values[known] = lexicon[name].to_numpy()
-    return values
+    blocks: DataFrame
+    vocabulary: Vocabulary
 
 
-class RoutedTrigrams:
-    """The distinct trigrams of a block, in order of the shard of their first two words.
+def encode_corpus(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    learn_from: Column | bool = True,
+    vocabulary: Vocabulary | None = None,
+) -> Corpus:
+    """Store documents as word ids, for a model to learn from or to score.
 
-    Every token is the middle of one trigram; ``places`` tells of which.
+    Unless it is given, the vocabulary is all words of the rows for which ``learn_from`` is true.
     """
-
-    def __init__(self, slots: np.ndarray, word_ids: np.ndarray, shard_count: int) -> None:
-        ids = word_ids[slots]
-        following = np.where(slots[1:] == END, ids[0], np.roll(ids[1:], -1))
-        first, second, bigrams = number_pairs(ids[:-1], ids[1:])
-        mixed = (first * 0x2545F4914F6CDD1D + second) * 0x5851F42D4C957F2D
-        shards = (mixed.view(np.uint64) >> 32) * shard_count >> 32
-        order = np.argsort(shards.astype(np.min_scalar_type(shard_count)), kind="stable")
-        ranks = np.empty_like(order)
-        ranks[order] = np.arange(len(order))
-        ranked, third, self.places = number_pairs(ranks[bigrams], following)
-        bigrams = order[ranked]
-        self._shards = shards[bigrams].view(np.int64)
-        self._columns = [first[bigrams], second[bigrams], third]
-
-    def packed(self, *more: np.ndarray) -> pa.Table:
-        """One row per ``shard``, with its trigrams and any further columns as its ``payload``."""
-        rows = np.column_stack([*self._columns, *more])
-        starts = np.flatnonzero(opens_run(self._shards))
-        payloads = pack_integers(rows.ravel(), np.append(starts, len(rows)) * rows.shape[1])
-        return pa.table({"shard": self._shards[starts], "payload": payloads})
-
-
-def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spark = documents.sparkSession
+    ship_library(spark)
+    rows = on_all_cores(documents).select(
+        column_named(id_column).alias("id"),
+        or_empty(column_named(text_column)).alias("text"),
+        F.coalesce(F.lit(learn_from), F.lit(False)).alias("learn"),
+    )
+    id_type = rows.schema["id"].dataType.simpleString()
+    schema = f"ids array<{id_type}>, learn array<boolean>, lengths array<long>, tokens binary"
+    split = rows.mapInArrow(_split, f"{schema}, words string, counts binary, n_words long")
+
+    with temporary_dir(spark, "words") as folder:
+        blocks = save_step(split.withColumn("block", F.monotonically_increasing_id()), "all", folder)
+        n_words = blocks.agg(F.zeroifnull(F.sum("n_words"))).first()[0]
+        buckets = share_count(spark, n_words, _WORDS_PER_BUCKET)
+        by_bucket = (
+            blocks.select("block", "words", "counts")
+            .mapInArrow(
+                partial(_deal_words, buckets=buckets),
+                "target long, payload binary, words string, block long",
+            )
+            .groupBy("target")
+        )
+        vocabulary = vocabulary or _count_words(by_bucket, folder)
+        bucket = (F.crc32("word") % buckets).alias("bucket")
+        known = vocabulary.words.select(bucket, "word", "id").groupBy("bucket")
+        lexicons = by_bucket.cogroup(known).applyInArrow(_find_ids, "block long, lexicon binary")
+        encoded = (
+            blocks.drop("words", "counts")
+            .unionByName(lexicons, allowMissingColumns=True)
+            .groupBy("block")
+            .applyInArrow(_renumbering(vocabulary.size), f"block long, {schema}")
+        )
+        return Corpus(save_step(encoded, "blocks"), vocabulary)
+
+
+def _count_words(by_bucket: GroupedData, folder: str) -> Vocabulary:
+    def add_up(received: pa.Table) -> pa.Table:
+        _, counts = unpack_rows(received["payload"], 2).T
+        words = pa.table({"word": _words_in(received), "count": counts}).filter(counts > 0)
+        totals = words.group_by("word", use_threads=False).aggregate([("count", "sum")])
+        return totals.rename_columns({"count_sum": "count"})
+
+    totals = save_step(by_bucket.applyInArrow(add_up, "word string, count long"), "totals", folder)
+    ranked = totals.orderBy(F.desc("count"), "word")
+    stored = save_step(ranked.withColumn("number", F.monotonically_increasing_id()), "vocabulary")
+    # Those numbers leave a gap after each partition, which its count of rows closes.
+    partition = F.shiftright("number", _ROW_NUMBER_BITS).cast("int")
+    sizes = dict(stored.groupBy(partition).count().collect())
+    firsts = offsets_of(np.array([sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)]))
+    word_id = F.lit(firsts.tolist())[partition] + F.col("number") % 2**_ROW_NUMBER_BITS
+    words = stored.select("word", "count", word_id.alias("id"))
+    return Vocabulary(words, sum(sizes.values()), uuid.uuid4().hex)
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy() + 1)
         block_count = starts[-1] // _BLOCK_BYTES + 1
@@ -117,22 +138,64 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _as_block(documents: pa.RecordBatch) -> pa.RecordBatch:
+    """A block whose tokens are still slots in its own list of words. The end has slot 0."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(documents["text"]))
     found = split.flatten()
     encoded = pa.concat_arrays([pa.array([""], found.type), found]).dictionary_encode()
-    slots = encoded.indices.to_numpy()[1:]
+    slots, words = encoded.indices.to_numpy()[1:], encoded.dictionary
     # White space at either end of a text splits off an empty string, which is no word.
-    is_word = slots != END
+    is_word = slots > 0
     bounds = offsets_of(is_word)[offsets_of(pc.list_value_length(split).to_numpy())]
-    tokens, lengths = np.insert(slots[is_word], bounds[1:], END), np.diff(bounds) + 1
+    tokens, lengths = np.insert(slots[is_word], bounds, 0), np.diff(bounds) + 1
     learned = documents["learn"].to_numpy(zero_copy_only=False).repeat(lengths)
     return pa.record_batch(
         {
             "ids": as_lists(documents["id"]),
             "learn": as_lists(documents["learn"]),
             "lengths": as_lists(lengths),
-            "tokens": pack_integers(tokens, np.array([0, len(tokens)])),
-            "words": as_lists(encoded.dictionary),
-            "counts": as_lists(np.bincount(tokens[learned], minlength=len(encoded.dictionary))),
+            "tokens": pack_integers(tokens),
+            "words": pc.binary_join(as_lists(words), " "),
+            "counts": pack_integers(np.bincount(tokens[1:][learned], minlength=len(words))),
+            "n_words": [len(words)],
         }
     )
+
+
+def _words_in(rows: pa.Table | pa.RecordBatch) -> pa.Array | pa.ChunkedArray:
+    return pc.list_flatten(pc.split_pattern(rows["words"], " "))
+
+
+def _deal_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each block and bucket, the words with their slots and counts."""
+    for block in single_rows(batches):
+        hashes = map(zlib.crc32, block["words"][0].as_buffer().to_pybytes().split(b" "))
+        targets = np.fromiter(hashes, np.int64) % buckets
+        slots = np.argsort(targets, kind="stable")
+        counts, _ = unpack_integers(block["counts"])
+        rows = pack_rows(targets[slots], slots, counts[slots])
+        offsets = np.searchsorted(targets[slots], np.append(rows["target"], buckets))
+        words = pc.binary_join(as_lists(_words_in(block).take(slots), offsets), " ")
+        rows = rows.append_column("words", words)
+        yield rows.append_column("block", pa.repeat(block["block"][0], len(rows)))
+
+
+def _find_ids(received: pa.Table, known: pa.Table) -> pa.Table:
+    """Answer each block with the slot and id of each of its known words."""
+    places = pc.index_in(_words_in(received), known["word"].combine_chunks()).fill_null(-1).to_numpy()
+    found = np.flatnonzero(places >= 0)
+    numbers, offsets = unpack_integers(received["payload"])
+    pairs = np.column_stack([numbers[::2][found], known["id"].to_numpy()[places[found]]])
+    lexicons = pack_integers(pairs.ravel(), 2 * np.searchsorted(found, offsets // 2))
+    return pa.table({"block": received["block"], "lexicon": lexicons})
+
+
+def _renumbering(unknown_id: int) -> Callable[[pa.Table], pa.Table]:
+    def renumber(rows: pa.Table) -> pa.Table:
+        block = rows.filter(pc.is_valid(rows["tokens"]))
+        slots, ids = unpack_rows(rows["lexicon"].drop_null(), 2).T
+        by_slot = np.full(block["n_words"][0].as_py(), unknown_id)
+        by_slot[slots] = ids
+        tokens = pack_integers(by_slot[unpack_integers(block["tokens"])[0]])
+        return block.select(["block", "ids", "learn", "lengths"]).append_column("tokens", tokens)
+
+    return renumber

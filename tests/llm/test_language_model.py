@@ -1,6 +1,7 @@
 import bisect
 import math
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from rowsmith.llm.arrays import offsets_of, pack_integers, unpack_integers
 from rowsmith.llm.elias_fano import PROBABILITIES, EliasFano, quantise
 from rowsmith.llm.language_model import LanguageModel
-from rowsmith.llm.token_blocks import tokenize
+from rowsmith.llm.token_blocks import encode_corpus
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.samples import ODD_ROWS, corpus, prose
 
@@ -69,26 +70,30 @@ def test_scores_equal_those_of_a_model_on_dictionaries(spark, tmp_path):
     rows = [*ODD_ROWS, *[(n, prose(n, 60, 5 + n)) for n in range(90)], (91, prose(1, 20_000, 60))]
     rows += [(93, "words that were never seen"), (96, "THE same")]
     documents = corpus(spark, rows)
-    blocks = tokenize(documents, learn_from=F.col("doc_id") % 3 > 0)
-    LanguageModel.train(blocks, str(tmp_path), DISCOUNT)
+    encoded = encode_corpus(documents, learn_from=F.col("doc_id") % 3 > 0)
+    LanguageModel.train(encoded, str(tmp_path), DISCOUNT)
     model = LanguageModel.load(spark, str(tmp_path))
     plain = PlainModel([text for n, text in rows if n and n % 3])
-    assert_same_rows(model.score(blocks), [(n, *plain.scores(text)) for n, text in rows])
+    assert_same_rows(model.score(encoded), [(n, *plain.scores(text)) for n, text in rows])
 
 
 def test_a_model_of_one_text_scores_a_table_of_many_blocks(spark, configure):
-    model = LanguageModel.train(tokenize(corpus(spark, [(1, "e t")])), discount=DISCOUNT)
+    model = LanguageModel.train(encode_corpus(corpus(spark, [(1, "e t")])), discount=DISCOUNT)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     rows = [(n, prose(n, 9, 4)) for n in range(5 * spark.sparkContext.defaultParallelism)]
     expected = [(n, *PlainModel(["e t"]).scores(text)) for n, text in rows]
-    assert_same_rows(model.score(tokenize(corpus(spark, rows))), expected)
+    encoded = encode_corpus(corpus(spark, rows), vocabulary=model.vocabulary(spark))
+    assert_same_rows(model.score(encoded), expected)
+    with pytest.raises(ValueError, match="vocabulary"):
+        replace(model, vocabulary_name="another").score(encoded)
 
 
 def test_a_model_of_nothing_scores_zero(spark):
-    nothing = tokenize(corpus(spark, []))
+    nothing = encode_corpus(corpus(spark, []))
     model = LanguageModel.train(nothing)
     assert rows_of(model.score(nothing)) == []
-    assert rows_of(model.score(tokenize(corpus(spark, [(1, "a b")])))) == [(1, 3, 0, 0.0, 0.0)]
+    some = encode_corpus(corpus(spark, [(1, "a b")]), vocabulary=nothing.vocabulary)
+    assert rows_of(model.score(some)) == [(1, 3, 0, 0.0, 0.0)]
 
 
 @pytest.mark.parametrize("context", [(b"e", b"t"), (b"new", b"t"), (b"e", b"new"), (b"", b"")])
