@@ -1,82 +1,97 @@
-"""Byte-level BPE as Spark expressions: no Python runs on the executors and no text is shuffled.
+"""Byte-level BPE whose merging and decoding are Spark higher-order functions.
 
-A word is held as a byte array with one fixed-width cell per token, such as ``00104,00105,``. A
-fold looks up every pair of neighbouring cells in a literal rank map and merges the best pair,
-until none is left.
+A fold over the bytes of a word merges the neighbouring tokens that rank best in a literal map,
+until no pair has a rank. Only distinct words are folded. Arrow cuts the texts into words and puts
+the folded ids back in their places, so the corpus is never shuffled.
 """
 
 import base64
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from rowsmith.llm import files
+from rowsmith.llm.arrays import as_binaries, as_lists, offsets_of, opens_run
 from rowsmith.llm.documents import Documents, concat_bytes
-from rowsmith.llm.runtime import on_all_cores, save_step
+from rowsmith.llm.runtime import on_all_cores, save_step, share_count, ship_library
+from rowsmith.sources.storage import scratch_dir
 
 # The words that are encoded separately: contractions, letters, digits, symbols and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The bytes with which white space can start in UTF-8.
+_MAY_START_SPACE = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"))
+_PORTION_BYTES = 2**23
+_MAX_SHARED_BYTES = 64
 _SPARK_HASH_SEED = 42
-# Spark searches a map from end to end, so large maps are split into hash buckets of about this size.
-_BUCKET_SIZE = 2
+# In the fold, each token is the character with its id above this code point.
+_FIRST_SYMBOL = 0x10000
+_FINISHED = "."
 
 
 class ByteBpe:
     """A tokenizer given by the rank of each piece of bytes. The rank is also the token id."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        digits = len(str(max(ranks.values())))
-        cells = {piece: f"{rank:0{digits}d}," for piece, rank in ranks.items()}
-        # A value is the merged cell and then the pair, so the least value is the best merge.
-        buckets = [{} for _ in range(len(ranks) // _BUCKET_SIZE)]
+        symbols = {piece: chr(_FIRST_SYMBOL + rank) for piece, rank in ranks.items()}
+        # Spark searches a map from end to end, so the rank map is an array of small hash buckets.
+        # A value is the merged token followed by the pair, which makes the least the best merge.
+        self._mask = 2 ** (len(ranks).bit_length() - 2) - 1
+        buckets = [{} for _ in range(self._mask + 1)]
         pieces = [None] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
             pieces[rank] = base64.b64encode(piece).decode()
             if len(piece) > 1:
-                pair = "".join(cells[half] for half in _halves(piece, ranks))
-                bucket = xxh64_intdigest(pair.encode(), _SPARK_HASH_SEED) >> 1
-                buckets[bucket % len(buckets)][pair] = cells[piece] + pair
-        self._pattern = pattern
-        self._width = digits + 1
-        self._byte_cells = "".join(cells[bytes([byte])] for byte in range(256)).encode()
-        self._bucket_count = len(buckets)
-        self._rank_map = json.dumps(buckets)
-        self._pieces = json.dumps(pieces)
+                pair = "".join(symbols[half] for half in _halves(piece, ranks))
+                bucket = xxh64_intdigest(pair.encode(), _SPARK_HASH_SEED) & self._mask
+                buckets[bucket][pair] = symbols[piece] + pair
+        self._byte_symbols = "".join(symbols[bytes([byte])] for byte in range(256))
+        self._rank_map, self._pieces = (
+            json.dumps(table, ensure_ascii=False, separators=",:") for table in (buckets, pieces)
+        )
 
     @classmethod
-    def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
+    def from_file(cls, path: str | Path) -> "ByteBpe":
         """Load a ``.tiktoken`` file: a base64 piece and its rank on each line."""
-        lines = [line.split() for line in Path(path).read_bytes().splitlines() if line]
-        return cls({base64.b64decode(piece): int(rank) for piece, rank in lines}, pattern)
+        lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
+        return cls({base64.b64decode(piece): int(rank) for piece, rank in lines})
 
     def encode(
-        self, documents: DataFrame, text_column: str = "text", shared_words: int = 500_000
+        self, documents: DataFrame, text_column: str = "text", shared_words: int = 2_000_000
     ) -> DataFrame:
         """Add ``token_ids``. Null and empty texts get none, and special strings are plain text.
 
-        The distinct words of the corpus are counted, and each that recurs is folded once into a
-        table that all tasks share. ``shared_words`` bounds that table, at about 100 bytes a word.
-        The rarest words are folded where they stand, which gives the same ids and costs less
-        than shuffling the corpus to them.
+        Each word that recurs in the corpus is folded once, into a stored table that every task
+        reads. ``shared_words`` bounds that table, at about 35 bytes a word. The other words are
+        folded where they stand, which gives the same ids.
         """
+        ship_library(documents.sparkSession)
         table = Documents(on_all_cores(documents), text_column)
-        words = F.regexp_extract_all(table.text, F.lit(f"(?U){self._pattern}"), 0)
-        occurrences = table.rows.select(F.explode(words).alias("word"))
-        shared, bucket_count = self._fold_distinct(occurrences, shared_words)
+        path = self._fold_recurring(table.rows.select(table.text.alias("text")), shared_words)
+
+        @F.arrow_udf("struct<known: array<array<int>>, rare: array<string>>")
+        def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            shared = files.read_parquet(path)
+            for batch in batches:
+                yield from (_around_rare_words(texts, shared) for texts in _portions(batch))
 
-        def ids_of(word: Column) -> Column:
-            known = F.col("shared")[_bucket(word, bucket_count)][word]
-            return F.coalesce(known, self.encode_word(word))
+        def with_rare_word(known: Column, word: Column) -> Column:
+            return F.when(word.isNull(), known).otherwise(F.concat(known, self.encode_word(word)))
 
-        # A lambda may not name a subquery, but Spark puts it there when the column is used once.
-        rows = table.rows.withColumn("shared", shared)
-        return table.restore(rows, token_ids=F.flatten(F.transform(words, ids_of)))
+        rows = table.rows.withColumn("parts", look_up(table.text))
+        token_ids = F.flatten(F.zip_with("parts.known", "parts.rare", with_rare_word))
+        return table.restore(rows, token_ids=token_ids)
 
     def encode_word(self, word: Column) -> Column:
         """The token ids of one non-empty word.
@@ -84,58 +99,53 @@ class ByteBpe:
         A step merges all occurrences of the best pair, so the time that a very long word takes is
         its length times its distinct merges, not its length squared.
         """
-        width = self._width
         rank_map = F.from_json(F.lit(self._rank_map), "array<map<string, string>>")
-        content = word.cast("binary")
 
-        def cell_of_byte(place: Column) -> Column:
-            byte = F.ascii(F.decode(F.substring(content, place, 1), "ISO-8859-1"))
-            return F.substring(F.lit(self._byte_cells), byte * width + 1, width)
-
-        def step(state: Column, _: Column) -> Column:
-            def merge_at(place: Column) -> Column:
-                pair = F.substring(state.cells, place, 2 * width).cast("string")
-                return rank_map[_bucket(pair, self._bucket_count)][pair]
+        def merge_of(pair: Column) -> Column:
+            return rank_map[F.xxhash64(pair).bitwiseAND(self._mask)][pair]
 
+        def step(tokens: Column, _: Column) -> Column:
             def apply(merge: Column) -> Column:
-                pair, merged = F.substring(merge, width + 1, 2 * width), F.substring(merge, 1, width)
-                cells = F.replace(state.cells.cast("string"), pair, merged).cast("binary")
-                return _state(F.coalesce(cells, state.cells), merge.isNull())
+                merged = F.replace(tokens, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
+                return F.coalesce(merged, F.concat(tokens, F.lit(_FINISHED)))
 
-            places = F.sequence(F.lit(1), F.length(state.cells), F.lit(width))
-            best = F.array_min(F.transform(places, merge_at))
-            return F.when(state.done, state).otherwise(_with_value(best, apply))
+            best = F.array_min(F.transform(_each("(?=(..)).", tokens), merge_of))
+            # Spark shares no subexpressions in a lambda, so the best merge is passed into another.
+            stepped = F.transform(F.array(best), apply)[0]
+            return F.when(tokens.endswith(_FINISHED), tokens).otherwise(stepped)
 
-        def ids_in(state: Column) -> Column:
-            return F.split(F.rtrim(state.cells.cast("string"), F.lit(",")), ",").cast("array<int>")
+        def ids_of(tokens: Column) -> Column:
+            symbols = _each(f"([^{_FINISHED}])", tokens)
+            return F.transform(symbols, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
-        each_byte = F.sequence(F.lit(1), F.length(content))
-        unmerged = _state(concat_bytes(F.transform(each_byte, cell_of_byte)), F.lit(False))
-        return F.aggregate(each_byte, unmerged, step, ids_in)
+        content = F.decode(word.cast("binary"), "ISO-8859-1")
+        unmerged = F.translate(content, bytes(range(256)).decode("latin-1"), self._byte_symbols)
+        return F.aggregate(F.split(content, ""), unmerged, step, ids_of)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that the ids stand for. Null gives null; an unknown id adds nothing."""
         pieces = F.from_json(F.lit(self._pieces), "array<binary>").cast("array<string>")
         return concat_bytes(F.transform(token_ids, lambda token_id: F.get(pieces, token_id)))
 
-    def _fold_distinct(self, occurrences: DataFrame, limit: int) -> tuple[Column, int]:
-        """The ids of the commonest short words as one array of maps, and the length of the array."""
-        spark = occurrences.sparkSession
-        counts = occurrences.where(F.octet_length("word") <= 64).groupBy("word").count()
-        common = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(limit)
-        entry = F.struct("word", self.encode_word(F.col("word")).alias("ids"))
-        spread = common.repartition(spark.sparkContext.defaultParallelism)
-        entries = save_step(spread.select(entry.alias("entry")), "words")
-        bucket_count = entries.count() // _BUCKET_SIZE + 1
-        buckets = (
-            entries.withColumn("id", _bucket(F.col("entry.word"), bucket_count))
-            .unionByName(spark.range(bucket_count), allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.collect_list("entry").alias("entries"))
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))
-        maps = F.transform(in_order, lambda bucket: F.map_from_entries(bucket.entries))
-        return buckets.agg(maps).scalar(), bucket_count
+    def _fold_recurring(self, texts: DataFrame, limit: int) -> str:
+        """Store ``word`` and ``ids`` of the commonest recurring words, and return the path."""
+        spark = texts.sparkSession
+        counted = texts.mapInArrow(_count_words, "word string, count long")
+        totals = counted.groupBy("word").agg(F.sum("count").alias("uses"))
+        recurring = save_step(totals.where("uses > 1"), "words")
+        # A corpus of n words has fewer than sqrt(2n) different counts.
+        classes = sorted(recurring.groupBy("uses").count().collect(), reverse=True)
+        taken, too_few_uses = 0, 1
+        for uses, words in classes:
+            if taken + words > limit:
+                too_few_uses = uses
+                break
+            taken += words
+        common = recurring.where(F.col("uses") > too_few_uses)
+        spread = common.repartition(share_count(spark, taken, 100_000))
+        folder = scratch_dir(spark, "shared")
+        save_step(spread.select("word", self.encode_word(F.col("word")).alias("ids")), "ids", folder)
+        return f"{folder}/ids"
 
 
 def _halves(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
@@ -146,7 +156,7 @@ def _halves(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     own = ranks[piece]
     parts = [piece[place : place + 1] for place in range(len(piece))]
     while len(parts) > 2:
-        merges = [ranks.get(left + right, own) for left, right in zip(parts, parts[1:])]
+        merges = [ranks.get(left + right, own) for left, right in pairwise(parts)]
         if min(merges) >= own:
             raise ValueError(f"Token {own} is not the merge of two tokens of better rank")
         place = merges.index(min(merges))
@@ -154,14 +164,65 @@ def _halves(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return parts
 
 
-def _bucket(key: Column, bucket_count: int) -> Column:
-    return (F.shiftrightunsigned(F.xxhash64(key), 1) % bucket_count).cast("int")
+def _each(pattern: str, text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern))
 
 
-def _state(cells: Column, done: Column) -> Column:
-    return F.struct(cells.alias("cells"), done.alias("done"))
+def _portions(texts: pa.Array) -> Iterator[pa.Array]:
+    starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+    portion_of = starts[:-1] * (starts[-1] // _PORTION_BYTES + 1) // max(1, starts[-1])
+    bounds = [*np.flatnonzero(opens_run(portion_of)), len(texts)]
+    return (texts[start:end] for start, end in pairwise(bounds))
 
 
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing the value once. Spark shares no subexpressions in a lambda."""
-    return F.transform(F.array(value), use)[0]
+def _split(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words of some texts, and each text as a list of places among them.
+
+    A space before anything but white space always starts a word. The texts are cut there first,
+    so that the pattern has to read each distinct chunk only once.
+    """
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    bounds = offsets_of(pc.binary_length(texts).to_numpy())
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    chunks = as_binaries(data, cuts).view(pa.string()).dictionary_encode()
+    found = map(regex.compile(SPLIT_PATTERN).findall, chunks.dictionary.to_numpy(False))
+    in_chunks = pa.array(found, pa.list_(pa.string()), size=len(chunks.dictionary))
+    words = in_chunks.values.dictionary_encode()
+    places = as_lists(words.indices, in_chunks.offsets.to_numpy()).take(chunks.indices)
+    offsets = places.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+    return words.dictionary, as_lists(places.values, offsets)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = pa.concat_tables(
+            pa.table({"word": words, "count": np.bincount(places.values.to_numpy())})
+            for words, places in map(_split, _portions(batch["text"]))
+        )
+        totals = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
+        short = totals.filter(pc.less_equal(pc.binary_length(totals["word"]), _MAX_SHARED_BYTES))
+        yield from short.rename_columns({"count_sum": "count"}).to_batches()
+
+
+def _around_rare_words(texts: pa.Array, shared: pa.Table) -> pa.StructArray:
+    """Each text's ``rare`` words, and the ``known`` ids before each of them and after the last."""
+    words, places = _split(texts)
+    matches = pc.index_in(shared["word"], words)
+    ids = shared["ids"].filter(pc.is_valid(matches)).combine_chunks()
+    row_of = np.full(len(words), -1, np.int32)
+    row_of[matches.drop_null().to_numpy()] = np.arange(len(ids))
+
+    rows = row_of[places.values.to_numpy()]
+    in_place = ids.take(pa.array(rows, mask=rows < 0))
+    rare, text_bounds = np.flatnonzero(rows < 0), places.offsets.to_numpy()
+    rare_bounds = np.searchsorted(rare, text_bounds)
+    run_bounds = in_place.offsets.to_numpy()[np.insert(rare, rare_bounds, text_bounds)]
+    runs = as_lists(in_place.values, run_bounds)
+    fields = [
+        as_lists(runs, rare_bounds + np.arange(len(rare_bounds))),
+        as_lists(words.take(places.values.take(rare)), rare_bounds),
+    ]
+    return pa.StructArray.from_arrays(fields, ["known", "rare"])

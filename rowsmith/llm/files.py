@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 _BUFFER_BYTES = 2**20
@@ -32,6 +33,12 @@ def open_stream(path: str) -> pa.NativeFile:
     return system.open_input_stream(location, None, _BUFFER_BYTES)
 
 
+def read_parquet(path: str) -> pa.Table:
+    """A whole table that Spark has written. The caller knows it to be small."""
+    system, location = _locate(path)
+    return pq.read_table(location, filesystem=system, use_threads=False).combine_chunks()
+
+
 def mapped(path: str) -> pa.Buffer:
     """A file as mapped memory. One that is not on a mounted file system is fetched into a map."""
     system, location = _locate(path)

@@ -45,7 +45,9 @@ def test_a_token_that_no_merge_makes_is_refused():
         ByteBpe({bytes([byte]): byte for byte in range(256)} | {b"abc": 256})
 
 
-def test_the_job_digests_every_document_without_python(spark, small_dir, library):
+def test_the_job_digests_every_document_without_shuffling_it(spark, small_dir, library, configure):
+    configure("spark.sql.files.maxPartitionBytes", "100k")
+
     def report(doc_id, text):
         ids = library.encode_ordinary(text)
         listed = ",".join(map(str, ids))
@@ -54,4 +56,4 @@ def test_the_job_digests_every_document_without_python(spark, small_dir, library
     result = jobs.encode_documents(spark, small_dir)
     documents = stored_rows(small_dir, "documents", "doc_id", "text")
     assert_same_rows(result, [report(*row) for row in documents])
-    assert "EvalPython" not in physical_plan(result)
+    assert "Exchange" not in physical_plan(result)
