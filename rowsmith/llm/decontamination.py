@@ -20,7 +20,7 @@ from rowsmith.llm.documents import Documents, digest, or_empty
 from rowsmith.llm.runtime import on_all_cores, save_step
 from rowsmith.operators.skew import lookup_join
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z\x80-\x{10FFFF}A-Z0-9]+"
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,8 @@ def find_contamination(
     table = Documents(on_all_cores(documents), text_column)
     findings = _findings(table, benchmark)
     # Counted before the join, so that the texts stay out of it unless the caller needs them.
-    counted = table.keyed().withColumn("n_words", F.size(_words(table.text)).cast("long"))
+    n_words = F.regexp_count(table.text, F.lit(_WORD)).cast("long")
+    counted = table.keyed().withColumn("n_words", n_words)
     return table.restore(
         lookup_join(counted, findings, "key", "left"),
         n_words=F.col("n_words"),
