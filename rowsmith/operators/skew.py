@@ -5,6 +5,7 @@ where every row of a hot key has to come out again.
 """
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,34 +18,27 @@ from rowsmith.sources.storage import materialize
 
 # Hot keys are looked for in a sample. They decide where rows are processed, never the result.
 _SAMPLE_FRACTION = 0.01
-_SALT, _SALT_COUNT, _HOT_KEY = "_salt", "_salt_count", "_hot_key"
+_SALT = "_salt"
 
 
 class _HotKeys:
     """The keys of ``rows`` that would each fill more than half of an average shuffle partition.
 
-    By that definition there are fewer than two per partition, which bounds the broadcast table of
-    their salt counts. Each gets salts in proportion to its rows.
+    By that definition there are fewer than two per partition, which bounds the table of their salt
+    counts. Each gets salts in proportion to its rows.
     """
 
     def __init__(self, rows: DataFrame, key_hash: Column) -> None:
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        sample = rows.select(key_hash.alias(_HOT_KEY)).sample(_SAMPLE_FRACTION, seed=0)
-        sizes = sample.groupBy(_HOT_KEY).count()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sample = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+        sizes = sample.groupBy("key").count()
         bearable = sizes.agg(F.greatest(F.sum("count") / (2 * partitions), F.lit(1))).scalar()
-        loads = sizes.select(_HOT_KEY, (F.col("count") / bearable).alias("load")).where("load > 1")
-        hot = loads.select(_HOT_KEY, F.ceil(8 * F.col("load")).alias(_SALT_COUNT)).collect()
-        listed = F.from_json(
-            F.lit(json.dumps([row.asDict() for row in hot])),
-            f"array<struct<{_HOT_KEY}: long, {_SALT_COUNT}: int>>",
-        )
+        loads = sizes.select("key", (F.col("count") / bearable).alias("load"))
         self._key_hash = key_hash
-        self._count = len(hot)
-        self._salt_counts = spark.range(1, numPartitions=1).select(F.inline(listed))
+        self._salts = {key: math.ceil(8 * load) for key, load in loads.where("load > 1").collect()}
 
     def __len__(self) -> int:
-        return self._count
+        return len(self._salts)
 
     def with_one_salt(self, rows: DataFrame) -> DataFrame:
         """Add 0 for ordinary keys, else a positive salt from the row and its input partition.
@@ -54,20 +48,26 @@ class _HotKeys:
         """
         names = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
         start = F.hash(self._key_hash, *map(column_named, names)).cast("long")
-        drawn = self._with_salt_count(rows.withColumn(_SALT, start + F.spark_partition_id()))
-        salt = F.coalesce(F.pmod(_SALT, _SALT_COUNT) + 1, F.lit(0)).cast("int")
-        return drawn.withColumn(_SALT, salt).drop(_SALT_COUNT)
+        salt = F.pmod(start + F.spark_partition_id(), self._salt_count()) + 1
+        return rows.withColumn(_SALT, F.zeroifnull(salt).cast("int"))
 
     def with_every_salt(self, rows: DataFrame) -> DataFrame:
         """Copy each row once for every salt of its key."""
-        salts = F.coalesce(F.sequence(F.lit(1), _SALT_COUNT), F.lit([0]))
-        return self._with_salt_count(rows).withColumn(_SALT, F.explode(salts)).drop(_SALT_COUNT)
-
-    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        if not self:
-            return rows.withColumn(_SALT_COUNT, F.lit(None).cast("int"))
-        keyed = rows.withColumn(_HOT_KEY, self._key_hash)
-        return keyed.join(F.broadcast(self._salt_counts), _HOT_KEY, "left").drop(_HOT_KEY)
+        salts = F.coalesce(F.sequence(F.lit(1), self._salt_count()), F.lit([0]))
+        return rows.withColumn(_SALT, F.explode(salts))
+
+    def _salt_count(self) -> Column:
+        """Null for ordinary keys. The table is in hash buckets, so its size costs a row nothing."""
+        buckets = [[] for _ in range(len(self) + 1)]
+        for key in self._salts:
+            buckets[key % len(buckets)].append(key)
+        counts = [[None, *map(self._salts.get, keys)] for keys in buckets]
+        bucket = F.pmod(self._key_hash, F.lit(len(buckets)))
+        keys, salts = (
+            F.from_json(F.lit(json.dumps(table)), "array<array<long>>")[bucket]
+            for table in (buckets, counts)
+        )
+        return salts[F.array_position(keys, self._key_hash)].cast("int")
 
 
 def lookup_join(
