@@ -7,10 +7,13 @@ where every row of a hot key has to come out again.
 import json
 import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, IntegralType
 
 from rowsmith.functions.columns import column_named
 from rowsmith.sources.sizes import fits_broadcast
@@ -19,6 +22,9 @@ from rowsmith.sources.storage import materialize
 # Hot keys are looked for in a sample. They decide where rows are processed, never the result.
 _SAMPLE_FRACTION = 0.01
 _SALT = "_salt"
+# How many key ranges a scan is given at most, and the least gap between two that is worth skipping.
+_MAX_STRETCHES = 64
+_MIN_GAP = 1000
 
 
 class _HotKeys:
@@ -147,16 +153,32 @@ def mark_first(
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Reduce a table to the given ``keys`` if that needs no shuffle; else leave it as it is.
+    """The rows of a table that have one of the given ``keys``.
 
     Ahead of a join with a small batch, this spares the rest of the table all further work. The
-    scan of a large table is also told the range of the keys, so that one stored in key order
-    skips most of its row groups.
+    scan of a large table is also told in which stretches whole-number keys lie, so one stored in
+    key order reads only those, even if a few late or unknown keys lie far from the others.
     """
-    if not fits_broadcast(keys):
-        return table
-    if not fits_broadcast(table):
-        leading = keys.columns[0]
-        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-        table = table.where(F.col(leading).between(lowest, highest))
-    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    leading = keys.schema[0]
+    if isinstance(leading.dataType, IntegralType) and not fits_broadcast(table):
+        stretches = _stretches(keys.select(F.col(leading.name).cast("long").alias("key")))
+        within = [F.col(leading.name).between(*stretch) for stretch in stretches]
+        table = table.where(reduce(or_, within, F.lit(False)))
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+    return table.join(wanted, keys.columns, "left_semi")
+
+
+def _stretches(keys: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges that cover every ``key`` and leave out the widest gaps."""
+    lowest, highest = keys.agg(F.min("key"), F.max("key")).first()
+    if lowest is None:
+        return []
+    part = F.expr(f"key div {(highest - lowest) // 1024 + 1}")
+    spans = sorted(keys.dropna().groupBy(part).agg(F.min("key"), F.max("key")).collect())
+    before = F.lag("key").over(Window.partitionBy(part).orderBy("key")).alias("before")
+    neighbours = keys.distinct().select(before, "key").dropna()
+    gaps = neighbours.orderBy(F.col("before") - F.col("key")).take(_MAX_STRETCHES)
+    gaps += [(one[2], following[1]) for one, following in pairwise(spans)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_STRETCHES - 1]
+    ends = [end for gap in widest if gap[1] - gap[0] > _MIN_GAP for end in gap]
+    return list(batched(sorted([lowest, *ends, highest]), 2))

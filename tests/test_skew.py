@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowsmith.operators.skew import _HotKeys, first_rows, lookup_join, mark_first, narrow_to
+from rowsmith.sources.csv_documents import document_lines
 from rowsmith.sources.storage import materialize
-from tests.helpers import assert_same_rows, physical_plan, rows_of
+from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
 
 ROWS = 30_000
 
@@ -87,12 +88,24 @@ def test_exactly_one_of_many_equal_rows_is_marked_first(skewed):
     assert_same_rows(mark_first(rows, ["key"], ["rank"], "first"), expected)
 
 
-def test_a_table_is_narrowed_only_by_keys_that_fit_a_broadcast(spark, configure):
-    table, keys = spark.range(10**7), materialize(spark.range(10), "keys")
-    assert narrow_to(table, keys).count() == 10
-    assert narrow_to(table, keys.where("id < 0")).count() == 0
-    configure("spark.sql.autoBroadcastJoinThreshold", "16")
-    assert narrow_to(table, keys).count() == 10**7
+@pytest.mark.parametrize("broadcast_limit", ["-1", "16", "10MB"])
+def test_a_table_is_narrowed_alike_under_any_broadcast_limit(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    table = spark.range(2 * 10**6)
+    keys = frame(spark, [(5,), (5,), (7,), (None,), (10**6,), (2**63 - 1,), (-(2**63),)], "id long")
+    narrowed = narrow_to(table, keys)
+    assert_same_rows(narrowed, [(5,), (7,), (10**6,)])
+    assert "<= 7)" in physical_plan(narrowed)
+    assert narrow_to(table, keys.where("id = 0")).count() == 0
+
+
+def test_a_long_document_is_shared_out_within_a_large_table(spark, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1")
+    lines = F.repeat(F.lit("1,a line\n"), F.when(F.col("id") == 0, 100_001).otherwise(3))
+    documents = spark.range(100, numPartitions=2).withColumn("text", lines)
+    tasks = document_lines(documents, "text", ["id"]).groupBy(F.spark_partition_id()).count()
+    loads = [load for _, load in rows_of(tasks)]
+    assert sum(loads) == 100_000 + 99 * 2 and max(loads) < 25_000
 
 
 def test_the_range_of_the_keys_reaches_the_scan_of_a_large_table(spark, configure):
