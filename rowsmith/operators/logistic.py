@@ -3,50 +3,47 @@
 The log-odds of an outcome are the sum of one weight per factor: that of the example's level. A
 null or unseen level weighs nothing.
 
-Spark reduces the examples to one count per combination of levels, which is all that the fit needs
-and does not grow with the examples. A few such counts are solved directly; many go to MLlib.
+Spark reduces the examples to one count per combination of levels, and the counts stay in a table.
+Each pass over it sums a gradient or a curvature per level, for Newton steps that preconditioned
+conjugate gradients solve. Only vectors of one number per level leave the cluster.
 """
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.operators.skew import lookup_join
 from rowsmith.sources.records import from_records
 from rowsmith.sources.storage import materialize
 
-# The most counts and weights for a direct solve, which then needs about 50 MB.
-_MAX_DIRECT_COUNTS = 50_000
-_MAX_DIRECT_WEIGHTS = 2_000
+# The preconditioner knows exactly how this many of the most used levels bear on one another.
+_LEADING_LEVELS = 256
+_TOLERANCE = 1e-5
+_MAX_STEPS = 200
 
 
 def fit_weights(examples: DataFrame, factors: Sequence[str], outcome: str) -> DataFrame:
-    """The ``weight`` of each ``level`` (as text) of each ``factor``, for a boolean ``outcome``.
+    """The ``weight`` of each ``level`` (as text) of each ``factor``, for a boolean ``outcome``."""
+    totals = F.count("*").alias("trials"), F.count_if(outcome).alias("successes")
+    return fit_counts(examples.groupBy(*factors).agg(*totals), factors)
 
-    The weights minimise the summed negative log-likelihood plus half the sum of their squares.
+
+def fit_counts(counts: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """The weights for rows of levels with their ``trials`` and ``successes``.
+
+    They minimise the summed negative log-likelihood plus half the sum of their squares. The fit
+    ends when the gradient, scaled by the curvature, has vanished, and raises if it does not.
     """
-    terms = [F.concat(F.lit(f"{factor}="), F.col(factor).cast("string")) for factor in factors]
-    counts = (
-        examples.groupBy(*factors)
-        .agg(F.count("*").alias("trials"), F.count_if(outcome).alias("successes"))
-        .select(F.array_compact(F.array(*terms)).alias("terms"), "trials", "successes")
-    )
-    first = counts.take(_MAX_DIRECT_COUNTS + 1)
-    names = sorted({term for row in first for term in row.terms})
-    if len(first) <= _MAX_DIRECT_COUNTS and len(names) <= _MAX_DIRECT_WEIGHTS:
-        weights = _solve_directly(first, names)
-    else:
-        names, weights = _solve_with_mllib(materialize(counts, "counts"))
-    records = []
-    for name, weight in zip(names, weights, strict=True):
-        factor, _, level = name.partition("=")
-        records.append({"factor": factor, "level": level, "weight": weight})
-    schema = "factor string, level string, weight double"
-    return from_records(examples.sparkSession, records, schema)
+    levels, numbered = _number_levels(materialize(counts, "counts"), factors)
+    places = np.arange(len(levels))
+    rest = _LEADING_LEVELS + np.array([factors.index(level["factor"]) for level in levels], int)
+    _, groups = np.unique(np.where(places < _LEADING_LEVELS, places, rest), return_inverse=True)
+    weights = _minimise(numbered, groups, len(factors)) if levels else []
+    records = [level | {"weight": weight} for level, weight in zip(levels, weights, strict=True)]
+    return from_records(counts.sparkSession, records, "factor string, level string, weight double")
 
 
 def predict(examples: DataFrame, factors: Sequence[str], weights: DataFrame) -> DataFrame:
@@ -63,48 +60,102 @@ def predict(examples: DataFrame, factors: Sequence[str], weights: DataFrame) ->
     return scored.withColumn("probability", 1 / (1 + F.exp(-F.col("_log_odds")))).drop("_log_odds")
 
 
-def _solve_directly(counts: Sequence[Row], names: Sequence[str]) -> np.ndarray:
-    """Newton's method, with steps short enough not to overshoot on a perfect record."""
-    if not names:
-        return np.zeros(0)
-    # Each row of `held` lists the weights of one count, padded with one more that stays zero.
-    size, index = len(names), {name: position for position, name in enumerate(names)}
-    held = np.full((len(counts), max(len(row.terms) for row in counts)), size)
-    for positions, row in zip(held, counts, strict=True):
-        positions[: len(row.terms)] = [index[term] for term in row.terms]
-    trials, successes = np.array([(row.trials, row.successes) for row in counts], dtype=float).T
-
-    weights = np.zeros(size + 1)
-    for _ in range(200):
-        chance = 1 / (1 + np.exp(-weights[held].sum(axis=1)))
-        slope, curvature = weights.copy(), np.eye(size + 1)
-        np.add.at(slope, held, (trials * chance - successes)[:, None])
-        variance = trials * chance * (1 - chance)
-        np.add.at(curvature, (held[:, :, None], held[:, None, :]), variance[:, None, None])
-        step = np.linalg.solve(curvature[:size, :size], slope[:size])
-        length = np.abs(step).max()
-        weights[:size] -= step / max(1.0, 2 * length)
-        if length < 1e-9:
-            break
-    return weights[:size]
-
-
-def _solve_with_mllib(counts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The same minimum by distributed L-BFGS, for any number of counts."""
-    # MLlib ignores a term that every example has. One success and one failure without any terms
-    # prevent that, and add only a constant to the objective.
-    neutral = [{"terms": [], "trials": 2, "successes": 1}]
-    counts = counts.union(from_records(counts.sparkSession, neutral, counts.schema.toDDL()))
-    outcomes = F.array(F.col("trials") - F.col("successes"), "successes")
-    examples = counts.select("terms", F.posexplode(outcomes).alias("label", "count"))
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**30).fit(counts)
-    regression = LogisticRegression(
-        weightCol="count",
-        fitIntercept=False,
-        standardization=False,
-        # MLlib minimises the mean loss, so the penalty is divided by the number of examples too.
-        regParam=1 / counts.agg(F.sum("trials")).first()[0],
-        tol=1e-9,
-        maxIter=1000,
-    )
-    return encoder.vocabulary, regression.fit(encoder.transform(examples)).coefficients.toArray()
+def _number_levels(counts: DataFrame, factors: Sequence[str]) -> tuple[list[dict], DataFrame]:
+    """The levels, most used first, and the counts with the ``places`` of theirs in that list."""
+    counts = counts.withColumns({factor: F.col(factor).cast("string") for factor in factors})
+    uses = counts.unpivot("trials", list(factors), "factor", "level").dropna()
+    totals = uses.groupBy("factor", "level").agg(F.sum("trials").alias("trials")).collect()
+    ranked = sorted(totals, key=lambda row: (-row.trials, row.factor, row.level))
+    levels = [row.asDict() | {"_place": place} for place, row in enumerate(ranked)]
+    table = from_records(counts.sparkSession, levels, "factor string, level string, _place int")
+    numbered = counts.withColumn("_places", F.array().cast("array<int>"))
+    for factor in factors:
+        known = table.where(F.col("factor") == factor).drop("factor").toDF(factor, "_place")
+        joined = lookup_join(numbered, known, factor, "left", counts)
+        numbered = joined.withColumn("_places", F.array_append("_places", F.col("_place")))
+        numbered = numbered.drop("_place")
+    places = F.array_compact("_places").alias("places")
+    return levels, materialize(numbered.select(places, "trials", "successes"), "counts")
+
+
+def _minimise(counts: DataFrame, groups: np.ndarray, factor_count: int) -> np.ndarray:
+    weights = np.zeros(len(groups))
+    for _ in range(_MAX_STEPS):
+        step = _Quadratic(counts, weights, groups).minimum()
+        # No log-odds move by more than this. So damped, a step always lowers a logistic loss.
+        reach = factor_count * np.abs(step).max()
+        if reach < _TOLERANCE:
+            return weights + step
+        weights += step * np.log1p(reach) / reach
+    raise ArithmeticError(f"The weights still move by {reach:.2g} after {_MAX_STEPS} steps")
+
+
+class _Quadratic:
+    """The objective to second order around some weights.
+
+    The preconditioner solves exactly between ``groups`` of levels, and by the diagonal within one.
+    """
+
+    def __init__(self, counts: DataFrame, weights: np.ndarray, groups: np.ndarray) -> None:
+        chance = F.col("chance")
+        self._groups = groups
+        self._counts = counts.withColumn("chance", 1 / (1 + F.exp(-_sum_over(weights)))).select(
+            "places",
+            (F.col("trials") * chance - F.col("successes")).alias("slope"),
+            (F.col("trials") * chance * (1 - chance)).alias("curvature"),
+        )
+        # Paired with -1, a level stands for itself; paired with another level, for its group.
+        group_of, alone = _literal(groups, "int"), F.col("other") < 0
+        sums = (
+            self._counts.withColumn("place", F.explode("places"))
+            .withColumn("other", F.explode(F.array_append("places", -1)))
+            .groupBy(*[F.when(alone, n).otherwise(group_of[n]) for n in map(F.col, ("place", "other"))])
+            .agg(F.sum("slope"), F.sum("curvature"))
+        )
+        self._gradient, self._diagonal = weights.copy(), np.ones(len(weights))
+        self._between = np.diag(np.bincount(groups).astype(float))
+        for one, other, slope, curvature in sums.collect():
+            if other < 0:
+                self._gradient[one] += slope
+                self._diagonal[one] += curvature
+            else:
+                self._between[one, other] += curvature
+
+    def minimum(self) -> np.ndarray:
+        """The Newton step, by conjugate gradients."""
+        step, residual = np.zeros_like(self._gradient), -self._gradient
+        direction = self._precondition(residual)
+        first_error = error = residual @ direction
+        for _ in range(_MAX_STEPS):
+            if error <= 1e-6 * first_error:
+                break
+            curved = self._curvature_along(direction)
+            length = error / (direction @ curved)
+            step, residual = step + length * direction, residual - length * curved
+            preconditioned = self._precondition(residual)
+            direction = preconditioned + direction * (residual @ preconditioned) / error
+            error = residual @ preconditioned
+        return step
+
+    def _precondition(self, residual: np.ndarray) -> np.ndarray:
+        totals = np.bincount(self._groups, residual)
+        means = totals / np.bincount(self._groups, self._diagonal)
+        within = residual / self._diagonal - means[self._groups]
+        return within + np.linalg.solve(self._between, totals)[self._groups]
+
+    def _curvature_along(self, direction: np.ndarray) -> np.ndarray:
+        change = (F.col("curvature") * _sum_over(direction)).alias("change")
+        changes = self._counts.select("places", change).withColumn("place", F.explode("places"))
+        places, sums = zip(*changes.groupBy("place").sum("change").collect(), strict=True)
+        return direction + np.bincount(places, sums)
+
+
+def _sum_over(vector: np.ndarray) -> Column:
+    """The sum of a vector's entries at the ``places`` of a count."""
+    values = _literal(vector, "double")
+    return F.aggregate("places", F.lit(0.0), lambda so_far, place: so_far + values[place])
+
+
+def _literal(vector: np.ndarray, data_type: str) -> Column:
+    """An array made in one call into the JVM, where ``lit`` would take one for each entry."""
+    return F.from_json(F.lit(json.dumps(vector.tolist())), f"array<{data_type}>")

@@ -30,9 +30,7 @@ def fit_skill_and_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     weights = logistic.fit_weights(episodes, sides, "solved").toDF("kind", "name", "weight")
     log_strength = F.when(F.col("kind") == "agent", F.col("weight")).otherwise(-F.col("weight"))
-    # Outcomes say nothing about a factor common to all strengths, so an iterative solver is slow
-    # to settle it. The prior alone decides it: at the minimum the logarithms average zero.
-    strength = F.exp(log_strength - weights.agg(F.avg(log_strength)).scalar())
+    strength = F.exp(log_strength)
     return (
         episodes.unpivot("solved", sides, "kind", "name")
         .groupBy("kind", "name")

@@ -55,16 +55,36 @@ def test_strengths_minimise_the_objective(spark, data_dir):
     assert_strengths_minimise_the_objective(spark, data_dir)
 
 
-def test_the_distributed_solver_finds_the_same_minimum(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(logistic, "_MAX_DIRECT_COUNTS", 10)
-    assert_strengths_minimise_the_objective(spark, sample_dir)
-
-
-@pytest.mark.parametrize(("score", "direct_limit"), [(0.0, 10), (1.0, 10), (1.0, 0)])
-def test_strengths_stay_finite_for_a_lone_agent_with_a_perfect_record(
-    spark, tmp_path, monkeypatch, score, direct_limit
-):
-    monkeypatch.setattr(logistic, "_MAX_DIRECT_COUNTS", direct_limit)
+@pytest.mark.parametrize(("agents", "most_trials"), [(18, 10**11), (2100, 10**5)])
+def test_huge_unequal_counts_and_many_levels_reach_the_minimum(spark, agents, most_trials):
+    rng = np.random.default_rng(agents)
+    pairs = np.array([(a, agents + e) for a in range(agents) for e in rng.permutation(32)[:16]])
+    trials = most_trials // (1 + pairs[:, 0]) ** 5 + 1
+    chances = 1 / (1 + np.exp(-rng.normal(size=agents + 32)[pairs].sum(axis=1)))
+    successes, weights = rng.binomial(trials, chances), np.zeros(agents + 32)
+    for _ in range(12):
+        chance = 1 / (1 + np.exp(-weights[pairs].sum(axis=1)))
+        slope, curvature = weights.copy(), np.eye(len(weights))
+        np.add.at(slope, pairs, (trials * chance - successes)[:, None])
+        variance = trials * chance * (1 - chance)
+        np.add.at(curvature, (pairs[:, :, None], pairs[:, None, :]), variance[:, None, None])
+        weights -= np.linalg.solve(curvature, slope)
+
+    rows = np.column_stack([pairs, trials, successes]).tolist()
+    counts = frame(spark, rows, "agent long, exercise long, trials long, successes long")
+    fitted = {int(row[1]): row[2] for row in rows_of(logistic.fit_counts(counts, counts.columns[:2]))}
+    assert fitted == pytest.approx(dict(enumerate(weights)), abs=1e-4)
+
+
+def test_a_fit_that_does_not_converge_raises(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_STEPS", 1)
+    counts = frame(spark, [("ant", 1000, 999)], "agent string, trials long, successes long")
+    with pytest.raises(ArithmeticError):
+        logistic.fit_counts(counts, ["agent"])
+
+
+@pytest.mark.parametrize("score", [0.0, 1.0])
+def test_strengths_stay_finite_for_a_lone_agent_with_a_perfect_record(spark, tmp_path, score):
     tables = {
         "exercises": odd_tables()["exercises"],
         "episodes": [(n, 1, "ant", SPLIT) for n in range(2000)],
