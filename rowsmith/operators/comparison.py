@@ -19,11 +19,12 @@ from rowsmith.functions import numbers
 from rowsmith.functions.aggregates import task_group, total, total_where
 from rowsmith.functions.hashing import row_hash
 from rowsmith.functions.text import WHITE_SPACE
+from rowsmith.sources.storage import materialize
 
 _FLOATING = (T.DoubleType, T.FloatType)
 # A sketch keeps 2**bits hashes of eight bytes each.
 _SKETCH_BITS = 14
-_MAX_SKETCH_BITS = 20
+_SAMPLE_ROWS = 2**_SKETCH_BITS
 
 
 def cell_key(
@@ -110,33 +111,24 @@ class Comparison:
     def estimate(self) -> DataFrame:
         """Exact row counts, and estimates of ``actual_distinct`` rows and of the ``overlap``.
 
-        Only theta sketches are shuffled, and the estimates are good to about 1%.
+        The distinct expected rows with the smallest hashes are a fair sample, which is looked for
+        while the actual side is scanned. Only hashes and sketches are shuffled, and the estimates
+        are good to about 1% whatever the sizes of the two sides.
         """
-        actual_rows, expected_rows = self._actual.count(), self._expected.count()
-        in_actual, in_expected = F.col("_actual") > 0, F.col("_expected") > 0
-        # An intersection is as coarse as the coarser sketch, so a larger side needs a larger one.
-        # Where that would be too large, the rows are counted exactly.
-        bits = _SKETCH_BITS + (actual_rows // max(1, expected_rows)).bit_length()
-        if bits > _MAX_SKETCH_BITS:
-            rows = self._row_counts({})
-            distinct = F.count_if(in_actual)
-            shared, absent = F.count_if(in_expected & in_actual), F.count_if(~in_actual)
-        else:
-            rows, row = self._stacked({}), row_hash(*map(F.col, self._cells))
-            rows = rows.groupBy(task_group()).agg(
-                F.theta_sketch_agg(F.when(in_actual, row), bits).alias("actual"),
-                F.theta_sketch_agg(F.when(in_expected, row), _SKETCH_BITS).alias("expected"),
-            )
-            actual = F.theta_union_agg("actual", bits)
-            expected = F.theta_union_agg("expected", _SKETCH_BITS)
-            distinct = F.theta_sketch_estimate(actual)
-            shared = F.theta_sketch_estimate(F.theta_intersection(expected, actual))
-            absent = F.theta_sketch_estimate(F.theta_difference(expected, actual))
-        return rows.agg(
-            F.lit(actual_rows).cast("long").alias("actual_rows"),
+        row, stacked = F.col("row"), self._stacked({})
+        hashed = F.shiftrightunsigned(row_hash(*map(F.col, self._cells)), 1).alias("row")
+        actual, expected = (stacked.where(F.col("_actual") == n).select(hashed) for n in (1, 0))
+        expected_rows, expected_distinct = _sketched(expected, distinct=row).first()
+        share = min(1.0, 2 * _SAMPLE_ROWS / max(1, expected_distinct))
+        smallest = expected.where(row <= share * 2**63).distinct().orderBy(row).limit(_SAMPLE_ROWS)
+        sample = materialize(smallest.toDF("sampled"), "sample")
+        probed = actual.join(F.broadcast(sample), row == F.col("sampled"), "left")
+        found = F.col("found") / max(1, sample.count())
+        return _sketched(probed, distinct=row, found=F.col("sampled")).select(
+            F.col("rows").alias("actual_rows"),
             F.lit(expected_rows).cast("long").alias("expected_rows"),
-            F.least(distinct, F.lit(actual_rows)).alias("actual_distinct"),
-            F.coalesce(F.try_divide(shared, shared + absent), F.lit(0.0)).alias("overlap"),
+            F.least("distinct", "rows").alias("actual_distinct"),
+            F.least(found, F.lit(1.0)).alias("overlap"),
         )
 
     def _row_counts(self, by: dict[str, Column]) -> DataFrame:
@@ -160,6 +152,16 @@ class Comparison:
         return actual.union(expected).toDF(*by, *self._cells, "_actual", "_expected")
 
 
+def _sketched(table: DataFrame, **values: Column) -> DataFrame:
+    """The number of ``rows``, and an estimate of how many distinct ones each value has."""
+    sketches = [F.theta_sketch_agg(values[name], _SKETCH_BITS).alias(name) for name in values]
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in values
+    ]
+    partial = table.groupBy(task_group()).agg(F.count("*").alias("rows"), *sketches)
+    return partial.agg(total("rows").alias("rows"), *estimates)
+
+
 def _by_position(table: DataFrame, by: dict[str, Column]) -> DataFrame:
     """Name the columns by position, since their own names may repeat, and add those of ``by``."""
     positional = [f"_column{index}" for index in range(len(table.columns))]

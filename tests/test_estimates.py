@@ -69,6 +69,8 @@ def test_row_overlap(spark, data_dir):
         ((40, 2_000_000), (0, 100), 0.6),
         ((0, 100), (0, 500_000), 0.0),
         ((0, 0), (0, 9), 0.0),
+        ((0, 100_000), (0, 0), 0.0),
+        ((100_000, 500_000), (0, 400_000), 0.75),
     ],
 )
 def test_overlap_holds_when_one_side_dwarfs_the_other(spark, actual, expected, overlap):
