@@ -15,8 +15,9 @@ from queue import SimpleQueue
 from threading import Thread
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.errors import ParseException, PySparkException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -32,7 +33,8 @@ T = TypeVar("T")
 # Seconds that one text may take, and that its cancelled jobs are given to wind down.
 DEFAULT_TIME_LIMIT = 3600.0
 _GRACE_PERIOD = 5.0
-_TEXTS_AT_ONCE = 8
+# The session setting that says how many texts run side by side.
+TEXTS_AT_ONCE = "spark.rowsmith.sql.textsAtOnce"
 _TEXTS_PER_BATCH = 1000
 _THREAD_NAME = "rowsmith-sql"
 
@@ -53,25 +55,28 @@ _SCRIPT_NODE = '"class":"org.apache.spark.sql.catalyst.plans.logical.ScriptTrans
 
 # A text whose first semicolon outside quotes and comments is followed by nothing but comments.
 _COMMENT = r"--[^\r\n]*+|/\*.*?(?:\*/|\Z)"
-_QUOTED = r"""'(?:[^'\\]|\\.)*+'?|"[^"]*+"?|`[^`]*+`?"""
+_QUOTED = r"""(?:\b[rR])?'[^']*+'?|"[^"]*+"?|`[^`]*+`?"""
 _TERMINATED = re.compile(rf"((?:{_QUOTED}|{_COMMENT}|[^;])*+);(?:[\s;]|{_COMMENT})*+", re.DOTALL)
 
 # Classes of error that lie in the text itself: features, cardinality, data, syntax, raise_error.
 _OWN_FAULT = re.compile(r"SQLSTATE: (?:0A|21|22|42|P0)")
+# Faults of storage or of the cluster, which would fail right and wrong texts alike.
+_STORAGE_ERRORS = ("[FAILED_READ_FILE", "[PATH_NOT_FOUND", "[PATH_ALREADY_EXISTS")
+_CLUSTER_FAULT = re.compile(
+    r"SQLSTATE: (?:08|58)|FetchFailed|ExecutorLostFailure|TaskResultLost|SparkContext"
+    r"|Master removed our application"
+)
 
 
 class QueryError(Exception):
-    """Why a text gave no result. It is ``certain`` if running the text again could not help."""
-
-    def __init__(self, message: str, certain: bool = True) -> None:
-        super().__init__(message)
-        self.certain = certain
+    """Why a text gave no result, through a fault of its own."""
 
 
 class SqlRunner:
     """A session of its own in which exactly the given tables of a data folder have names.
 
-    ``aliases`` gives some of the tables a second name.
+    ``aliases`` gives some of the tables a second name. Texts that run side by side share the
+    cluster, so lower ``at_once`` if each should have more of it within its time limit.
     """
 
     def __init__(
@@ -81,13 +86,15 @@ class SqlRunner:
         tables: Sequence[Table],
         time_limit: float = DEFAULT_TIME_LIMIT,
         aliases: Mapping[str, Table] | None = None,
+        at_once: int | None = None,
     ) -> None:
         PySparkLogger.getLogger("SQLQueryContextLogger").addFilter(_is_unexpected)
         self._spark = spark
         self._time_limit = time_limit
+        self._at_once = at_once or int(spark.conf.get(TEXTS_AT_ONCE, "8"))
         # The fair scheduler shares the cluster between pools, so each running text borrows one.
         self._pools = SimpleQueue()
-        for number in range(_TEXTS_AT_ONCE):
+        for number in range(self._at_once):
             self._pools.put(f"sql-{number}")
         self._session = child_session(spark, _SETTINGS)
         self._state = self._session._jsparkSession.sessionState()
@@ -121,7 +128,7 @@ class SqlRunner:
                 return outcome.result()
             Thread(target=self._cancel, args=(tag, outcome), daemon=True).start()
             wait([outcome], _GRACE_PERIOD)
-            raise QueryError(f"Stopped at the limit of {self._time_limit:g} seconds", certain=False)
+            raise QueryError(f"Stopped at the limit of {self._time_limit:g} seconds")
         finally:
             self._pools.put(pool)
 
@@ -130,8 +137,7 @@ class SqlRunner:
     ) -> list[T | QueryError]:
         """:meth:`run` each ``(text, action)``, several at a time, returning errors as results.
 
-        A text that ran out of time beside others, or met a fault of the cluster, is tried once
-        more on its own, so actions must be safe to repeat.
+        Each text runs once. A fault of storage or of the cluster is no result, and is raised.
         """
 
         def attempt(text: str | None, action: Callable[[DataFrame], T]) -> T | QueryError:
@@ -140,12 +146,7 @@ class SqlRunner:
             except QueryError as error:
                 return error
 
-        first_tries = [partial(attempt, *task) for task in tasks]
-        outcomes = in_parallel(self._spark, first_tries, _TEXTS_AT_ONCE)
-        return [
-            attempt(*task) if isinstance(outcome, QueryError) and not outcome.certain else outcome
-            for task, outcome in zip(tasks, outcomes, strict=True)
-        ]
+        return in_parallel(self._spark, [partial(attempt, *task) for task in tasks], self._at_once)
 
     def _set_up_thread(self, pool: str, tag: str) -> None:
         """Make the current thread's Spark jobs run in ``pool`` and be cancellable by ``tag``."""
@@ -174,6 +175,7 @@ class SqlRunner:
             query = terminated[1]
         if not query:
             raise QueryError("The text is blank")
+        query = re.sub(f"{_QUOTED}|{_COMMENT}", _with_plain_backslashes, query, flags=re.DOTALL)
         try:
             plan = self._state.sqlParser().parseQuery(query)
         except ParseException as error:
@@ -184,7 +186,10 @@ class SqlRunner:
 
 
 def answer_in_batches(
-    requests: DataFrame, answer: Callable[[Sequence[Row]], list[Mapping]], schema: str
+    requests: DataFrame,
+    answer: Callable[[Sequence[Row]], list[Mapping]],
+    schema: str,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Turn a table of distinct SQL requests into a table of the records that ``answer`` gives.
 
@@ -193,7 +198,7 @@ def answer_in_batches(
     """
     spark, waiting = requests.sparkSession, requests.toLocalIterator()
     records, earlier = [], None
-    while batch := list(islice(waiting, _TEXTS_PER_BATCH)):
+    while batch := list(islice(waiting, batch_size or _TEXTS_PER_BATCH)):
         if records:
             earlier = earlier or scratch_dir(spark, "answers")
             from_records(spark, records, schema).write.mode("append").parquet(earlier)
@@ -207,19 +212,26 @@ def _is_unexpected(record: logging.LogRecord) -> bool:
     return record.threadName != _THREAD_NAME
 
 
-def _describe(error: PySparkException | Py4JJavaError) -> Exception:
-    """A QueryError with Spark's one-line description, unless a table could not be read.
+def _with_plain_backslashes(token: re.Match) -> str:
+    """In a standard string literal a backslash is itself, where Spark would read an escape."""
+    return token[0].replace("\\", "\\\\") if token[0].startswith("'") else token[0]
 
-    An unreadable table would fail right and wrong texts alike, so that error stays as it is.
-    """
-    if isinstance(error, Py4JJavaError):
-        messages, cause = [], error.java_exception
-        while cause is not None:
-            messages.append(cause.getMessage() or cause.toString())
-            cause = cause.getCause()
-    else:
-        messages = [str(error)]
-    if any(message.startswith("[FAILED_READ_FILE") for message in messages):
+
+def _describe(error: PySparkException | Py4JJavaError) -> Exception:
+    """A QueryError with Spark's one-line description, unless the text is not to blame."""
+    causes = []
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else getattr(error, "_origin", None)
+    while cause is not None:
+        causes.append(cause)
+        cause = cause.getCause()
+    messages = [cause.getMessage() or cause.toString() for cause in causes] or [str(error)]
+    if any(message.startswith(_STORAGE_ERRORS) for message in messages):
         return error
     own = [message for message in messages if _OWN_FAULT.search(message)]
-    return QueryError((own or messages)[-1].strip().partition("\n")[0], certain=bool(own))
+    if not own and (any(map(_CLUSTER_FAULT.search, messages)) or any(map(_is_io_error, causes))):
+        return error
+    return QueryError((own or messages)[-1].strip().partition("\n")[0])
+
+
+def _is_io_error(cause: JavaObject) -> bool:
+    return is_instance_of(SparkContext._gateway, cause, "java.io.IOException")

@@ -40,6 +40,8 @@ from rowsmith.sources.tables import (
     SQL_SUBMISSIONS,
 )
 
+# Cells are never cut, so only this many previews wait to be stored at a time.
+_PREVIEWS_IN_MEMORY = 32
 # Rows shown of a scratch query, and of an exercise's expected result.
 SANDBOX_ROWS = 50
 PREVIEW_ROWS = 8
@@ -142,7 +144,8 @@ def sql_sandbox_preview(
         .groupBy("answer")
         .agg(F.count("*").alias("requests"))
     )
-    return answer_in_batches(requests, preview_all, f"answer string, requests long, {_PREVIEW}")
+    schema = f"answer string, requests long, {_PREVIEW}"
+    return answer_in_batches(requests, preview_all, schema, _PREVIEWS_IN_MEMORY)
 
 
 def build_expected_results(
@@ -204,7 +207,7 @@ def _preview(result: DataFrame) -> dict:
 
 def _store_result(root: str, exercise_id: int, result: DataFrame) -> list[dict]:
     """Store a result and its preview, and describe each of its columns as read back."""
-    # Every try has a folder of its own, so a try that was cancelled leaves nothing in the way.
+    # An id that the catalog repeats still gets a folder for each of its queries.
     folder = f"exercise-{exercise_id}-{uuid.uuid4().hex[:8]}"
     stored = store(with_unique_names(result), f"{root}/{folder}/result")
     write_csv(first_stored_rows(stored, PREVIEW_ROWS), f"{root}/{folder}/preview")

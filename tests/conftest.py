@@ -47,7 +47,7 @@ def configure(spark):
         spark.conf.set(key, value)
 
     yield set_value
-    for key in changed:
+    for key in reversed(changed):
         if key in before:
             spark.conf.set(key, before[key])
         else:

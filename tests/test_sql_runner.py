@@ -4,10 +4,14 @@ import time
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from rowsmith.operators import sql_runner
 from rowsmith.operators.sql_results import count_evaluated, with_unique_names
 from rowsmith.operators.sql_runner import QueryError, SqlRunner, answer_in_batches
+from rowsmith.plans.grading import grade_sql_exact
+from rowsmith.sources import storage
+from rowsmith.sources.storage import current_version, publish
 from rowsmith.sources.tables import SALE_RECORDS
 from tests.helpers import assert_same_rows, rows_of, write_tables
 
@@ -43,6 +47,7 @@ def test_nothing_that_could_change_or_leak_anything_is_run(spark, data_dir):
         "SELECT 1; DROP VIEW sale_records",
         "SELECT 1; /* a */ DROP VIEW sale_records /* b */",
         "SELECT 1; -- a\rDROP VIEW sale_records",
+        r"SELECT '\'; DROP VIEW sale_records --'",
         "BEGIN DROP VIEW sale_records; END",
         "EXECUTE IMMEDIATE 'DROP VIEW sale_records'",
         "SET spark.sql.ansi.enabled = false",
@@ -77,6 +82,9 @@ def test_harmless_spellings_are_accepted(spark, data_dir):
         "(SELECT 'DELETE FROM x; transform')": "DELETE FROM x; transform",
         "SELECT '${env:HOME}'": "${env:HOME}",
         "SELECT 'it''s {x}'": "it's {x}",
+        r"SELECT 'C:\new'": r"C:\new",
+        r"SELECT '\' || r'\t' || '\''';": r"\\t\'",
+        r"SELECT 'a_b' LIKE '%\_%' ESCAPE '\' AND 'ab' NOT LIKE '%\_%' ESCAPE '\';": True,
         'SELECT DISTINCT "region" FROM "sale_records"': "North",
     }
     assert run(spark, data_dir, texts) == [[(value,)] for value in texts.values()]
@@ -115,6 +123,27 @@ def test_a_runaway_text_is_stopped_and_the_others_finish(spark, data_dir):
     assert time.monotonic() - start < 30
 
 
+def test_an_overrun_is_final(spark, data_dir):
+    calls = []
+
+    def slow_at_first(rows):
+        calls.append(rows)
+        time.sleep(3 if len(calls) == 1 else 0)
+
+    [outcome] = run(spark, data_dir, ["SELECT 1"], slow_at_first, time_limit=2, at_once=1)
+    assert isinstance(outcome, QueryError) and len(calls) == 1
+
+
+def test_a_storage_fault_leaves_the_last_scores_in_force(spark, small_dir, tmp_path, monkeypatch):
+    output = str(tmp_path / "scores")
+    with publish(spark, output) as good:
+        (tmp_path / "file").touch()
+    monkeypatch.setattr(storage, "scratch_dir", lambda *_: str(tmp_path / "file" / "unwritable"))
+    with pytest.raises(Py4JJavaError):
+        grade_sql_exact(spark, small_dir, output)
+    assert current_version(spark, output) == good
+
+
 def test_repeated_and_empty_names_are_made_unique(spark):
     result = spark.sql("SELECT 1, 2, 3, 4, 5").toDF("a", "A", "", "a_5", "a")
     assert with_unique_names(result).columns == ["a", "A_2", "_3", "a_5", "a_5_5"]
