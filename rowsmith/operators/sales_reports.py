@@ -12,9 +12,6 @@ from rowsmith.functions.aggregates import sums, total_where
 from rowsmith.functions.numbers import to_cents
 from rowsmith.operators.skew import first_rows
 
-# Totals closer than this, relative to their size, differ only by floating-point noise.
-_NOISE = 1e-12
-
 
 def rollup(sales: DataFrame, *keys: str) -> DataFrame:
     """Sales added up by ``keys``, with the number of sales behind each row in ``sale_count``."""
@@ -99,10 +96,27 @@ def worst_months(sales: DataFrame, count: int) -> DataFrame:
 
 
 def categories_above_mean(sales: DataFrame) -> DataFrame:
-    """Categories whose revenue is above the mean of all category totals, highest first."""
-    totals = sales.groupBy("product_category").agg(F.sum("revenue").alias("cat_rev"))
-    bar = totals.agg(F.avg("cat_rev") + _NOISE * F.abs(F.avg("cat_rev"))).scalar()
-    return totals.where(F.col("cat_rev") > bar).orderBy(F.desc("cat_rev"), "product_category")
+    """Categories whose revenue is above the mean of all category totals, highest first.
+
+    Sums of doubles depend on the order of the rows, so decimal sums decide wherever they fit.
+    """
+    exact = F.col("revenue").try_cast("decimal(28, 6)")
+    totals = sales.groupBy("product_category").agg(
+        F.sum("revenue").alias("cat_rev"),
+        F.when(F.max(F.abs("revenue")) < 1e21, F.try_sum(exact)).alias("exact"),
+    )
+    overall = F.struct(
+        F.count("cat_rev").alias("categories"),
+        F.when(F.count("exact") == F.count("cat_rev"), F.try_sum("exact")).alias("exact"),
+        F.avg("cat_rev").alias("mean"),
+    )
+    exactly = F.try_multiply("exact", "overall.categories") > F.col("overall.exact")
+    return (
+        totals.withColumn("overall", totals.agg(overall).scalar())
+        .where(F.coalesce(exactly, F.col("cat_rev") > F.col("overall.mean")))
+        .select("product_category", "cat_rev")
+        .orderBy(F.desc("cat_rev"), "product_category")
+    )
 
 
 def years_side_by_side(sales: DataFrame, *years: int) -> DataFrame:

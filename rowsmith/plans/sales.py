@@ -102,7 +102,7 @@ def publish_sales_reports(
     """Publish the twelve standing reports as CSV folders, with a manifest of control totals.
 
     The manifest describes each report as read back: its columns, its row count and the sum of its
-    double cells. Eleven reports are drawn from two small rollups, so the sales are scanned three
+    double cells. Ten reports are drawn from two small rollups, so the sales are scanned four
     times instead of twelve.
     """
     sales = SALE_RECORDS.read(spark, data_dir)
@@ -118,7 +118,7 @@ def publish_sales_reports(
         "revenue_per_unit_by_region": reports.revenue_per_unit(months),
         "cumulative_running_total": reports.running_total(months, YEAR),
         "bottom_3_months": reports.worst_months(months, PLACES),
-        "above_average_categories": reports.categories_above_mean(months),
+        "above_average_categories": reports.categories_above_mean(sales),
         "yoy_growth": reports.years_side_by_side(months, YEAR - 1, YEAR),
         "year_over_year_overall": reports.yearly_totals(months),
         "top_salespersons": reports.best_sellers(sellers, PLACES),
