@@ -24,19 +24,25 @@ _PLAIN_WHOLE = r"^-?[0-9]{1,18}+(?:\.0*+)?\z"
 _PLAIN_NUMBER = r"^-?[0-9]{1,18}+(?:\.[0-9]*+)?\z"
 
 
+def spells_number(text: Column) -> Column:
+    """Whether the text spells a decimal number of any size; null for null."""
+    return text.rlike(_NUMBER)
+
+
 def is_number(text: Column) -> Column:
     """Whether the text spells a number in the range of a double; null for null."""
     in_range = F.abs(strip(text).try_cast("double")) < math.inf
     return text.rlike(_NUMBER) & (text.rlike(_PLAIN_NUMBER) | in_range)
 
 
-def is_whole(text: Column) -> Column:
-    """Whether the text spells a whole number, such as ``2.0``, ``1e2`` or twenty digits."""
+def spells_whole(text: Column) -> Column:
+    """Whether the text spells a whole number of any size, such as ``2.0`` or ``1e999``."""
+    return text.rlike(_PLAIN_WHOLE) | (spells_number(text) & out_of_line(_has_no_fraction, text))
 
-    def has_no_fraction(number: Column) -> Column:
-        return ~number.rlike(_NOT_ZERO) | (_last_digit_power(number) >= 0)
 
-    return text.rlike(_PLAIN_WHOLE) | (is_number(text) & out_of_line(has_no_fraction, text))
+def is_whole(text: Column) -> Column:
+    """Whether the text spells a whole number in the range of a double."""
+    return text.rlike(_PLAIN_WHOLE) | (is_number(text) & out_of_line(_has_no_fraction, text))
 
 
 def is_long_literal(text: Column) -> Column:
@@ -123,3 +129,7 @@ def _last_digit_power(number: Column) -> Column:
     digits = _digits(number)
     trailing_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
     return exponent.try_cast("decimal(36,0)") + (trailing_zeros - decimals)
+
+
+def _has_no_fraction(number: Column) -> Column:
+    return ~number.rlike(_NOT_ZERO) | (_last_digit_power(number) >= 0)

@@ -18,7 +18,7 @@ from rowsmith.operators.order_recipes import clean_order_lines, parse_order_file
 from rowsmith.operators.profiles import profile_documents, profile_table
 from rowsmith.operators.skew import lookup_join, narrow_to
 from rowsmith.session import in_parallel
-from rowsmith.sources.csv_documents import rows_by_name
+from rowsmith.sources.csv_documents import FAULTS, rows_by_name
 from rowsmith.sources.storage import materialize
 from rowsmith.sources.tables import ORDER_COLUMNS
 
@@ -33,14 +33,25 @@ def trusted_rows(files: DataFrame) -> DataFrame:
     return clean_order_lines(parse_order_files(files)).drop("recipe")
 
 
+def trusted_profiles(files: DataFrame) -> DataFrame:
+    """The ``trusted_profile`` of every file that has rows once it is cleaned."""
+    return _profiles(trusted_rows(files))
+
+
 def grade(submissions: DataFrame, files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each submission's two ids, the columns in ``keep``, any ``problem``, its points and score.
 
     ``problem`` says why a submission could not be compared, in which case its points are null.
     """
+    answered = narrow_to(files, submissions.select("file_id"))
+    return grade_against(submissions, trusted_profiles(answered), keep)
+
+
+def grade_against(submissions: DataFrame, profiles: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """:func:`grade` by the :func:`trusted_profiles` of the files."""
     keys = [*_IDS, *keep]
-    answers, trusted = _both_sides(submissions, files, keys)
-    return _score(answers, trusted, keys, submissions)
+    answers = rows_by_name(submissions, "answer", keys, ORDER_COLUMNS)
+    return _score(answers, profiles, keys, submissions)
 
 
 def audit_values(submissions: DataFrame, files: DataFrame) -> DataFrame:
@@ -48,11 +59,12 @@ def audit_values(submissions: DataFrame, files: DataFrame) -> DataFrame:
 
     Covers the scored answers that have exactly the order columns, in any order.
     """
-    sides = _both_sides(submissions, files, _IDS)
+    answered = narrow_to(files, submissions.select("file_id"))
+    sides = rows_by_name(submissions, "answer", _IDS, ORDER_COLUMNS), trusted_rows(answered)
     answers, trusted = in_parallel(
         submissions.sparkSession, [partial(materialize, rows, "rows") for rows in sides]
     )
-    scores = _score(answers, trusted, _IDS, submissions)
+    scores = _score(answers, _profiles(trusted), _IDS, submissions)
 
     complete = F.col("layout.width") == len(ORDER_COLUMNS)
     for name in ORDER_COLUMNS:
@@ -94,23 +106,19 @@ def _pair_off(sent: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _both_sides(
-    submissions: DataFrame, files: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of the answers, and the trusted rows of at least the files that they are for."""
-    answered = narrow_to(files, submissions.select("file_id"))
-    return rows_by_name(submissions, "answer", keys, ORDER_COLUMNS), trusted_rows(answered)
+def _profiles(trusted: DataFrame) -> DataFrame:
+    return profile_table(trusted.drop("line_no"), ["file_id"]).toDF("file_id", "trusted_profile")
 
 
 def _score(
-    answers: DataFrame, trusted: DataFrame, keys: Sequence[str], submissions: DataFrame
+    answers: DataFrame, profiles: DataFrame, keys: Sequence[str], submissions: DataFrame
 ) -> DataFrame:
-    candidates = profile_documents(answers, keys, ORDER_COLUMNS).toDF(*keys, "candidate_profile")
-    profiles = profile_table(trusted.drop("line_no"), ["file_id"])
-    profiles = profiles.withColumnRenamed("profile", "trusted_profile")
+    candidates = profile_documents(answers, keys, ORDER_COLUMNS)
+    candidates = candidates.withColumnRenamed("profile", "candidate_profile")
     pairs = lookup_join(candidates, profiles, "file_id", "left", keys_like=submissions)
-    problem = F.when(F.isnull("candidate_profile"), "The answer is unreadable or has no rows").when(
-        F.isnull("trusted_profile"), "The file is unknown or has no rows once cleaned"
+    problem = F.coalesce(
+        F.get(F.lit([f"The answer {fault}" for fault in FAULTS]), "fault"),
+        F.when(F.isnull("trusted_profile"), "The file is unknown or has no rows once cleaned"),
     )
     return quality.score_profiles(
         pairs.select(*keys, problem.alias("problem"), "candidate_profile", "trusted_profile")

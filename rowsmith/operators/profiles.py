@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from rowsmith.functions.aggregates import total, total_where
 from rowsmith.functions.columns import column_named, map_of
-from rowsmith.functions.numbers import is_number, is_whole
+from rowsmith.functions.numbers import is_number, is_whole, spells_number, spells_whole
 from rowsmith.functions.text import is_blank
 from rowsmith.operators.casing import count_cases
 
@@ -67,7 +67,7 @@ def profile_table(
 def profile_documents(
     rows: DataFrame, keys: Sequence[str], names: Sequence[str], rubric: Rubric = ORDER_RUBRIC
 ) -> DataFrame:
-    """The ``profile`` of each document read by ``rows_by_name``; null if any row is broken.
+    """The ``profile`` of each document read by ``rows_by_name``, or else its first ``fault``.
 
     A document has no declared types, so a column counts as numeric if all its values are.
     """
@@ -80,7 +80,8 @@ def profile_documents(
         integer_is_whole=(F.count(integer) > 0) & (F.count_if(~is_whole(integer)) == 0),
         casing=F.when(~_all_numbers(cased), count_cases(cased)),
     )
-    return rows.groupBy(*keys).agg(F.when(~F.bool_or("broken"), profile).alias("profile"))
+    if_sound = F.when(F.min("fault").isNull(), profile)
+    return rows.groupBy(*keys).agg(if_sound.alias("profile"), F.min("fault").alias("fault"))
 
 
 def profile_text_columns(
@@ -98,8 +99,8 @@ def profile_text_columns(
         total_where(value.isNull(), "count").alias("null_count"),
         F.count(value).alias("distinct_count"),
         total_where(value.isNotNull() & is_blank(value), "count").alias("blank_count"),
-        total_where(is_number(value), "count").alias("numeric_count"),
-        total_where(is_whole(value), "count").alias("whole_count"),
+        total_where(spells_number(value), "count").alias("numeric_count"),
+        total_where(spells_whole(value), "count").alias("whole_count"),
     )
     all_numeric = F.col("numeric_count") + F.col("null_count") == F.col("row_count")
     return counts.withColumn("all_numeric", all_numeric)

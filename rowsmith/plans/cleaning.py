@@ -19,7 +19,7 @@ from rowsmith.operators.order_recipes import (
 from rowsmith.session import in_parallel
 from rowsmith.sources.csv_documents import file_lines, parse_lines
 from rowsmith.sources.csv_files import write_csv
-from rowsmith.sources.storage import publish, store
+from rowsmith.sources.storage import materialize, publish, store
 from rowsmith.sources.tables import (
     DIRTY_ORDERS,
     ORDER_COLUMNS,
@@ -203,6 +203,7 @@ def clean_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write the cleaned and the malformed lines apart, and return the former as read back."""
+    lines = materialize(lines, "lines")
     malformed = lines.where(F.col("bad_line").isNotNull()).select("file_id", "line_no", "bad_line")
     cleaned, _ = in_parallel(
         lines.sparkSession,

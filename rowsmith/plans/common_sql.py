@@ -22,6 +22,11 @@ def title(text: str) -> str:
                        ELSE upper(({text})[i]) END), '')"""
 
 
+def spells_number(text: str) -> str:
+    """Whether the stripped text spells a decimal number of any size."""
+    return f"regexp_full_match({strip(text)}, '{_NUMBER}')"
+
+
 def number(text: str, data_type: str = "DOUBLE") -> str:
     """The finite decimal number that the stripped text spells, or null."""
     return f"""CASE WHEN regexp_full_match({strip(text)}, '{_NUMBER}')

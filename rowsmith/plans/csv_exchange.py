@@ -8,7 +8,7 @@ from rowsmith.operators.order_recipes import parse_order_files
 from rowsmith.operators.skew import first_rows
 from rowsmith.sources.csv_documents import infer_columns
 from rowsmith.sources.csv_files import write_csv
-from rowsmith.sources.storage import publish
+from rowsmith.sources.storage import materialize, publish
 from rowsmith.sources.tables import (
     CSV_SUBMISSIONS,
     DIRTY_ORDERS,
@@ -72,7 +72,7 @@ def order_file_previews(spark: SparkSession, data_dir: str, count: int = 10) ->
     ``bad_lines`` count the well-formed and the malformed lines of the whole file.
     """
     files = ORDER_FILES.read(spark, data_dir)
-    lines, sound = parse_order_files(files), F.isnull("bad_line")
+    lines, sound = materialize(parse_order_files(files), "lines"), F.isnull("bad_line")
     sizes = lines.groupBy("file_id").agg(
         F.count_if(sound).alias("order_lines"), F.count("bad_line").alias("bad_lines")
     )

@@ -181,14 +181,16 @@ def evaluate_agent_runs(
     """Evaluate whole runs on all three tasks: unwrap each answer, score it and stop at the end.
 
     A run ends with its first top score or its last allowed attempt; later rows are ``ignored``.
-    Publishes one record per counted attempt in ``attempts`` and one per run in ``runs``.
+    Publishes one record per run in ``runs``, and one per counted attempt in ``attempts``, where
+    ``feedback`` says why the attempt scored as it did.
     """
     unwrapped = F.coalesce(payload(F.col("answer")), F.lit(""))
     files = ORDER_FILES.read(spark, data_dir)
     csv_answers = CSV_SUBMISSIONS.read(spark, data_dir).withColumn("answer", unwrapped)
-    sql_answers = SQL_SUBMISSIONS.read(spark, data_dir).withColumn("answer", unwrapped)
+    submitted = SQL_SUBMISSIONS.read(spark, data_dir).where(F.col("channel") == "submit")
+    sql_answers = materialize(submitted.withColumn("answer", unwrapped), "answers")
     graders = {
-        "csv_cleaning": partial(csv_grading.grade, csv_answers, files, ["run_id", "submitted_at"]),
+        "csv_cleaning": partial(_grade_csv_attempts, csv_answers, files),
         "sql_fix": partial(SQL_FIX.grade, sql_answers, data_dir, time_limit),
         "query_reverse": partial(QUERY_REVERSE.grade, sql_answers, data_dir, time_limit),
     }
@@ -197,7 +199,8 @@ def evaluate_agent_runs(
     def score_task(task_id: str) -> DataFrame:
         rules = {"task_id": F.lit(task_id), "max_attempts": F.lit(MAX_ATTEMPTS[task_id])}
         scores = graders[task_id]().withColumns(rules)
-        return materialize(scores.select(*run, *order, "max_attempts", "score"), "scores")
+        kept = scores.select(*run, *order, "max_attempts", "score", "feedback")
+        return materialize(kept, "scores")
 
     tasks = in_parallel(spark, [partial(score_task, task_id) for task_id in graders])
     scored = reduce(DataFrame.union, tasks)
@@ -223,6 +226,13 @@ def evaluate_agent_runs(
         return store(runs, f"{folder}/runs")
 
 
+def _grade_csv_attempts(answers: DataFrame, files: DataFrame) -> DataFrame:
+    scores = csv_grading.grade(answers, files, ["run_id", "submitted_at"])
+    names = [name for name in scores.columns if name.endswith("_points")]
+    points = F.format_string(", ".join(f"{name} %.3f" for name in names), *names)
+    return scores.withColumn("feedback", F.coalesce("problem", points))
+
+
 def _publish_scores(scores: DataFrame, output_dir: str | None) -> DataFrame:
     with publish(scores.sparkSession, output_dir) as folder:
         return store(scores, f"{folder}/scores")

@@ -1,7 +1,7 @@
 """The results of the quality jobs, stated in DuckDB SQL."""
 
 from rowsmith.plans.cleaning_sql import RECIPE_OUTPUTS, cleaned
-from rowsmith.plans.common_sql import ORDER_COLUMNS, clip, number, strip, title, union_all
+from rowsmith.plans.common_sql import ORDER_COLUMNS, clip, number, spells_number, strip, title, union_all
 
 # Aggregates: the share of the countries that keep each convention.
 CASE_SHARES = f"""
@@ -44,8 +44,8 @@ QUALITY_COLUMN_PROFILE = union_all(
     SELECT feed, '{name}' AS column_name, count(*) AS row_count,
            count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count,
            count(*) FILTER ({strip(name)} = '') AS blank_count,
-           count({number(name)}) AS numeric_count,
-           count(*) FILTER ({number(name)} % 1 = 0) AS whole_count,
+           count(*) FILTER ({spells_number(name)}) AS numeric_count,
+           numeric_count - count(*) FILTER ({number(name)} % 1 <> 0) AS whole_count,
            numeric_count = count({name}) AS all_numeric
     FROM dirty_orders
     GROUP BY feed

@@ -17,9 +17,19 @@ from rowsmith.functions.csv import field_value, split_fields, split_lines
 from rowsmith.functions.evaluation import computed_once
 from rowsmith.functions.numbers import is_long_literal, is_number
 from rowsmith.functions.text import PADDING, is_blank, strip
-from rowsmith.sources.sizes import spread_if_small
+from rowsmith.sources.sizes import fills_cluster
+
+# Why a document cannot be read. Of several faults, the first is the one reported.
+FAULTS = [
+    "is blank",
+    "has a stray or unclosed quote in its header",
+    "has a header but no rows",
+    "has a stray or unclosed quote in a row",
+    "has a row with more fields than its header",
+]
 
 _LINES_PER_BLOCK = 1024
+_LONG_DOCUMENT_BYTES = 2**18
 # From narrowest to widest.
 _INFERRED_TYPES = ["bigint", "double", "string"]
 
@@ -29,10 +39,12 @@ def document_lines(documents: DataFrame, text: str, keys: Sequence[str]) -> Data
     leading_space = F.regexp_extract(text, f"^{PADDING}", 0)
     header_index = computed_once(F.regexp_count(leading_space, F.lit("\n")))
     lines = (
-        documents.withColumn("header_index", header_index)
-        .select(*keys, "header_index", F.posexplode(split_lines(F.col(text))))
+        documents.select(*keys, _is_long(text), text)
+        .withColumn("header_index", header_index)
+        .select(*keys, "is_long", "header_index", F.posexplode(split_lines(F.col(text))))
         .where((F.col("pos") > F.col("header_index")) & ~is_blank(F.col("col")))
-        .select(*keys, (F.col("pos").cast("long") + 1).alias("line_no"), F.col("col").alias("line"))
+        .withColumn("line_no", F.col("pos").cast("long") + 1)
+        .select(*keys, "is_long", "line_no", F.col("col").alias("line"))
     )
     return _spread(lines, documents, keys, "line_no")
 
@@ -107,29 +119,32 @@ def rows_by_name(
 
     * ``layout.width``: the number of columns in its document's header;
     * ``layout.position``: a struct of where each name first stands there, from 1, or null;
-    * ``broken``: whether the line or the header is malformed. A document without data lines gives
-      one broken row, so that every document is accounted for.
+    * ``fault``: null, or the place in ``FAULTS`` of what is wrong with the line or the header. A
+      document without data lines gives one faulty row, so that every document is accounted for.
     """
     lines, header, fields = F.col("lines"), F.col("header"), F.col("fields")
     positions = [
         F.nullifzero(F.array_position(header, name)).cast("int").alias(name) for name in names
     ]
-    layout = F.struct(F.size(header).alias("width"), F.struct(*positions).alias("position"))
+    header_width = F.when(lines[0] != "", F.array_size(header)).otherwise(0)
+    layout = F.struct(header_width.alias("width"), F.struct(*positions).alias("position"))
     data_lines = (
-        documents.select(*keys, computed_once(split_lines(strip(F.col(text)))).alias("lines"))
+        documents.select(*keys, _is_long(text), text)
+        .withColumn("lines", computed_once(split_lines(strip(F.col(text)))))
         .withColumn("header", split_fields(lines[0]))
         .withColumn("layout", computed_once(layout))
-        .select(*keys, "layout", F.posexplode_outer(F.slice(lines, 2, F.size(lines))))
+        .select(*keys, "is_long", "layout", F.posexplode_outer(F.slice(lines, 2, F.size(lines))))
         .where(F.col("col").isNull() | ~is_blank(F.col("col")))
     )
-    fits = fields.isNotNull() & (F.size(fields) <= F.col("layout.width"))
+    width = F.col("layout.width")
+    signs = [width == 0, width.isNull(), F.isnull("col"), fields.isNull(), F.size(fields) > width]
     return (
         _spread(data_lines, documents, keys, "pos")
         .withColumn("fields", computed_once(split_fields(F.col("col"))))
         .select(
             *keys,
             "layout",
-            (~fits.eqNullSafe(True)).alias("broken"),
+            F.coalesce(*[F.when(sign, place) for place, sign in enumerate(signs)]).alias("fault"),
             *[
                 field_value(F.try_element_at(fields, F.col("layout.position")[name])).alias(name)
                 for name in names
@@ -174,7 +189,8 @@ def _count_columns(documents: DataFrame, text: str, key: str) -> DataFrame:
     ``type`` is the position in ``_INFERRED_TYPES`` of the widest value. Malformed lines, and the
     one line of a blank document, count under a null index.
     """
-    lines = documents.select(key, F.posexplode(split_lines(strip(F.col(text)))))
+    flagged = documents.select(key, _is_long(text), text)
+    lines = flagged.select(key, "is_long", F.posexplode(split_lines(strip(F.col(text)))))
     line, field, is_header = F.col("col"), F.col("field"), F.col("pos") == 0
     has_value = ~is_header & field_value(field).isNotNull()
     narrowest_type = F.when(~is_number(field), 2).when(is_long_literal(field), 0).otherwise(1)
@@ -196,9 +212,22 @@ def _count_columns(documents: DataFrame, text: str, key: str) -> DataFrame:
     )
 
 
+def _is_long(text: str) -> Column:
+    return (F.octet_length(text) > _LONG_DOCUMENT_BYTES).eqNullSafe(True).alias("is_long")
+
+
 def _spread(lines: DataFrame, documents: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """Share out lines in blocks, which still aggregate well per document before a shuffle."""
-    return spread_if_small(lines, documents, *keys, F.floor(F.col(number) / _LINES_PER_BLOCK))
+    """Share out the lines of long documents in blocks, which still aggregate well per document.
+
+    Short documents stay in the task that read them, unless that would leave cores idle.
+    """
+    spark = lines.sparkSession
+    block = [*keys, F.floor(F.col(number) / _LINES_PER_BLOCK)]
+    if not fills_cluster(documents):
+        return lines.drop("is_long").repartition(spark.sparkContext.defaultParallelism, *block)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_out = lines.where("is_long").repartition(partitions, *block)
+    return lines.where("NOT is_long").union(shared_out).drop("is_long")
 
 
 def _cast_strictly(text: Column, data_type: DataType) -> Column:

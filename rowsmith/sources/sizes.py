@@ -1,6 +1,6 @@
 """Decisions that rest on the size of an input, made from Spark's estimate without running a job."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,15 +18,10 @@ def split_bytes(rows: DataFrame) -> int:
     return _settings(rows).filesMaxPartitionBytes()
 
 
-def spread_if_small(rows: DataFrame, source: DataFrame, *keys: Column | str) -> DataFrame:
-    """Share out costly work on ``rows`` unless their ``source`` has a full task for every core.
-
-    In a smaller source, one large file or document would leave the rest of the cluster idle.
-    """
+def fills_cluster(rows: DataFrame) -> bool:
+    """Whether a table has a full task for every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(source) >= cores * _settings(source).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(cores, *keys)
+    return estimated_bytes(rows) >= cores * split_bytes(rows)
 
 
 def _settings(rows: DataFrame):

@@ -120,6 +120,9 @@ def test_stored_scores_say_why_an_answer_has_no_points(spark, odd_dir, tmp_path)
     scores = spark.read.parquet(f"{current_version(spark, str(tmp_path))}/scores")
     assert set(rows_of(scores.select("problem", F.isnull("row_points")))) == {
         (None, False),
-        ("The answer is unreadable or has no rows", True),
+        ("The answer is blank", True),
+        ("The answer has a stray or unclosed quote in its header", True),
+        ("The answer has a header but no rows", True),
+        ("The answer has a row with more fields than its header", True),
         ("The file is unknown or has no rows once cleaned", True),
     }
