@@ -5,6 +5,7 @@ that becomes visible when its marker file is created. A job that stops half way
 the previous version in force, also on object stores, which have no atomic rename.
 """
 
+import json
 import logging
 import re
 import tempfile
@@ -23,6 +24,9 @@ logger = logging.getLogger(__name__)
 FULL = "full"
 DELTA = "delta"
 
+# A version with this file lists there, under "parts", the names of all the versions it builds on.
+MANIFEST = "_MANIFEST.json"
+
 _MARKER = "_COMMITTED"
 _LISTED_VERSION = re.compile(rf"/((\d+)-({FULL}|{DELTA})-[0-9a-f]+)[,}}]")
 _TEMPORARY_FOLDER_LOCK = Lock()
@@ -35,6 +39,10 @@ class Version(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that ``spark.checkpoint.dir`` names.
@@ -126,6 +134,9 @@ def obsolete_folders(spark: SparkSession, root: str) -> list[str]:
     live = live_versions(spark, root)
     # A folder numbered above the latest version may belong to a run that is still going.
     latest = live[-1].number if live else -1
+    if live and is_file(spark, f"{live[-1].path}/{MANIFEST}"):
+        needed = {live[-1].name}.union(*read_manifest(spark, live[-1])["parts"].values())
+        live = [version for version in live if version.name in needed]
     earlier = {folder for folder in _folders(spark, root) if folder.number <= latest}
     return sorted(folder.path for folder in earlier.difference(live))
 
@@ -136,6 +147,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def read_manifest(spark: SparkSession, version: Version) -> dict:
+    """The content of a version's ``MANIFEST``."""
+    file_system, location = _resolve(spark, f"{version.path}/{MANIFEST}")
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Create a small new file and return its fully qualified path."""
     file_system, location = _resolve(spark, path)

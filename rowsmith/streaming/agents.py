@@ -1,5 +1,7 @@
 """Follow agents' attempts and answers as they arrive."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from rowsmith.functions.aggregates import sums
 from rowsmith.functions.scores import MAX_SCORE
 from rowsmith.operators import attempts, csv_grading
 from rowsmith.operators.skew import narrow_to
+from rowsmith.sources.storage import materialize
 from rowsmith.sources.tables import ATTEMPTS, CSV_SUBMISSIONS, EPISODES, EXERCISES, ORDER_FILES
 from rowsmith.streaming.runner import StreamRun
-from rowsmith.streaming.sinks import AppendTable, KeyedTable
+from rowsmith.streaming.sinks import AppendTable, KeyedTable, persisted
 
 _EPISODE_STATE = """
     episode_id long, task_id string, attempts_used long, last_score double, best_score double,
@@ -49,15 +52,16 @@ def stream_episode_state(
     episodes = KeyedTable(spark, run.path("episodes"), _EPISODE_STATE, ["episode_id"])
 
     def replay_batch(events: DataFrame, batch_id: int) -> None:
-        earlier = episodes.rows_for(events).select(F.inline("events"))
-        wanted = narrow_to(rules, events.select("episode_id"))
-        counted = F.collect_list(F.struct(*attempts.EVENT_COLUMNS)).alias("events")
-        states = (
-            attempts.replay(events.unionByName(earlier), wanted, longest)
-            .groupBy("episode_id", "task_id")
-            .agg(*attempts.final_state(), counted)
-        )
-        episodes.upsert(states, batch_id)
+        with persisted(events):
+            earlier = episodes.rows_for(events).select(F.inline("events"))
+            wanted = narrow_to(rules, events.select("episode_id"))
+            counted = F.collect_list(F.struct(*attempts.EVENT_COLUMNS)).alias("events")
+            states = (
+                attempts.replay(events.unionByName(earlier), wanted, longest)
+                .groupBy("episode_id", "task_id")
+                .agg(*attempts.final_state(), counted)
+            )
+            episodes.upsert(states, batch_id)
 
     run.for_each_batch("episodes", run.read(ATTEMPTS).select(*attempts.EVENT_COLUMNS), replay_batch)
     run.process()
@@ -80,8 +84,16 @@ def stream_grade_submissions(
     scores = AppendTable(spark, run.path("scores"), _SCORES)
     scoreboard = KeyedTable(spark, run.path("scoreboard"), _SCOREBOARD, ["file_id"])
 
+    @cache
+    def profiles() -> DataFrame:
+        """Each file is cleaned once per run, when the first batch arrives."""
+        return materialize(csv_grading.trusted_profiles(files).orderBy("file_id"), "profiles")
+
     def grade_batch(submissions: DataFrame, batch_id: int) -> None:
-        scores.append(csv_grading.grade(submissions, files, ["submitted_at"]), batch_id)
+        with persisted(submissions):
+            wanted = narrow_to(profiles(), submissions.select("file_id"))
+            scored = csv_grading.grade_against(submissions, wanted, ["submitted_at"])
+            scores.append(scored, batch_id)
         graded = scores.last_batch()
         entries = _as_entries(graded).unionByName(scoreboard.rows_for(graded))
         scoreboard.upsert(_merge_entries(entries), batch_id)

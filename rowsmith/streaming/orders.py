@@ -22,7 +22,7 @@ from rowsmith.sources.tables import (
     SHOP_PRODUCTS,
 )
 from rowsmith.streaming.runner import StreamRun
-from rowsmith.streaming.sinks import AppendTable, KeyedTable, TotalsTable
+from rowsmith.streaming.sinks import AppendTable, KeyedTable, TotalsTable, persisted
 
 
 def stream_clean_orders(
@@ -172,9 +172,10 @@ def stream_replica_check(
     days = TotalsTable(spark, run.path("days"), day_schema, ["day"])
 
     def check_batch(rows: DataFrame, batch_id: int) -> None:
-        wanted = narrow_to(source, rows.select("order_id"))
-        repairs.append(faulty_rows(rows, wanted, "order_id"), batch_id)
-        days.add(_count_per_day(rows, repairs.last_batch()), batch_id)
+        with persisted(rows):
+            wanted = narrow_to(source, rows.select("order_id"))
+            repairs.append(faulty_rows(rows, wanted, "order_id"), batch_id)
+            days.add(_count_per_day(rows, repairs.last_batch()), batch_id)
 
     run.for_each_batch("days", run.read(ORDER_REPLICA), check_batch)
     run.process()

@@ -2,14 +2,17 @@
 
 A batch goes to a folder of its own that counts only once it is committed under the batch's
 number. After a stop Spark delivers the last batch again, and a table that has it ignores it.
+A table has one writer, which lists the folders once and then remembers what it committed.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from rowsmith.functions.aggregates import sums
 from rowsmith.operators.skew import first_rows, narrow_to
@@ -17,11 +20,14 @@ from rowsmith.sources.records import from_records
 from rowsmith.sources.storage import (
     DELTA,
     FULL,
+    MANIFEST,
     Version,
     current_version,
     live_versions,
     new_version,
+    read_manifest,
     versions,
+    write_bytes,
 )
 
 
@@ -36,15 +42,22 @@ class _BatchTable:
         keys: Sequence[str] = (),
     ) -> None:
         self._spark, self._path, self._keys = spark, path, list(keys)
-        schema = schema or spark.read.parquet(current_version(spark, path)).schema
+        schema = schema or self._stored_schema()
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        return self._scan(*live_versions(self._spark, self._path))
+        return self._scan(*[version.path for version in live_versions(self._spark, self._path)])
+
+    @cached_property
+    def _latest(self) -> Version | None:
+        return next(versions(self._spark, self._path), None)
+
+    def _stored_schema(self) -> StructType | str:
+        return self._spark.read.parquet(current_version(self._spark, self._path)).schema
 
     def _is_replay(self, rows: DataFrame, batch_id: int) -> bool:
-        latest = next(versions(self._spark, self._path), None)
+        latest = self._latest
         if latest is None or latest.number < batch_id:
             return False
         if latest.number > batch_id:
@@ -53,14 +66,23 @@ class _BatchTable:
         rows.write.format("noop").mode("append").save()
         return True
 
-    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+    @contextmanager
+    def _new_version(self, batch_id: int, kind: str) -> Iterator[Version]:
         with new_version(self._spark, self._path, batch_id, kind) as folder:
-            rows.select(*self._schema.names).write.parquet(folder)
+            yield Version(batch_id, kind, folder)
+        self._latest = Version(batch_id, kind, folder)
+
+    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        with self._new_version(batch_id, kind) as version:
+            rows.select(*self._schema.names).write.parquet(version.path)
+
+    def _last_written(self) -> DataFrame:
+        return self._scan(self._latest.path) if self._latest else self._scan()
 
-    def _scan(self, *parts: Version) -> DataFrame:
-        if not parts:
+    def _scan(self, *paths: str) -> DataFrame:
+        if not paths:
             return from_records(self._spark, [], self._schema.toNullable().toDDL())
-        return self._spark.read.schema(self._schema).parquet(*[part.path for part in parts])
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
 
 class AppendTable(_BatchTable):
@@ -73,7 +95,7 @@ class AppendTable(_BatchTable):
 
     def last_batch(self) -> DataFrame:
         """The rows that were added last, as stored."""
-        return self._scan(next(versions(self._spark, self._path)))
+        return self._last_written()
 
 
 class TotalsTable(_BatchTable):
@@ -83,51 +105,92 @@ class TotalsTable(_BatchTable):
         """Add a batch's amounts to the totals unless they are counted already."""
         if not self._is_replay(amounts, batch_id):
             measures = sums(*[name for name in self._schema.names if name not in self._keys])
-            rows = amounts.select(*self._schema.names).union(self.read())
+            rows = amounts.select(*self._schema.names).union(self._last_written())
             self._commit(rows.groupBy(*self._keys).agg(*measures), batch_id, FULL)
 
 
 class KeyedTable(_BatchTable):
     """A table with one row per non-null key, in which each batch replaces or adds rows.
 
-    A batch writes only the rows it changes, and readers lay those over the last full version.
-    After ``MAX_DELTAS`` such batches a new full version is written, which keeps reading cheap.
+    Keys fall into buckets: ranges of ``BUCKET_WIDTH`` if the first key is a whole number, else
+    hashes. A batch reads and writes only the buckets of its own keys. It adds its rows, in key
+    order, as a new layer of each, and merges a bucket that has gathered ``MAX_DELTAS`` of them.
     """
 
+    BUCKET_WIDTH = 2**24
+    HASH_BUCKETS = 8
     MAX_DELTAS = 16
 
     def read(self) -> DataFrame:
-        """The current row of every key. The large full version is filtered, but never ranked."""
-        parts = live_versions(self._spark, self._path)
-        if len(parts) < 2:
-            return self._scan(*parts)
-        changes = self._layers(parts[1:])
-        unchanged = self._scan(parts[0]).join(changes, self._keys, "left_anti")
-        return self._newest(changes).unionByName(unchanged)
+        """The current row of every key. The large bottom layers are filtered, but never ranked."""
+        parts = self._parts(next(versions(self._spark, self._path), None))
+        bottom = self._layers({bucket: names[:1] for bucket, names in parts.items()})
+        above = {bucket: names[1:] for bucket, names in parts.items() if names[1:]}
+        if not above:
+            return bottom
+        changes = self._layers(above)
+        return self._newest(changes).unionByName(bottom.join(changes, self._keys, "left_anti"))
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``batch``."""
-        parts = live_versions(self._spark, self._path)
-        if not parts:
+        parts = self._parts(self._latest)
+        touched = self._buckets_of(batch) & parts.keys() if parts else ()
+        if not touched:
             return self._scan()
-        keys = batch.select(*self._keys).distinct()
-        stored = narrow_to(self._layers(parts), keys)
-        return self._newest(stored.join(keys, self._keys, "left_semi"))
+        stored = self._layers({bucket: parts[bucket] for bucket in touched})
+        return self._newest(stored, batch.select(*self._keys))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store new rows, at most one per key, unless this batch is stored already."""
         if self._is_replay(rows, batch_id):
             return
-        earlier = live_versions(self._spark, self._path)
-        self._commit(rows, batch_id, DELTA if earlier else FULL)
-        if len(earlier) >= self.MAX_DELTAS:
-            self._commit(self.read(), batch_id, FULL)
-
-    def _layers(self, parts: Sequence[Version]) -> DataFrame:
-        """The rows of all the parts, each with the number of its batch."""
-        numbered = [self._scan(part).withColumn("_batch", F.lit(part.number)) for part in parts]
-        return reduce(DataFrame.union, numbered)
-
-    def _newest(self, layers: DataFrame) -> DataFrame:
-        newest = first_rows(layers, self._keys, [F.desc("_batch")], 1, "_place")
+        with persisted(rows.select(*self._schema.names)) as rows:
+            parts, touched = self._parts(self._latest), self._buckets_of(rows)
+            due = [bucket for bucket in touched if len(parts.get(bucket, ())) > self.MAX_DELTAS]
+            if due:
+                earlier = self._newest(self._layers({bucket: parts.pop(bucket) for bucket in due}))
+                rows = rows.unionByName(earlier.join(rows, self._keys, "left_anti"))
+            with self._new_version(batch_id, DELTA) as version:
+                gathered = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+                in_order = gathered.sortWithinPartitions("bucket", *self._keys)
+                in_order.write.partitionBy("bucket").parquet(version.path)
+                parts |= {bucket: [*parts.get(bucket, ()), version.name] for bucket in touched}
+                manifest = json.dumps({"schema": self._schema.toDDL(), "parts": parts})
+                write_bytes(self._spark, f"{version.path}/{MANIFEST}", manifest.encode())
+
+    def _stored_schema(self) -> str:
+        if self._latest is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self._path}")
+        return read_manifest(self._spark, self._latest)["schema"]
+
+    def _parts(self, version: Version | None) -> dict[str, list[str]]:
+        """The versions that hold a layer of each bucket, oldest first."""
+        return read_manifest(self._spark, version)["parts"] if version else {}
+
+    def _bucket(self) -> Column:
+        if isinstance(self._schema[self._keys[0]].dataType, IntegralType):
+            return F.expr(f"`{self._keys[0]}` div {self.BUCKET_WIDTH}")
+        return F.pmod(F.hash(*self._keys), F.lit(self.HASH_BUCKETS))
+
+    def _buckets_of(self, rows: DataFrame) -> set[str]:
+        return {str(bucket) for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
+    def _layers(self, parts: Mapping[str, Sequence[str]]) -> DataFrame:
+        folders = [f"{name}/bucket={bucket}" for bucket in parts for name in parts[bucket]]
+        return self._scan(*[f"{self._path}/{folder}" for folder in folders])
+
+    def _newest(self, layers: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """The last row of each key, or of the given ones. Later batches have greater paths."""
+        rows = layers.withColumn("_file", F.col("_metadata.file_path"))
+        rows = rows if keys is None else narrow_to(rows, keys)
+        newest = first_rows(rows, self._keys, [F.desc("_file")], 1, "_place")
         return newest.select(*self._schema.names)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once, however often the block reads it."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -2,10 +2,13 @@
 
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from rowsmith.operators import csv_grading
+from rowsmith.sources.storage import obsolete_folders
 from rowsmith.streaming import agents, agents_sql, orders, orders_sql, sinks
 from rowsmith.streaming.sinks import AppendTable, KeyedTable, TotalsTable
 from tests.helpers import add_file, assert_matches_sql, assert_same_rows, frame, write_tables
@@ -136,6 +139,36 @@ def test_a_keyed_table_keeps_the_last_row_across_rewrites(spark, tmp_path, monke
     assert_same_rows(table.rows_for(frame(spark, [(1,), (1,), (7,)], "key long")), [(1, "4")])
 
 
+def test_untouched_buckets_are_neither_read_nor_rewritten(spark, tmp_path, monkeypatch):
+    schema, far = "key long, value long", 5 * KeyedTable.BUCKET_WIDTH
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    table.upsert(frame(spark, [(1, 0), (2, 0), (far, 0)], schema), 0)
+    [untouched] = tmp_path.glob("*/bucket=5/*.parquet")
+    content = untouched.read_bytes()
+    # Made-up damage, which would fail any batch that read this file.
+    untouched.write_bytes(bytes(len(content)))
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "versions", Mock(side_effect=AssertionError("listed again")))
+        for batch_id in range(1, 21):
+            table.upsert(frame(spark, [(1, batch_id)], schema), batch_id)
+        assert_same_rows(table.rows_for(frame(spark, [(1,), (2,)], "key long")), [(1, 20), (2, 0)])
+    untouched.write_bytes(content)
+
+    assert list(tmp_path.glob("*/bucket=5/*.parquet")) == [untouched]
+    stored = KeyedTable(spark, str(tmp_path), keys=["key"]).read()
+    assert_same_rows(stored, [(1, 20), (2, 0), (far, 0)])
+    obsolete = [int(Path(folder).name[:8]) for folder in obsolete_folders(spark, str(tmp_path))]
+    assert obsolete == list(range(1, KeyedTable.MAX_DELTAS + 1))
+
+
+def test_files_are_cleaned_once_for_all_batches_of_answers(spark, odd_dir, monkeypatch):
+    cleaning = Mock(wraps=csv_grading.trusted_rows)
+    monkeypatch.setattr(csv_grading, "trusted_rows", cleaning)
+    result = agents.stream_grade_submissions(spark, odd_dir, files_per_batch=1)
+    assert_matches_sql(result, odd_dir, agents_sql.STREAM_GRADE_SUBMISSIONS)
+    assert cleaning.call_count == 1
+
+
 def test_a_half_written_batch_is_invisible(spark, tmp_path):
     schema = "key long, amount long"
     table = TotalsTable(spark, str(tmp_path), schema, ["key"])
