@@ -82,3 +82,9 @@ def test_tied_repeated_and_unnumbered_turns_all_stay(spark):
     result = jobs.format_turns(frame(spark, turns, TURNS))
     texts = chat.parse_turns(F.col("formatted"))["text"]
     assert rows_of(result.select(texts)) == [(["a", "a", "b", "last"],)]
+
+
+def test_a_long_conversation_keeps_its_order(spark):
+    result = jobs.format_turns(frame(spark, [(1, n, "user", str(n)) for n in range(1500)], TURNS))
+    texts = chat.parse_turns(F.col("formatted"))["text"]
+    assert rows_of(result.select(texts)) == [(list(map(str, range(1500))),)]
