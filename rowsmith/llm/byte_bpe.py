@@ -6,7 +6,6 @@ the folded ids back in their places, so the corpus is never shuffled.
 """
 
 import base64
-import json
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from rowsmith.functions.evaluation import computed_once
 from rowsmith.llm import files
 from rowsmith.llm.arrays import as_binaries, as_lists, offsets_of, opens_run
 from rowsmith.llm.documents import Documents, concat_bytes
@@ -51,15 +51,14 @@ class ByteBpe:
         buckets = [{} for _ in range(self._mask + 1)]
         pieces = [None] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
-            pieces[rank] = base64.b64encode(piece).decode()
+            pieces[rank] = piece
             if len(piece) > 1:
                 pair = "".join(symbols[half] for half in _halves(piece, ranks))
                 bucket = xxh64_intdigest(pair.encode(), _SPARK_HASH_SEED) & self._mask
                 buckets[bucket][pair] = symbols[piece] + pair
         self._byte_symbols = "".join(symbols[bytes([byte])] for byte in range(256))
-        self._rank_map, self._pieces = (
-            json.dumps(table, ensure_ascii=False, separators=",:") for table in (buckets, pieces)
-        )
+        self._rank_map = as_lists(pa.array(buckets, pa.map_(pa.string(), pa.string())))
+        self._pieces = as_lists(pa.array(pieces, pa.binary()))
 
     @classmethod
     def from_file(cls, path: str | Path) -> "ByteBpe":
@@ -86,20 +85,26 @@ class ByteBpe:
             for batch in batches:
                 yield from (_around_rare_words(texts, shared) for texts in _portions(batch))
 
-        def with_rare_word(known: Column, word: Column) -> Column:
-            return F.when(word.isNull(), known).otherwise(F.concat(known, self.encode_word(word)))
+        def extended(known: Column, word: Column) -> Column:
+            return F.coalesce(F.concat(known, self._fold(word, F.col("literal"))), known)
+
+        rows = table.rows.withColumn("parts", computed_once(look_up(table.text)))
+        token_ids = F.flatten(F.zip_with("parts.known", "parts.rare", extended))
+        return table.restore(_with_literal(rows, self._rank_map), token_ids=token_ids)
 
-        rows = table.rows.withColumn("parts", look_up(table.text))
-        token_ids = F.flatten(F.zip_with("parts.known", "parts.rare", with_rare_word))
-        return table.restore(rows, token_ids=token_ids)
+    def decode(self, documents: DataFrame, ids_column: str = "token_ids") -> DataFrame:
+        """Add the ``decoded`` bytes. Null gives null, and a null or unknown id adds nothing."""
+        table = Documents(documents, ids_column)
+        rows = table.rows.withColumn("ids", computed_once(table[ids_column]))
+        pieces = F.transform("ids", lambda token_id: F.get("literal", token_id))
+        return table.restore(_with_literal(rows, self._pieces), decoded=concat_bytes(pieces))
 
-    def encode_word(self, word: Column) -> Column:
-        """The token ids of one non-empty word.
+    def _fold(self, word: Column, rank_map: Column) -> Column:
+        """The token ids of a word. Each step merges all occurrences of the best pair.
 
-        A step merges all occurrences of the best pair, so the time that a very long word takes is
-        its length times its distinct merges, not its length squared.
+        The time that a very long word takes is thus its length times its distinct merges, not its
+        length squared.
         """
-        rank_map = F.from_json(F.lit(self._rank_map), "array<map<string, string>>")
 
         def merge_of(pair: Column) -> Column:
             return rank_map[F.xxhash64(pair).bitwiseAND(self._mask)][pair]
@@ -122,11 +127,6 @@ class ByteBpe:
         unmerged = F.translate(content, bytes(range(256)).decode("latin-1"), self._byte_symbols)
         return F.aggregate(F.split(content, ""), unmerged, step, ids_of)
 
-    def decode(self, token_ids: Column | str) -> Column:
-        """The bytes that the ids stand for. Null gives null; an unknown id adds nothing."""
-        pieces = F.from_json(F.lit(self._pieces), "array<binary>").cast("array<string>")
-        return concat_bytes(F.transform(token_ids, lambda token_id: F.get(pieces, token_id)))
-
     def _fold_recurring(self, texts: DataFrame, limit: int) -> str:
         """Store ``word`` and ``ids`` of the commonest recurring words, and return the path."""
         spark = texts.sparkSession
@@ -144,7 +144,8 @@ class ByteBpe:
         common = recurring.where(F.col("uses") > too_few_uses)
         spread = common.repartition(share_count(spark, taken, 100_000))
         folder = scratch_dir(spark, "shared")
-        save_step(spread.select("word", self.encode_word(F.col("word")).alias("ids")), "ids", folder)
+        ids = self._fold(F.col("word"), F.col("literal")).alias("ids")
+        save_step(_with_literal(spread, self._rank_map).select("word", ids), "ids", folder)
         return f"{folder}/ids"
 
 
@@ -164,6 +165,16 @@ def _halves(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return parts
 
 
+def _with_literal(rows: DataFrame, value: pa.Array) -> DataFrame:
+    """Add a large constant as the column ``literal``, for the next projection to use once.
+
+    Written inline, it would be printed into every description of the plan; as the only cell of an
+    inline table it is not. Spark moves such a column into its single use, so no row carries it.
+    """
+    cell = rows.sparkSession.createDataFrame(pa.table({"value": value})).scalar()
+    return rows.withColumn("literal", cell)
+
+
 def _each(pattern: str, text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern))
 

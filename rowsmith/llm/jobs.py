@@ -144,13 +144,12 @@ def with_token_ids(documents: DataFrame, tokenizer_path: str | None = None) -> D
     """Add ``token_ids``, their number and digest, and the digest of the bytes they decode to."""
     tokenizer = ByteBpe.from_file(tokenizer_path or _tokenizer_file(BYTE_BPE_FILE))
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return tokenizer.encode(documents).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(listed, 256),
-            "decoded_sha256": F.sha2(tokenizer.decode("token_ids"), 256),
-        }
-    )
+    measures = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2(listed, 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    return tokenizer.decode(tokenizer.encode(documents)).withColumns(measures).drop("decoded")
 
 
 def format_turns(turns: DataFrame) -> DataFrame:

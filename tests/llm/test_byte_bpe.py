@@ -30,7 +30,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tokenizer, li
     texts += ["".join(rng.choices("aab  \n'sé漢🙂1.\x85", k=300)) for _ in range(30)]
     rows = [*ODD_ROWS, *enumerate(texts)]
     encoded = tokenizer.encode(corpus(spark, rows), shared_words=shared_words)
-    result = encoded.withColumn("decoded", tokenizer.decode("token_ids"))
+    result = tokenizer.decode(encoded)
+    assert "literal#" not in physical_plan(result) and len(physical_plan(result)) < 50_000
     expected = [(n, t, library.encode_ordinary(t or ""), (t or "").encode()) for n, t in rows]
     assert_same_rows(without_extras(result), expected)
 
