@@ -147,11 +147,11 @@ class TrigramTrie:
 
     @classmethod
     def of(
-        cls, trigrams: list[np.ndarray], bigram: np.ndarray, backoff: np.ndarray, trigram: np.ndarray
+        cls, columns: list[np.ndarray], bigram: np.ndarray, backoff: np.ndarray, trigram: np.ndarray
     ) -> "TrigramTrie":
         """Build from three columns of sorted distinct trigrams, and probabilities in that order."""
-        levels, opens_above = [], np.arange(len(trigrams[0])) == 0
-        for words in trigrams:
+        levels, opens_above = [], np.arange(len(columns[0])) == 0
+        for words in columns:
             opens = opens_above | opens_run(words)
             levels.append(_Level.of(opens_above[opens], words[opens]))
             opens_above = opens
@@ -173,7 +173,7 @@ class TrigramTrie:
         return cls(list(map(_Level, sequences[::2], sequences[1::2])), arrays[6:])
 
     def look_up(self, trigrams: np.ndarray) -> np.ndarray:
-        """For each row of three ids, the codes of its first bigram, that one's backoff, and its own.
+        """For each trigram, the codes of its first bigram, of that one's backoff, and its own.
 
         What is not in the trie has the probability 0 and the backoff 1.
         """
@@ -186,7 +186,8 @@ class TrigramTrie:
             first, second, third = trigrams.take(rows, axis=0).T
             unigrams = self._levels[0].find(np.zeros(len(rows), np.int64), first)
             bigrams = self._levels[1].find(unigrams, second)
-            for column, nodes in enumerate([bigrams, bigrams, self._levels[2].find(bigrams, third)]):
+            leaves = self._levels[2].find(bigrams, third)
+            for column, nodes in enumerate([bigrams, bigrams, leaves]):
                 found = np.flatnonzero(nodes >= 0)
                 codes[rows[found], column] = self._codes[column][nodes[found]]
         return codes

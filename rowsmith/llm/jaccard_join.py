@@ -135,15 +135,15 @@ class _Join:
         )
         size, reach = F.col("size"), F.col("reach")
         joined = lookup_join(postings, mixed, "shingle")
-        open_ = save_step(joined.where(self._suffices(reach, size, F.col("least_size"))), "postings")
+        live = save_step(joined.where(self._suffices(reach, size, F.col("least_size"))), "postings")
 
         outsider = F.col("root") != F.col("largest")
         # The smaller text of a pair must reach at least as far as a partner of its own size needs.
-        smaller = open_.where(self._suffices(reach, size, size))
+        smaller = live.where(self._suffices(reach, size, size))
         other = F.struct("size", "text_id", "reach", "root").alias("other")
-        met = open_.where(outsider).join(smaller.select("shingle", other), "shingle")
+        met = live.where(outsider).join(smaller.select("shingle", other), "shingle")
         met = met.union(
-            open_.where(~outsider).join(smaller.where(outsider).select("shingle", other), "shingle")
+            live.where(~outsider).join(smaller.where(outsider).select("shingle", other), "shingle")
         )
         in_order = F.struct("other.size", "other.text_id") < F.struct("size", "text_id")
         return self._pairs(met.where(in_order & (F.col("root") != F.col("other.root"))))

@@ -98,7 +98,8 @@ def near_duplicate_groups(
     spark: SparkSession, data_dir: str, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """Give each document the smallest id that chains of similar texts lead to."""
-    found = NearDuplicates(_documents(spark, data_dir), shingle_words=shingle_words, threshold=threshold)
+    documents = _documents(spark, data_dir)
+    found = NearDuplicates(documents, shingle_words=shingle_words, threshold=threshold)
     return found.groups().select("doc_id", "n_shingles", "component_id")
 
 
@@ -193,5 +194,5 @@ def _held_out(folds: int) -> Column:
 
 def _tokenizer_file(name: str) -> Path:
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Give the path of a tokenizer, or set TOKENIZER_DIR to the folder of {name}")
+        raise ValueError(f"Give a tokenizer's path, or set TOKENIZER_DIR to the folder of {name}")
     return Path(os.environ["TOKENIZER_DIR"], name)

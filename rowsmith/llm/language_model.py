@@ -3,7 +3,7 @@
 Every n-gram is kept. The model is therefore never broadcast: each shard has a trie with the
 trigrams of some bigrams and a page with the figures of some words, and a block of texts is scored
 by sending its distinct trigrams and words to them. Probabilities are interpolated with absolute
-discounting, down to Kneser-Ney unigrams and a uniform share for the vocabulary and one unknown word.
+discounting, down to Kneser-Ney unigrams and a uniform share, which the unknown word gets too.
 """
 
 from collections.abc import Iterator
@@ -46,7 +46,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class WordCounts:
-    """The count of every word id. Counts fall with the id, and n tokens have under sqrt(2n) of them."""
+    """The count of every word id, kept as steps. Under n tokens there are fewer than sqrt(2n)."""
 
     def __init__(self, words: DataFrame) -> None:
         classes = words.groupBy("count").agg(F.count("*").alias("size")).collect()

@@ -170,7 +170,8 @@ def _total(bucket: pa.Table) -> pa.Table:
     """Answer each block with the totals of those of its fingerprints that occur more than once."""
     fingerprints = flat(bucket["fingerprints"])
     _, places = np.unique(fingerprints, return_inverse=True)
-    totals = np.bincount(places, flat(bucket["counts"])).clip(max=2**31 - 1).astype(np.int32)[places]
+    sums = np.bincount(places, flat(bucket["counts"]))
+    totals = sums.clip(max=2**31 - 1).astype(np.int32)[places]
     shared = np.flatnonzero(totals > 1)
     offsets = np.searchsorted(shared, offsets_of(pc.list_value_length(bucket["counts"]).to_numpy()))
     answers = {

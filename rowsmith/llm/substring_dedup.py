@@ -211,7 +211,8 @@ def _search_shards(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterat
         inside = np.arange(len(text)) + min_length <= bounds[1:].repeat(lengths)
         classes = burrows_wheeler.window_classes(text, min_length)
         recurs = np.bincount(classes, np.repeat(copies, lengths) * inside) > 1
-        repeated_in = np.where(inside & recurs[classes], np.arange(len(lengths)).repeat(lengths), -1)
+        piece_at = np.arange(len(lengths)).repeat(lengths)
+        repeated_in = np.where(inside & recurs[classes], piece_at, -1)
 
         edges = np.append(np.flatnonzero(opens_run(repeated_in)), len(text))
         runs = np.flatnonzero(repeated_in[edges[:-1]] >= 0)

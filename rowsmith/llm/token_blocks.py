@@ -87,7 +87,8 @@ def encode_corpus(
     split = rows.mapInArrow(_split, f"{schema}, words string, counts binary, n_words long")
 
     with temporary_dir(spark, "words") as folder:
-        blocks = save_step(split.withColumn("block", F.monotonically_increasing_id()), "all", folder)
+        numbered = split.withColumn("block", F.monotonically_increasing_id())
+        blocks = save_step(numbered, "blocks", folder)
         n_words = blocks.agg(F.zeroifnull(F.sum("n_words"))).first()[0]
         buckets = share_count(spark, n_words, _WORDS_PER_BUCKET)
         by_bucket = (
@@ -181,7 +182,8 @@ def _deal_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
 
 def _find_ids(received: pa.Table, known: pa.Table) -> pa.Table:
     """Answer each block with the slot and id of each of its known words."""
-    places = pc.index_in(_words_in(received), known["word"].combine_chunks()).fill_null(-1).to_numpy()
+    places = pc.index_in(_words_in(received), known["word"].combine_chunks())
+    places = places.fill_null(-1).to_numpy()
     found = np.flatnonzero(places >= 0)
     numbers, offsets = unpack_integers(received["payload"])
     pairs = np.column_stack([numbers[::2][found], known["id"].to_numpy()[places[found]]])

@@ -106,11 +106,7 @@ class PrefixCounter:
     def _around_specials(self, text: str) -> list[tuple[str, str]]:
         """Each composed stretch of ordinary text, with the special string that follows it."""
         parts = self._special.split(text)
-        plain = [
-            part if unicodedata.is_normalized("NFC", part) else normalizers.NFC().normalize_str(part)
-            for part in parts[::2]
-        ]
-        return list(zip_longest(plain, parts[1::2], fillvalue=""))
+        return list(zip_longest(map(_composed, parts[::2]), parts[1::2], fillvalue=""))
 
     def _steps(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
         """For each ordinary text, a 0 and then by how much each character changes the count.
@@ -131,7 +127,8 @@ class PrefixCounter:
         lowered = normalizers.Lowercase().normalize_str(text)
         kinds = self._kinds_of(_code_points(lowered))
         opens_word = np.append(opens_run(kinds) | (kinds == _DIGIT), True)
-        contractions = [m.span() for m in re.finditer(_CONTRACTIONS, lowered) if opens_word[m.start()]]
+        matches = re.finditer(_CONTRACTIONS, lowered)
+        contractions = [match.span() for match in matches if opens_word[match.start()]]
         for start, end in contractions:
             opens_word[start + 1], opens_word[end] = False, True
 
@@ -139,8 +136,8 @@ class PrefixCounter:
         first_bytes = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         bounds = np.flatnonzero(opens_word)
         words = np.flatnonzero(kinds[bounds[:-1]] != _SPACE)
-        by_byte = self._words.count(data, first_bytes[bounds[words]], first_bytes[bounds[words + 1]])
-        in_word = by_byte[first_bytes[1:] - 1]
+        starts, ends = first_bytes[bounds[words]], first_bytes[bounds[words + 1]]
+        in_word = self._words.count(data, starts, ends)[first_bytes[1:] - 1]
         # Cut after its first letter, a longer contraction is an apostrophe and a letter.
         in_word[[start + 1 for start, end in contractions if end - start > 2]] = 2
         counts = offsets_of(in_word[bounds[1:] - 1])[:-1].repeat(np.diff(bounds)) + in_word
@@ -158,5 +155,9 @@ class PrefixCounter:
         return self._kinds[code_points]
 
 
+def _composed(text: str) -> str:
+    return text if unicodedata.is_normalized("NFC", text) else normalizers.NFC().normalize_str(text)
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

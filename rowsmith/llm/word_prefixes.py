@@ -34,7 +34,8 @@ class WordPrefixes:
             halves = numbers.get(left), numbers.get(right)
             # A merge never happens if an earlier one always comes between its halves.
             if None not in halves and self._stays_apart(*halves):
-                numbers[left + right] = self._merged[halves[0] << 32 | halves[1]] = len(self._halves)
+                number = numbers[left + right] = len(self._halves)
+                self._merged[halves[0] << 32 | halves[1]] = number
                 self._halves.append(halves)
 
         byte_of = dict(zip(spelling, count()))
@@ -116,7 +117,8 @@ class WordPrefixes:
                 fits[fits.copy()] = self._stay_apart(last[places[fits] - 1], candidates[fits])
             tokens[pending], lengths[pending] = candidates, length
             rest = np.flatnonzero(~fits)
-            pending, nodes, places, length = pending[rest], nodes[rest], places[rest] - 1, length + 1
+            pending, nodes, places = pending[rest], nodes[rest], places[rest] - 1
+            length += 1
         return tokens, lengths
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

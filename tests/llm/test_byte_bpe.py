@@ -20,11 +20,11 @@ def tokenizer():
 def library():
     lines = map(bytes.split, tokenizer_file(jobs.BYTE_BPE_FILE).read_bytes().splitlines())
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.mark.parametrize("shared_words", [0, 50])
-def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tokenizer, library, shared_words):
+def test_ids_equal_those_of_tiktoken_and_decode_back(spark, tokenizer, library, shared_words):
     rng = random.Random(1)
     texts = ["a" * 30_001, " " * 5000 + "x", "!?" * 4000, "<|endoftext|>", prose(1, 20_000)]
     texts += ["".join(rng.choices("aab  \n'sé漢🙂1.\x85", k=300)) for _ in range(30)]

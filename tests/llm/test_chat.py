@@ -78,7 +78,7 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 
 
 def test_tied_repeated_and_unnumbered_turns_all_stay(spark):
-    turns = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a")]
+    turns = [(1, None, "user", "last"), (1, 5, "user", "b"), *[(1, 5, "user", "a")] * 2]
     result = jobs.format_turns(frame(spark, turns, TURNS))
     texts = chat.parse_turns(F.col("formatted"))["text"]
     assert rows_of(result.select(texts)) == [(["a", "a", "b", "last"],)]

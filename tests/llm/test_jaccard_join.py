@@ -27,8 +27,8 @@ def grouped(rows, size=5, threshold=Fraction(4, 5)):
         for (one, left), (other, right) in combinations(enumerate(sets), 2)
         if (common := len(left & right)) and common >= threshold * (len(left) + len(right) - common)
     ]
-    leaders = brute_force.components(range(len(rows)), links)
-    return [(*row, len(sets[n]), rows[leaders[n]][0], leaders[n] == n) for n, row in enumerate(rows)]
+    roots = brute_force.components(range(len(rows)), links)
+    return [(*row, len(sets[n]), rows[roots[n]][0], roots[n] == n) for n, row in enumerate(rows)]
 
 
 def drifting_texts(count, length, vocabulary):

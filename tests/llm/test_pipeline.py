@@ -19,7 +19,7 @@ def planted_corpus():
     """Made-up documents, with those that each filtering stage has to drop."""
     clean = [(n, prose(n, 80)) for n in range(150)] + [(150, "and on " * 100_000)]
     toxic = [(n, f"{prose(n, 80)} you blithering nincompoop") for n in range(200, 240)]
-    copies = [(300, clean[0][1].replace(" ", "")), (900, None), (901, ""), (None, None), ODD_ROWS[5]]
+    copies = [(300, clean[0][1].replace(" ", "")), (900, None), (901, ""), *ODD_ROWS[4:6]]
     near_copies = [(301, f"{clean[1][1]} more"), (302, clean[2][1].upper())]
     leaks = [(303, f"{prose(303, 50)} {prose(999, 10)}")]
     odd = [ODD_ROWS[2], ODD_ROWS[3], *ODD_ROWS[6:]]

@@ -57,7 +57,7 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_job_measures_every_document(spark, small_dir):
     rows = stored_rows(small_dir, "documents", "doc_id", "text")
     expected = [
-        (n, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
+        (n, size := len(text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
         for (n, text), (spans, kept) in zip(rows, removals(rows, 400), strict=True)
     ]
     assert any(row[2] for row in expected)

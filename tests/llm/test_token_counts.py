@@ -44,7 +44,8 @@ def test_budget_questions_are_answered_from_the_counts(spark, path, count):
     def longest_within(text, budget):
         return max((text[:n] for n in range(200) if count(text[:n]) <= budget), key=len)
 
-    texts = ["an internationalization", prose(1, 30_000), prose(2, 5000).replace(" ", ""), "a" * 9999]
+    long_words = [prose(2, 5000).replace(" ", ""), "a" * 9999]
+    texts = ["an internationalization", prose(1, 30_000), *long_words]
     rows = [*ODD_ROWS, *enumerate(texts)]
     prefixes = F.col("prefixes")
     answers = {"all": token_count(prefixes), "some": token_count(prefixes, 9)}

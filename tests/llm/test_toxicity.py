@@ -12,22 +12,25 @@ LABELS = "doc_id long, toxic int"
 
 
 def labelled(count, seed):
-    """Made-up texts in which a word is an insult for one invented group and harmless for the other."""
+    """Made-up texts in which a word insults one invented group and is harmless for the other."""
     rng = random.Random(seed)
     for doc_id in range(count):
         word, group = rng.choice(["soggy", "crusty"]), rng.choice(["Zorbs", "Quillets"])
         toxic = (word == "soggy") == (group == "Zorbs")
-        yield doc_id, f"{prose(rng.random(), 5)} {word}, {prose(rng.random(), 5)} {group}!", int(toxic)
+        text = f"{prose(rng.random(), 5)} {word}, {prose(rng.random(), 5)} {group}!"
+        yield doc_id, text, int(toxic)
 
 
 def train(spark, examples, **settings):
     documents = corpus(spark, [*ODD_ROWS, *[example[:2] for example in examples]])
     labels = [(None, 1), (901, None), (902, 7), (10**6, 1), *[example[::2] for example in examples]]
-    return train_toxicity_model(documents, frame(spark, labels, LABELS), training=Training(**settings))
+    training = Training(**settings)
+    return train_toxicity_model(documents, frame(spark, labels, LABELS), training=training)
 
 
 def accuracy(model):
-    return np.mean([(model.probability(text) > 0.5) == toxic for _, text, toxic in labelled(400, 2)])
+    unseen = labelled(400, 2)
+    return np.mean([(model.probability(text) > 0.5) == toxic for _, text, toxic in unseen])
 
 
 @pytest.fixture(scope="module")
