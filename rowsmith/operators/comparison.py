@@ -156,7 +156,8 @@ def _sketched(table: DataFrame, **values: Column) -> DataFrame:
     """The number of ``rows``, and an estimate of how many distinct ones each value has."""
     sketches = [F.theta_sketch_agg(values[name], _SKETCH_BITS).alias(name) for name in values]
     estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in values
+        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
+        for name in values
     ]
     partial = table.groupBy(task_group()).agg(F.count("*").alias("rows"), *sketches)
     return partial.agg(total("rows").alias("rows"), *estimates)

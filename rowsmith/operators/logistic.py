@@ -106,10 +106,11 @@ class _Quadratic:
         )
         # Paired with -1, a level stands for itself; paired with another level, for its group.
         group_of, alone = _literal(groups, "int"), F.col("other") < 0
+        keys = [F.when(alone, n).otherwise(group_of[n]) for n in map(F.col, ("place", "other"))]
         sums = (
             self._counts.withColumn("place", F.explode("places"))
             .withColumn("other", F.explode(F.array_append("places", -1)))
-            .groupBy(*[F.when(alone, n).otherwise(group_of[n]) for n in map(F.col, ("place", "other"))])
+            .groupBy(*keys)
             .agg(F.sum("slope"), F.sum("curvature"))
         )
         self._gradient, self._diagonal = weights.copy(), np.ones(len(weights))

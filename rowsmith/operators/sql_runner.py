@@ -219,8 +219,7 @@ def _with_plain_backslashes(token: re.Match) -> str:
 
 def _describe(error: PySparkException | Py4JJavaError) -> Exception:
     """A QueryError with Spark's one-line description, unless the text is not to blame."""
-    causes = []
-    cause = error.java_exception if isinstance(error, Py4JJavaError) else getattr(error, "_origin", None)
+    causes, cause = [], getattr(error, "java_exception", getattr(error, "_origin", None))
     while cause is not None:
         causes.append(cause)
         cause = cause.getCause()

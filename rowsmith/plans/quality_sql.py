@@ -1,7 +1,15 @@
 """The results of the quality jobs, stated in DuckDB SQL."""
 
 from rowsmith.plans.cleaning_sql import RECIPE_OUTPUTS, cleaned
-from rowsmith.plans.common_sql import ORDER_COLUMNS, clip, number, spells_number, strip, title, union_all
+from rowsmith.plans.common_sql import (
+    ORDER_COLUMNS,
+    clip,
+    number,
+    spells_number,
+    strip,
+    title,
+    union_all,
+)
 
 # Aggregates: the share of the countries that keep each convention.
 CASE_SHARES = f"""

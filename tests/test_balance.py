@@ -15,7 +15,7 @@ ACCOUNTS = 90_000
 
 def test_one_email_on_a_third_of_the_accounts_overloads_no_task(tmp_path):
     accounts = [
-        (n, f"name {n // 2}", f"{n // 5 if n % 3 else 'shared'}@example.org", [None, "Uk"][n % 4 < 2])
+        (n, f"name {n // 2}", f"{n // 5 if n % 3 else 'hot'}@example.org", [None, "Uk"][n % 4 < 2])
         for n in range(ACCOUNTS)
     ]
     data_dir = write_tables(tmp_path / "data", {"shop_customers": accounts}, files=8)

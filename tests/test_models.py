@@ -72,7 +72,8 @@ def test_huge_unequal_counts_and_many_levels_reach_the_minimum(spark, agents, mo
 
     rows = np.column_stack([pairs, trials, successes]).tolist()
     counts = frame(spark, rows, "agent long, exercise long, trials long, successes long")
-    fitted = {int(row[1]): row[2] for row in rows_of(logistic.fit_counts(counts, counts.columns[:2]))}
+    levels = rows_of(logistic.fit_counts(counts, ["agent", "exercise"]))
+    fitted = {int(level): weight for _, level, weight in levels}
     assert fitted == pytest.approx(dict(enumerate(weights)), abs=1e-4)
 
 

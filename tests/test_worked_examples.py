@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows, frame, rows_of, write_tables
 
 T0 = datetime(2024, 1, 1, tzinfo=UTC)
 HEADER = ",".join(ORDER_COLUMNS)
+TRUSTED_SQL = "SELECT order_id FROM shop_orders"
 LINE = "1,Ann,Uk,Pen,2.5,2,2024-01-05"
 
 
@@ -21,7 +22,7 @@ def event(event_id, episode_id, minute, score, reply=None, action="submit_query"
 
 
 TABLES = {
-    "exercises": [(1, "sql_fix", "ids", "submit_query", 3, "SELECT order_id FROM shop_orders", None)],
+    "exercises": [(1, "sql_fix", "ids", "submit_query", 3, TRUSTED_SQL, None)],
     "episodes": [(1, 1, "ant", T0), (2, 1, "ant", T0), (3, 1, "bee", T0), (4, 1, "cat", T0)]
     + [(5, 1, None, T0)],
     "attempts": [
@@ -184,7 +185,8 @@ def test_a_profile_counts_numbers_of_any_size(spark):
 
 
 def test_an_unreadable_csv_answer_is_told_its_fault(spark, data_dir):
-    scores = csv_grading.grade(*[table.read(spark, data_dir) for table in (CSV_SUBMISSIONS, ORDER_FILES)])
+    files = ORDER_FILES.read(spark, data_dir)
+    scores = csv_grading.grade(CSV_SUBMISSIONS.read(spark, data_dir), files)
     assert [row.problem for row in scores.orderBy("submission_id").collect()] == [
         "The answer is blank",
         "The answer has a stray or unclosed quote in its header",
