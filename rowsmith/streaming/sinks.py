@@ -144,7 +144,8 @@ class KeyedTable(_BatchTable):
         """Store new rows, at most one per key, unless this batch is stored already."""
         if self._is_replay(rows, batch_id):
             return
-        with persisted(rows.select(*self._schema.names)) as rows:
+        # Spark fails to cache a batch that still has the sort order of a streaming aggregation.
+        with persisted(rows.select(*self._schema.names).repartition(*self._keys)) as rows:
             parts, touched = self._parts(self._latest), self._buckets_of(rows)
             due = [bucket for bucket in touched if len(parts.get(bucket, ())) > self.MAX_DELTAS]
             if due:

@@ -35,13 +35,15 @@ def test_one_email_on_a_third_of_the_accounts_overloads_no_task(tmp_path):
         [sys.executable, "-m", "rowsmith", *job],
         env=os.environ | {"PYSPARK_SUBMIT_ARGS": f"{options} pyspark-shell"},
         cwd=Path(rowsmith.__file__).parent.parent,
+        # Reading the output to its end also waits for the JVM, which closes the log.
+        capture_output=True,
         check=True,
         timeout=600,
     )
 
     loads = defaultdict(list)
     [log] = tmp_path.glob("local-*")
-    for event in map(json.loads, log.read_text().splitlines()):
+    for event in map(json.loads, log.read_bytes().splitlines()):
         if event["Event"] == "SparkListenerTaskEnd":
             read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
             loads[event["Stage ID"]].append(read)
