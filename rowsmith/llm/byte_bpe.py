@@ -97,7 +97,9 @@ class ByteBpe:
         table = Documents(documents, ids_column)
         rows = table.rows.withColumn("ids", computed_once(table[ids_column]))
         pieces = F.transform("ids", lambda token_id: F.get("literal", token_id))
-        return table.restore(_with_literal(rows, self._pieces), decoded=concat_bytes(pieces))
+        # Labelled as strings, the pieces are joined without being copied first.
+        rows = _with_literal(rows, self._pieces, "array<string>")
+        return table.restore(rows, decoded=concat_bytes(pieces))
 
     def _fold(self, word: Column, rank_map: Column) -> Column:
         """The token ids of a word. Each step merges all occurrences of the best pair.
@@ -165,14 +167,15 @@ def _halves(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return parts
 
 
-def _with_literal(rows: DataFrame, value: pa.Array) -> DataFrame:
+def _with_literal(rows: DataFrame, value: pa.Array, as_type: str | None = None) -> DataFrame:
     """Add a large constant as the column ``literal``, for the next projection to use once.
 
     Written inline, it would be printed into every description of the plan; as the only cell of an
     inline table it is not. Spark moves such a column into its single use, so no row carries it.
     """
-    cell = rows.sparkSession.createDataFrame(pa.table({"value": value})).scalar()
-    return rows.withColumn("literal", cell)
+    cell = rows.sparkSession.createDataFrame(pa.table({"value": value}))
+    cell = cell.select(F.col("value").cast(as_type)) if as_type else cell
+    return rows.withColumn("literal", cell.scalar())
 
 
 def _each(pattern: str, text: Column) -> Column:

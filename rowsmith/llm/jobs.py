@@ -144,7 +144,7 @@ def toxicity_model_of(data_dir: str, spark: SparkSession) -> ToxicityModel:
 def with_token_ids(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add ``token_ids``, their number and digest, and the digest of the bytes they decode to."""
     tokenizer = ByteBpe.from_file(tokenizer_path or _tokenizer_file(BYTE_BPE_FILE))
-    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    listed = F.btrim(F.to_json("token_ids").cast("binary"), F.lit(b"[]"))
     measures = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": F.sha2(listed, 256),
