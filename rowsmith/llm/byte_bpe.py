@@ -1,7 +1,7 @@
 """Byte-level BPE whose merging and decoding are Spark higher-order functions.
 
-A fold over the bytes of a word merges the neighbouring tokens that rank best in a literal map,
-until no pair has a rank. Only distinct words are folded. Arrow cuts the texts into words and puts
+The stretches of a word's bytes are looked up in a literal rank map, and the merges found are folded
+over the word, best first. Only distinct words are folded. Arrow cuts the texts into words and puts
 the folded ids back in their places, so the corpus is never shuffled.
 """
 
@@ -30,12 +30,13 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 # The bytes with which white space can start in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"))
+# Latin letters after at most one space, which the split pattern always takes as one word.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 _PORTION_BYTES = 2**23
 _MAX_SHARED_BYTES = 64
 _SPARK_HASH_SEED = 42
 # In the fold, each token is the character with its id above this code point.
 _FIRST_SYMBOL = 0x10000
-_FINISHED = "."
 
 
 class ByteBpe:
@@ -46,18 +47,20 @@ class ByteBpe:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         symbols = {piece: chr(_FIRST_SYMBOL + rank) for piece, rank in ranks.items()}
         # Spark searches a map from end to end, so the rank map is an array of small hash buckets.
-        # A value is the merged token followed by the pair, which makes the least the best merge.
-        self._mask = 2 ** (len(ranks).bit_length() - 2) - 1
+        # A value is the piece's token followed by its two halves, so values sort by rank.
+        self._mask = 2 ** len(ranks).bit_length() - 1
         buckets = [{} for _ in range(self._mask + 1)]
         pieces = [None] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
             pieces[rank] = piece
             if len(piece) > 1:
                 pair = "".join(symbols[half] for half in _halves(piece, ranks))
-                bucket = xxh64_intdigest(pair.encode(), _SPARK_HASH_SEED) & self._mask
-                buckets[bucket][pair] = symbols[piece] + pair
+                bucket = xxh64_intdigest(piece, _SPARK_HASH_SEED) & self._mask
+                buckets[bucket][piece] = symbols[piece] + pair
+        self._longest_piece = max(map(len, ranks))
         self._byte_symbols = "".join(symbols[bytes([byte])] for byte in range(256))
-        self._rank_map = as_lists(pa.array(buckets, pa.map_(pa.string(), pa.string())))
+        filled = [bucket or None for bucket in buckets]
+        self._rank_map = as_lists(pa.array(filled, pa.map_(pa.binary(), pa.string())))
         self._pieces = as_lists(pa.array(pieces, pa.binary()))
 
     @classmethod
@@ -85,11 +88,12 @@ class ByteBpe:
             for batch in batches:
                 yield from (_around_rare_words(texts, shared) for texts in _portions(batch))
 
-        def extended(known: Column, word: Column) -> Column:
-            return F.coalesce(F.concat(known, self._fold(word, F.col("literal"))), known)
+        def with_folded(known: Column, word: Column) -> Column:
+            return F.array(known, F.coalesce(self._fold(word, F.col("literal")), F.array()))
 
         rows = table.rows.withColumn("parts", computed_once(look_up(table.text)))
-        token_ids = F.flatten(F.zip_with("parts.known", "parts.rare", extended))
+        # Joined outside the lambda, the ids are copied by generated code and never boxed.
+        token_ids = F.flatten(F.flatten(F.zip_with("parts.known", "parts.rare", with_folded)))
         return table.restore(_with_literal(rows, self._rank_map), token_ids=token_ids)
 
     def decode(self, documents: DataFrame, ids_column: str = "token_ids") -> DataFrame:
@@ -102,32 +106,39 @@ class ByteBpe:
         return table.restore(rows, decoded=concat_bytes(pieces))
 
     def _fold(self, word: Column, rank_map: Column) -> Column:
-        """The token ids of a word. Each step merges all occurrences of the best pair.
+        """The token ids of a word. Each step applies one merge wherever its pair stands.
 
         The time that a very long word takes is thus its length times its distinct merges, not its
         length squared.
         """
 
-        def merge_of(pair: Column) -> Column:
-            return rank_map[F.xxhash64(pair).bitwiseAND(self._mask)][pair]
+        def step(tokens: Column, merge: Column) -> Column:
+            return F.replace(tokens, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
 
-        def step(tokens: Column, _: Column) -> Column:
-            def apply(merge: Column) -> Column:
-                merged = F.replace(tokens, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
-                return F.coalesce(merged, F.concat(tokens, F.lit(_FINISHED)))
+        def ids_of(tokens: Column) -> Column:
+            return F.transform(F.split(tokens, ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
-            best = F.array_min(F.transform(_each("(?=(..)).", tokens), merge_of))
-            # Spark shares no subexpressions in a lambda, so the best merge is passed into another.
-            stepped = F.transform(F.array(best), apply)[0]
-            return F.when(tokens.endswith(_FINISHED), tokens).otherwise(stepped)
+        content = word.cast("binary")
+        all_bytes = bytes(range(256)).decode("latin-1")
+        unmerged = F.translate(F.decode(content, "ISO-8859-1"), all_bytes, self._byte_symbols)
+        # Passed through a lambda, the word is copied out of its row once instead of once per byte.
+        merges = F.transform(F.array(content), lambda held: self._ranked_merges(held, rank_map))[0]
+        return F.aggregate(merges, unmerged, step, ids_of)
 
-        def ids_of(tokens: Column) -> Column:
-            symbols = _each(f"([^{_FINISHED}])", tokens)
-            return F.transform(symbols, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
+    def _ranked_merges(self, content: Column, rank_map: Column) -> Column:
+        """The distinct merges whose piece occurs in some bytes, best first."""
+
+        def merge_of(piece: Column) -> Column:
+            return rank_map[F.xxhash64(piece).bitwiseAND(self._mask)][piece]
 
-        content = F.decode(word.cast("binary"), "ISO-8859-1")
-        unmerged = F.translate(content, bytes(range(256)).decode("latin-1"), self._byte_symbols)
-        return F.aggregate(F.split(content, ""), unmerged, step, ids_of)
+        def merges_from(start: Column) -> Column:
+            count = F.least(F.length(content) - start, F.lit(self._longest_piece - 1))
+            starts = F.array_repeat(start, count)
+            pieces = F.transform(starts, lambda at, longer: F.substring(content, at, longer + 2))
+            return F.array_compact(F.transform(pieces, merge_of))
+
+        found = F.transform(F.sequence(F.lit(1), F.length(content)), merges_from)
+        return F.sort_array(F.array_distinct(F.flatten(found)))
 
     def _fold_recurring(self, texts: DataFrame, limit: int) -> str:
         """Store ``word`` and ``ids`` of the commonest recurring words, and return the path."""
@@ -154,7 +165,7 @@ class ByteBpe:
 def _halves(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     """The two tokens that merge into ``piece``, found by applying all better merges to it.
 
-    That every token has two such halves is what allows merging all occurrences of a pair at once.
+    That every token has two such halves is what allows applying each merge once, in rank order.
     """
     own = ranks[piece]
     parts = [piece[place : place + 1] for place in range(len(piece))]
@@ -178,10 +189,6 @@ def _with_literal(rows: DataFrame, value: pa.Array, as_type: str | None = None)
     return rows.withColumn("literal", cell.scalar())
 
 
-def _each(pattern: str, text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern))
-
-
 def _portions(texts: pa.Array) -> Iterator[pa.Array]:
     starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
     portion_of = starts[:-1] * (starts[-1] // _PORTION_BYTES + 1) // max(1, starts[-1])
@@ -192,24 +199,48 @@ def _portions(texts: pa.Array) -> Iterator[pa.Array]:
 def _split(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words of some texts, and each text as a list of places among them.
 
-    A space before anything but white space always starts a word. The texts are cut there first,
-    so that the pattern has to read each distinct chunk only once.
+    The texts are first cut into chunks, so that the pattern has to read each distinct one once.
     """
     data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
     bounds = offsets_of(pc.binary_length(texts).to_numpy())
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
+    is_cut = _sure_borders(data)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     chunks = as_binaries(data, cuts).view(pa.string()).dictionary_encode()
-    found = map(regex.compile(SPLIT_PATTERN).findall, chunks.dictionary.to_numpy(False))
-    in_chunks = pa.array(found, pa.list_(pa.string()), size=len(chunks.dictionary))
+    in_chunks = _words_in(chunks.dictionary)
     words = in_chunks.values.dictionary_encode()
     places = as_lists(words.indices, in_chunks.offsets.to_numpy()).take(chunks.indices)
     offsets = places.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
     return words.dictionary, as_lists(places.values, offsets)
 
 
+def _sure_borders(data: np.ndarray) -> np.ndarray:
+    """Flags of the byte offsets at which a word starts, whatever stands further away.
+
+    The last white space before anything else starts a word, and is all of it if it is a line feed.
+    So does an ASCII character that follows a letter without being one.
+    """
+    is_border = np.zeros(len(data) + 1, bool)
+    last = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    last = last[~_MAY_START_SPACE[data[last + 1]]]
+    is_border[last] = True
+    is_border[last[data[last] == ord("\n")] + 1] = True
+    lowered = data | 0x20
+    is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    is_border[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    return is_border
+
+
+def _words_in(chunks: pa.Array) -> pa.ListArray:
+    """The matches of the split pattern in each chunk. Most chunks are a single plain word."""
+    is_plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(False)
+    plain, others = chunks.filter(is_plain), chunks.filter(~is_plain)
+    found = list(map(regex.compile(SPLIT_PATTERN).findall, others.to_numpy(False)))
+    lists = [as_lists(plain, np.arange(len(plain) + 1)), pa.array(found, pa.list_(pa.string()))]
+    rows = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+    return pa.concat_arrays(lists).take(rows)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = pa.concat_tables(

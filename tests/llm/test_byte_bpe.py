@@ -1,6 +1,7 @@
 import base64
 import random
 from hashlib import sha256
+from itertools import batched
 
 import pytest
 import tiktoken
@@ -28,6 +29,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_back(spark, tokenizer, library,
     rng = random.Random(1)
     texts = ["a" * 30_001, " " * 5000 + "x", "!?" * 4000, "<|endoftext|>", prose(1, 20_000)]
     texts += ["".join(rng.choices("aab  \n'sé漢🙂1.\x85", k=300)) for _ in range(30)]
+    texts += ["".join(rng.choices("lrevZ@[`{×ɏ'  \n\n\r\t\xa0,", k=300)) for _ in range(60)]
+    texts += ["".join(rng.choices("aanoé", k=length)) for length in (*range(1, 40), 5000)]
     rows = [*ODD_ROWS, *enumerate(texts)]
     encoded = tokenizer.encode(corpus(spark, rows), shared_words=shared_words)
     result = tokenizer.decode(encoded)
@@ -36,6 +39,13 @@ def test_ids_equal_those_of_tiktoken_and_decode_back(spark, tokenizer, library,
     assert_same_rows(without_extras(result), expected)
 
 
+def test_every_piece_of_the_vocabulary_is_encoded_as_tiktoken_does(spark, tokenizer, library):
+    pieces = [piece.decode(errors="ignore") for piece in library.token_byte_values()]
+    rows = list(enumerate("\n".join(some) for some in batched(pieces, 500)))
+    encoded = tokenizer.encode(corpus(spark, rows))
+    assert_same_rows(without_extras(encoded), [(n, t, library.encode_ordinary(t)) for n, t in rows])
+
+
 def test_an_empty_table_gives_no_rows(spark, tokenizer):
     encoded = tokenizer.encode(corpus(spark, []))
     assert without_extras(encoded) == [] and encoded.columns[-1] == "token_ids"
