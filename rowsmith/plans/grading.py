@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.replies import payload
 from rowsmith.operators import attempts, csv_grading, sql_grading
-from rowsmith.operators.skew import first_rows
+from rowsmith.operators.skew import first_rows, lookup_join
 from rowsmith.operators.sql_runner import DEFAULT_TIME_LIMIT, SqlRunner
 from rowsmith.session import in_parallel
 from rowsmith.sources.records import from_records
@@ -31,6 +31,9 @@ from rowsmith.sources.tables import (
 # The attempts that a run may use on each task.
 MAX_ATTEMPTS = {"csv_cleaning": 5, "sql_fix": 5, "query_reverse": 7}
 
+_RUN = ["task_id", "run_id"]
+_ORDER = ["submitted_at", "submission_id"]
+
 
 @dataclass(frozen=True)
 class SqlTask:
@@ -182,38 +185,38 @@ def evaluate_agent_runs(
 
     A run ends with its first top score or its last allowed attempt; later rows are ``ignored``.
     Publishes one record per run in ``runs``, and one per counted attempt in ``attempts``, where
-    ``feedback`` says why the attempt scored as it did.
+    ``feedback`` says why the attempt scored as it did. Rows past the attempt limit are not graded.
     """
     unwrapped = F.coalesce(payload(F.col("answer")), F.lit(""))
     files = ORDER_FILES.read(spark, data_dir)
-    csv_answers = CSV_SUBMISSIONS.read(spark, data_dir).withColumn("answer", unwrapped)
-    submitted = SQL_SUBMISSIONS.read(spark, data_dir).where(F.col("channel") == "submit")
-    sql_answers = materialize(submitted.withColumn("answer", unwrapped), "answers")
-    graders = {
-        "csv_cleaning": partial(_grade_csv_attempts, csv_answers, files),
-        "sql_fix": partial(SQL_FIX.grade, sql_answers, data_dir, time_limit),
-        "query_reverse": partial(QUERY_REVERSE.grade, sql_answers, data_dir, time_limit),
-    }
-    run, order = ["task_id", "run_id"], ["submitted_at", "submission_id"]
-
-    def score_task(task_id: str) -> DataFrame:
-        rules = {"task_id": F.lit(task_id), "max_attempts": F.lit(MAX_ATTEMPTS[task_id])}
-        scores = graders[task_id]().withColumns(rules)
-        kept = scores.select(*run, *order, "max_attempts", "score", "feedback")
-        return materialize(kept, "scores")
-
-    tasks = in_parallel(spark, [partial(score_task, task_id) for task_id in graders])
-    scored = reduce(DataFrame.union, tasks)
-    numbered = first_rows(scored, run, order, max(MAX_ATTEMPTS.values()), "attempts_used")
+    csv_rows = CSV_SUBMISSIONS.read(spark, data_dir)
+    sql_rows = SQL_SUBMISSIONS.read(spark, data_dir)
+    sent = _sent_attempts(csv_rows, sql_rows, EXERCISES.read(spark, data_dir))
+    longest = max(MAX_ATTEMPTS.values())
+    numbered = materialize(first_rows(sent, _RUN, _ORDER, longest, "attempts_used"), "attempts")
+
+    def score_task(task_id: str, submissions: DataFrame, grade: Callable) -> DataFrame:
+        limit = MAX_ATTEMPTS[task_id]
+        allowed = numbered.where((F.col("task_id") == task_id) & (F.col("attempts_used") <= limit))
+        answers = submissions.join(allowed, "submission_id", "left_semi")
+        scores = grade(materialize(answers.withColumn("answer", unwrapped), "answers"))
+        scored = allowed.join(scores.select("submission_id", "score", "feedback"), "submission_id")
+        return materialize(scored.withColumn("max_attempts", F.lit(limit)), "scores")
+
+    tasks = [partial(score_task, "csv_cleaning", csv_rows, partial(_grade_csv_attempts, files))]
+    for task in (SQL_FIX, QUERY_REVERSE):
+        grade = partial(task.grade, data_dir=data_dir, time_limit=time_limit)
+        tasks.append(partial(score_task, task.task_id, sql_rows, grade))
+    scored = reduce(DataFrame.union, in_parallel(spark, tasks))
     with publish(spark, output_dir) as folder:
-        counted = store(attempts.track_progress(numbered, run), f"{folder}/attempts")
+        counted = store(attempts.track_progress(scored, _RUN), f"{folder}/attempts")
         runs = (
-            counted.groupBy(*run)
+            counted.groupBy(*_RUN)
             .agg(*attempts.final_state())
-            .join(scored.groupBy(*run).count(), run)
+            .join(sent.groupBy(*_RUN).count(), _RUN)
             .withColumn("ignored", F.col("count") - F.col("attempts_used"))
             .select(
-                *run,
+                *_RUN,
                 "attempts_used",
                 "ignored",
                 "scores",
@@ -226,8 +229,17 @@ def evaluate_agent_runs(
         return store(runs, f"{folder}/runs")
 
 
-def _grade_csv_attempts(answers: DataFrame, files: DataFrame) -> DataFrame:
-    scores = csv_grading.grade(answers, files, ["run_id", "submitted_at"])
+def _sent_attempts(csv_rows: DataFrame, sql_rows: DataFrame, exercises: DataFrame) -> DataFrame:
+    """The task, run, time and id of every answer that was sent in to be scored."""
+    sql_tasks = exercises.where(F.col("task_id").isin(SQL_FIX.task_id, QUERY_REVERSE.task_id))
+    submitted = sql_rows.where(F.col("channel") == "submit").drop("answer")
+    queries = lookup_join(submitted, sql_tasks.select("exercise_id", "task_id"), "exercise_id")
+    cleanings = csv_rows.withColumn("task_id", F.lit("csv_cleaning"))
+    return cleanings.select(*_RUN, *_ORDER).union(queries.select(*_RUN, *_ORDER))
+
+
+def _grade_csv_attempts(files: DataFrame, answers: DataFrame) -> DataFrame:
+    scores = csv_grading.grade(answers, files)
     names = [name for name in scores.columns if name.endswith("_points")]
     points = F.format_string(", ".join(f"{name} %.3f" for name in names), *names)
     return scores.withColumn("feedback", F.coalesce("problem", points))

@@ -6,7 +6,16 @@ import pytest
 
 from rowsmith.operators import csv_grading
 from rowsmith.operators.profiles import profile_text_columns
-from rowsmith.plans import cleaning, csv_exchange, episodes, grading, orders, reconciliation, sales
+from rowsmith.plans import (
+    cleaning,
+    csv_exchange,
+    episodes,
+    grading,
+    loading,
+    orders,
+    reconciliation,
+    sales,
+)
 from rowsmith.sources.storage import current_version
 from rowsmith.sources.tables import CSV_SUBMISSIONS, ORDER_COLUMNS, ORDER_FILES
 from tests.helpers import assert_same_rows, frame, rows_of, write_tables
@@ -142,6 +151,19 @@ EXPECTED = {
     orders.quantity_by_category: [("Office", 5), (None, 8)],
     orders.line_totals_over: [(150.0,)],
     orders.unique_buyers: [(4,)],
+    orders.order_status_projection: [
+        (1, "completed"),
+        (2, "completed"),
+        (3, "completed"),
+        (4, "Completed"),
+        (5, "pending"),
+    ],
+    orders.orders_with_status: TABLES["shop_orders"][:3],
+    orders.customers_in_country: [
+        (1, "Ann", "ann@example.org", "Canada"),
+        (3, "Cy", None, "Canada"),
+    ],
+    orders.order_product_names: [(1, "Pen"), (2, "Pen")] + [(n, "MONITOR arm") for n in (3, 4, 5)],
     reconciliation.reconcile_orders_by_month: [
         ("2024-01", 2, 2, 1, 1, 0.5, 0.4),
         ("2024-02", 1, 1, 0, 0, 1.0, 0.99),
@@ -205,3 +227,83 @@ def test_stored_attempts_say_why_they_scored_as_they_did(spark, data_dir, tmp_pa
     assert feedback["sql_fix", 2] == "Returned 1 rows of (order_id); expected 5 rows"
     assert feedback["csv_cleaning", 0] == "The answer is blank"
     assert feedback["csv_cleaning", 5].startswith("row_points 0.250, null_points")
+
+
+def test_a_page_and_the_active_orders_of_a_country(spark, tmp_path):
+    customers = [(1, "Ann", None, "Australia"), (2, "Bo", None, "australia")]
+    placed = [(1, "completed"), (1, "pending"), (1, "Pending"), (2, "pending"), (9, "pending")]
+    placed += [(1, "cancelled")] * 12
+    rows = [(n, who, 1, 1, 2.0, "2024-01-05", status) for n, (who, status) in enumerate(placed, 1)]
+    folder = write_tables(tmp_path, {"shop_customers": customers, "shop_orders": rows}, files=2)
+    assert [row[0] for row in rows_of(orders.orders_page(spark, folder))] == [7, 6, 5, 4, 3]
+    expected = [(*row, "Ann", None, "Australia") for row in rows[:2]]
+    assert_same_rows(orders.active_orders_in_country(spark, folder), expected)
+
+
+def test_sales_rankings_break_ties_by_name_and_by_month_as_text(spark, tmp_path):
+    records = [
+        (1, "North", "Bo", "Software", 30.0, 1, "2", 2024),
+        (2, "North", "Ann", "Software", 10.0, 1, "10", 2024),
+        (3, "North", "Ann", "Hardware", 20.0, 1, "10", 2024),
+        (4, "South", "Di", "software", 30.0, 1, "3", 2024),
+        (5, "South", "Cy", "Software", 50.0, 1, "1", 2023),
+        (6, "South", "Cy", "Software", -5.0, -1, "1", 2023),
+    ]
+    folder = write_tables(tmp_path, {"sale_records": records}, files=2)
+    best = [("Cy", 45.0, 1), ("Ann", 30.0, 2), ("Bo", 30.0, 1)]
+    assert rows_of(sales.top_salespersons(spark, folder)) == best
+    worst = [(2024, "10", 30.0), (2024, "2", 30.0), (2024, "3", 30.0)]
+    assert rows_of(sales.bottom_3_months(spark, folder)) == worst
+    software = [("1", 2023, 2, 45.0), ("2", 2024, 1, 30.0), ("10", 2024, 1, 10.0)]
+    assert rows_of(sales.monthly_software_totals(spark, folder)) == software
+    regional = [("North", "Ann", 30.0), ("South", "Cy", 45.0)]
+    assert_same_rows(sales.top_salesperson_per_region(spark, folder), regional)
+    matrix = [("Ann", 20.0, 10.0), ("Bo", 0.0, 30.0), ("Cy", 0.0, 45.0), ("Di", 0.0, 0.0)]
+    assert_same_rows(sales.salesperson_category_matrix(spark, folder), matrix)
+
+
+def test_the_head_of_a_feed_has_ten_lines_with_nulls_first_and_repeats_kept(spark, tmp_path):
+    later = T0 + timedelta(minutes=1)
+    rows = [
+        *[(1, "Ann", "Uk", "Pen", "2.5", "2", "2024-01-05", "a", later)] * 9,
+        (7, ' Bo "B"', "", "Ink", "1,000", None, "x\ny", "a", T0),
+        (None, " Cy ", None, None, None, None, None, "a", T0),
+        (2, None, None, None, None, None, None, "A", later),
+    ]
+    head = csv_exchange.table_head(spark, write_tables(tmp_path, {"dirty_orders": rows}, files=2))
+    lines = [HEADER, ", Cy ,,,,,", '7," Bo ""B""",,Ink,"1,000",,"x\ny"', *[LINE] * 8]
+    expected = [("a", number, line) for number, line in enumerate(lines)]
+    assert_same_rows(head, [*expected, ("A", 0, HEADER), ("A", 1, "2,,,,,,")])
+
+
+def test_violations_count_rows_and_the_distinct_keys_behind_them(spark, tmp_path):
+    keys = [(1, 1, 1), (1, 1, 1), (1, 8, 1), (2, 8, 7), (None, 9, 1), (None, None, 1)]
+    replica = [(*ids, "", None, "2024-01-05", "pending", T0) for ids in keys]
+    folder = write_tables(tmp_path, TABLES | {"order_replica": replica})
+    report = rows_of(loading.constraint_violations(spark, folder))
+    assert len(report) == 20
+    assert {row[3:] for row in report if row[0] == "shop_orders"} == {(0, 0, 5)}
+    assert sorted(row[1:] for row in report if row[3]) == [
+        ("foreign_key", "customer_id", 3, 2, 6),
+        ("foreign_key", "product_id", 1, 1, 6),
+        ("not_null", "customer_id", 1, 0, 6),
+        ("not_null", "order_id", 2, 0, 6),
+        ("not_null", "unit_price", 6, 0, 6),
+        ("primary_key", "order_id", 2, 1, 6),
+    ]
+
+
+def test_answers_past_the_attempt_limit_are_ignored_without_grading(spark, tmp_path, monkeypatch):
+    graded, compare = [], grading.sql_grading.compare_answers
+
+    def recording(answers, *others):
+        graded.extend(row.submission_id for row in answers.collect())
+        return compare(answers, *others)
+
+    monkeypatch.setattr(grading.sql_grading, "compare_answers", recording)
+    answers = [(0, 1, 1, "sandbox", T0, TRUSTED_SQL), (6, 1, 1, "submit", T0, TRUSTED_SQL)]
+    answers += [(number, 1, 1, "submit", T0, "SELECT 1 AS order_id") for number in range(1, 6)]
+    folder = write_tables(tmp_path, TABLES | {"sql_submissions": answers, "csv_submissions": []})
+    run = ("sql_fix", 1, 5, 1, "0.500,0.500,0.500,0.500,0.500", 0.5, True, False, True)
+    assert rows_of(grading.evaluate_agent_runs(spark, folder)) == [run]
+    assert sorted(graded) == [1, 2, 3, 4, 5]
