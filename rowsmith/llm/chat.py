@@ -18,6 +18,8 @@ from rowsmith.operators.skew import first_rows, lookup_join
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+_BRANCH = ("tree_id", "rank")
+
 
 def format_reply_trees(
     messages: DataFrame, branches: int = 1, trained_role: str = "assistant"
@@ -36,39 +38,34 @@ def format_reply_trees(
     """
     version = F.struct(F.col("score").cast("double").alias("score"), "parent_id", "role", "text")
     keyed = messages.select(_node("message_id").alias("node"), version.alias("version"))
-    link = F.max(F.struct("version.score", "version.parent_id")).alias("link")
-    links = keyed.groupBy("node").agg(link).select("node", "node.tree_id", "link.*")
-    jumps, paths = _climb(
-        links.select(
-            "node",
-            F.when(F.isnotnull("parent_id"), _node("parent_id")).alias("above"),
-            F.coalesce("score", F.lit(0.0)).alias("total"),
-            F.isnotnull("score").cast("long").alias("scored"),
-        )
-    )
-    parents = jumps[0].select(F.col("above").alias("node")).distinct()
-    leaves = paths.join(parents, "node", "left_anti").select(
-        "node",
-        "node.tree_id",
-        F.col("node.id").alias("leaf_id"),
-        F.try_divide("total", "scored").alias("score"),
-    )
-    chosen = first_rows(leaves, ["tree_id"], [F.desc("score"), "leaf_id"], branches, "rank")
     contents = keyed.groupBy("node").agg(F.max("version").alias("version"))
-    return _format(_members(chosen, jumps).join(contents, "node"), trained_role)
+    steps = _best_paths(messages, branches)
+    said = steps.join(contents, "node").select(*_BRANCH, "node.id", "version.role", "version.text")
+    return _format(steps, said, trained_role)
 
 
-def as_reply_chains(turns: DataFrame, id_column: str = "conv_id") -> DataFrame:
-    """Read rows of ``turn``, ``role`` and ``text`` as trees in which each answers the one before.
+def format_reply_chains(
+    turns: DataFrame, id_column: str = "conv_id", trained_role: str = "assistant"
+) -> DataFrame:
+    """Format rows of ``turn``, ``role`` and ``text`` as trees in which each turn answers the last.
 
-    Every row is a message, repeated ones too. Null turns come last, and ties go by role and text.
+    The result is that of :func:`format_reply_trees`, and so are the rules for nulls, other columns
+    and empty tables. Every row is kept, repeated ones too. Null turns come last, and rows of the
+    same turn go by role and text. Such a tree has one branch, so a text need not look its branch
+    up and is shuffled only once.
     """
-    rows = turns.select(column_named(id_column).alias("tree_id"), "turn", "role", "text")
-    in_order = [F.asc_nulls_last("turn"), or_empty("role"), or_empty("text")]
-    number = F.row_number().over(Window.partitionBy("tree_id").orderBy(*in_order))
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    numbered = rows.withColumn("message_id", number).drop("turn")
-    return numbered.withColumns({"parent_id": parent, "score": F.lit(None).cast("double")})
+    rows = turns.select(
+        column_named(id_column).alias("tree_id"), F.col("turn").alias("id"), "role", "text"
+    )
+    in_order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("id"))
+    numbers = rows.select("tree_id", "id").distinct()
+    links = numbers.select(
+        "tree_id",
+        F.col("id").alias("message_id"),
+        F.lag("id").over(in_order).alias("parent_id"),
+        F.lit(None).alias("score"),
+    )
+    return _format(_best_paths(links, 1), rows.withColumn("rank", F.lit(1)), trained_role)
 
 
 def escape(text: Column) -> Column:
@@ -111,6 +108,29 @@ def _node(id_column: str) -> Column:
     return F.struct("tree_id", F.col(id_column).alias("id"))
 
 
+def _best_paths(messages: DataFrame, branches: int) -> DataFrame:
+    """The :func:`_members` of the best branches of each tree. Reads only ids and scores."""
+    link = F.max(F.struct(F.col("score").cast("double").alias("score"), "parent_id"))
+    links = messages.groupBy("tree_id", "message_id").agg(link.alias("link"))
+    jumps, paths = _climb(
+        links.select(
+            _node("message_id").alias("node"),
+            F.when(F.isnotnull("link.parent_id"), _node("link.parent_id")).alias("above"),
+            F.coalesce("link.score", F.lit(0.0)).alias("total"),
+            F.isnotnull("link.score").cast("long").alias("scored"),
+        )
+    )
+    parents = jumps[0].select(F.col("above").alias("node")).distinct()
+    leaves = paths.join(parents, "node", "left_anti").select(
+        "node",
+        "node.tree_id",
+        F.col("node.id").alias("leaf_id"),
+        F.try_divide("total", "scored").alias("score"),
+    )
+    chosen = first_rows(leaves, ["tree_id"], [F.desc("score"), "leaf_id"], branches, "rank")
+    return save_step(_members(chosen, jumps), "paths")
+
+
 def _climb(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Sum the scores from every message up to its root, doubling the reach with each self-join.
 
@@ -157,26 +177,37 @@ def _members(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     return members
 
 
-def _format(members: DataFrame, trained_role: str) -> DataFrame:
-    branch = ["tree_id", "leaf_id", "rank", "score"]
-    role = or_empty(F.col("version.role"))
-    turns = members.select(
-        *branch,
-        (-F.col("distance")).alias("place"),
-        (role == trained_role).alias("trained"),
-        F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n")).alias("header"),
-        escape(or_empty(F.col("version.text"))).alias("body"),
+def _format(steps: DataFrame, said: DataFrame, trained_role: str) -> DataFrame:
+    """Write out what is ``said`` on each branch in the order of its ``steps``.
+
+    Both are sent to the task of their branch, where a text finds its step by the message's ``id``.
+    A join would shuffle the texts by message first.
+    """
+    step = F.struct((-F.col("distance")).alias("place"), "leaf_id", "score").alias("step")
+    message = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
+    both = steps.select(*_BRANCH, "node.id", step).unionByName(
+        said.select(*_BRANCH, "id", message.alias("message")), allowMissingColumns=True
+    )
+    turns = (
+        both.repartition(*_BRANCH)
+        .withColumn("step", F.max("step").over(Window.partitionBy(*_BRANCH, "id")))
+        .where(F.isnotnull("message"))
+        .select(*_BRANCH, "step.*", "message.*")
+        .withColumn("header", F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")))
+        .withColumn("body", escape(F.col("text")))
     )
     length = F.octet_length("header") + F.octet_length("body") + len(TURN_END)
-    so_far = Window.partitionBy("tree_id", "leaf_id").orderBy("place")
+    in_order = Window.partitionBy(*_BRANCH).orderBy("place", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     body_end = (F.sum(length).over(so_far) - len(TURN_END)).cast("int")
     span = F.struct((F.col("end") - F.octet_length("body")).alias("start"), "end")
-    turn = F.struct("place", F.concat("header", "body", F.lit(TURN_END)).alias("text"))
+    trained_span = F.when(F.col("role") == trained_role, span)
+    turn = F.struct("end", F.concat("header", "body", F.lit(TURN_END)).alias("text"))
     return (
         turns.withColumn("end", body_end)
-        .groupBy(*branch)
+        .groupBy("tree_id", "leaf_id", "rank", "score")
         .agg(
             F.array_join(F.sort_array(F.collect_list(turn))["text"], "").alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
+            F.sort_array(F.collect_list(trained_span)).alias("loss_spans"),
         )
     )

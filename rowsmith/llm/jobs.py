@@ -155,7 +155,7 @@ def with_token_ids(documents: DataFrame, tokenizer_path: str | None = None) -> D
 
 def format_turns(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``formatted`` and ``loss_spans`` of each conversation in a table of turns."""
-    conversations = chat.format_reply_trees(chat.as_reply_chains(turns))
+    conversations = chat.format_reply_chains(turns)
     return conversations.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
 
 

@@ -88,3 +88,21 @@ def test_a_long_conversation_keeps_its_order(spark):
     result = jobs.format_turns(frame(spark, [(1, n, "user", str(n)) for n in range(1500)], TURNS))
     texts = chat.parse_turns(F.col("formatted"))["text"]
     assert rows_of(result.select(texts)) == [(list(map(str, range(1500))),)]
+
+
+def test_each_repeated_turn_is_masked_whatever_else_is_null_or_clashes(spark):
+    turns = [(None, None, None, None), *[(None, 3, "assistant", "a")] * 2, (2, None, "user", "b")]
+    clashing = dict.fromkeys(["id", "rank", "step", "tree_id", "score"], F.lit("x"))
+    result = jobs.format_turns(frame(spark, turns, TURNS).withColumns(clashing))
+    formatted, spans = F.col("formatted"), F.col("loss_spans")
+    found = result.select("conv_id", chat.parse_turns(formatted)["text"], spans["start"])
+    assert_same_rows(found, [(None, ["a", "a", ""], [22, 56]), (2, ["b"], [])])
+
+
+def test_the_texts_of_conversations_are_shuffled_once(spark, no_broadcast):
+    result = jobs.format_turns(frame(spark, [(1, 0, "user", "a"), (1, 1, "user", "b")], TURNS))
+    assert physical_plan(result).count("hashpartitioning(") == 1
+
+
+def test_no_turns_give_no_conversations(spark):
+    assert rows_of(jobs.format_turns(frame(spark, [], TURNS))) == []
