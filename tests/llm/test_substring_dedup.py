@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rowsmith.llm import jobs
+from rowsmith.llm import jobs, substring_dedup
 from rowsmith.llm.burrows_wheeler import window_classes
+from rowsmith.llm.runtime import save_step
 from rowsmith.llm.substring_dedup import remove_repeated_passages
 from tests.helpers import assert_same_rows
 from tests.llm.samples import ODD_ROWS, corpus, prose, stored_rows, without_extras
@@ -50,6 +51,35 @@ def test_every_repeat_is_removed_and_nothing_else(spark, anchor_bytes):
     assert_same_rows(without_extras(result), expected)
 
 
+@pytest.mark.parametrize(
+    "original", ["Buy it now. " * 200, prose(4, 200)], ids=["one phrase over and over", "prose"]
+)
+def test_near_copies_are_not_cut_into_a_row_per_window(spark, monkeypatch, original):
+    sizes = []
+
+    def save_and_count(rows, label):
+        saved = save_step(rows, label)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(substring_dedup, "save_step", save_and_count)
+    # Made up for the test: each copy is corrupted in one place.
+    places = random.Random(5).sample(range(len(original)), 400)
+    rows = [(n, f"{original[:n]}<{n}>{original[n:]}") for n in places]
+    result = remove_repeated_passages(corpus(spark, rows), anchor_bytes=8000)
+    expected = [(*row, *removal) for row, removal in zip(rows, removals(rows, 400), strict=True)]
+    assert_same_rows(without_extras(result), expected)
+    assert max(sizes) < 30 * len(rows)
+
+
+def test_a_shared_passage_is_judged_by_its_bytes_and_not_its_words(spark):
+    short, long = prose(6, 200)[:399], prose(7, 200)[:400]
+    rows = list(enumerate([f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]"]))
+    result = remove_repeated_passages(corpus(spark, rows)).select("doc_id", "kept_bytes")
+    assert len(short.split()) > 80
+    assert_same_rows(result, enumerate([rows[0][1].encode(), rows[1][1].encode(), b"<>", b"[]"]))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert without_extras(remove_repeated_passages(corpus(spark, []))) == []
 
