@@ -123,6 +123,22 @@ def test_a_runaway_text_is_stopped_and_the_others_finish(spark, data_dir):
     assert time.monotonic() - start < 30
 
 
+def test_waiting_behind_a_runaway_text_is_no_overrun(spark, data_dir):
+    cores = spark.sparkContext.defaultParallelism
+    endless = f"SELECT max(xxhash64(id)) FROM range(0, 1000000000000000, 1, {cores})"
+    quick = "SELECT region, COUNT(*) FROM sale_records GROUP BY region"
+
+    def once_the_cores_are_taken(rows):
+        time.sleep(1.5)
+        return rows_of(rows)
+
+    run(spark, data_dir, [quick])
+    runner = SqlRunner(spark, data_dir, [SALE_RECORDS], time_limit=5)
+    stopped, finished = runner.run_each([(endless, rows_of), (quick, once_the_cores_are_taken)])
+    assert "limit of 5 seconds" in str(stopped)
+    assert finished == [("North", 3)]
+
+
 def test_an_overrun_is_final(spark, data_dir):
     calls = []
 
